@@ -1,6 +1,7 @@
 """UTC time arithmetic on microseconds since the epoch, and the wire format's time texts."""
 
 from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,12 +78,13 @@ def from_zoneless(reading: Column | str) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), reading))
 
 
-def parse_time(text: Column) -> Column:
-    """Read an ISO date-time, UTC unless it names an offset. Anything else gives null.
+def parse_time(text: Column, zone: str | None = None) -> Column:
+    """Read an ISO date-time, in UTC or ``zone`` unless it names an offset. Anything else gives null.
 
     The shape is checked first because a plain cast also accepts bare years, bare times and zone names.
     """
-    zoned = F.when(text.rlike(_DATE_TIME + r"\z"), F.concat(text, F.lit("Z")))
+    suffix = "Z" if zone is None else f" {ZoneInfo(zone).key}"
+    zoned = F.when(text.rlike(_DATE_TIME + r"\z"), F.concat(text, F.lit(suffix)))
     return zoned.when(text.rlike(_DATE_TIME + _OFFSET + r"\z"), text).try_cast("timestamp")
 
 

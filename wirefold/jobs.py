@@ -34,5 +34,5 @@ def monitor(messages: DataFrame, database: Database, checkpoints: str, now: date
     """Bring ``traffic_stats`` up to date with a stream of messages, and return the anomalies view over it."""
     stats, runner = database.traffic_stats(), Runner(checkpoints)
     runner.wait(*start_ingest(labelled_packets(messages), runner, traffic_stats=append_to(stats)).values())
-    publish_views(database, database.raw_packets(), stats, now)
+    publish_views(database, now)
     return database.read("traffic_anomalies")

@@ -1,10 +1,12 @@
 """Small helpers for shaping rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -12,6 +14,12 @@ def named(**columns: Column | str) -> list[Column]:
     return [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
 
 
+def conform(rows: DataFrame, schema: T.StructType, *extra: Column) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and types, followed by any ``extra`` ones."""
+    columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return rows.select(*map(F.expr, columns), *extra)
+
+
 def record(**fields: Column | str) -> Column:
     """A struct with the given fields."""
     return F.struct(*named(**fields))
@@ -27,6 +35,14 @@ def all_present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree so that a long list does not nest deeply."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters on the named columns from recomputing them.
 

@@ -1,8 +1,6 @@
 """The wire record: one packet as a flat UTF-8 JSON object that leaves out absent fields."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +8,12 @@ from pyspark.sql import types as T
 
 from wirefold.functions.addresses import is_ipv4
 from wirefold.functions.times import format_time, parse_time
-from wirefold.operators.columns import evaluate_once, named
+from wirefold.operators.columns import any_of, evaluate_once, named
 from wirefold.schemas import PACKET_FIELDS, WIRE_RECORD
 
 _FIELDS = tuple(WIRE_RECORD.fieldNames())
 _JSON_SPACE = " \t\r\n"
+_EMPTY_OBJECT = rf"\A[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*\z"
 _END_MARK = "_end_of_record"
 _FAULT = "_parse_fault"
 _STRICT_JSON = {
@@ -24,16 +23,19 @@ _STRICT_JSON = {
 }
 
 
-def _with_end_mark(text: Column) -> Column:
-    """Insert one more key before the final brace.
+def _with_end_mark(value: Column) -> Column:
+    """The message as text with one more key before its final brace; null without that brace or valid UTF-8.
 
     The JSON parser stops after the first value and ignores what follows. It reaches this key at the top
-    level only if the text is a single, whole object.
+    level only if the text is a single, whole object. Bytes are cut where possible, as text is much slower.
     """
-    unclosed = F.rtrim(F.left(text, F.length(text) - 1), F.lit(_JSON_SPACE))
-    mark = f'"{_END_MARK}":""}}'
-    ending = F.when(text.endswith("}"), F.when(unclosed == "{", mark).otherwise("," + mark))
-    return F.concat(unclosed, ending)
+    mark = f',"{_END_MARK}":""}}'
+    trimmed = F.rtrim(value.cast("string"), F.lit(_JSON_SPACE))
+    marked = F.when(
+        F.substring(value, -1, 1) == b"}",
+        F.overlay(value, F.lit(mark.encode()), F.octet_length(value)).cast("string"),
+    ).when(trimmed.endswith("}"), F.overlay(trimmed, F.lit(mark), F.length(trimmed)))
+    return F.try_validate_utf8(marked)
 
 
 def _parse(text: Column, fields: Sequence[T.StructField]) -> Column:
@@ -55,10 +57,9 @@ def _inspect(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     numbers = [name for name in fields if WIRE_RECORD[name].dataType == T.IntegerType()]
     text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
     second_parse = _parse(text, [T.StructField(name, T.VariantType()) for name in numbers])
-    utf8 = F.try_validate_utf8(F.col("message_value").cast("string"))
+    value = F.col("message_value").cast("binary")
     parsed = (
-        messages.withColumn("_text", F.rtrim(utf8, F.lit(_JSON_SPACE)))
-        .withColumn("_text", _with_end_mark(text))
+        messages.withColumn("_text", _with_end_mark(value))
         .withColumn("_typed", _parse(text, [WIRE_RECORD[name] for name in fields]))
         .withColumn("_untyped", F.when(typed[_FAULT].isNotNull(), second_parse))
     )
@@ -68,18 +69,22 @@ def _inspect(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
         name: F.when(is_object & ~mistyped[name] if name in mistyped else is_object, typed[name])
         for name in fields
     }
-    has_wrong_type = reduce(or_, mistyped.values(), F.lit(False))
-    return parsed.select(*messages.columns, *named(**values, is_object=is_object, has_wrong_type=has_wrong_type))
+    verdicts = {
+        "is_object": is_object | value.cast("string").rlike(_EMPTY_OBJECT),
+        "has_wrong_type": any_of(list(mistyped.values())),
+    }
+    return parsed.select(*messages.columns, *named(**values, **verdicts))
 
 
-def _parse_times(records: DataFrame) -> DataFrame:
-    times = [name for name in ("timestamp", "capture_timestamp") if name in records.columns]
-    parsed = records.withColumns({name: parse_time(F.col(name)) for name in times})
-    return parsed.withColumnRenamed("timestamp", "packet_timestamp")
+def _parse_times(records: DataFrame, sensor_zone: str | None = None) -> DataFrame:
+    zones = {"timestamp": sensor_zone, "capture_timestamp": None}
+    times = {name: parse_time(F.col(name), zone) for name, zone in zones.items() if name in records.columns}
+    return records.withColumns(times).withColumnRenamed("timestamp", "packet_timestamp")
 
 
 def _decoded_once(decoded: DataFrame, messages: DataFrame) -> DataFrame:
-    return evaluate_once(decoded, *decoded.columns[len(messages.columns) :])
+    result = decoded.drop("is_object", "has_wrong_type")
+    return evaluate_once(result, *result.columns[len(messages.columns) :])
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
@@ -88,15 +93,18 @@ def decode_records(messages: DataFrame) -> DataFrame:
     No message is lost. A mistyped number nulls that field alone, and a value that is not one whole JSON
     object nulls all fields.
     """
-    return _decoded_once(_inspect(messages, _FIELDS).drop("is_object", "has_wrong_type"), messages)
+    return _decoded_once(_inspect(messages, _FIELDS), messages)
 
 
-def decode_packets(messages: DataFrame, fields: Sequence[str] = _FIELDS) -> DataFrame:
+def decode_packets(
+    messages: DataFrame, fields: Sequence[str] = _FIELDS, sensor_zone: str | None = None
+) -> DataFrame:
     """Like :func:`decode_records`, with the times parsed and ``timestamp`` named ``packet_timestamp``.
 
-    ``fields`` names the wire fields to decode; leaving out unused ones saves time.
+    ``fields`` names the wire fields to decode; leaving out unused ones saves time. ``sensor_zone`` is for
+    sensors that write their local time as the event time.
     """
-    return _decoded_once(_parse_times(_inspect(messages, fields)).drop("is_object", "has_wrong_type"), messages)
+    return _decoded_once(_parse_times(_inspect(messages, fields), sensor_zone), messages)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -109,8 +117,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("length").isNull(), "no_length")
         .when(~is_ipv4(F.col("src_ip")) | ~is_ipv4(F.col("dst_ip")), "bad_address")
     )
-    judged = _parse_times(_inspect(messages, _FIELDS)).withColumn("reason", reason)
-    return _decoded_once(judged.drop("is_object", "has_wrong_type"), messages)
+    return _decoded_once(_parse_times(_inspect(messages, _FIELDS)).withColumn("reason", reason), messages)
 
 
 def encode_records(packets: DataFrame) -> DataFrame:

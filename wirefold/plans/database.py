@@ -29,7 +29,7 @@ def publish_sql_views(spark: SparkSession, data_dir: str, now: datetime = SNAPSH
     packets.append_once(labelled.withColumn("processing_time", F.current_timestamp()), "history")
     stats.append_once(read_table(spark, data_dir, "flow_minutes"), "history")
     totals = "count(*) AS row_count, coalesce(sum(total_bytes), 0) AS total_bytes"
-    views = publish_views(database, packets, stats, now)
+    views = publish_views(database, now)
     return spark.sql(
         " UNION ALL ".join(f"SELECT '{view}' AS view_name, {totals} FROM {database.qualified(view)}" for view in views)
     )

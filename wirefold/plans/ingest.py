@@ -16,11 +16,11 @@ from wirefold.operators.packets import label_packets
 from wirefold.operators.wire import decode_records
 from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE, RAW_PACKETS, TRAFFIC_STATS, WIRE_RECORD
-from wirefold.session import new_folder
+from wirefold.session import new_folder, runs_in_one_process
 from wirefold.sources.datasets import read_table, stream_table
 from wirefold.sources.topics import FolderTopic
 from wirefold.storage.tables import Database, Table, by_date
-from wirefold.storage.warehouse import WarehouseTable, session_warehouse
+from wirefold.storage.warehouse import Warehouse, WarehouseTable
 from wirefold.streaming import ingest
 from wirefold.streaming.runner import Runner, Sink
 from wirefold.streaming.sinks import append_to, load_warehouse
@@ -103,16 +103,19 @@ INGEST_BOTH_TABLES_SQL = f"""
                FROM {_CLOSED_MINUTES} GROUP BY ALL) USING (event_date, service)"""
 
 
-def _warehouse_table(database: Database, name: str, schema: T.StructType) -> WarehouseTable | Table:
-    """A table in the session's warehouse. On a cluster that names none, a table in ``database`` stands in."""
-    warehouse = session_warehouse(database.spark)
-    return warehouse.table(name, schema) if warehouse else database.table(name, schema, by_date(schema[0].name))
+def _warehouse_table(
+    warehouse: Warehouse | None, database: Database, name: str, schema: T.StructType
+) -> WarehouseTable | Table:
+    """The table to load. Without a warehouse, an embedded one stands in, or on a cluster a Parquet table."""
+    if warehouse is None and not runs_in_one_process(database.spark):
+        return database.table(name, schema, by_date(schema[0].name))
+    return (warehouse or Warehouse.embedded(database.spark)).table(name, schema)
 
 
-def warehouse_load_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load_packets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream packets into the warehouse, and account for those that were loaded and those that did not fit."""
     database = Database.scratch(spark)
-    target = _warehouse_table(database, "raw_packets", RAW_PACKETS)
+    target = _warehouse_table(warehouse, database, "raw_packets", RAW_PACKETS)
     quarantine = ingest.quarantine_table(database, "oversized_packets", RAW_PACKETS, "packet_timestamp")
     _ingest(spark, data_dir, raw_packets=load_warehouse(target, quarantine))
     keys = named(event_date=utc_date("packet_timestamp"), service="service", outcome=F.coalesce("reason", F.lit("loaded")))
@@ -135,10 +138,10 @@ WAREHOUSE_LOAD_PACKETS_SQL = f"""
     FROM {sql.MESSAGE_PACKETS} GROUP BY ALL"""
 
 
-def warehouse_load_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load_traffic_stats(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream closed flow-minutes into the warehouse, and read them back from there."""
     database = Database.scratch(spark)
-    target = _warehouse_table(database, "traffic_stats", TRAFFIC_STATS)
+    target = _warehouse_table(warehouse, database, "traffic_stats", TRAFFIC_STATS)
     quarantine = ingest.quarantine_table(database, "oversized_stats", TRAFFIC_STATS, "window_start")
     _ingest(spark, data_dir, traffic_stats=load_warehouse(target, quarantine))
     return target.read().drop("processed_at", "event_date")

@@ -144,6 +144,7 @@ def stream_flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ONE_WAY = "transport, src_ip, src_port, dst_ip, dst_port"
 
+# A watermark is kept in whole milliseconds.
 STREAM_FLOW_SESSIONS_SQL = f"""
     WITH gaps AS (
         SELECT {_ONE_WAY}, length, packet_timestamp AS t,
@@ -154,4 +155,5 @@ STREAM_FLOW_SESSIONS_SQL = f"""
     SELECT {_ONE_WAY}, min(t) AS started_at, max(t) AS ended_at, count(*) AS packet_count,
         sum(length)::BIGINT AS total_bytes
     FROM (SELECT *, count(*) FILTER (gap > 60000000) OVER (PARTITION BY {_ONE_WAY} ORDER BY t) AS n FROM gaps)
-    GROUP BY {_ONE_WAY}, n HAVING ended_at <= (SELECT max(t) - INTERVAL 6 MINUTE FROM gaps)"""
+    GROUP BY {_ONE_WAY}, n
+    HAVING ended_at <= (SELECT date_trunc('millisecond', max(t)) - INTERVAL 6 MINUTE FROM gaps)"""

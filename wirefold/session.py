@@ -19,6 +19,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
@@ -64,6 +69,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several actions within a block. Their lineage stays, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are gathered during the next action on ``rows``, without another pass."""
     observation = Observation()

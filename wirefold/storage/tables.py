@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirefold.functions.times import utc_date
+from wirefold.operators.columns import conform
 from wirefold.operators.joins import join_summary
 from wirefold.schemas import RAW_PACKETS, TRAFFIC_STATS
-from wirefold.session import checkpoint_measured, new_folder
+from wirefold.session import cached, new_folder
 from wirefold.storage.files import Entry, Files, Inbox, name_of, parent_of, write_parquet
 
 Partition = date | int | None
@@ -112,8 +113,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = (F.col(field.name).cast(field.dataType).alias(field.name, metadata={}) for field in self.schema)
-        return rows.select(*columns, self.partitioning.value().alias(self.partitioning.column))
+        return conform(rows, self.schema, self.partitioning.value().alias(self.partitioning.column))
 
     def _new_version(self) -> str:
         return f"{self.location}/v{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -221,15 +221,15 @@ class Table:
         Rows that fail ``keep`` only delete their key. The keys must determine the partition; only the
         partitions that ``rows`` fall in are read and rewritten. Repeating an upsert changes nothing.
         """
-        column = self.partitioning.column
-        changes, found = checkpoint_measured(self._conform(rows), F.collect_set(F.struct(column)))
-        if not found:
-            return
-        overlap = list({row[column] for row in found} & set(self.partitions()))
-        merged = changes if keep is None else changes.where(keep)
-        if overlap:
-            merged = merged.unionByName(join_summary(self.read(overlap), changes.select(*keys), keys, "anti"))
-        self.replace(merged, emptied=overlap)
+        with cached(self._conform(rows)) as changes:
+            overlap = set(self.partitions())
+            if overlap:
+                overlap &= {row[0] for row in changes.select(self.partitioning.column).distinct().collect()}
+            merged = changes if keep is None else changes.where(keep)
+            if overlap:
+                untouched = join_summary(self.read(list(overlap)), changes.select(*keys), keys, "anti")
+                merged = merged.unionByName(untouched)
+            self.replace(merged, emptied=overlap)
 
     def _remove_own_leftovers(self, published: Mapping[Partition, str]) -> None:
         """Delete versions that this object wrote and later replaced, once readers have had time to finish."""
@@ -245,9 +245,18 @@ class Table:
 class Database:
     """A catalog database, which is created if it is missing. Its tables lie in folders under its location."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        raw_table: str = "raw_packets",
+        stats_table: str = "traffic_stats",
+    ):
         self.spark = spark
         self.name = name
+        self.raw_table = raw_table
+        self.stats_table = stats_table
         place = f" LOCATION {_text(Files(spark, location).qualify(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
         details = spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect()
@@ -270,10 +279,10 @@ class Database:
         """A table with the given columns, followed by its partition column."""
         return Table(self.spark, self.qualified(name), f"{self.location}/{name}", schema, partitioning)
 
-    def raw_packets(self, name: str = "raw_packets") -> Table:
+    def raw_packets(self) -> Table:
         """The table of labelled packets, partitioned by event date."""
-        return self.table(name, RAW_PACKETS, by_date("packet_timestamp"))
+        return self.table(self.raw_table, RAW_PACKETS, by_date("packet_timestamp"))
 
-    def traffic_stats(self, name: str = "traffic_stats") -> Table:
+    def traffic_stats(self) -> Table:
         """The table of flow-minutes, partitioned by event date."""
-        return self.table(name, TRAFFIC_STATS, by_date("window_start"))
+        return self.table(self.stats_table, TRAFFIC_STATS, by_date("window_start"))

@@ -60,12 +60,12 @@ def _definitions(packets: Table, stats: Table, now: datetime | None) -> dict[str
     }
 
 
-def publish_views(database: Database, packets: Table, stats: Table, now: datetime | None = None) -> list[str]:
-    """Create or replace the views over both tables and return their names.
+def publish_views(database: Database, now: datetime | None = None) -> list[str]:
+    """Create both tables if they are missing, create or replace the views, and return the views' names.
 
     They look back from the time of each query, unless ``now`` pins them to one moment.
     """
-    definitions = _definitions(packets, stats, now)
+    definitions = _definitions(database.raw_packets(), database.traffic_stats(), now)
     # A view keeps the time zone that it was created under, whatever the zone of the analyst's session.
     with scoped_conf(database.spark, {"spark.sql.session.timeZone": "UTC"}):
         for name, query in definitions.items():

@@ -5,14 +5,17 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wirefold.functions.times import from_zoneless, to_zoneless
-from wirefold.session import measured, runs_in_one_process
+from wirefold.functions.times import as_utc, from_zoneless, to_zoneless
+from wirefold.operators.columns import conform
+from wirefold.session import measured, runs_in_one_process, settings_under
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +59,19 @@ class Warehouse:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Warehouse | None":
+        """The warehouse that the session's ``spark.wirefold.warehouse.*`` settings name, if they have a ``url``."""
+        options = settings_under(spark, SETTINGS_PREFIX)
+        return cls(spark, options.pop("url"), options) if "url" in options else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Warehouse":
+        """A new Derby database in the session's own memory, which only a local session's tasks can reach."""
+        if not runs_in_one_process(spark):
+            raise RuntimeError("The executors of a cluster cannot reach an embedded database")
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
     def table(self, name: str, schema: T.StructType) -> "WarehouseTable":
         """A table with the given columns, which is created if it is missing."""
         return WarehouseTable(self, name, schema)
@@ -155,18 +171,25 @@ class WarehouseTable:
         finally:
             connection.setAutoCommit(True)
 
-    def read(self, partitions: int = 6) -> DataFrame:
-        """The table's rows, fetched in parallel by the minute of the hour, which wrong clocks cannot skew."""
-        minute = f"{{fn MINUTE({self._times[0]})}}"
-        bounds = [60 * number // partitions for number in range(partitions + 1)]
-        slices = [f"{minute} >= {low} AND {minute} < {high}" for low, high in zip(bounds, bounds[1:])]
-        slices[0] = f"{self._times[0]} IS NULL OR {slices[0]}"
+    def read(self, since: datetime | None = None, connections: int = 6) -> DataFrame:
+        """The table's rows, or those with an event time from ``since`` on, which the warehouse picks out.
+
+        They are fetched in parallel by the minute of the hour, which wrong clocks cannot skew.
+        """
+        event_time = self._times[0]
+        minute = f"{{fn MINUTE({event_time})}}"
+        bounds = [60 * number // connections for number in range(connections + 1)]
+        slices = [f"{minute} >= {low} AND {minute} < {high}" for low, high in pairwise(bounds)]
+        slices[0] = f"{event_time} IS NULL OR {slices[0]}"
+        if since is not None:
+            is_recent = f"{event_time} >= {{ts '{as_utc(since):%Y-%m-%d %H:%M:%S.%f}'}}"
+            slices = [f"{is_recent} AND ({condition})" for condition in slices]
+
         options = {"fetchsize": "10000", **self.warehouse.options, "preferTimestampNTZ": "true"}
-        rows = self.warehouse.spark.read.jdbc(self.warehouse.url, self.name, predicates=slices, properties=options)
+        reader = self.warehouse.spark.read
+        rows = reader.jdbc(self.warehouse.url, self.name, predicates=slices, properties=options)
         rows = rows.toDF(*(name.lower() for name in rows.columns))
-        return rows.withColumns({name: from_zoneless(name) for name in self._times}).select(
-            *(F.col(column.name).cast(column.dataType).alias(column.name, metadata={}) for column in self.schema)
-        )
+        return conform(rows.withColumns({name: from_zoneless(name) for name in self._times}), self.schema)
 
 
 def _prepare(connection: Any, sql: str, *texts: str) -> Any:
@@ -183,21 +206,3 @@ def _count(connection: Any, rows: str, *texts: str) -> int:
         return result.getLong(1)
     finally:
         result.close()
-
-
-def session_warehouse(spark: SparkSession) -> Warehouse | None:
-    """The warehouse named by the session's ``spark.wirefold.warehouse.*`` settings: ``url``, ``user`` and so on.
-
-    A local session without one gets a new embedded Derby database. That lives inside the session's own process,
-    where the executors of a cluster could not reach it, so on a cluster the result is then None.
-    """
-    options = {
-        key.removeprefix(SETTINGS_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(SETTINGS_PREFIX)
-    }
-    if "url" in options:
-        return Warehouse(spark, options.pop("url"), options)
-    if runs_in_one_process(spark):
-        return Warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    return None

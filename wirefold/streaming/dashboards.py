@@ -9,14 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from wirefold.functions.addresses import is_ipv4
 from wirefold.functions.times import MINUTE, floor_time
 from wirefold.operators.columns import all_present, named, one_row_each, record, sum_or_zero
+from wirefold.operators.joins import join_summary
 from wirefold.operators.reports import minute_metrics
 from wirefold.operators.rollup import LATENESS
 from wirefold.operators.sketches import distinct_sketch
 from wirefold.schemas import FLOW, FLOW_MINUTE
+from wirefold.session import cached
 from wirefold.storage.tables import Database, by_date, by_hash
 from wirefold.streaming.lateness import with_expiry
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.sinks import append_and_reread, each_batch, upsert_into
+from wirefold.streaming.sinks import append_batch, each_batch, stored_around, upsert_into
 
 
 def _flow_sums(packets: DataFrame) -> DataFrame:
@@ -46,8 +48,11 @@ def start_minute_metrics(packets: DataFrame, database: Database, runner: Runner)
     dashboard = database.table("minute_metrics", metrics(sums.read()).schema, by_date("minute"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, touched = append_and_reread(sums, _flow_sums(batch), batch_id, "window_start")
-        dashboard.upsert(metrics(touched), ["minute"])
+        with cached(_flow_sums(batch)) as fresh:
+            append_batch(sums, fresh, batch_id)
+            nearby = stored_around(sums, fresh, "window_start", timedelta(0))
+            touched = join_summary(nearby, fresh.select("window_start").distinct(), ["window_start"], "semi")
+            dashboard.upsert(metrics(touched), ["minute"])
 
     return runner.start("minute_metrics", timed, each_batch(handle))
 

@@ -16,9 +16,10 @@ from wirefold.operators.joins import join_summary
 from wirefold.operators.ordering import first_replies
 from wirefold.operators.rollup import LATENESS
 from wirefold.schemas import ENDPOINTS
+from wirefold.session import cached
 from wirefold.storage.tables import Database, by_date
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.sinks import append_and_reread, append_batch, append_to, each_batch
+from wirefold.streaming.sinks import append_batch, append_to, each_batch, stored_around
 
 DNS_TIMEOUT = timedelta(seconds=5)
 _LOOKUP = ("asked_at", "client_ip", "client_port", "resolver_ip", "name")
@@ -90,8 +91,10 @@ def start_dns_pairing(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh, nearby = append_and_reread(events, batch.distinct(), batch_id, "seen_at", margin=timeout)
-        affected = join_summary(nearby, fresh.select(*_EXCHANGE).distinct(), _EXCHANGE, "semi")
-        append_batch(reports, _lookups(affected, timeout), batch_id)
+        with cached(batch) as fresh:
+            append_batch(events, fresh, batch_id)
+            nearby = stored_around(events, fresh, "seen_at", timeout)
+            affected = join_summary(nearby, fresh.select(*_EXCHANGE).distinct(), _EXCHANGE, "semi")
+            append_batch(reports, _lookups(affected, timeout), batch_id)
 
     return runner.start("dns_lookups", arriving, each_batch(handle))

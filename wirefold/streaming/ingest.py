@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wirefold.functions.times import MINUTE, floor_time, micros, shifted, utc_date
+from wirefold.functions.times import MINUTE, floor_time, shifted, utc_date
 from wirefold.operators.columns import all_present
 from wirefold.operators.packets import LabelRules, label_packets
 from wirefold.operators.rollup import LATENESS, flow_minutes
 from wirefold.operators.wire import decode_packets, validate_messages
 from wirefold.schemas import MESSAGES, PACKETS, RAW_PACKETS
-from wirefold.session import checkpoint_measured
+from wirefold.session import cached
 from wirefold.storage.tables import Database, Table, by_date
 from wirefold.streaming.runner import Runner, Sink
-from wirefold.streaming.sinks import append_batch, append_to, each_batch, split_by
+from wirefold.streaming.sinks import append_batch, append_to, each_batch, split_by, stored_around
 
 logger = logging.getLogger(__name__)
 
@@ -25,9 +25,11 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 RESEND_WINDOW = timedelta(minutes=5)
 
 
-def labelled_packets(messages: DataFrame, rules: LabelRules | None = None) -> DataFrame:
+def labelled_packets(
+    messages: DataFrame, rules: LabelRules | None = None, sensor_zone: str | None = None
+) -> DataFrame:
     """One ``raw_packets`` row per message, unreadable ones included."""
-    packets = label_packets(decode_packets(messages), rules)
+    packets = label_packets(decode_packets(messages, sensor_zone=sensor_zone), rules)
     return packets.withColumn("processing_time", F.current_timestamp()).select(*RAW_PACKETS.fieldNames())
 
 
@@ -127,21 +129,13 @@ def start_deduplication(
     """
     schema = T.StructType([*PACKETS, T.StructField("digest", T.BinaryType())])
     table = database.table("unique_packets", schema, by_date("kafka_timestamp"))
-    arrival = F.unix_micros("kafka_timestamp")
+    digest = F.unhex(F.sha2("message_value", 256)).alias("digest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy("message_value").agg(F.min("kafka_timestamp").alias("kafka_timestamp"))
-        records, span = checkpoint_measured(
-            decode_packets(distinct)
-            .where(all_present("packet_timestamp"))
-            .select(*PACKETS.fieldNames(), F.unhex(F.sha2("message_value", 256)).alias("digest")),
-            F.array(F.min(arrival) - micros(window), F.max(arrival) + micros(window)),
-        )
-        since, until = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-        stored = table.read().where(
-            F.col("kafka_timestamp").between(since, until)
-            & F.col("event_date").between(utc_date(since), utc_date(until))
-        )
-        append_batch(table, records.join(stored, "digest", "anti"), batch_id)
+        timed = decode_packets(distinct).where(all_present("packet_timestamp"))
+        with cached(timed.select(*PACKETS.fieldNames(), digest)) as records:
+            stored = stored_around(table, records, "kafka_timestamp", window)
+            append_batch(table, records.join(stored, "digest", "anti"), batch_id)
 
     return runner.start("unique_packets", messages.select("kafka_timestamp", "message_value"), each_batch(handle))

@@ -7,9 +7,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import MINUTE, shifted, slot_of, utc_date
-from wirefold.operators.joins import lookup_table
-from wirefold.session import checkpoint, checkpoint_measured
+from wirefold.functions.times import shifted, utc_date
+from wirefold.operators.columns import any_of, named
+from wirefold.session import cached
 from wirefold.storage.tables import Table
 from wirefold.storage.warehouse import first_too_long
 from wirefold.streaming.runner import Sink
@@ -35,20 +35,19 @@ def append_batch(target: Appendable, rows: DataFrame, batch_id: int) -> bool:
     return target.append_once(rows, f"{query_id}-{batch_id}")
 
 
-def append_and_reread(
-    table: Table, rows: DataFrame, batch_id: int, time: str, margin: timedelta = timedelta(0)
-) -> tuple[DataFrame, DataFrame]:
-    """Append a batch to a table partitioned by the date of ``time``, for jobs that keep their state there.
+def stored_around(table: Table, rows: DataFrame, time: str, margin: timedelta) -> DataFrame:
+    """The stored rows within ``margin`` of the times that ``rows`` span on each date.
 
-    Returns the batch, and all stored rows in the minutes that come within ``margin`` of one of its rows.
+    The table must be partitioned by the date of ``time``. The spans reach the scan, which skips other dates
+    and row groups, and a few wrong clocks only add spans of their own.
     """
-    minutes = F.sequence(slot_of(shifted(time, -margin), MINUTE), slot_of(shifted(time, margin), MINUTE))
-    dates = F.sequence(utc_date(shifted(time, -margin)), utc_date(shifted(time, margin)))
-    batch, date_spans = checkpoint_measured(rows, F.collect_set(dates))
-    append_batch(table, batch, batch_id)
-    touched = lookup_table(batch.select(F.explode(minutes).alias("touched_minute")).distinct())
-    stored = table.read(list({day for span in date_spans for day in span}))
-    return batch, stored.join(touched, slot_of(time, MINUTE) == F.col("touched_minute"), "semi")
+    since, until = shifted(F.min(time), -margin), shifted(F.max(time), margin)
+    figures = named(since=F.unix_micros(since), until=F.unix_micros(until), first=utc_date(since), last=utc_date(until))
+    stored = set(table.partitions()) - {None}
+    spans = rows.groupBy(utc_date(time)).agg(*figures).collect() if stored else []
+    dates = [day for day in stored if any(span["first"] <= day <= span["last"] for span in spans)]
+    bounds = [(F.timestamp_micros(F.lit(span.since)), F.timestamp_micros(F.lit(span.until))) for span in spans]
+    return table.read(dates).where(any_of([F.col(time).between(*bound) for bound in bounds]))
 
 
 def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
@@ -56,13 +55,17 @@ def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
     return lambda writer: writer.foreachBatch(handle).start()
 
 
+def _compute(rows: DataFrame) -> None:
+    """Run a batch whose rows are not needed, because a stateful query saves its state only then."""
+    rows.write.format("noop").mode("append").save()
+
+
 def append_to(target: Appendable) -> Sink:
     """Append every row exactly once."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         if not append_batch(target, rows, batch_id):
-            # A stateful query saves its state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            _compute(rows)
 
     return each_batch(handle)
 
@@ -71,9 +74,11 @@ def split_by(reason: Column, passed: Appendable, quarantine: Appendable) -> Sink
     """Append rows without a ``reason`` to one target, and the others with it to a quarantine."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        judged = checkpoint(rows.withColumn("reason", reason))
-        append_batch(quarantine, judged.where(F.col("reason").isNotNull()), batch_id)
-        append_batch(passed, judged.where(F.col("reason").isNull()), batch_id)
+        with cached(rows.withColumn("reason", reason)) as judged:
+            was_read = append_batch(quarantine, judged.where(F.col("reason").isNotNull()), batch_id)
+            was_read |= append_batch(passed, judged.where(F.col("reason").isNull()), batch_id)
+            if not was_read:
+                _compute(judged)
 
     return each_batch(handle)
 
@@ -95,9 +100,4 @@ def to_catalog_table(name: str, table_format: str) -> Sink:
 
 def to_console(truncate: bool = False, rows: int = 20) -> Sink:
     """Print the first rows of every batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}")
-        checkpoint(batch).show(rows, truncate)
-
-    return each_batch(handle)
+    return lambda writer: writer.format("console").options(truncate=truncate, numRows=rows).start()

@@ -1,10 +1,12 @@
 """The status and progress of streaming queries, as a table or as log lines."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -13,6 +15,10 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryProgress,
 )
 
+from wirefold.operators.columns import conform, named
+from wirefold.schemas import CONSUMER_COMMITS
+from wirefold.storage.files import glob_escape
+
 logger = logging.getLogger(__name__)
 
 _REPORT_SCHEMA = """
@@ -59,9 +65,36 @@ def status_report(spark: SparkSession, queries: Mapping[str, StreamingQuery] | N
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
-class ProgressLogger(StreamingQueryListener):
-    """Logs each batch's figures and observed metrics. Add it with ``spark.streams.addListener``."""
+def checkpoint_commits(spark: SparkSession, checkpoints: str) -> DataFrame:
+    """The Kafka positions of the queries under a checkpoint folder, as rows of ``consumer_commits``.
+
+    Streaming queries join no consumer group, so a broker cannot report their lag. A checkpoint has one file
+    of end offsets per batch, and a file of the same name under ``commits`` once that batch is done.
+    """
+
+    def log(name: str) -> DataFrame:
+        path = "_metadata.file_path"
+        return spark.read.text(f"{glob_escape(checkpoints)}/*/{name}").select(
+            "value",
+            *named(
+                consumer_group=F.regexp_extract(path, f"([^/]+)/{name}/[^/]+$", 1),
+                batch="_metadata.file_name",
+                committed_at="_metadata.file_modification_time",
+            ),
+        )
+
+    # The line of a Kafka source maps its topic to the next offset of each partition.
+    topics = F.map_values(F.from_json("value", "map<string, map<string, bigint>>"))
+    return (
+        log("offsets")
+        .drop("committed_at")
+        .join(log("commits").drop("value").distinct(), ["consumer_group", "batch"])
+        .select("*", F.explode(F.get(topics, 0)).alias("kafka_partition", "committed_offset"))
+        .transform(conform, CONSUMER_COMMITS)
+    )
+
 
+class _ProgressLogger(StreamingQueryListener):
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         logger.info("Started %s as %s", event.name, event.id)
 
@@ -76,3 +109,14 @@ class ProgressLogger(StreamingQueryListener):
             logger.error("Query %s failed: %s", event.id, event.exception)
         else:
             logger.info("Query %s stopped", event.id)
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Within the block, log the figures and observed metrics of every batch of every query."""
+    listener = _ProgressLogger()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
