@@ -19,7 +19,8 @@ from wirefold.sources.datasets import TABLES
 TICK = timedelta(microseconds=1)
 HOSTS = ["10.0.0.1", "10.0.0.2", "192.168.1.7", "198.18.0.1"]
 RARE_HOSTS = ["0.0.0.0", "255.255.255.255", "192.168.10.5", "192.168.1.255", "172.217.0.1", "198.18.4.0"]
-NON_ADDRESSES = [None, "", " 10.0.0.1", "10.0.0.1\n", "192.168.1.256", "192.168.1.07", "::1", "\N{SNAKE}" * 45, "x" * 46]
+LONG_TEXTS = ["\N{SNAKE}" * 45, "x" * 46]
+NON_ADDRESSES = [None, "", " 10.0.0.1", "10.0.0.1\n", "192.168.1.256", "192.168.1.07", "::1", *LONG_TEXTS]
 NAMES = [None, "", ".", "bad.test", "A.Bad.Test.", " a.bad.test:80 ", "notbad.test", "\xc9.test", "test", "n" * 501]
 FLAGS = [None, "0x0002", "0x0002", "0x0012", "0x0014", "0x0016", "0x0010", "0xC2", "0X02", "0x000000002", "SYN"]
 PORTS = [None, 22, 53, 53, 80, 443, 40000, 40000]
@@ -53,7 +54,8 @@ def _packets(draw: random.Random) -> list[dict]:
             dns_query=draw.choice(NAMES),
             http_host=draw.choice(NAMES),
         )
-        swapped = {f"{a}_{part}": row[f"{b}_{part}"] for a, b in (("src", "dst"), ("dst", "src")) for part in ("ip", "port")}
+        swapped = {"src_ip": row["dst_ip"], "src_port": row["dst_port"]}
+        swapped |= {"dst_ip": row["src_ip"], "dst_port": row["src_port"]}
         rows.append(row)
         for _ in range(draw.randint(0, 2)):
             later = when + draw.choice([0, 0, 3, 5, 60]) * SECOND + draw.choice([0, 0, 1, -1]) * TICK
@@ -67,7 +69,7 @@ def _packets(draw: random.Random) -> list[dict]:
     rows += [packet(NOW, dst_port=53, dns_query=f"{n:031d}.out.test") for n in range(20)]
     rows += [packet(NOW, src_ip=f"100.{n % 2}.{n % 7}.{n}") for n in range(150)]
     draw.shuffle(rows)
-    return rows
+    return [*rows, packet(NOW - 8 * DAY, kafka_timestamp=NOW + HOUR)]
 
 
 def _messages(draw: random.Random, packets: list[dict]) -> list[dict]:
@@ -108,11 +110,12 @@ def _flow_minutes(draw: random.Random) -> list[dict]:
 
 def _frames() -> list[dict]:
     cuts = [(link_type, data[:size]) for link_type, data in SAMPLE_FRAMES for size in range(len(data) + 1)]
+    pauses = [timedelta(0), timedelta(0), timedelta(0), 349 * SECOND, 698 * SECOND + TICK, HOUR, DAY]
     return [
         {
             "frame_id": number,
             "sensor": f"tap-{number % 3}",
-            "frame_time": NOW - number % 50 * SECOND,
+            "frame_time": NOW - number % 50 * SECOND - pauses[number % 7],
             "wire_length": len(data) + 4,
             "link_type": link_type,
             "frame_bytes": data,

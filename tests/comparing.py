@@ -42,8 +42,9 @@ def run_sql(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _order(row: Sequence) -> tuple:
-    exact = [repr(value) if not hasattr(value, "isoformat") else value.isoformat() for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    texts = [value.isoformat() if hasattr(value, "isoformat") else repr(value) for value in exact]
+    return texts, [value for value in row if isinstance(value, float)]
 
 
 def _same(actual: object, expected: object) -> bool:

@@ -1,11 +1,13 @@
 """One Spark session for all tests."""
 
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
-from wirefold.storage.tables import Database
 from wirefold.streaming.runner import Runner
+from wirefold.workspace import Workspace
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -38,9 +41,15 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def database(spark):
-    return Database.scratch(spark)
+    return Workspace(spark).database
+
+
+@pytest.fixture
+def runner(tmp_path):
+    return Runner(str(tmp_path / "checkpoints"), state_partitions=2)
 
 
 @pytest.fixture
-def runner(spark):
-    return Runner(Runner.scratch(spark).checkpoints, state_partitions=2)
+def jdbc_url():
+    """A new Derby database inside the session's own process, which needs no server."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -2,6 +2,7 @@
 
 import io
 import string
+from contextlib import suppress
 from datetime import datetime
 
 HEADER_FIELDS = ("src_ip", "dst_ip", "protocol", "ttl", "src_port", "dst_port", "tcp_flags", "transport")
@@ -68,6 +69,29 @@ def dns_question(message: bytes) -> tuple[str, bool] | None:
     return (".".join(labels), header[2] >= 128) if int.from_bytes(header[4:6]) else None
 
 
+def dns_addresses(message: bytes) -> list[str]:
+    """The IPv4 addresses in the answer records, up to the first record that is cut short or malformed."""
+    data, found = _Bytes(message), []
+
+    def skip_name():
+        while 0 < (size := data.number(1)) < 64:
+            data.take(size)
+        if 64 <= size < 192:
+            raise EOFError
+        data.take(1 if size else 0)
+
+    with suppress(EOFError):
+        header = data.take(12)
+        skip_name()
+        data.take(4)
+        for _ in range(int.from_bytes(header[6:8]) if header[4:6] == b"\0\1" else 0):
+            skip_name()
+            kind, value = data.take(8)[:4], data.take(data.number(2))
+            if kind == b"\0\1\0\1" and len(value) == 4:
+                found.append(".".join(map(str, value)))
+    return found
+
+
 def http_request(payload: bytes) -> tuple[str, str | None] | None:
     lines = payload.decode("latin-1").split("\r\n")[:-1]
     parts = lines[0].split(" ") if lines else []

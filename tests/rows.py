@@ -82,9 +82,10 @@ class Feed:
 
     def deliver(self, *rows: dict) -> None:
         self.deliveries += 1
-        path = self.folder / f"{self.deliveries}.parquet"
-        write_table(path, self.schema, list(rows))
-        os.utime(path, (time.time() + self.deliveries,) * 2)
+        hidden = self.folder / "_unfinished"
+        write_table(hidden, self.schema, list(rows))
+        os.utime(hidden, (time.time() + self.deliveries,) * 2)
+        hidden.rename(self.folder / f"{self.deliveries}.parquet")
 
 
 def forget_last_commit(checkpoints: str, query: str) -> None:

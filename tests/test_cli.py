@@ -1,5 +1,6 @@
 """The command line, from capture files to reports."""
 
+import inspect
 import uuid
 
 import pytest
@@ -8,8 +9,8 @@ from tests import wire_bytes as wire
 from tests.comparing import assert_rows, data_folder
 from tests.rows import at
 from wirefold.cli import main
+from wirefold.plans.index import named_queries
 from wirefold.session import scoped_conf
-from wirefold.storage.warehouse import Warehouse
 
 NOW = "--now=2024-01-31T12:30"
 
@@ -58,7 +59,8 @@ def test_ingest_reports_and_upkeep(site, tmp_path, capsys):
     site.run("backfill", "2024-01-31", "2024-01-31", *site.database)
     site.run("downsample", "2024-01-31", "2024-01-31", *site.database)
     site.run("compact", *site.database, NOW)
-    assert list(map(site.count, ("raw_packets", "raw_packets_billing", "traffic_stats", "traffic_days"))) == [3, 3, 2, 1]
+    expected = {"raw_packets": 3, "raw_packets_billing": 3, "traffic_stats": 2, "traffic_days": 1}
+    assert {table: site.count(table) for table in expected} == expected
 
     site.run("expire", *site.database)
     site.run("retired", *site.database)
@@ -66,8 +68,8 @@ def test_ingest_reports_and_upkeep(site, tmp_path, capsys):
     assert "event_date=2024-01-31" in capsys.readouterr().out
 
 
-def test_ingest_into_a_warehouse(spark, site):
-    with scoped_conf(spark, {"spark.wirefold.warehouse.url": Warehouse.embedded(spark).url}):
+def test_ingest_into_a_warehouse(spark, site, jdbc_url):
+    with scoped_conf(spark, {"spark.wirefold.warehouse.url": jdbc_url}):
         site.run("ingest", *site.consuming, "--target=warehouse")
         assert_rows(site.result("report", "top-flows", "--warehouse", NOW), TOP_FLOWS)
 
@@ -83,7 +85,17 @@ def test_a_failed_stream_gives_a_failing_exit_status(spark, site, tmp_path):
     assert main(["ingest", *site.consuming, "--target=console"], spark) == 1
 
 
-@pytest.mark.parametrize(("job", "table", "rows"), [("dedupe", "unique_packets", 3), ("inventory", "host_inventory", 2)])
+def test_ingest_into_lake_tables_with_the_rules_of_the_site(spark, site, tmp_path):
+    (tmp_path / "rules.json").write_text('{"service_ports": {"443": "Portal"}, "outbound_prefixes": ["172."]}')
+    site.run("ingest", *site.consuming, "--target=lake", f"--rules={tmp_path}/rules.json")
+    assert_rows(spark.table(f"{site.name}.raw_packets").select("service", "is_outbound"), [("Portal", False)] * 3)
+    assert_rows(spark.table(f"{site.name}.traffic_stats").select("service", "packet_count"), [("Portal", 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [("dedupe", "unique_packets", 3), ("inventory", "host_inventory", 2), ("guarded-rollup", "traffic_stats", 1)],
+)
 def test_watch(site, job, table, rows):
     site.run("watch", job, *site.consuming)
     assert site.count(table) == rows
@@ -91,6 +103,32 @@ def test_watch(site, job, table, rows):
 
 def test_questions(site, tmp_path):
     assert site.result("replay", *site.topic).count() == 3
-    assert site.result("query", "top_traffic_sources", data_folder("sf0.001")).count() == 20
+    assert site.result("query", "top_traffic_sources", data_folder("sf0.001"), NOW).count() == 20
     found = site.result("investigate", f"{tmp_path}/captures", f"--topic={tmp_path}/case", *site.database, NOW)
     assert_rows(found.select("total_packets"), [(3,)])
+
+
+def test_named_queries_run_over_the_live_database(site, tmp_path):
+    site.run("ingest", *site.consuming)
+    live = f"catalog:{site.name}"
+    assert_rows(site.result("query", "top_traffic_sources", live, NOW), TOP_FLOWS)
+    assert site.result("query", "top_traffic_sources", live).isEmpty()
+    assert site.result("query", "filter_source_subnet", live, "--block=10.0.0.0/30").count() == 3
+
+    inventory = ("query", "stream_host_inventory", live, f"--work-dir={tmp_path}/inventory")
+    assert_rows(site.result(*inventory).select("packets_sent"), [(3,), (0,)])
+    site.run("publish-captures", f"{tmp_path}/captures", *site.topic)
+    site.run("ingest", *site.consuming)
+    assert_rows(site.result(*inventory).select("packets_sent"), [(6,), (0,)])
+
+
+def test_help_lists_every_named_query_and_explains_each(capsys):
+    def help_text(*argv):
+        with pytest.raises(SystemExit, match="0"):
+            main([*argv, "--help"])
+        return capsys.readouterr().out
+
+    overview = help_text("query")
+    for name, plan in named_queries().items():
+        assert name in overview
+        assert inspect.getdoc(plan) in help_text("query", name)

@@ -31,7 +31,8 @@ def assert_close_counts(estimated, exact, keys):
     truths = {row[:keys]: row[keys:] for row in exact}
     assert_rows([row[:keys] for row in estimated], truths)
     for column in range(len(exact[0]) - keys):
-        errors = [(abs(row[keys + column] - truths[row[:keys]][column]), truths[row[:keys]][column]) for row in estimated]
+        pairs = [(row[keys + column], truths[row[:keys]][column]) for row in estimated]
+        errors = [(abs(estimate - truth), truth) for estimate, truth in pairs]
         assert all(error <= max(0.2 * truth, 3) for error, truth in errors)
         assert sum(error <= max(0.05 * truth, 1) for error, truth in errors) >= 0.95 * len(errors)
 
@@ -58,7 +59,9 @@ def test_weekly_fanout(spark, data_dir):
 
 def test_a_scanner_fits_a_small_sketch(spark):
     stats = spark.range(200_000).select(
-        F.lit("scanner").alias("src_ip"), F.col("id").cast("string").alias("dst_ip"), F.lit(at("12:00")).alias("window_start")
+        F.lit("scanner").alias("src_ip"),
+        F.col("id").cast("string").alias("dst_ip"),
+        F.lit(at("12:00")).alias("window_start"),
     )
     daily = sketches.daily_fanout_sketches(stats)
     assert len(daily.first().destinations) < 9000
@@ -94,7 +97,8 @@ def test_heavy_flows(spark, data_dir):
 
 def test_heavy_pairs_survive_among_many_more_pairs_than_counters(spark):
     number = F.col("id")
-    source = F.when(number % 500 == 0, "spread thin").when(number < 402, "at the start").otherwise(number.cast("string"))
+    heavy_source = F.when(number % 500 == 0, "spread thin").when(number < 402, "at the start")
+    source = heavy_source.otherwise(number.cast("string"))
     rows = spark.range(0, 200_000, numPartitions=3).select(source.alias("src_ip"), F.lit("x").alias("dst_ip"))
     counts = {row[:2]: row[2] for row in rows_of(rows.groupBy("src_ip", "dst_ip").count())}
     found = rows_of(sketches.heavy_pairs(rows))
@@ -130,7 +134,8 @@ def test_the_classifier_separates_held_out_reviews(spark):
 def test_a_saved_pipeline_scores_the_stream_as_it_scores_a_batch(spark, awkward_dir):
     path = new_folder(spark, "model")
     classifier.fit_classifier(read_table(spark, awkward_dir, "reviewed_packets"), trees=3, depth=3).save(path)
-    batch = decode_packets(read_table(spark, awkward_dir, "packet_messages")).transform(scoring.load_scorer(spark, path))
+    messages = read_table(spark, awkward_dir, "packet_messages")
+    batch = decode_packets(messages).transform(scoring.load_scorer(spark, path))
     streamed = estimates.score_packet_stream(spark, awkward_dir, path)
     assert_rows(streamed.select("kafka_offset", "score"), rows_of(batch, "kafka_offset", "score"))
 
@@ -142,7 +147,8 @@ def test_host_roles_are_tight_and_settled(spark, scale):
     for host, service, count in run_sql(data_dir, exact):
         sent.setdefault(host, dict.fromkeys(sorted(SERVICES), 0))[service] = count
     found = rows_of(estimates.cluster_hosts(spark, data_dir))
-    assert_rows([row[:3] for row in found], [(ip, sum(mix.values()), max(mix, key=mix.get)) for ip, mix in sent.items()])
+    totals = [(ip, sum(mix.values()), max(mix, key=mix.get)) for ip, mix in sent.items()]
+    assert_rows([row[:3] for row in found], totals)
 
     profiles = np.array([np.array(list(sent[host].values())) / total for host, total, _, _ in found])
     roles, own = np.unique([row[3] for row in found], return_inverse=True)

@@ -1,13 +1,16 @@
 """Frame extraction against a plain dissector, and against fields worked out by hand."""
 
 import random
+import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import wire_bytes as wire
 from tests.comparing import assert_rows, data_folder, rows_of
-from tests.plain_dissector import HEADER_FIELDS, dissect, wire_record
+from tests.plain_dissector import HEADER_FIELDS, dissect, dns_addresses, wire_record
 from tests.rows import at, table, write_table
 from wirefold.operators import frames
 from wirefold.operators.filters import in_subnet, server_name_contains, tcp_ports
@@ -81,6 +84,45 @@ def test_mqtt_and_amqp(spark, traffic):
     assert_rows(captures.extract_mqtt_amqp(spark, folder), expected)
 
 
+def test_passive_dns(spark, traffic):
+    folder, sound, _ = traffic
+    sightings = defaultdict(list)
+    for row, fields in sound:
+        name, is_response = fields.get("dns") or (None, False)
+        if is_response:
+            name = name.encode("latin-1").lower().decode("latin-1")
+            for address in set(dns_addresses(fields["payload"][2 if fields["transport"] == "TCP" else 0 :])):
+                sightings[name, address].append((row["frame_time"], fields.get("dst_ip")))
+    expected = []
+    for key, seen in sightings.items():
+        times, clients = zip(*seen)
+        expected.append((*key, len(seen), len(set(clients) - {None}), min(times), max(times)))
+    assert {("www.test", "198.51.100.7"), ("www.test", "255.0.0.1")} <= set(sightings)
+    assert_rows(captures.passive_dns(spark, folder), expected)
+
+
+def test_http_response_health(spark, traffic):
+    folder, sound, _ = traffic
+    requests, responses, outcomes = set(), defaultdict(list), defaultdict(list)
+    for row, fields in sound:
+        if fields.get("transport") == "TCP" and "src_ip" in fields:
+            sender, receiver = (fields["src_ip"], fields["src_port"]), (fields["dst_ip"], fields["dst_port"])
+            if fields["http"]:
+                requests.add((sender, receiver, row["frame_time"]))
+            elif status := re.match(rb"HTTP/1\.[01] ([2-5]\d\d)", fields["payload"]):
+                responses[receiver, sender].append((row["frame_time"], int(status[1])))
+    for client, server, asked in requests:
+        waits = [((time - asked).total_seconds(), status // 100) for time, status in responses[client, server]]
+        outcomes[server].append(min((wait for wait in waits if 0 <= wait[0] <= 30), default=(None, None)))
+    expected = []
+    for server, answers in outcomes.items():
+        classes, waits = Counter(kind for _, kind in answers), [wait * 1000 for wait, kind in answers if kind]
+        counts = (len(answers), classes[2] + classes[3], classes[4], classes[5], classes[None])
+        expected.append((*server, *counts, fmean(waits) if waits else None))
+    assert all(any(row[column] for row in expected) for column in (3, 4, 6))
+    assert_rows(captures.http_response_health(spark, folder), expected)
+
+
 def test_live_frames_reach_the_topic_as_web_packets(spark, traffic, caplog):
     folder, sound, total = traffic
     caplog.set_level("INFO", "wirefold")

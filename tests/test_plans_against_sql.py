@@ -1,5 +1,7 @@
 """Every plan that has SQL returns the same rows as that SQL, on ordinary and on awkward data."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparing import assert_matches_sql, data_folder
@@ -17,3 +19,20 @@ def test_on_ordinary_data(spark, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_on_awkward_data(spark, awkward_dir, name):
     assert assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, sql_of(name)) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_both_tables",
+        "warehouse_load_packets",
+        "publish_sql_views",
+        "expire_old_rows",
+        "backfill_traffic_stats",
+        "dedupe_packets",
+    ],
+)
+def test_a_second_run_in_the_same_workspace_repeats_no_row(spark, awkward_dir, tmp_path, name):
+    run = partial(named_queries()[name], spark, awkward_dir, work_dir=str(tmp_path))
+    run()
+    assert_matches_sql(run(), awkward_dir, sql_of(name))

@@ -39,7 +39,8 @@ def test_labels_go_by_plain_prefixes_and_the_destination_port(spark):
 
 def test_label_rules_can_be_replaced(spark):
     rules = LabelRules({443: "Web"}, outbound_prefixes=(), class_prefixes={"10.0.": "Lab"}, size_limits={101: "tiny"})
-    assert rows_of(label_packets(table(spark, PACKETS, [packet(NOW)]), rules), *LABELS) == [(False, "tiny", "Lab", "Web")]
+    labelled = label_packets(table(spark, PACKETS, [packet(NOW)]), rules)
+    assert rows_of(labelled, *LABELS) == [(False, "tiny", "Lab", "Web")]
 
 
 def test_a_minute_includes_its_start_and_counts_packets_without_a_length(spark):
@@ -136,12 +137,12 @@ def test_masking_gives_hmac_pseudonyms(spark, awkward_dir, secret):
         except ValueError:
             return None
 
+    def redacted(name):
+        return None if name is None else "[redacted]"
+
     kept = ("packet_timestamp", "kafka_timestamp", "length", "src_port", "dst_port", "transport")
     rows = rows_of(read_table(spark, awkward_dir, "packets"), *kept, "src_ip", "dst_ip", "dns_query", "http_host")
-    expected = [
-        (*row[:6], *map(subnet, row[6:8]), *map(token, row[6:8]), *(None if n is None else "[redacted]" for n in row[8:]))
-        for row in rows
-    ]
+    expected = [(*row[:6], *map(subnet, row[6:8]), *map(token, row[6:8]), *map(redacted, row[8:])) for row in rows]
     assert_rows(packet_plans.mask_packets(spark, awkward_dir, secret), expected)
 
 

@@ -19,7 +19,7 @@ from wirefold.storage import tables, upkeep
 from wirefold.storage.files import Files
 from wirefold.storage.tables import Database, Table, by_date
 from wirefold.storage.views import publish_views
-from wirefold.streaming.changes import deliver_changes
+from wirefold.streaming.changes import start_delivery
 
 TIMES = [None, NOW - 9 * DAY, NOW - WEEK - MINUTE, NOW - WEEK, NOW, NOW + 400 * DAY]
 
@@ -77,7 +77,8 @@ def test_compaction_merges_recent_dates_only_and_survives_a_stop(stored, load):
 
 
 def test_compaction_leaves_a_date_that_was_appended_to_meanwhile(stored, load):
-    stored.append(load.union(load))
+    stored.append(load)
+    stored.append(load)
     write_version = stored.write_version
 
     def write_while_appending(rows):
@@ -86,8 +87,9 @@ def test_compaction_leaves_a_date_that_was_appended_to_meanwhile(stored, load):
         return folders
 
     with patch.object(stored, "write_version", write_while_appending):
-        assert NOW.date() not in upkeep.compact(stored, NOW)
+        assert set(upkeep.compact(stored, NOW)) == {TIMES[3].date(), TIMES[5].date()}
     assert_times(stored, [*TIMES, *TIMES, NOW])
+    assert not any(folder.endswith(str(NOW.date())) for folder in stored.retired_folders())
 
 
 def test_expiry_keeps_the_cutoff_and_deletes_no_file(stored, load):
@@ -97,14 +99,16 @@ def test_expiry_keeps_the_cutoff_and_deletes_no_file(stored, load):
     for _ in range(2):
         upkeep.expire(stored, "packet_timestamp", NOW)
         assert_times(stored, [None, *TIMES[3:]])
-    assert [folder[-10:] for folder in stored.retired_folders()] == ["2024-01-22", "2024-01-24"]
+    dropped, replaced, left_by_the_stop = (folder[-10:] for folder in stored.retired_folders())
+    assert (dropped, replaced, left_by_the_stop) == ("2024-01-22", "2024-01-24", "2024-01-24")
     stored.append(load.where(F.col("packet_timestamp") == TIMES[1]))
     assert_times(stored, [None, TIMES[1], *TIMES[3:]])
 
 
 def test_a_new_catalog_finds_the_table_as_it_was_left(spark, database, stored, load):
-    stored.append(load.union(load))
-    upkeep.compact(stored, NOW)
+    stored.append(load)
+    stored.append(load)
+    assert upkeep.compact(stored, NOW)
     stored.append(load)
     upkeep.expire(stored, "packet_timestamp", NOW)
     adopted = Database(spark, f"{database.name}_2", database.location).table("packets", PACKETS, stored.partitioning)
@@ -149,16 +153,27 @@ def test_downsampling_again_replaces_its_dates(spark, database):
 
 
 def test_the_change_feed_delivers_each_row_once_whatever_upkeep_does(database, runner, stored, load):
+    def consume(run_no):
+        runner.wait(start_delivery(stored, database, "downstream", runner, run_no))
+
     stored.append(load)
-    deliver_changes(stored, database, "downstream", runner, run_no=1)
+    consume(1)
     stored.append(load)
     upkeep.compact(stored, NOW)
     stored.append(load)
-    deliver_changes(stored, database, "downstream", runner, run_no=2)
+    consume(2)
     upkeep.compact(stored, NOW)
-    downstream = deliver_changes(stored, database, "downstream", runner, run_no=3)
+    consume(3)
     expected = [(run_no, time, "insert") for run_no in (1, 2, 2) for time in TIMES]
-    assert_rows(downstream.read().select("run_no", "packet_timestamp", "change_type"), expected)
+    assert_rows(database.read("downstream").select("run_no", "packet_timestamp", "change_type"), expected)
+
+
+def test_a_table_that_something_else_made_is_refused(database, stored):
+    with pytest.raises(ValueError, match="other columns"):
+        database.table("packets", TRAFFIC_STATS, by_date("window_start"))
+    Path(stored.location.removeprefix("file:"), "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="its own format"):
+        database.table("packets", PACKETS, stored.partitioning)
 
 
 def test_views_return_what_the_report_functions_do(spark, database):

@@ -3,18 +3,19 @@
 import random
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, data_folder, rows_of, run_sql
-from tests.rows import Feed, at, forget_last_commit, message, packet
+from tests.rows import Feed, at, flow_minute, forget_last_commit, message, packet, table
 from wirefold.functions.times import DAY, MINUTE, SECOND
 from wirefold.operators.packets import label_packets
-from wirefold.plans import ingest as ingest_plans
 from wirefold.plans import live, sql
-from wirefold.schemas import MESSAGES, PACKETS
+from wirefold.plans import ingest as ingest_plans
+from wirefold.schemas import MESSAGES, PACKETS, TRAFFIC_STATS
 from wirefold.sources.datasets import TABLES, read_table
 from wirefold.sources.topics import KafkaTopic, from_kafka_records
 from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
@@ -28,7 +29,7 @@ def test_ingest_resumes_open_minutes_and_sends_late_packets_to_raw_packets_only(
     feed, raw, stats = Feed(spark, tmp_path, MESSAGES), database.raw_packets(), database.traffic_stats()
 
     def run():
-        queries = ingest.start_ingest(ingest.labelled_packets(feed.stream), runner, *map(sinks.append_to, (raw, stats)))
+        queries = ingest.start_ingest(feed.stream, runner, *map(sinks.append_to, (raw, stats)))
         runner.wait(*queries.values())
         return queries["traffic_stats"]
 
@@ -77,7 +78,7 @@ def test_a_failing_writer_ends_the_job_and_stops_the_other(spark, tmp_path, runn
 
     feed, continuous = Feed(spark, tmp_path, MESSAGES), Runner(runner.checkpoints, timedelta(seconds=0.2), 2)
     feed.deliver(message(NOON))
-    queries = ingest.start_ingest(ingest.labelled_packets(feed.stream), continuous, sinks.to_console(), sinks.each_batch(fail))
+    queries = ingest.start_ingest(feed.stream, continuous, sinks.to_console(), sinks.each_batch(fail))
     with pytest.raises(StreamingQueryException, match="disk full"):
         continuous.wait(*queries.values())
     failures = {row.query_name: (row.is_active, bool(row.failure)) for row in status_report(spark, queries).collect()}
@@ -99,17 +100,16 @@ def in_shuffled_batches(spark, tmp_path, data_dir, table_name, query, start, run
 
 @pytest.mark.parametrize("name", ["minute_metrics", "host_inventory", "threat_alerts", "anomaly_alerts", "dns_lookups"])
 def test_batching_restarts_and_retries_do_not_change_the_table(spark, tmp_path, awkward_dir, database, runner, name):
-    stored, midnight = partial(read_table, spark, awkward_dir), at("00:00")
+    indicators, history = (read_table(spark, awkward_dir, stored) for stored in ("threat_indicators", "flow_minutes"))
 
     def minute_metrics(stream):
         return dashboards.start_minute_metrics(ingest.labelled_packets(stream), database, runner)
 
     def threat_alerts(stream):
-        return alerts.start_threat_alerts(ingest.labelled_packets(stream), stored("threat_indicators"), database, runner)
+        return alerts.start_threat_alerts(ingest.labelled_packets(stream), indicators, database, runner)
 
     def anomaly_alerts(stream):
-        baselines = alerts.fix_baselines(stored("flow_minutes"), database, midnight)
-        return alerts.start_anomaly_alerts(stream, baselines, midnight, database, runner)
+        return alerts.start_anomaly_alerts(stream, history, database, runner, NOON)
 
     host_inventory = partial(dashboards.start_host_inventory, database=database, runner=runner)
     dns_lookups = partial(flows.start_dns_pairing, database=database, runner=runner)
@@ -124,6 +124,29 @@ def test_batching_restarts_and_retries_do_not_change_the_table(spark, tmp_path,
     assert_matches_sql(database.read(name), awkward_dir, expected)
 
 
+def test_anomaly_alerts_move_on_to_new_baselines_at_midnight(spark, tmp_path, database, runner):
+    sizes = [(NOON - DAY, 99), (NOON - DAY, 101), (NOON, 9000), (NOON, 9000)]
+    history = table(spark, TRAFFIC_STATS, [flow_minute(*size) for size in sizes])
+    feed, continuous = Feed(spark, tmp_path, TRAFFIC_STATS), Runner(runner.checkpoints, timedelta(seconds=0.2))
+    with patch.object(alerts, "start_of_day", return_value=at("00:00")) as last_midnight:
+        query = alerts.start_anomaly_alerts(feed.stream, history, database, continuous)
+        for day in range(2):
+            last_midnight.return_value = at("00:00") + day * DAY
+            feed.deliver(flow_minute(NOON + day * DAY, 9000))
+            query.processAllAvailable()
+        query.stop()
+    assert rows_of(database.read("anomaly_alerts"), "window_start", "avg_bytes") == [(NOON, 100.0)]
+
+
+def test_no_query_is_left_running_if_another_cannot_start(spark, tmp_path, runner):
+    def unreachable(writer):
+        raise OSError("no route to host")
+
+    with pytest.raises(OSError, match="no route"):
+        ingest.start_ingest(Feed(spark, tmp_path, MESSAGES).stream, runner, sinks.to_console(), unreachable)
+    assert spark.streams.active == []
+
+
 def test_every_message_lands_in_exactly_one_of_clean_and_quarantine(spark, tmp_path, awkward_dir, database, runner):
     start = partial(ingest.start_validation, database=database, runner=runner)
     in_shuffled_batches(spark, tmp_path, awkward_dir, "packet_messages", "validation", start, runner)
@@ -148,7 +171,7 @@ def test_the_clock_guard_keeps_a_future_packet_from_closing_minutes(spark, tmp_p
     feed.deliver(packet(NOON), packet(NOON + 365 * DAY, kafka_timestamp=NOON), packet(None, kafka_timestamp=NOON))
     feed.deliver(packet(NOON))
     feed.deliver(packet(NOON), packet(at("12:06"), kafka_timestamp=at("12:01")))
-    runner.wait(*ingest.start_guarded_rollup(label_packets(feed.stream), database, runner))
+    runner.wait(*ingest.start_guarded_rollup(label_packets(feed.stream), database, runner).values())
     assert rows_of(database.read("traffic_stats"), "window_start", "packet_count") == [(NOON, 3)]
     assert_rows(database.read("bad_clocks").select("reason"), [("ahead",), ("no_time",)])
 
@@ -204,7 +227,8 @@ def test_kafka_options_and_columns(spark):
 def test_only_finished_batches_count_as_commits(spark, tmp_path):
     # Made up for the test, in the layout of a checkpoint with a Kafka source.
     files = {
-        "offsets/0": 'v1\n{"batchWatermarkMs":0,"conf":{"spark.sql.shuffle.partitions":"8"}}\n{"packets":{"0":5,"1":7}}',
+        "offsets/0": 'v1\n{"batchWatermarkMs":0,"conf":{"spark.sql.shuffle.partitions":"8"}}\n'
+        '{"packets":{"0":5,"1":7}}',
         "offsets/1": 'v1\n{"batchWatermarkMs":0,"conf":{}}\n{"packets":{"0":9,"1":9}}',
         "commits/0": 'v1\n{"nextBatchWatermarkMs":0}',
     }

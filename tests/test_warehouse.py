@@ -1,16 +1,19 @@
-"""Loading a warehouse over JDBC, with an embedded database as the warehouse."""
+"""Loading warehouses: lake tables, and over JDBC an embedded database."""
 
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.rows import Feed, at, flow_minute, forget_last_commit, message, table
+from wirefold.plans.index import named_queries, sql_of
 from wirefold.schemas import MESSAGES, RAW_PACKETS, TRAFFIC_STATS
-from wirefold.storage.warehouse import Warehouse
-from wirefold.streaming.ingest import labelled_packets, quarantine_table, start_ingest
-from wirefold.streaming.sinks import load_warehouse
+from wirefold.session import scoped_conf
+from wirefold.storage.jdbc import JdbcWarehouse
+from wirefold.storage.warehouse import LakeWarehouse
+from wirefold.streaming.ingest import load_warehouse, start_ingest
+from wirefold.workspace import Workspace
 
 ROWS = [
     flow_minute(at("12:00:00.000001"), 2**40, src_ip=" padded ", dst_ip="", avg_packet_size=1 / 3),
@@ -18,9 +21,9 @@ ROWS = [
 ]
 
 
-@pytest.fixture
-def warehouse(spark):
-    return Warehouse.embedded(spark)
+@pytest.fixture(params=["jdbc", "lake"])
+def warehouse(request, spark, jdbc_url):
+    return JdbcWarehouse(spark, jdbc_url) if request.param == "jdbc" else LakeWarehouse(Workspace(spark).database)
 
 
 def test_values_come_back_unchanged_and_a_load_is_taken_once(spark, warehouse):
@@ -29,11 +32,33 @@ def test_values_come_back_unchanged_and_a_load_is_taken_once(spark, warehouse):
     target = warehouse.table("stats", TRAFFIC_STATS)
     assert not target.append_once(rows, "load 'one'")
     assert_rows(target.read(), rows_of(rows))
+
+
+def test_a_jdbc_table_can_be_read_from_a_time_on(spark, jdbc_url):
+    target = JdbcWarehouse(spark, jdbc_url).table("stats", TRAFFIC_STATS)
+    target.append_once(table(spark, TRAFFIC_STATS, ROWS), "load")
     assert rows_of(target.read(since=ROWS[0]["window_start"]), "src_ip") == [(" padded ",)]
 
 
-def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, warehouse):
-    target, save, repeats = warehouse.table("stats", TRAFFIC_STATS), DataFrameWriter.save, [True]
+def test_lake_tables_declare_widths_and_hold_utc_times_without_a_zone(spark, database):
+    LakeWarehouse(database).table("stats", TRAFFIC_STATS).append_once(table(spark, TRAFFIC_STATS, ROWS[:1]), "load")
+    types = dict(rows_of(spark.sql(f"DESCRIBE {database.qualified('stats')}"), "col_name", "data_type"))
+    assert (types["src_ip"], types["window_start"]) == ("varchar(45)", "timestamp_ntz")
+    assert rows_of(database.read("stats"), "window_start") == [(ROWS[0]["window_start"].replace(tzinfo=None),)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table_name"),
+    [("warehouse_load_packets", "raw_packets"), ("warehouse_load_traffic_stats", "traffic_stats")],
+)
+def test_plans_load_the_jdbc_warehouse_that_the_session_names(spark, awkward_dir, jdbc_url, name, table_name):
+    with scoped_conf(spark, {"spark.wirefold.warehouse.url": jdbc_url}):
+        assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, sql_of(name))
+    assert spark.read.jdbc(jdbc_url, table_name).count() > 0
+
+
+def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, jdbc_url):
+    target, save, repeats = JdbcWarehouse(spark, jdbc_url).table("stats", TRAFFIC_STATS), DataFrameWriter.save, [True]
 
     def save_twice_at_first(writer):
         save(writer)
@@ -47,18 +72,16 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, warehouse)
 
 
 def test_oversized_rows_are_set_aside_whole_and_a_retry_adds_nothing(spark, tmp_path, warehouse, database, runner):
-    target = warehouse.table("raw_packets", RAW_PACKETS)
-    quarantine = quarantine_table(database, "oversized", RAW_PACKETS, "packet_timestamp")
-    feed = Feed(spark, tmp_path, MESSAGES)
-    feed.deliver(message(at("12:00"), dns_query="\xe9" * 500), message(at("12:00"), dns_query="x" * 501, transport="y" * 11))
+    feed, noon = Feed(spark, tmp_path, MESSAGES), at("12:00")
+    feed.deliver(message(noon, dns_query="\xe9" * 500), message(noon, dns_query="x" * 501, transport="y" * 11))
     for _ in range(2):
-        queries = start_ingest(labelled_packets(feed.stream), runner, load_warehouse(target, quarantine))
+        queries = start_ingest(feed.stream, runner, load_warehouse(warehouse, "raw_packets", RAW_PACKETS, database))
         runner.wait(*queries.values())
-        assert rows_of(target.read(), "dns_query") == [("\xe9" * 500,)]
-        assert rows_of(quarantine.read(), "reason", "dns_query") == [("transport", "x" * 501)]
+        assert rows_of(warehouse.table("raw_packets", RAW_PACKETS).read(), "dns_query") == [("\xe9" * 500,)]
+        assert rows_of(database.read("raw_packets_oversized"), "reason", "dns_query") == [("transport", "x" * 501)]
         forget_last_commit(runner.checkpoints, "raw_packets")
 
 
 def test_credentials_are_not_printed(spark):
     # Made up for the test.
-    assert "hunter2" not in repr(Warehouse(spark, "jdbc:example://host?password=hunter2", {"password": "hunter2"}))
+    assert "hunter2" not in repr(JdbcWarehouse(spark, "jdbc:example://host?password=hunter2", {"password": "hunter2"}))

@@ -81,6 +81,22 @@ def packet_block(ticks: int, data: bytes, interface_id: int = 0, order: str = "<
 
 REQUEST = b"GET /a HTTP/1.1\r\nAccept: */*\r\nhOsT: \t Www.Example.com:8080 \r\nHost: second\r\n\r\n"
 
+
+def dns_answers(*records: tuple[bytes, int, bytes]) -> bytes:
+    """A response about Www.test with the given (owner name, type, data) records."""
+    question = dns(b"Www", b"test", response=True)
+    answers = b"".join(owner + struct.pack(">HHI", kind, 1, 300) + sized(data) for owner, kind, data in records)
+    return question[:6] + len(records).to_bytes(2) + question[8:] + answers
+
+
+ALIASED_ANSWERS = dns_answers(
+    (b"\xc0\x0c", 5, b"\x01a\xc0\x10"),
+    (b"\x01a\xc0\x10", 1, bytes([198, 51, 100, 7])),
+    (b"\x01a\x04test\0", 28, bytes(16)),
+    (b"\x01a\x04test\0", 1, bytes([255, 0, 0, 1])),
+    (b"\xc0\x0c", 1, bytes([198, 51, 100, 7])),
+)
+
 PAYLOADS = [
     (80, REQUEST),
     (8080, b"M-SEARCH * HTTP/1.0\r\nX-Host: no\r\n\r\nHost: in-the-body\r\n"),
@@ -91,6 +107,7 @@ PAYLOADS = [
     (8443, client_hello(b"caf\xe9.example.com", extensions_before=3, other_names=2)),
     (443, client_hello(None) + b"example.com"),
     (53, sized(dns(b"over", b"tcp"))),
+    (53, sized(ALIASED_ANSWERS)),
     (1883, b"\x31\x85\x01" + sized("zon\N{LATIN SMALL LETTER E WITH ACUTE}/1".encode()) + b"on"),
     (1883, b"\x30\x80\x80\x80\x80\x01" + sized(b"length-too-long")),
     (1883, b"\x10\x06" + sized(b"MQTT")),

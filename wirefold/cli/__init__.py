@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from wirefold.cli import analysis, streams, upkeep
+from wirefold.cli import analysis, queries, streams, upkeep
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +18,8 @@ def _session(command: str) -> SparkSession:
         SparkSession.builder.appName(f"wirefold {command}")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Long-running jobs must come to see the files that other jobs add to a table.
+        .config("spark.sql.metadataCacheTTLSeconds", "60")
         .enableHiveSupport()
         .getOrCreate()
     )
@@ -27,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="wirefold", description="Packet traffic analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (streams, upkeep, analysis):
+    for module in (streams, upkeep, analysis, queries):
         module.register(commands)
     args = parser.parse_args(argv)
 

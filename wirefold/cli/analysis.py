@@ -11,7 +11,6 @@ from wirefold.functions.times import HOUR, WEEK, as_utc
 from wirefold.operators import anomalies, reports
 from wirefold.operators.monitoring import consumer_lag
 from wirefold.operators.wire import decode_records
-from wirefold.plans.index import named_queries
 from wirefold.schemas import RAW_PACKETS, TRAFFIC_STATS
 from wirefold.sources.captures import CaptureFolder
 from wirefold.streaming.status import checkpoint_commits
@@ -65,11 +64,6 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     options.deliver(jobs.monitor(messages, database, args.checkpoints, args.now), args)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a data folder."""
-    options.deliver(named_queries()[args.name](spark, args.data_dir), args)
-
-
 def register(commands: Action) -> None:
     """Add this module's commands."""
     stored = (options.database_options, options.clock_options, options.output_options)
@@ -88,7 +82,3 @@ def register(commands: Action) -> None:
 
     parser = options.add_command(commands, "monitor", _monitor, options.topic_options, options.reading_options, *stored)
     parser.add_argument("--checkpoints", required=True, help="shared folder for the rollup's checkpoint")
-
-    parser = options.add_command(commands, "query", _query, options.output_options)
-    parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
-    parser.add_argument("data_dir", help="a folder of Parquet tables")

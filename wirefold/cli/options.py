@@ -5,15 +5,17 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wirefold.operators.filters import in_subnet, server_name_contains, tcp_ports
+from wirefold.operators.packets import LabelRules
 from wirefold.session import settings_under
 from wirefold.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic
 from wirefold.storage.files import write_parquet
+from wirefold.storage.jdbc import SETTINGS_PREFIX, JdbcWarehouse
 from wirefold.storage.tables import Database
-from wirefold.storage.warehouse import SETTINGS_PREFIX, Warehouse
 from wirefold.streaming.runner import Runner
 
 KAFKA_SETTINGS_PREFIX = "spark.wirefold.topic."
@@ -55,6 +57,16 @@ def reading_options(parser: ArgumentParser) -> None:
     )
 
 
+def _label_rules(path: str) -> LabelRules:
+    return LabelRules.from_json(Path(path).read_text(encoding="utf-8"))
+
+
+def decoding_options(parser: ArgumentParser) -> None:
+    """How messages become labelled packets."""
+    parser.add_argument("--rules", type=_label_rules, help="JSON file with the site's own ports, prefixes or sizes")
+    parser.add_argument("--sensor-zone", help="time zone of event times without an offset (default: UTC)")
+
+
 def runner_options(parser: ArgumentParser) -> None:
     """How streaming queries are triggered and resumed."""
     parser.add_argument("--checkpoints", required=True, help="shared folder for the queries' checkpoints")
@@ -115,9 +127,9 @@ def database_of(spark: SparkSession, args: Namespace) -> Database:
     return Database(spark, args.database, args.location, args.raw_table, args.stats_table)
 
 
-def warehouse_of(spark: SparkSession) -> Warehouse:
+def warehouse_of(spark: SparkSession) -> JdbcWarehouse:
     """The warehouse. It is named in Spark settings so that credentials stay off the command line."""
-    warehouse = Warehouse.from_settings(spark)
+    warehouse = JdbcWarehouse.from_settings(spark)
     if warehouse is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url, and any user and password, in Spark's properties file")
     return warehouse

@@ -6,14 +6,13 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from wirefold.cli import options
-from wirefold.functions.times import start_of_day
 from wirefold.models.scoring import start_scoring
 from wirefold.operators.filters import WEB_PORTS
 from wirefold.operators.rollup import LATENESS
 from wirefold.schemas import FRAMES, RAW_PACKETS, THREAT_INDICATORS, TRAFFIC_STATS
 from wirefold.sources.captures import CaptureFolder
+from wirefold.storage.warehouse import LakeWarehouse
 from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
-from wirefold.streaming.changes import change_feed
 from wirefold.streaming.producers import publish_captures, start_publishing_frames
 from wirefold.streaming.runner import Sink
 from wirefold.streaming.status import logged_progress
@@ -49,29 +48,30 @@ def _publish_frames(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_sinks(spark: SparkSession, args: Namespace) -> list[Sink]:
+    """The sinks for packets and for flow-minutes."""
     if args.target == "console":
         return [sinks.to_console(), sinks.to_console()]
-    database = options.database_of(spark, args)
-    tables = ((args.raw_table, RAW_PACKETS, "packet_timestamp"), (args.stats_table, TRAFFIC_STATS, "window_start"))
-    if args.target == "warehouse":
-        warehouse = options.warehouse_of(spark)
-        return [
-            sinks.load_warehouse(
-                warehouse.table(name, schema), ingest.quarantine_table(database, f"{name}_oversized", schema, time)
-            )
-            for name, schema, time in tables
-        ]
+    database, tables = options.database_of(spark, args), {args.raw_table: RAW_PACKETS, args.stats_table: TRAFFIC_STATS}
+    if args.target in ("warehouse", "lake"):
+        warehouse = LakeWarehouse(database) if args.target == "lake" else options.warehouse_of(spark)
+        return [ingest.load_warehouse(warehouse, name, schema, database) for name, schema in tables.items()]
     if args.table_format:
-        return [sinks.to_catalog_table(database.qualified(name), args.table_format) for name, _, _ in tables]
+        return [sinks.to_catalog_table(database.qualified(name), args.table_format) for name in tables]
     return [sinks.append_to(database.raw_packets()), sinks.append_to(database.traffic_stats())]
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode, label and store every packet of the topic, and roll the packets up by minute and flow."""
-    packets = ingest.labelled_packets(options.messages_of(spark, args), sensor_zone=args.sensor_zone)
     runner = options.runner_of(args, timedelta(seconds=5 if args.target == "console" else 10))
     with logged_progress(spark):
-        queries = ingest.start_ingest(packets, runner, *_ingest_sinks(spark, args), lateness=args.lateness)
+        queries = ingest.start_ingest(
+            options.messages_of(spark, args),
+            runner,
+            *_ingest_sinks(spark, args),
+            lateness=args.lateness,
+            rules=args.rules,
+            sensor_zone=args.sensor_zone,
+        )
         runner.wait(*queries.values())
 
 
@@ -79,7 +79,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming analyses, which keeps its own table in the database."""
     database, runner = options.database_of(spark, args), options.runner_of(args)
     messages = options.messages_of(spark, args)
-    packets = ingest.labelled_packets(messages)
+    packets = ingest.labelled_packets(messages, rules=args.rules, sensor_zone=args.sensor_zone)
     if args.job in ("threats", "score") and not args.using:
         raise SystemExit(f"The {args.job} job needs --using")
     with logged_progress(spark):
@@ -88,7 +88,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         elif args.job in _PACKET_JOBS:
             runner.wait(_PACKET_JOBS[args.job](packets, database, runner))
         elif args.job == "guarded-rollup":
-            runner.wait(*ingest.start_guarded_rollup(packets, database, runner))
+            runner.wait(*ingest.start_guarded_rollup(packets, database, runner).values())
         elif args.job == "threats":
             indicators = spark.read.schema(THREAT_INDICATORS).parquet(args.using)
             runner.wait(alerts.start_threat_alerts(packets, indicators, database, runner))
@@ -98,17 +98,22 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _alert_anomalies(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each new flow-minute that breaks from the baseline fixed at the last midnight."""
-    database, runner, midnight = options.database_of(spark, args), options.runner_of(args), start_of_day(args.now)
+    database, runner = options.database_of(spark, args), options.runner_of(args)
     stats = database.traffic_stats()
-    baselines = alerts.fix_baselines(stats.read(), database, midnight)
     with logged_progress(spark):
-        runner.wait(alerts.start_anomaly_alerts(change_feed(stats), baselines, midnight, database, runner))
+        runner.wait(alerts.start_anomaly_alerts(stats.stream_appends(), stats.read(), database, runner, args.now))
 
 
 def register(commands: Action) -> None:
     """Add this module's commands."""
     publishing = (options.topic_options, options.filter_options)
-    consuming = (options.topic_options, options.reading_options, options.runner_options, options.database_options)
+    consuming = (
+        options.topic_options,
+        options.reading_options,
+        options.decoding_options,
+        options.runner_options,
+        options.database_options,
+    )
 
     parser = options.add_command(commands, "publish-captures", _publish_captures, *publishing, options.output_options)
     parser.add_argument("folder", help="the capture files; damaged ones are listed at the end")
@@ -120,10 +125,9 @@ def register(commands: Action) -> None:
     parser.set_defaults(tcp_ports=WEB_PORTS)
 
     parser = options.add_command(commands, "ingest", _ingest, *consuming)
-    parser.add_argument("--target", choices=("tables", "warehouse", "console"), default="tables")
+    parser.add_argument("--target", choices=("tables", "warehouse", "lake", "console"), default="tables")
     parser.add_argument("--table-format", help="write through this format, such as delta, instead of Parquet")
     parser.add_argument("--lateness", type=options.seconds, default=LATENESS, help="seconds (default: 300)")
-    parser.add_argument("--sensor-zone", help="time zone of event times without an offset (default: UTC)")
 
     parser = options.add_command(commands, "watch", _watch, *consuming)
     parser.add_argument("job", choices=[*_MESSAGE_JOBS, *_PACKET_JOBS, *_OTHER_JOBS])

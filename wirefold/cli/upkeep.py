@@ -10,7 +10,7 @@ from wirefold.cli import options
 from wirefold.storage import upkeep
 from wirefold.storage.tables import Table
 from wirefold.storage.views import publish_views
-from wirefold.streaming.changes import deliver_changes
+from wirefold.streaming.changes import start_delivery
 from wirefold.streaming.runner import Runner
 
 
@@ -66,9 +66,9 @@ def _downsample(spark: SparkSession, args: Namespace) -> None:
 
 def _changes(spark: SparkSession, args: Namespace) -> None:
     """Copy the rows appended to both tables since the consumer's last run into its downstream tables."""
+    database, runner = options.database_of(spark, args), Runner(args.checkpoints)
     for table, name in zip(_tables(spark, args), (args.raw_table, args.stats_table)):
-        downstream = f"{name}_{args.consumer}"
-        deliver_changes(table, options.database_of(spark, args), downstream, Runner(args.checkpoints), args.run_no)
+        runner.wait(start_delivery(table, database, f"{name}_{args.consumer}", runner, args.run_no))
 
 
 def register(commands: Action) -> None:

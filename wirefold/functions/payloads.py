@@ -10,8 +10,14 @@ from wirefold.functions.binary import bytes_at, bytes_from, latin1, uint_at
 _DNS_HEADER_BYTES = 12
 # The bytes of one DNS label: as many as the length byte just before them announces, 1 to 63.
 _DNS_LABEL = "|".join(rf"(?<=\x{size:02x}).{{{size}}}" for size in range(1, 64))
+# A name ends with the root label, or with a two-byte pointer to an earlier name.
+_DNS_NAME = rf"(?s)\A(?:.(?:{_DNS_LABEL}))*+(?:\x00|[\xc0-\xff].)"
+_DNS_INTERNET_ADDRESS = b"\x00\x01\x00\x01"
+# Between a record's name and its data lie its type, class, time to live and the data's length.
+_DNS_RECORD_HEADER_BYTES = 10
 
 _HTTP_REQUEST_LINE = r"\A[A-Z-]++ \S++ HTTP/1\.[01]\r\n"
+_HTTP_FINAL_STATUS = r"\AHTTP/1\.[01] ([2-5][0-9][0-9])"
 # Matches the Host line or the empty line that ends the headers, whichever comes first.
 _HTTP_HOST_OR_END = r"(?is)\r\n(?:\r\n|host(:.*?)\r\n)"
 
@@ -38,6 +44,31 @@ def dns_is_response(message: Column) -> Column:
     return uint_at(message, 2) >= 0x80
 
 
+def _after_dns_name(data: Column) -> Column:
+    return bytes_from(data, F.length(F.regexp_substr(latin1(data), F.lit(_DNS_NAME))))
+
+
+def dns_addresses(message: Column) -> Column:
+    """The numeric IPv4 addresses among the answers to a single question, as far as they were captured whole."""
+
+    def read_record(state: Column, _: Column) -> Column:
+        rest, found = state["rest"], state["found"]
+        size = uint_at(rest, _DNS_RECORD_HEADER_BYTES - 2, 2)
+        is_whole = F.octet_length(rest) >= _DNS_RECORD_HEADER_BYTES + size
+        is_address = is_whole & (bytes_at(rest, 0, 4) == _DNS_INTERNET_ADDRESS) & (size == 4)
+        with_address = F.array_append(found, uint_at(rest, _DNS_RECORD_HEADER_BYTES, 4))
+        return F.struct(
+            _after_dns_name(bytes_from(rest, _DNS_RECORD_HEADER_BYTES + size)).alias("rest"),
+            F.when(is_address, with_address).otherwise(found).alias("found"),
+        )
+
+    answers = bytes_from(_after_dns_name(bytes_from(message, _DNS_HEADER_BYTES)), 4)
+    start = F.struct(_after_dns_name(answers).alias("rest"), F.array().cast("array<long>").alias("found"))
+    count = F.least(uint_at(message, 6, 2), (F.octet_length(message) / _DNS_RECORD_HEADER_BYTES).cast("int"))
+    walked = F.aggregate(F.array_repeat(F.lit(0), count), start, read_record)
+    return F.when(uint_at(message, 4, 2) == 1, walked["found"])
+
+
 def _is_http_request(payload: Column) -> Column:
     # Comparing the first byte spares most payloads from being decoded as text.
     return bytes_at(payload, 0, 1).between(b"-", b"Z") & latin1(payload).rlike(_HTTP_REQUEST_LINE)
@@ -54,6 +85,12 @@ def http_host(payload: Column) -> Column:
     return F.when(_is_http_request(payload), F.btrim(F.substr(colon_and_value, F.lit(2)), F.lit(" \t")))
 
 
+def http_status(payload: Column) -> Column:
+    """The status code of the HTTP/1.x response that opens the payload. Interim 1xx responses give null."""
+    status = F.regexp_extract(latin1(bytes_at(payload, 0, len("HTTP/1.1 200"))), _HTTP_FINAL_STATUS, 1)
+    return F.when(bytes_at(payload, 0, 5) == b"HTTP/", F.nullif(status, F.lit("")).cast("int"))
+
+
 def is_client_hello(payload: Column) -> Column:
     """Whether the payload opens with a TLS handshake record whose first message is a ClientHello."""
     return (bytes_at(payload, 0, 1) == _TLS_HANDSHAKE_RECORD) & (

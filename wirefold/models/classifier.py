@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wirefold.functions import flags
 
+EVEN_ODDS = 0.5
 _FLAG_BITS = "try_cast(conv(regexp_extract(tcp_flags, '^0x([0-9a-fA-F]{1,8})$', 1), 16, 10) AS BIGINT)"
 _PRIVATE = "'^(10[.]|192[.]168[.]|172[.](1[6-9]|2[0-9]|3[01])[.])'"
 
@@ -36,7 +37,14 @@ _FEATURES = {
 
 
 def fit_classifier(reviews: DataFrame, trees: int = 24, depth: int = 9, seed: int = 0) -> PipelineModel:
-    """Fit on the reviews that have a verdict. The model includes its feature preparation."""
+    """Fit on the reviews that have a verdict. The model includes its feature preparation.
+
+    Until there is a first verdict, the model gives every packet even odds.
+    """
+    judged = reviews.where(F.col("is_malicious").isNotNull())
+    if judged.isEmpty():
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {EVEN_ODDS} AS prediction FROM __THIS__")])
+
     columns = [f"feature_{name}" for name in _FEATURES]
     values = (f"coalesce(CAST({sql} AS DOUBLE), -1) AS {name}" for name, sql in zip(columns, _FEATURES.values()))
     stages = [
@@ -47,7 +55,8 @@ def fit_classifier(reviews: DataFrame, trees: int = 24, depth: int = 9, seed: in
     # Declaring both classes saves a pass to count them, and keeps the model valid if one does not occur.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("is_malicious").cast("double").alias("label", metadata=two_classes)
-    return Pipeline(stages=stages).fit(reviews.where(F.col("is_malicious").isNotNull()).select("*", label))
+    # Growing trees costs far more per row than scanning, so even a few files are spread over all cores.
+    return Pipeline(stages=stages).fit(judged.select("*", label).hint("rebalance"))
 
 
 def apply_pipeline(model: PipelineModel, packets: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wirefold.models.classifier import apply_pipeline
+from wirefold.models.classifier import EVEN_ODDS, apply_pipeline
 from wirefold.operators.joins import join_summary, lookup_table
 from wirefold.storage.files import Files, glob_escape, write_parquet
 from wirefold.storage.tables import Database, by_date
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.sinks import append_to
 
-EVEN_ODDS = 0.5
 _GROUP = ("service", "packet_size_category", "src_ip_class", "tcp_flags")
 
 

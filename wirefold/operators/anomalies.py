@@ -57,7 +57,7 @@ def _with_trailing_sums(minutes: DataFrame, history: timedelta) -> DataFrame:
     """Add the count, sum and sum of squares of each pair's bytes in the ``history`` before each minute.
 
     Each figure is the difference of two running sums, which takes one pass where a sliding frame would add
-    up a week of rows for every row. The sums are decimals, so the differences are exact. Time is cut into
+    up a week of rows for every row. The sums are integers, so the differences are exact. Time is cut into
     stretches that each get a copy of the history just before them, which bounds the rows in one window.
     """
     span, stretch = micros(history), micros(history * _PERIODS_PER_STRETCH)
@@ -74,8 +74,9 @@ def _with_trailing_sums(minutes: DataFrame, history: timedelta) -> DataFrame:
         )
         return earlier - expired
 
-    size = F.col("total_bytes").cast("decimal(19,0)")
-    sums = {"history_count": trailing(F.lit(1)), "total": trailing(size), "squares": trailing(size * size)}
+    size = F.col("total_bytes")
+    square = size.cast("decimal(19,0)") * size
+    sums = {"history_count": trailing(F.lit(1)), "total": trailing(size), "squares": trailing(square)}
     return spread.withColumns(sums).where(F.col("stretch") == floor_div(at, stretch))
 
 
@@ -88,7 +89,7 @@ def trailing_anomalies(
         .groupBy("window_start", *PAIR)
         .agg(F.sum("total_bytes").alias("total_bytes"))
     )
-    count, total = F.col("history_count"), F.col("total")
+    count, total = F.col("history_count"), F.col("total").cast("decimal(19,0)")
     scatter = (count * F.col("squares") - total * total).cast("double")
     deviation = F.sqrt(F.try_divide(scatter, count * (count - 1)))
     excess = F.try_divide((F.col("total_bytes").cast("decimal(19,0)") * count - total).cast("double"), count)

@@ -1,15 +1,16 @@
-"""Traffic patterns that point to an intrusion: scans, beacons and DNS tunnels."""
+"""Traffic patterns that point to an intrusion: scans, beacons, DNS tunnels and bulk uploads."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirefold.functions.addresses import ipv4_number, is_private
 from wirefold.functions.flags import flag_bits, is_opening
 from wirefold.functions.labels import DNS_PORT
 from wirefold.functions.names import dns_name, last_labels
 from wirefold.functions.times import HOUR, floor_time
-from wirefold.operators.columns import all_present, named, one_row_each, record, sum_or_zero
+from wirefold.operators.columns import all_present, evaluate_once, named, one_row_each, record, sum_or_zero
 from wirefold.operators.joins import join_summary
 from wirefold.operators.ordering import exact_percentiles, with_gaps
 from wirefold.schemas import PAIR
@@ -98,3 +99,35 @@ def dns_tunnels(packets: DataFrame, min_names: int = 20, min_mean_length: float
         .agg(*figures)
         .where((F.col("distinct_names") >= min_names) & (F.col("mean_name_length") >= min_mean_length))
     )
+
+
+def bulk_uploads(packets: DataFrame, min_bytes: int, min_ratio: int = 10, period: timedelta = HOUR) -> DataFrame:
+    """Private hosts that, within one period, send a public address ``min_ratio`` times the bytes they get back."""
+    is_leaving, length = F.col("from_inside"), F.col("length")
+    sides = {
+        "from_inside": is_private(ipv4_number(F.col("src_ip"))),
+        "to_inside": is_private(ipv4_number(F.col("dst_ip"))),
+    }
+    # Summing first leaves one address to parse per pair and period instead of one per packet.
+    one_way = (
+        packets.where(all_present("packet_timestamp", *PAIR))
+        .groupBy(floor_time("packet_timestamp", period).alias("hour_start"), *PAIR)
+        .agg(*named(packets=F.count("*"), length=F.sum(length)))
+        .withColumns(sides)
+    )
+    ends = named(
+        inside_ip=F.when(is_leaving, F.col("src_ip")).otherwise(F.col("dst_ip")),
+        outside_ip=F.when(is_leaving, F.col("dst_ip")).otherwise(F.col("src_ip")),
+    )
+    figures = named(
+        packets_sent=sum_or_zero(F.when(is_leaving, F.col("packets"))),
+        bytes_sent=sum_or_zero(F.when(is_leaving, length)),
+        bytes_received=sum_or_zero(F.when(~is_leaving, length)),
+    )
+    return (
+        evaluate_once(one_way, *sides)
+        .where(is_leaving != F.col("to_inside"))
+        .groupBy("hour_start", *ends)
+        .agg(*figures)
+        .where(F.col("bytes_sent") >= F.greatest(F.col("bytes_received") * min_ratio, F.lit(min_bytes)))
+    )

@@ -13,7 +13,7 @@ from wirefold.operators.joins import broadcast_if_small, join_summary, lookup_ta
 from wirefold.operators.threats import listed_addresses
 from wirefold.schemas import PAIR
 from wirefold.session import checkpoint, checkpoint_measured, measured, new_folder
-from wirefold.storage.files import Files
+from wirefold.storage.files import Files, written
 
 LINK_SERVICES = ("SSH", "MySQL", "PostgreSQL")
 
@@ -50,8 +50,7 @@ def _stars(links: DataFrame) -> DataFrame:
     while True:
         folder = new_folder(spark, "links")
         step, observation = measured(_star_step(links), moved=F.count_if("moved"))
-        step.drop("moved").write.parquet(folder)
-        links = spark.read.schema("high string, low string").parquet(folder)
+        links = written(step.drop("moved"), folder)
         if previous is not None:
             Files(spark, previous).remove(previous)
         if observation.get["moved"] == 0:

@@ -17,13 +17,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """Join rows to an aggregate over the same keys. Null keys match each other.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight out of a shuffle,
-    and an aggregate that is already partitioned by the keys does not. Joining on the keys packed into one
-    struct gives the summary a shuffle of its own. Its real size is then known, so a small summary is
-    broadcast and a large one gets a skew join.
+    and an aggregate that is already partitioned by the keys does not. Leading the join with a hash of the
+    keys gives the summary a shuffle of its own. Its real size is then known, so a small summary is broadcast
+    and a large one gets a skew join, whose sort mostly compares numbers instead of text.
     """
-    packed = F.struct(*keys)
-    keyed_summary = summary.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(keyed_summary, "_key", how).drop("_key")
+    types = {field.name: field.dataType for field in rows.schema}
+    own_keys = {f"_summary_{key}": F.col(key).cast(types[key]) for key in keys}
+    hashed_rows = rows.withColumn("_hash", F.xxhash64(*keys))
+    hashed_summary = summary.withColumns(own_keys).drop(*keys).withColumn("_summary_hash", F.xxhash64(*own_keys))
+    same_hash = F.col("_hash") == F.col("_summary_hash")
+    same_keys = [F.col(key).eqNullSafe(F.col(own_key)) for key, own_key in zip(keys, own_keys)]
+    return hashed_rows.join(hashed_summary, [same_hash, *same_keys], how).drop("_hash", "_summary_hash", *own_keys)
 
 
 def row_bytes(schema: T.StructType) -> Column:

@@ -1,12 +1,12 @@
-"""The health of the ingest path: consumer lag, delivery delay, late messages and reconciliation."""
+"""The health of the ingest path: silent sensors, load and lag on the topic, delay, lateness and reconciliation."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import DAY, HOUR, MINUTE, floor_div, floor_time, micros, shifted, slot_of
+from wirefold.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, floor_time, instant, micros, shifted, slot_of
 from wirefold.operators.columns import all_present, named, sum_or_zero
 from wirefold.operators.joins import join_summary
 from wirefold.operators.ordering import exact_percentiles
@@ -14,9 +14,41 @@ from wirefold.operators.rollup import LATENESS
 from wirefold.operators.wire import decode_packets
 from wirefold.session import checkpoint
 
+BATCH_INTERVAL = timedelta(seconds=10)
 _POSITION = ("consumer_group", "kafka_partition")
 
 
+def sensor_silences(frames: DataFrame, now: datetime | None = None, patience: timedelta = 5 * MINUTE) -> DataFrame:
+    """The pauses longer than ``patience`` between a sensor's frames, or between its last frame and ``now``.
+
+    No such pause fits inside one slot of that length, so only each slot's first and last time are shuffled.
+    """
+    slots = frames.groupBy("sensor", slot_of("frame_time", patience)).agg(
+        *named(first=F.min("frame_time"), silent_from=F.max("frame_time"))
+    )
+    next_frame = F.lead("first").over(Window.partitionBy("sensor").orderBy("first"))
+    pause = F.unix_micros(F.coalesce("silent_until", instant(now))) - F.unix_micros("silent_from")
+    return (
+        slots.select("sensor", "silent_from", next_frame.alias("silent_until"))
+        .where(pause > micros(patience))
+        .withColumn("silent_seconds", pause / micros(SECOND))
+    )
+
+
+def partition_load(messages: DataFrame, batch_interval: timedelta = BATCH_INTERVAL) -> DataFrame:
+    """Per hour of arrival and partition: messages, bytes, the fullest batch, and the load relative to the mean."""
+    figures = named(message_count=F.sum("messages"), total_bytes=sum_or_zero("bytes"), peak_per_batch=F.max("messages"))
+    hour, batch = floor_time("kafka_timestamp", HOUR), slot_of("kafka_timestamp", batch_interval)
+    even_share = F.avg("message_count").over(Window.partitionBy("arrival_hour"))
+    return (
+        messages.groupBy(hour.alias("arrival_hour"), "kafka_partition", batch)
+        .agg(*named(messages=F.count("*"), bytes=F.sum(F.octet_length("message_value"))))
+        .groupBy("arrival_hour", "kafka_partition")
+        .agg(*figures)
+        .withColumn("imbalance", F.col("message_count") / even_share)
+    )
+
+
 def _positions(blocks: DataFrame, commits: DataFrame) -> DataFrame:
     """Every group's latest commit, null if it has none, and the log's end, for every partition."""
     latest = commits.groupBy(*_POSITION).agg(
@@ -94,7 +126,7 @@ def delivery_delay(packets: DataFrame, lateness: timedelta = LATENESS) -> DataFr
 
 
 def late_messages(
-    messages: DataFrame, lateness: timedelta = LATENESS, batch_interval: timedelta = timedelta(seconds=10)
+    messages: DataFrame, lateness: timedelta = LATENESS, batch_interval: timedelta = BATCH_INTERVAL
 ) -> DataFrame:
     """The messages whose minute had closed when they arrived, had the topic been read in regular batches.
 

@@ -1,6 +1,7 @@
 """Row-level work on decoded packets: labelling, removing copies and masking."""
 
 import hashlib
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,6 +26,14 @@ class LabelRules:
     class_prefixes: Mapping[str, str] = field(default_factory=labels.CLASS_PREFIXES.copy)
     size_limits: Mapping[int, str] = field(default_factory=labels.SIZE_LIMITS.copy)
 
+    @classmethod
+    def from_json(cls, text: str) -> "LabelRules":
+        """Rules from an object like ``{"service_ports": {"8443": "HTTPS"}}``. Each key replaces one whole rule."""
+        rules = json.loads(text)
+        for name in rules.keys() & {"service_ports", "size_limits"}:
+            rules[name] = {int(number): label for number, label in rules[name].items()}
+        return cls(**rules)
+
 
 def label_packets(packets: DataFrame, rules: LabelRules | None = None) -> DataFrame:
     """Add ``is_outbound``, ``packet_size_category``, ``src_ip_class`` and ``service``."""

@@ -34,7 +34,8 @@ def _segments(headers: DataFrame) -> DataFrame:
     declared = F.nullif(uint_at(frame, ip_at + F.when(is_v4, 2).otherwise(4), 2), F.lit(0))
     ip_end = ip_at + declared + F.when(is_v4, 0).otherwise(IPV6_HEADER_BYTES)
     padding = F.greatest(F.octet_length(frame) - ip_end, F.lit(0))
-    sequence = uint_at(frame, transport_at + 4, 4) + F.least(uint_at(frame, transport_at + 13).bitwiseAND(SYN), F.lit(1))
+    has_syn = uint_at(frame, transport_at + 13).bitwiseAND(SYN) != 0
+    sequence = uint_at(frame, transport_at + 4, 4) + has_syn.cast("int")
     segments = headers.where(F.col("transport") == "TCP").withColumn(
         "data", bytes_at(F.col("payload"), 0, F.octet_length("payload") - padding)
     )

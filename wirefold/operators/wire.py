@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from wirefold.functions.addresses import is_ipv4
 from wirefold.functions.times import format_time, parse_time
 from wirefold.operators.columns import any_of, evaluate_once, named
-from wirefold.schemas import PACKET_FIELDS, WIRE_RECORD
+from wirefold.schemas import PACKET_FIELDS, WIRE_FIELDS, WIRE_RECORD
 
-_FIELDS = tuple(WIRE_RECORD.fieldNames())
 _JSON_SPACE = " \t\r\n"
 _EMPTY_OBJECT = rf"\A[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*\z"
 _END_MARK = "_end_of_record"
@@ -93,11 +92,11 @@ def decode_records(messages: DataFrame) -> DataFrame:
     No message is lost. A mistyped number nulls that field alone, and a value that is not one whole JSON
     object nulls all fields.
     """
-    return _decoded_once(_inspect(messages, _FIELDS), messages)
+    return _decoded_once(_inspect(messages, WIRE_FIELDS), messages)
 
 
 def decode_packets(
-    messages: DataFrame, fields: Sequence[str] = _FIELDS, sensor_zone: str | None = None
+    messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS, sensor_zone: str | None = None
 ) -> DataFrame:
     """Like :func:`decode_records`, with the times parsed and ``timestamp`` named ``packet_timestamp``.
 
@@ -117,7 +116,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("length").isNull(), "no_length")
         .when(~is_ipv4(F.col("src_ip")) | ~is_ipv4(F.col("dst_ip")), "bad_address")
     )
-    return _decoded_once(_parse_times(_inspect(messages, _FIELDS)).withColumn("reason", reason), messages)
+    return _decoded_once(_parse_times(_inspect(messages, WIRE_FIELDS)).withColumn("reason", reason), messages)
 
 
 def encode_records(packets: DataFrame) -> DataFrame:

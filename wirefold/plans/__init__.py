@@ -1,7 +1,10 @@
 """Named queries over a data folder, each a function ``(spark, data_dir) -> DataFrame``.
 
 A plan wires sources, operators and jobs together with their usual settings. Plans that write anything do so
-in a new database in the shared folder, and return what they read back from it.
+in a :class:`wirefold.workspace.Workspace` and return what they read back from it. By default each call gets a
+new one; given the same ``work_dir`` again, a plan resumes from its checkpoints and repeats no row.
+
+Throughout, times are UTC, addresses compare as plain text, and repeated rows count unless a plan says otherwise.
 
 A constant ``<QUERY>_SQL`` beside a query states the same result in DuckDB's SQL; the tests compare the two.
 """

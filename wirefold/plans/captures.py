@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wirefold import jobs
-from wirefold.operators import frames
+from wirefold.operators import conversations, frames, monitoring
 from wirefold.operators.filters import tcp_ports
 from wirefold.operators.ordering import first_per_group
 from wirefold.operators.reassembly import reassemble_requests
 from wirefold.operators.wire import decode_records
 from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import PACKET_FIELDS, PAIR
-from wirefold.session import checkpoint, new_folder
 from wirefold.sources.captures import CaptureFolder, audit_archive, split_archive
 from wirefold.sources.datasets import read_table, stream_table
 from wirefold.sources.topics import FolderTopic
-from wirefold.storage.tables import Database
+from wirefold.storage.files import written
 from wirefold.streaming.producers import count_rejected_frames, publish_captures, start_publishing_frames
-from wirefold.streaming.runner import Runner
+from wirefold.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -29,9 +28,9 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.extract_headers(read_table(spark, data_dir, "frames"))
 
 
-def _restored_archive(spark: SparkSession, data_dir: str) -> CaptureFolder:
-    captures = CaptureFolder(spark, new_folder(spark, "captures"))
-    captures.restore(read_table(spark, data_dir, "capture_files"))
+def _restored_archive(work: Workspace, data_dir: str) -> CaptureFolder:
+    captures = CaptureFolder(work.spark, work.new_path("captures"))
+    captures.restore(read_table(work.spark, data_dir, "capture_files"))
     return captures
 
 
@@ -40,43 +39,70 @@ def _published(topic: FolderTopic) -> DataFrame:
 
 
 def scan_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame of every archived pcap and pcapng file, up to the point where a file is damaged."""
+    """Every frame of every archived pcap and pcapng file, up to the point where a file is damaged.
+
+    Formats are told from a file's first bytes, not its name. Frames are numbered from 1 within their file.
+    """
     return split_archive(read_table(spark, data_dir, "capture_files"))
 
 
 def audit_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive holds, file by file, including damage and files that were uploaded twice."""
+    """What the archive holds, file by file, including damage and files that were uploaded twice.
+
+    ``status`` is 'complete', 'damaged' or 'unreadable'. ``copy_of`` names the first file with the same bytes, whose
+    frames would count twice if both were loaded.
+    """
     return audit_archive(read_table(spark, data_dir, "capture_files"))
 
 
-def capture_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archive to a folder, publish that folder's packets, and read the topic back."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    publish_captures(_restored_archive(spark, data_dir), topic)
+def capture_files_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Restore the archive to a folder, publish that folder's packets, and read the topic back.
+
+    Every sound frame becomes one message. The numbers of damaged files and dropped frames are logged.
+    ``wirefold publish-captures`` runs the same job on any folder, with any topic and filter.
+    """
+    work = Workspace(spark, work_dir)
+    topic = FolderTopic(spark, work.new_path("topic"))
+    publish_captures(_restored_archive(work, data_dir), topic)
     return _published(topic)
 
 
-def capture_files_to_top_flows(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """An investigation from end to end: capture files, topic, both tables, the last hour's heaviest flows."""
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
-    return jobs.investigate(_restored_archive(spark, data_dir), topic, Database.scratch(spark), now)
+def capture_files_to_top_flows(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """An investigation from end to end: capture files, topic, both tables, the last hour's heaviest flows.
 
+    The tables stay in the workspace for further questions, so each investigation needs one of its own.
+    """
+    work = Workspace(spark, work_dir)
+    topic = FolderTopic(spark, work.new_path("topic"))
+    return jobs.investigate(_restored_archive(work, data_dir), topic, work.database, now)
 
-def live_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sensors' frames to a topic, keeping web traffic, and read the topic back."""
-    topic, runner = FolderTopic(spark, new_folder(spark, "topic")), Runner.scratch(spark)
-    query = start_publishing_frames(stream_table(spark, data_dir, "frames"), topic, runner, keep=tcp_ports())
-    runner.wait(query)
+
+def live_frames_to_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the sensors' frames to a topic, keeping web traffic, and read the topic back.
+
+    Web traffic is TCP from or to port 80 or 443. ``wirefold publish-frames`` runs the same job continuously.
+    """
+    work = Workspace(spark, work_dir)
+    topic = FolderTopic(spark, f"{work.folder}/topic")
+    query = start_publishing_frames(stream_table(spark, data_dir, "frames"), topic, work.runner, keep=tcp_ports())
+    work.runner.wait(query)
     count_rejected_frames(query)
     return _published(topic)
 
 
-def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, ports and flags of every sound frame. The number of damaged ones is logged."""
+def extract_headers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the addresses, ports and flags of every sound frame, and log the number of damaged ones.
+
+    A frame is damaged if it ends inside a header or its IPv4 header is impossible. A frame that merely lacks
+    a layer, as ARP lacks IP, keeps its row with those fields null.
+    """
     counts = Observation()
     headers = frames.extract_headers(read_table(spark, data_dir, "frames"), counts)
     fields = ("length", *PAIR, "protocol", "ttl", "src_port", "dst_port", "tcp_flags", "transport")
-    extracted = checkpoint(headers.select("frame_id", "frame_time", *fields))
+    folder = Workspace(spark, work_dir).new_path("headers")
+    extracted = written(headers.select("frame_id", "frame_time", *fields), folder)
     logger.info("Rejected %(rejected_frames)d of %(frames)d frames as damaged", counts.get)
     return extracted
 
@@ -115,7 +141,10 @@ EXTRACT_HEADERS_SQL = f"SELECT * EXCLUDE (sensor) FROM {_HEADERS}"
 
 
 def first_packets(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """A capture with a packet limit: the first web packets that each sensor saw."""
+    """A capture with a packet limit: the first web packets that each sensor saw.
+
+    The limit applies after the filter. Packets are numbered from 1 per sensor, by time and then by frame id.
+    """
     web = _headers(spark, data_dir).where(tcp_ports())
     fields = ("frame_id", "frame_time", "length", *PAIR, "src_port", "dst_port")
     first = first_per_group(web, ["sensor"], ["frame_time", "frame_id"], count, "packet_no")
@@ -130,26 +159,74 @@ FIRST_PACKETS_SQL = f"""
 
 
 def extract_dns_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The question name in every captured DNS query and response."""
+    """The question name in every captured DNS query and response.
+
+    It covers UDP and TCP on port 53, over IPv4 and IPv6. A name that is cut short or compressed gives no row.
+    """
     return frames.dns_questions(_headers(spark, data_dir)).select("frame_id", "dns_query", "is_response")
 
 
 def extract_http_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The method and host of every captured HTTP request."""
+    """The method and host of every captured HTTP request.
+
+    Requests are recognised by their first line, on any port. The host is null unless its whole header line lies in
+    the same frame; :func:`reassemble_tcp_requests` finds the others.
+    """
     return frames.http_requests(_headers(spark, data_dir)).select("frame_id", "http_method", "http_host")
 
 
 def filter_tls_server_name(spark: SparkSession, data_dir: str, text: str = "example.com") -> DataFrame:
-    """The TLS ClientHellos that ask for a server name containing ``text``."""
+    """The TLS ClientHellos that ask for a server name containing ``text``.
+
+    The name travels in the clear, so it tells where encrypted traffic goes. The match is case-sensitive.
+    """
     hellos = frames.client_hellos(_headers(spark, data_dir)).where(F.col("server_name").contains(text))
     return hellos.select("frame_id", "frame_time", *PAIR, "dst_port", "server_name")
 
 
 def extract_mqtt_amqp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of every captured MQTT publish and the version of every AMQP opening."""
+    """The topic of every captured MQTT publish and the version of every AMQP opening.
+
+    They are looked for on ports 1883 and 5672, and show which devices talk to message brokers about what.
+    """
     return frames.messaging_events(_headers(spark, data_dir)).select("frame_id", "app_protocol", "detail")
 
 
 def reassemble_tcp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every HTTP request and TLS ClientHello with the host it asks for, also if it spans several frames."""
+    """Every HTTP request and TLS ClientHello with the host it asks for, also if it spans several frames.
+
+    Each row is the frame that starts a request. ``segment_count`` says how many segments it took, and
+    ``is_complete`` whether its head was captured to the end.
+    """
     return reassemble_requests(_headers(spark, data_dir))
+
+
+def passive_dns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which IPv4 addresses each name was resolved to and when, from the captured DNS responses.
+
+    Flows know only addresses. This history tells which name a host had asked for when it went to one.
+    """
+    return conversations.resolved_names(_headers(spark, data_dir))
+
+
+def http_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each web server answered the captured HTTP requests, and how fast.
+
+    A request takes the first final status line that comes back on its connection within 30 seconds.
+    """
+    return conversations.http_health(_headers(spark, data_dir))
+
+
+def sensor_silences(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The stretches of over five minutes in which a sensor captured nothing.
+
+    A dead tap looks like a quiet network in every other report. ``silent_until`` is null while it lasts.
+    """
+    return monitoring.sensor_silences(read_table(spark, data_dir, "frames"), now)
+
+
+SENSOR_SILENCES_SQL = f"""
+    SELECT sensor, frame_time AS silent_from,
+        lead(frame_time) OVER (PARTITION BY sensor ORDER BY frame_time) AS silent_until,
+        (epoch_us(coalesce(silent_until, {sql.NOW})) - epoch_us(frame_time)) / 1e6 AS silent_seconds
+    FROM frames QUALIFY silent_seconds > 300"""

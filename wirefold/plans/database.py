@@ -1,6 +1,6 @@
 """Installing the analytics database and keeping its tables in shape."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +14,28 @@ from wirefold.plans import SNAPSHOT_TIME, reports, sql
 from wirefold.schemas import FLOW_MINUTE
 from wirefold.sources.datasets import TABLES, read_table
 from wirefold.storage import upkeep
-from wirefold.storage.tables import Database, by_date
+from wirefold.storage.tables import by_date
 from wirefold.storage.views import publish_views
+from wirefold.workspace import Workspace
 
 # The tables that grow, with the column that holds their event time and the one that holds their bytes.
 FACT_TABLES = {"packets": ("packet_timestamp", "length"), "flow_minutes": ("window_start", "total_bytes")}
+# Loading under a fixed name makes a second run in the same workspace load nothing.
+_FIRST_LOAD = "history"
 
 
-def publish_sql_views(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Install both tables and the five views, and return each view's rows and bytes as SQL finds them."""
-    database = Database.scratch(spark)
-    packets, stats = database.raw_packets(), database.traffic_stats()
+def publish_sql_views(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Install both tables and the five views, and return each view's rows and bytes as SQL finds them.
+
+    The tables start out with the folder's packets and flow-minutes. Each view returns what the plan of the same
+    name does, and opens only the dates that its lookback needs.
+    """
+    database = Workspace(spark, work_dir).database
     labelled = label_packets(read_table(spark, data_dir, "packets"))
-    packets.append_once(labelled.withColumn("processing_time", F.current_timestamp()), "history")
-    stats.append_once(read_table(spark, data_dir, "flow_minutes"), "history")
+    database.raw_packets().append_once(labelled.withColumn("processing_time", F.current_timestamp()), _FIRST_LOAD)
+    database.traffic_stats().append_once(read_table(spark, data_dir, "flow_minutes"), _FIRST_LOAD)
     totals = "count(*) AS row_count, coalesce(sum(total_bytes), 0) AS total_bytes"
     views = publish_views(database, now)
     return spark.sql(
@@ -50,24 +58,36 @@ PUBLISH_SQL_VIEWS_SQL = " UNION ALL ".join(
 )
 
 
-def expire_old_rows(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Store both fact tables, keep only their last 168 hours, and show per date what stayed and what went."""
-    database, sides = Database.scratch(spark), []
-    for name, (time, size) in FACT_TABLES.items():
+def expire_old_rows(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = SNAPSHOT_TIME,
+    retention: timedelta = upkeep.RETENTION,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Store both fact tables, keep only their last 168 hours, and show per date what stayed and what went.
+
+    Rows without an event time have no age and stay. ``wirefold expire`` does this to a live database.
+    """
+    database = Workspace(spark, work_dir).database
+
+    def before_and_after(name: str) -> DataFrame:
+        time, size = FACT_TABLES[name]
         rows, table = read_table(spark, data_dir, name), database.table(name, TABLES[name], by_date(time))
-        table.append(rows)
-        upkeep.expire(table, time, now)
-        for stayed, side in ((False, rows), (True, table.read())):
-            sides.append(
-                side.select(*named(table_name=F.lit(name), event_date=utc_date(time), size=size, stayed=F.lit(stayed)))
-            )
+        table.append_once(rows, _FIRST_LOAD)
+        upkeep.expire(table, time, now, retention)
+        before = rows.select(*named(event_date=utc_date(time), size=F.lit(None), stayed=F.lit(False)))
+        after = table.read().select("event_date", *named(size=size, stayed=F.lit(True)))
+        return before.unionByName(after).withColumn("table_name", F.lit(name))
+
     stayed = F.col("stayed")
     figures = named(
         rows_kept=F.count_if(stayed),
         rows_removed=F.count_if(~stayed) - F.count_if(stayed),
-        bytes_kept=sum_or_zero(F.when(stayed, F.col("size"))),
+        bytes_kept=sum_or_zero("size"),
     )
-    return reduce(DataFrame.unionByName, sides).groupBy("table_name", "event_date").agg(*figures)
+    both_tables = reduce(DataFrame.unionByName, map(before_and_after, FACT_TABLES))
+    return both_tables.groupBy("table_name", "event_date").agg(*figures)
 
 
 EXPIRE_OLD_ROWS_SQL = " UNION ALL ".join(
@@ -78,16 +98,22 @@ EXPIRE_OLD_ROWS_SQL = " UNION ALL ".join(
 )
 
 
-def backfill_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge flow-minutes rebuilt from all packets into the stored ones, and say where each row came from."""
-    database, history, stamp = Database.scratch(spark), read_table(spark, data_dir, "flow_minutes"), as_utc()
-    stats = database.traffic_stats()
-    stats.append(history)
+def backfill_traffic_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge flow-minutes rebuilt from all packets into the stored ones, and say where each row came from.
+
+    This repairs what the stream lost to lateness or an outage. ``merge_action`` is 'replaced' or 'inserted'
+    for a rebuilt row, by whether its minute and flow were stored before, and 'kept' for the others.
+    """
+    database, stamp = Workspace(spark, work_dir).database, as_utc()
+    stats, history = database.traffic_stats(), read_table(spark, data_dir, "flow_minutes")
+    stats.append_once(history, _FIRST_LOAD)
     upkeep.backfill(stats, label_packets(read_table(spark, data_dir, "packets")), stamp)
-    earlier_keys = history.select(*FLOW_MINUTE, F.lit(True).alias("was_stored")).distinct()
-    action = F.when(F.col("processed_at") != stamp, "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
-    merged = join_summary(database.read("traffic_stats"), earlier_keys, FLOW_MINUTE, "left")
-    return merged.withColumn("merge_action", action).drop("processed_at", "was_stored")
+
+    merged, is_rebuilt = database.read("traffic_stats"), F.col("processed_at") == stamp
+    stored_before = history.select(*FLOW_MINUTE).distinct().withColumn("merge_action", F.lit("replaced"))
+    rebuilt = join_summary(merged.where(is_rebuilt), stored_before, FLOW_MINUTE, "left")
+    kept = merged.where(~is_rebuilt).withColumn("merge_action", F.lit("kept"))
+    return rebuilt.fillna({"merge_action": "inserted"}).unionByName(kept).drop("processed_at")
 
 
 _FLOW_MINUTE_KEY = "to_json([window_start::VARCHAR, src_ip, dst_ip, service])::VARCHAR"
@@ -101,9 +127,13 @@ BACKFILL_TRAFFIC_STATS_SQL = f"""
     WHERE {_FLOW_MINUTE_KEY} NOT IN (SELECT {_FLOW_MINUTE_KEY} FROM fresh)"""
 
 
-def downsample_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write hourly and daily history, which is small enough to outlive the flow-minutes."""
-    tables = upkeep.downsample(read_table(spark, data_dir, "flow_minutes"), Database.scratch(spark))
+def downsample_traffic_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write hourly and daily history, which is small enough to outlive the flow-minutes.
+
+    Both tables are returned together, told apart by ``grain``. ``bytes_per_packet`` is worked out from the sums,
+    since a mean of the minutes' means would overweight quiet minutes.
+    """
+    tables = upkeep.downsample(read_table(spark, data_dir, "flow_minutes"), Workspace(spark, work_dir).database)
     hours, days = (
         table.read().select(F.lit(grain).alias("grain"), *table.schema.fieldNames())
         for grain, table in zip(("hour", "day"), tables)

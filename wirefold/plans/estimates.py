@@ -7,65 +7,86 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import DAY, start_of_day
+from wirefold.functions.times import DAY, as_utc, start_of_day
 from wirefold.models import classifier, flow_shapes, host_roles, scoring
 from wirefold.models.forecast import forecast_day
 from wirefold.operators import sketches
 from wirefold.operators.packets import label_packets
-from wirefold.operators.wire import decode_packets
 from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE
-from wirefold.session import checkpoint, new_folder
+from wirefold.session import checkpoint
 from wirefold.sources.datasets import read_table, stream_table
-from wirefold.storage.files import write_parquet
-from wirefold.storage.tables import Database, by_date
-from wirefold.streaming.runner import Runner
+from wirefold.storage.files import written
+from wirefold.storage.tables import by_date
+from wirefold.streaming.ingest import labelled_packets
+from wirefold.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-def approx_weekly_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small sketch per host and day, and estimate from those its destinations in a rolling week."""
+def approx_weekly_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store one small sketch per host and day, and estimate from those its destinations in a rolling week.
+
+    A scan that is too slow to stand out on any day shows in the week. The sketches outlive the flow-minutes.
+    """
     daily = sketches.daily_fanout_sketches(read_table(spark, data_dir, "flow_minutes"))
-    table = Database.scratch(spark).table("fanout_sketches", daily.schema, by_date())
+    table = Workspace(spark, work_dir).database.table("fanout_sketches", daily.schema, by_date())
     table.replace(daily)
     return sketches.rolling_fanout(table.read())
 
 
 def approx_packet_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's daily packet-size quantiles, which a mean and two extremes cannot show."""
+    """Each service's daily packet-size quantiles, which a mean and two extremes cannot show.
+
+    Each quantile is a length that occurred, at most a thousandth of the packets away from the exact rank.
+    """
     return sketches.size_quantiles(label_packets(read_table(spark, data_dir, "packets")))
 
 
 def approx_heavy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address pairs with at least 0.2% of all packets, found without a counter for every pair."""
+    """The address pairs with at least 0.2% of all packets, found without a counter for every pair.
+
+    No such pair is missed, and none with under 0.1% is listed. Estimates are low by at most 0.05% of all packets.
+    """
     return sketches.heavy_pairs(read_table(spark, data_dir, "packets"))
 
 
-def train_packet_classifier(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Train a classifier on the verdicts up to two days ago, save it, and score all other reviews with it."""
-    reviews, path = read_table(spark, data_dir, "reviewed_packets"), new_folder(spark, "classifier")
+def train_packet_classifier(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Train a classifier on the verdicts up to two days ago, save it, and score all other reviews with it.
+
+    Testing on later reviews shows how the model will do on traffic to come. Its quality on them is logged, with
+    the path that :func:`score_packet_stream` takes.
+    """
+    reviews, path = read_table(spark, data_dir, "reviewed_packets"), Workspace(spark, work_dir).new_path("classifier")
     is_early = F.coalesce(F.col("packet_timestamp") < start_of_day(now) - 2 * DAY, F.lit(False))
     is_training = is_early & F.col("is_malicious").isNotNull()
     classifier.fit_classifier(reviews.where(is_training)).save(path)
 
     held_out = reviews.where(~is_training).transform(scoring.load_scorer(spark, path))
-    predicted = (F.col("score") >= scoring.EVEN_ODDS).alias("predicted")
+    predicted = (F.col("score") >= classifier.EVEN_ODDS).alias("predicted")
     scored = checkpoint(held_out.select("review_id", "is_malicious", "score", predicted))
-    logger.info("Area under the ROC curve on held-out reviews: %.3f", classifier.area_under_roc(scored))
+    logger.info("Saved %s; area under the ROC curve on held-out reviews: %.3f", path, classifier.area_under_roc(scored))
     return scored
 
 
-def score_packet_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every packet of the topic with a saved model, by default one learned from all reviews."""
+def score_packet_stream(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Score every packet of the topic with a saved model, by default one learned from all reviews.
+
+    ``model_path`` may hold any Spark ML pipeline. The default model is the share of malicious verdicts among
+    reviewed packets with the same service, size category, address class and TCP flags.
+    """
+    work = Workspace(spark, work_dir)
     if model_path is None:
-        model_path = new_folder(spark, "rates")
+        model_path = work.new_path("rates")
         scoring.save_rate_model(label_packets(read_table(spark, data_dir, "reviewed_packets")), model_path)
-    database, runner = Database.scratch(spark), Runner.scratch(spark)
-    decoded = decode_packets(stream_table(spark, data_dir, "packet_messages"))
-    packets = label_packets(decoded.drop("topic", "message_key", "message_value"))
-    runner.wait(scoring.start_scoring(packets, model_path, database, runner))
-    return database.read("scored_packets").select("kafka_partition", "kafka_offset", "service", "score", "predicted")
+    packets = labelled_packets(stream_table(spark, data_dir, "packet_messages"))
+    work.runner.wait(scoring.start_scoring(packets, model_path, work.database, work.runner))
+    scored = work.database.read("scored_packets")
+    return scored.select("kafka_partition", "kafka_offset", "service", "score", "predicted")
 
 
 SCORE_PACKET_STREAM_SQL = f"""
@@ -79,13 +100,18 @@ SCORE_PACKET_STREAM_SQL = f"""
         AND r.src_ip_class = p.src_ip_class AND r.tcp_flags IS NOT DISTINCT FROM p.tcp_flags"""
 
 
-def learn_flow_anomalies(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Learn and save what each service's flow-minutes normally look like, and score the last day's by it."""
-    stats, path = read_table(spark, data_dir, "flow_minutes"), new_folder(spark, "flow-shapes")
-    is_training = F.col("window_start") < now - DAY
-    models = flow_shapes.fit_flow_shapes(stats.where(is_training))
-    write_parquet(models, path)
-    scored = flow_shapes.score_flow_shapes(stats.where(~is_training), spark.read.schema(models.schema).parquet(path))
+def learn_flow_anomalies(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Learn and save what each service's flow-minutes normally look like, and score the last day's by it.
+
+    This needs no history of a pair, so it also catches a new one that does something odd, such as sending many
+    large DNS packets. The scored day is left out of the training.
+    """
+    stats, is_training = read_table(spark, data_dir, "flow_minutes"), F.col("window_start") < as_utc(now) - DAY
+    path = Workspace(spark, work_dir).new_path("flow-shapes")
+    models = written(flow_shapes.fit_flow_shapes(stats.where(is_training)), path)
+    scored = flow_shapes.score_flow_shapes(stats.where(~is_training), models)
     return scored.select(*FLOW_MINUTE, "packet_count", "total_bytes", "score", "is_anomaly")
 
 
@@ -104,14 +130,23 @@ LEARN_FLOW_ANOMALIES_SQL = f"""
     FROM points LEFT JOIN models USING (service) WHERE NOT is_training"""
 
 
-def cluster_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find six host roles from the services that hosts send to, save them, and give every host its role."""
+def cluster_hosts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Find six host roles from the services that hosts send to, save them, and give every host its role.
+
+    Hosts are compared by their shares of packets per service, so a busy and a quiet machine of the same kind
+    get the same role. The saved model assigns new hosts without clustering again.
+    """
     profiles = checkpoint(host_roles.host_profiles(read_table(spark, data_dir, "flow_minutes")))
-    path = new_folder(spark, "roles")
+    if profiles.isEmpty():
+        return profiles.drop("profile").withColumn("cluster_id", F.lit(0))
+    path = Workspace(spark, work_dir).new_path("roles")
     host_roles.fit_roles(profiles).save(path)
     return host_roles.assign_roles(profiles, KMeansModel.load(path))
 
 
 def forecast_service_traffic(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Forecast yesterday's hourly packets per service from the days before it, next to what happened."""
+    """Forecast yesterday's hourly packets per service from the days before it, next to what happened.
+
+    The forecast day plays no part in its own forecast, so the two columns show how far the method can be trusted.
+    """
     return forecast_day(read_table(spark, data_dir, "flow_minutes"), start_of_day(now) - DAY)

@@ -11,12 +11,12 @@ _MODULES = (reports, packets, ingest, captures, database, security, live, estima
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every plan under its name."""
+    """Every plan under its name, module by module in the order of definition."""
     return {
-        name: function
+        name: member
         for module in _MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

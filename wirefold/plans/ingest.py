@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wirefold import jobs
@@ -16,40 +15,48 @@ from wirefold.operators.packets import label_packets
 from wirefold.operators.wire import decode_records
 from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE, RAW_PACKETS, TRAFFIC_STATS, WIRE_RECORD
-from wirefold.session import new_folder, runs_in_one_process
 from wirefold.sources.datasets import read_table, stream_table
 from wirefold.sources.topics import FolderTopic
-from wirefold.storage.tables import Database, Table, by_date
-from wirefold.storage.warehouse import Warehouse, WarehouseTable
+from wirefold.storage.jdbc import JdbcWarehouse
+from wirefold.storage.warehouse import LakeWarehouse, Warehouse
 from wirefold.streaming import ingest
-from wirefold.streaming.runner import Runner, Sink
-from wirefold.streaming.sinks import append_to, load_warehouse
+from wirefold.streaming.runner import Sink
+from wirefold.streaming.sinks import append_to
 from wirefold.streaming.status import status_report
+from wirefold.workspace import Workspace
 
-_REPLAY_BATCHES = 3
-_REPLAY_SEGMENT_LIMIT = 1_000_000
+# By default a replayed batch takes at most this share of the log, which makes three batches or more.
+_REPLAY_BATCH_SHARE = 0.45
+_SMALL_SEGMENT, _LARGE_SEGMENT = 10_000, 1_000_000
 
 
-def _ingest(spark: SparkSession, data_dir: str, **sinks: Sink) -> None:
-    packets, runner = ingest.labelled_packets(stream_table(spark, data_dir, "packet_messages")), Runner.scratch(spark)
-    runner.wait(*ingest.start_ingest(packets, runner, **sinks).values())
+def _ingest(work: Workspace, data_dir: str, **sinks: Sink) -> None:
+    messages = stream_table(work.spark, data_dir, "packet_messages")
+    work.runner.wait(*ingest.start_ingest(messages, work.runner, **sinks).values())
 
 
-def _ingest_in_batches(spark: SparkSession, data_dir: str, raw: Table, stats: Table) -> dict[str, StreamingQuery]:
-    """Replay the stored log in its order of arrival, in several batches of limited size."""
+def _ingest_in_batches(work: Workspace, data_dir: str, batch_size: int | None) -> dict[str, StreamingQuery]:
+    """Replay the stored log into both tables in its order of arrival, in several batches of limited size."""
+    spark, database = work.spark, work.database
     messages = read_table(spark, data_dir, "packet_messages")
-    batch_size = max(messages.count() * 4 // (3 * _REPLAY_BATCHES), 1)
-    segment_size = batch_size // math.ceil(batch_size / _REPLAY_SEGMENT_LIMIT)
-    topic, runner = FolderTopic(spark, new_folder(spark, "topic"), segment_size=segment_size), Runner.scratch(spark)
+    batch_size = batch_size or max(int(messages.count() * _REPLAY_BATCH_SHARE), 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALL_SEGMENT)
+    segments_per_batch = max(busy_cores, math.ceil(batch_size / _LARGE_SEGMENT))
+    topic = FolderTopic(spark, f"{work.folder}/topic", segment_size=batch_size // segments_per_batch)
     topic.restore(messages)
-    packets = ingest.labelled_packets(topic.stream(batch_size=batch_size))
-    queries = ingest.start_ingest(packets, runner, append_to(raw), append_to(stats))
-    runner.wait(*queries.values())
+
+    sinks = append_to(database.raw_packets()), append_to(database.traffic_stats())
+    queries = ingest.start_ingest(topic.stream(batch_size=batch_size), work.runner, *sinks)
+    work.runner.wait(*queries.values())
     return queries
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message from the first offset on, decoded, with its place in the topic."""
+    """Every message from the first offset on, decoded, with its place in the topic.
+
+    This is a batch read for looking into what the sensors really sent, so no checkpoint or committed offset moves.
+    Times stay text, and an unreadable message keeps its row with all fields null.
+    """
     records = decode_records(read_table(spark, data_dir, "packet_messages"))
     return records.select("kafka_partition", "kafka_offset", "kafka_timestamp", *WIRE_RECORD.fieldNames())
 
@@ -59,11 +66,15 @@ REPLAY_TOPIC_SQL = f"""
     FROM {sql.RECORDS}"""
 
 
-def ingest_raw_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into ``raw_packets``: one decoded and labelled row per message."""
-    database = Database.scratch(spark)
-    _ingest(spark, data_dir, raw_packets=append_to(database.raw_packets()))
-    return database.read("raw_packets").drop("processing_time")
+def ingest_raw_packets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the topic into ``raw_packets``: one decoded and labelled row per message.
+
+    Nothing is filtered, so the table is a full record of the topic. Rows are partitioned by event date; those
+    without a readable time share the null date. ``wirefold ingest`` runs the same job against a live topic.
+    """
+    work = Workspace(spark, work_dir)
+    _ingest(work, data_dir, raw_packets=append_to(work.database.raw_packets()))
+    return work.database.read("raw_packets").drop("processing_time")
 
 
 INGEST_RAW_PACKETS_SQL = f"""
@@ -72,11 +83,15 @@ INGEST_RAW_PACKETS_SQL = f"""
     FROM {sql.MESSAGE_PACKETS}"""
 
 
-def ingest_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into ``traffic_stats``: one row per flow and closed minute."""
-    database = Database.scratch(spark)
-    _ingest(spark, data_dir, traffic_stats=append_to(database.traffic_stats()))
-    return database.read("traffic_stats").drop("processed_at")
+def ingest_traffic_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the topic into ``traffic_stats``: one row per flow and closed minute.
+
+    A minute closes once the newest packet is five minutes past its end. Later minutes wait in the checkpoint
+    for the next run, so that each row is written once and is final.
+    """
+    work = Workspace(spark, work_dir)
+    _ingest(work, data_dir, traffic_stats=append_to(work.database.traffic_stats()))
+    return work.database.read("traffic_stats").drop("processed_at")
 
 
 _CLOSED_MINUTES = sql.closed_flow_minutes(sql.MESSAGE_PACKETS)
@@ -84,11 +99,14 @@ _CLOSED_MINUTES = sql.closed_flow_minutes(sql.MESSAGE_PACKETS)
 INGEST_TRAFFIC_STATS_SQL = f"SELECT * FROM {_CLOSED_MINUTES}"
 
 
-def ingest_both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill both tables from one labelled stream, and reconcile them by date and service."""
-    database = Database.scratch(spark)
-    raw, stats = database.raw_packets(), database.traffic_stats()
-    _ingest(spark, data_dir, raw_packets=append_to(raw), traffic_stats=append_to(stats))
+def ingest_both_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fill both tables side by side from the topic, and reconcile them by date and service.
+
+    ``raw_rows`` exceeds ``stats_packets`` by the packets that have no time or whose minute is still open.
+    """
+    work = Workspace(spark, work_dir)
+    raw, stats = work.database.raw_packets(), work.database.traffic_stats()
+    _ingest(work, data_dir, raw_packets=append_to(raw), traffic_stats=append_to(stats))
     return monitoring.reconcile(raw.read(), stats.read(), lambda _: ["event_date", "service"])
 
 
@@ -103,26 +121,25 @@ INGEST_BOTH_TABLES_SQL = f"""
                FROM {_CLOSED_MINUTES} GROUP BY ALL) USING (event_date, service)"""
 
 
-def _warehouse_table(
-    warehouse: Warehouse | None, database: Database, name: str, schema: T.StructType
-) -> WarehouseTable | Table:
-    """The table to load. Without a warehouse, an embedded one stands in, or on a cluster a Parquet table."""
-    if warehouse is None and not runs_in_one_process(database.spark):
-        return database.table(name, schema, by_date(schema[0].name))
-    return (warehouse or Warehouse.embedded(database.spark)).table(name, schema)
+def _default_warehouse(work: Workspace) -> Warehouse:
+    return JdbcWarehouse.from_settings(work.spark) or LakeWarehouse(work.database)
+
 
+def warehouse_load_packets(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Stream packets into the warehouse, and account for those that were loaded and those that did not fit.
 
-def warehouse_load_packets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream packets into the warehouse, and account for those that were loaded and those that did not fit."""
-    database = Database.scratch(spark)
-    target = _warehouse_table(warehouse, database, "raw_packets", RAW_PACKETS)
-    quarantine = ingest.quarantine_table(database, "oversized_packets", RAW_PACKETS, "packet_timestamp")
-    _ingest(spark, data_dir, raw_packets=load_warehouse(target, quarantine))
-    keys = named(event_date=utc_date("packet_timestamp"), service="service", outcome=F.coalesce("reason", F.lit("loaded")))
+    ``outcome`` is 'loaded' or the first column whose text is too long. The target is ``warehouse``, else the
+    JDBC database in the session's ``spark.wirefold.warehouse.*`` settings, else lake tables in the workspace.
+    """
+    work = Workspace(spark, work_dir)
+    warehouse = warehouse or _default_warehouse(work)
+    _ingest(work, data_dir, raw_packets=ingest.load_warehouse(warehouse, "raw_packets", RAW_PACKETS, work.database))
+    loaded = warehouse.table("raw_packets", RAW_PACKETS).read().withColumn("reason", F.lit("loaded"))
     return (
-        target.read()
-        .unionByName(quarantine.read(), allowMissingColumns=True)
-        .groupBy(*keys)
+        loaded.unionByName(work.database.read("raw_packets_oversized"))
+        .groupBy(*named(event_date=utc_date("packet_timestamp"), service="service", outcome="reason"))
         .agg(*named(row_count=F.count("*"), total_bytes=sum_or_zero("length")))
     )
 
@@ -138,34 +155,49 @@ WAREHOUSE_LOAD_PACKETS_SQL = f"""
     FROM {sql.MESSAGE_PACKETS} GROUP BY ALL"""
 
 
-def warehouse_load_traffic_stats(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream closed flow-minutes into the warehouse, and read them back from there."""
-    database = Database.scratch(spark)
-    target = _warehouse_table(warehouse, database, "traffic_stats", TRAFFIC_STATS)
-    quarantine = ingest.quarantine_table(database, "oversized_stats", TRAFFIC_STATS, "window_start")
-    _ingest(spark, data_dir, traffic_stats=load_warehouse(target, quarantine))
-    return target.read().drop("processed_at", "event_date")
+def warehouse_load_traffic_stats(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Stream closed flow-minutes into the warehouse, and read them back from there.
+
+    Rows whose addresses are too long for it are set aside. The target is chosen as in
+    :func:`warehouse_load_packets`.
+    """
+    work = Workspace(spark, work_dir)
+    warehouse = warehouse or _default_warehouse(work)
+    sink = ingest.load_warehouse(warehouse, "traffic_stats", TRAFFIC_STATS, work.database)
+    _ingest(work, data_dir, traffic_stats=sink)
+    return warehouse.table("traffic_stats", TRAFFIC_STATS).read().drop("processed_at")
 
 
 WAREHOUSE_LOAD_TRAFFIC_STATS_SQL = f"""
     SELECT * FROM {_CLOSED_MINUTES} WHERE (len(src_ip) > 45 OR len(dst_ip) > 45) IS NOT TRUE"""
 
 
-def topic_to_anomalies(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Monitoring from end to end: the topic, ``traffic_stats``, and the anomalies view over it."""
-    messages = stream_table(spark, data_dir, "packet_messages")
-    return jobs.monitor(messages, Database.scratch(spark), new_folder(spark, "checkpoints"), now)
+def topic_to_anomalies(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Monitoring from end to end: the topic, ``traffic_stats``, and the anomalies view over it.
+
+    Only closed minutes are judged, so a minute that is half counted never shows up as a dip.
+    """
+    work = Workspace(spark, work_dir)
+    return jobs.monitor(stream_table(spark, data_dir, "packet_messages"), work.database, work.runner.checkpoints, now)
 
 
 TOPIC_TO_ANOMALIES_SQL = sql.anomalies(_CLOSED_MINUTES, "24 HOUR")
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic into clean packets and a quarantine, and list what was set aside and why."""
-    database, runner = Database.scratch(spark), Runner.scratch(spark)
-    runner.wait(ingest.start_validation(stream_table(spark, data_dir, "packet_messages"), database, runner))
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Split the topic into clean packets and a quarantine, and list what was set aside and why.
+
+    Plain ingest stores a faulty message as a row of nulls, which hides a broken sensor. ``reason`` is the first
+    of 'empty', 'not_object', 'wrong_type', 'bad_time', 'no_length' and 'bad_address' that applies.
+    """
+    work, messages = Workspace(spark, work_dir), stream_table(spark, data_dir, "packet_messages")
+    work.runner.wait(ingest.start_validation(messages, work.database, work.runner))
     value_bytes = F.coalesce(F.octet_length("message_value"), F.lit(0)).alias("value_bytes")
-    return database.read("bad_messages").select("kafka_partition", "kafka_offset", "reason", value_bytes)
+    return work.database.read("bad_messages").select("kafka_partition", "kafka_offset", "reason", value_bytes)
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
@@ -183,11 +215,15 @@ QUARANTINE_BAD_MESSAGES_SQL = f"""
     WHERE reason IS NOT NULL"""
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table that holds each record once, however often it was resent."""
-    database, runner = Database.scratch(spark), Runner.scratch(spark)
-    runner.wait(ingest.start_deduplication(stream_table(spark, data_dir, "packet_messages"), database, runner))
-    return database.read("unique_packets").drop("kafka_timestamp", "digest")
+def stream_dedupe_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the topic into a table that holds each record once, however often it was resent.
+
+    A resend repeats a message's exact bytes, so a capture that is extracted a second time gives new records.
+    Messages without a readable event time are left out.
+    """
+    work, messages = Workspace(spark, work_dir), stream_table(spark, data_dir, "packet_messages")
+    work.runner.wait(ingest.start_deduplication(messages, work.database, work.runner))
+    return work.database.read("unique_packets").drop("kafka_timestamp", "digest")
 
 
 STREAM_DEDUPE_MESSAGES_SQL = f"""
@@ -195,26 +231,38 @@ STREAM_DEDUPE_MESSAGES_SQL = f"""
     FROM {sql.MESSAGE_PACKETS} WHERE packet_timestamp IS NOT NULL"""
 
 
-def stream_rollup_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup as it runs in production: in limited batches, so that packets can come too late for it."""
-    database = Database.scratch(spark)
-    raw, stats = database.raw_packets(), database.traffic_stats()
-    ingest.count_late_packets(raw, stats, _ingest_in_batches(spark, data_dir, raw, stats)["traffic_stats"])
-    return stats.read().select(*FLOW_MINUTE, "packet_count", "total_bytes")
+def stream_rollup_late_data(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """The rollup as it runs in production: in limited batches, so that packets can come too late for it.
+
+    A closed minute is never reopened. Late packets still reach ``raw_packets``, from where a backfill can
+    count them, and their number is logged.
+    """
+    work = Workspace(spark, work_dir)
+    rollup = _ingest_in_batches(work, data_dir, batch_size)["traffic_stats"]
+    ingest.count_late_packets(work.database.raw_packets(), work.database.traffic_stats(), rollup)
+    return work.database.read("traffic_stats").select(*FLOW_MINUTE, "packet_count", "total_bytes")
 
 
-def stream_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ingest queries' rows, rates, watermark, state and late rows, batch by batch."""
-    database = Database.scratch(spark)
-    return status_report(spark, _ingest_in_batches(spark, data_dir, database.raw_packets(), database.traffic_stats()))
+def stream_status_report(
+    spark: SparkSession, data_dir: str, batch_size: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Both ingest queries' rows, rates, watermark, state and late rows, batch by batch.
 
+    The stored log is replayed in limited batches, which shows whether the cluster would keep up with it.
+    """
+    return status_report(spark, _ingest_in_batches(Workspace(spark, work_dir), data_dir, batch_size))
 
-def stream_rollup_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming rollup behind a guard that keeps packets from the future from closing minutes early."""
-    database, runner = Database.scratch(spark), Runner.scratch(spark)
-    packets = label_packets(stream_table(spark, data_dir, "packets"))
-    runner.wait(*ingest.start_guarded_rollup(packets, database, runner))
-    return database.read("traffic_stats").select(*FLOW_MINUTE, "packet_count", "total_bytes")
+
+def stream_rollup_clock_guard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The streaming rollup behind a guard that keeps packets from the future from closing minutes early.
+
+    Packets without a time, or dated over five minutes after their own arrival, go to ``bad_clocks`` instead.
+    """
+    work, packets = Workspace(spark, work_dir), label_packets(stream_table(spark, data_dir, "packets"))
+    work.runner.wait(*ingest.start_guarded_rollup(packets, work.database, work.runner).values())
+    return work.database.read("traffic_stats").select(*FLOW_MINUTE, "packet_count", "total_bytes")
 
 
 _ACCEPTED = f"(FROM {sql.LABELLED_PACKETS} WHERE packet_timestamp <= kafka_timestamp + INTERVAL 5 MINUTE)"
@@ -225,7 +273,11 @@ STREAM_ROLLUP_CLOCK_GUARD_SQL = f"""
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a rollup with ten-second batches and five minutes of patience would have dropped."""
+    """The messages that a rollup with ten-second batches and five minutes of patience would have dropped.
+
+    Each comes with the ``watermark`` that earlier batches had set and the end of its own minute, which shows by how
+    much it missed.
+    """
     return monitoring.late_messages(read_table(spark, data_dir, "packet_messages"))
 
 
@@ -239,7 +291,10 @@ LATE_MESSAGE_AUDIT_SQL = f"""
 
 
 def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long packets take to reach the topic, hour by hour: the basis for choosing a lateness allowance."""
+    """How long packets take to reach the topic, hour by hour: the basis for choosing a lateness allowance.
+
+    Percentiles are exact, in microseconds. A negative delay means that a sensor's clock runs fast.
+    """
     return monitoring.delivery_delay(read_table(spark, data_dir, "packets"))
 
 
@@ -253,7 +308,11 @@ INGEST_DELAY_SQL = """
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind on each partition of the topic."""
+    """How far each consumer group is behind on each partition of the topic.
+
+    A group's position is its most recent commit, even if that was a rewind. Where it never committed, ``lag`` is
+    null and the whole partition is pending.
+    """
     messages = read_table(spark, data_dir, "packet_messages")
     return monitoring.consumer_lag(messages, read_table(spark, data_dir, "consumer_commits"))
 
@@ -271,3 +330,22 @@ CONSUMER_LAG_SQL = """
         min(kafka_timestamp) FILTER ((kafka_offset < committed_offset) IS NOT TRUE) AS oldest_pending
     FROM readers LEFT JOIN latest USING (consumer_group, kafka_partition)
     GROUP BY consumer_group, kafka_partition, committed_offset"""
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and bytes per hour and partition of the topic, for sizing the topic and the ingest job's batches.
+
+    ``peak_per_batch`` is the most that arrived within one ten-second batch. ``imbalance`` is 1 for a partition
+    that took an even share of its hour.
+    """
+    return monitoring.partition_load(read_table(spark, data_dir, "packet_messages"))
+
+
+TOPIC_PARTITION_LOAD_SQL = """
+    SELECT arrival_hour, kafka_partition, count(*) AS message_count,
+        coalesce(sum(octet_length(message_value)), 0)::BIGINT AS total_bytes, max(in_batch) AS peak_per_batch,
+        count(*) / avg(count(*)) OVER (PARTITION BY arrival_hour) AS imbalance
+    FROM (SELECT *, date_trunc('hour', kafka_timestamp) AS arrival_hour,
+              count(*) OVER (PARTITION BY kafka_partition, epoch_us(kafka_timestamp) // 10000000) AS in_batch
+          FROM packet_messages)
+    GROUP BY arrival_hour, kafka_partition"""

@@ -1,50 +1,52 @@
 """Streaming analytics: each plan runs a job over the stored traffic and returns the table that it keeps."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from wirefold.functions.times import start_of_day
 from wirefold.plans import SNAPSHOT_TIME, sql
+from wirefold.schemas import FLOW_FIELDS
 from wirefold.sources.datasets import read_table, stream_table
-from wirefold.storage.tables import Database
 from wirefold.streaming import alerts, dashboards, flows
 from wirefold.streaming.ingest import labelled_packets
-from wirefold.streaming.runner import Runner
+from wirefold.workspace import Workspace
 
 
-def _topic_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_packets(stream_table(spark, data_dir, "packet_messages"))
+def _topic_packets(spark: SparkSession, data_dir: str, *more_fields: str) -> DataFrame:
+    return labelled_packets(stream_table(spark, data_dir, "packet_messages"), (*FLOW_FIELDS, *more_fields))
 
 
-def _table_after(spark: SparkSession, name: str, start: Callable[[Database, Runner], StreamingQuery]) -> DataFrame:
-    database, runner = Database.scratch(spark), Runner.scratch(spark)
-    runner.wait(start(database, runner))
-    return database.read(name)
+def stream_realtime_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The per-minute dashboard, kept current straight from the topic without waiting for minutes to close.
 
-
-def stream_realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-minute dashboard, kept current straight from the topic without waiting for minutes to close."""
-    job = partial(dashboards.start_minute_metrics, _topic_packets(spark, data_dir))
-    return _table_after(spark, "minute_metrics", job)
+    Its figures are exact, and a late packet updates its minute however late it comes.
+    """
+    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir)
+    work.runner.wait(dashboards.start_minute_metrics(packets, work.database, work.runner))
+    return work.database.read("minute_metrics")
 
 
 STREAM_REALTIME_METRICS_SQL = sql.minute_metrics(sql.flow_minutes(sql.MESSAGE_PACKETS))
 
 
-def approx_realtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute estimates of distinct hosts, in state that does not grow during a scan or flood."""
-    job = partial(dashboards.start_estimated_metrics, stream_table(spark, data_dir, "packets"))
-    return _table_after(spark, "estimated_metrics", job)
+def approx_realtime_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-minute estimates of distinct hosts, in state that does not grow during a scan or flood.
+
+    The host counts are off by about 1%. Packets and bytes are exact.
+    """
+    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work.runner.wait(dashboards.start_estimated_metrics(packets, work.database, work.runner))
+    return work.database.read("estimated_metrics")
 
 
-def stream_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address seen on the network, with its first and last sighting and its traffic each way."""
-    job = partial(dashboards.start_host_inventory, stream_table(spark, data_dir, "packets"))
-    return _table_after(spark, "host_inventory", job)
+def stream_host_inventory(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every address seen on the network, with its first and last sighting and its traffic each way.
+
+    Malformed addresses are left out. Sightings go by time of arrival, since sensor clocks can be wrong.
+    """
+    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work.runner.wait(dashboards.start_host_inventory(packets, work.database, work.runner))
+    return work.database.read("host_inventory")
 
 
 STREAM_HOST_INVENTORY_SQL = f"""
@@ -56,16 +58,18 @@ STREAM_HOST_INVENTORY_SQL = f"""
     WHERE {sql.address_number("ip")} IS NOT NULL GROUP BY ip"""
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """An alert for each of today's flow-minutes that breaks from the baseline fixed at midnight."""
-    midnight = start_of_day(now)
-
-    def job(database: Database, runner: Runner) -> StreamingQuery:
-        baselines = alerts.fix_baselines(read_table(spark, data_dir, "flow_minutes"), database, midnight)
-        arriving = stream_table(spark, data_dir, "flow_minutes")
-        return alerts.start_anomaly_alerts(arriving, baselines, midnight, database, runner)
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """An alert for each of today's flow-minutes that breaks from the baseline fixed at midnight.
 
-    return _table_after(spark, "anomaly_alerts", job)
+    The baseline is the week before midnight. Since today's traffic cannot move it, a long attack does not
+    become the new normal, and an alert never has to be taken back.
+    """
+    work = Workspace(spark, work_dir)
+    arriving, history = stream_table(spark, data_dir, "flow_minutes"), read_table(spark, data_dir, "flow_minutes")
+    work.runner.wait(alerts.start_anomaly_alerts(arriving, history, work.database, work.runner, now))
+    return work.database.read("anomaly_alerts")
 
 
 _MIDNIGHT = f"date_trunc('day', {sql.NOW})"
@@ -80,11 +84,15 @@ STREAM_ANOMALY_ALERTS_SQL = f"""
     WHERE window_start >= {_MIDNIGHT} AND abs(z_score) > 3"""
 
 
-def stream_threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per hour, sender and listed address that the topic shows it sending to."""
+def stream_threat_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One alert per hour, sender and listed address that the topic shows it sending to.
+
+    An address counts while a feed lists it. Further packets update the alert instead of raising another.
+    """
+    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir)
     indicators = read_table(spark, data_dir, "threat_indicators")
-    job = partial(alerts.start_threat_alerts, _topic_packets(spark, data_dir), indicators)
-    return _table_after(spark, "threat_alerts", job)
+    work.runner.wait(alerts.start_threat_alerts(packets, indicators, work.database, work.runner))
+    return work.database.read("threat_alerts")
 
 
 STREAM_THREAT_ALERTS_SQL = f"""
@@ -100,10 +108,14 @@ STREAM_THREAT_ALERTS_SQL = f"""
     FROM hits GROUP BY ALL"""
 
 
-def stream_syn_floods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts that got at least 50 connection openings within a minute and answered under half of them."""
-    job = partial(alerts.start_flood_alerts, stream_table(spark, data_dir, "packets"))
-    return _table_after(spark, "syn_floods", job)
+def stream_syn_floods(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The hosts that got at least 50 connection openings within a minute and answered under half of them.
+
+    Windows start every 30 seconds, so a burst that straddles a full minute is still caught.
+    """
+    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work.runner.wait(alerts.start_flood_alerts(packets, work.database, work.runner))
+    return work.database.read("syn_floods")
 
 
 STREAM_SYN_FLOODS_SQL = f"""
@@ -118,9 +130,15 @@ STREAM_SYN_FLOODS_SQL = f"""
     FROM segments GROUP BY ALL HAVING syn_count >= 50 AND syn_count > 2 * synack_count"""
 
 
-def stream_dns_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every DNS lookup with the time its answer took, which shows slow resolvers and lost queries."""
-    return _table_after(spark, "dns_lookups", partial(flows.start_dns_pairing, stream_table(spark, data_dir, "packets")))
+def stream_dns_response_times(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every DNS lookup with the time its answer took, which shows slow resolvers and lost queries.
+
+    The answer is the first UDP packet with the same name that comes back between the same endpoints within five
+    seconds. Without one, ``response_us`` is null. Repeated packets count once.
+    """
+    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work.runner.wait(flows.start_dns_pairing(packets, work.database, work.runner))
+    return work.database.read("dns_lookups")
 
 
 STREAM_DNS_RESPONSE_TIMES_SQL = f"""
@@ -137,9 +155,15 @@ STREAM_DNS_RESPONSE_TIMES_SQL = f"""
     WHERE q.dst_port = 53 GROUP BY ALL"""
 
 
-def stream_flow_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-way flow records from the topic, each exported once after its flow has gone idle."""
-    return _table_after(spark, "flow_records", partial(flows.start_flow_export, _topic_packets(spark, data_dir)))
+def stream_flow_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One-way flow records from the topic, each exported once after its flow has gone idle.
+
+    As in a router's flow export, a pause of over a minute ends a record. It is written when late packets have had
+    five more minutes to join it.
+    """
+    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir, "transport", "src_port")
+    work.runner.wait(flows.start_flow_export(packets, work.database, work.runner))
+    return work.database.read("flow_records")
 
 
 _ONE_WAY = "transport, src_ip, src_port, dst_ip, dst_port"

@@ -10,10 +10,10 @@ from wirefold.operators.filters import in_subnet, tcp_ports
 from wirefold.operators.rollup import flow_minutes
 from wirefold.operators.wire import encode_records
 from wirefold.plans import sql
-from wirefold.session import new_folder
 from wirefold.sources.datasets import read_table
 from wirefold.sources.topics import FolderTopic
-from wirefold.storage.tables import Database, by_date
+from wirefold.storage.tables import by_date
+from wirefold.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -22,14 +22,17 @@ MASK_SECRET_SETTING = "spark.wirefold.mask.secret"
 _TRIAL_MASK_SECRET = "trial-only"
 
 
-def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    database = Database.scratch(spark)
-    database.table(name, rows.schema, by_date("packet_timestamp")).replace(rows)
-    return database.read(name)
+def _stored(work: Workspace, name: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+    work.database.table(name, rows.schema, by_date("packet_timestamp")).replace(rows, rebalance=rebalance)
+    return work.database.read(name)
 
 
 def label_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packet with its direction, size category, source address class and service."""
+    """Every packet with its direction, size category, source address class and service.
+
+    No label is ever null. The service goes by the destination port alone, so replies are 'Other', and the address
+    labels go by the start of the source's text. The rules are in :mod:`wirefold.functions.labels`.
+    """
     return packets.label_packets(read_table(spark, data_dir, "packets"))
 
 
@@ -37,7 +40,11 @@ LABEL_PACKETS_SQL = f"SELECT * FROM {sql.LABELLED_PACKETS}"
 
 
 def rollup_flow_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All packets as flow-minutes, in one batch, so that none is too late."""
+    """All packets as flow-minutes, in one batch, so that none is too late.
+
+    One row per minute, source, destination and service. Packets without a time are left out; those without a length
+    count as packets but not in the size figures.
+    """
     return flow_minutes(label_packets(spark, data_dir)).drop("processed_at")
 
 
@@ -45,7 +52,10 @@ ROLLUP_FLOW_MINUTES_SQL = f"SELECT * FROM {sql.flow_minutes(sql.LABELLED_PACKETS
 
 
 def filter_web_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TCP packets to or from port 80 or 443."""
+    """The TCP packets to or from port 80 or 443.
+
+    This is the default capture filter, applied to stored packets. Replies pass, and UDP on those ports does not.
+    """
     return read_table(spark, data_dir, "packets").where(tcp_ports())
 
 
@@ -54,7 +64,10 @@ FILTER_WEB_PORTS_SQL = """
 
 
 def filter_source_subnet(spark: SparkSession, data_dir: str, block: str = "192.168.1.0/24") -> DataFrame:
-    """The packets sent from one CIDR block."""
+    """The packets sent from one CIDR block.
+
+    Membership goes by an address's numeric value. Malformed and IPv6 sources never pass.
+    """
     return read_table(spark, data_dir, "packets").where(in_subnet(block))
 
 
@@ -62,28 +75,40 @@ FILTER_SOURCE_SUBNET_SQL = f"""
     SELECT * FROM packets WHERE {sql.address_number("src_ip")} // 256 = (192 * 256 + 168) * 256 + 1"""
 
 
-def encode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the stored packets to a topic, and return each one's wire record."""
+def encode_wire_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Republish the stored packets to a topic, and return each one's wire record.
+
+    This lets a new consumer catch up on history that the live topic no longer holds. Decoding a record gives
+    its packet back.
+    """
     encoded = encode_records(read_table(spark, data_dir, "packets"))
-    FolderTopic(spark, new_folder(spark, "topic")).publish(encoded.select(F.col("message_value").alias("value")))
+    topic = FolderTopic(spark, Workspace(spark, work_dir).new_path("topic"))
+    topic.publish(encoded.select(F.col("message_value").alias("value")))
     return encoded.select("packet_timestamp", "kafka_timestamp", "field_count", "message_value")
 
 
-def mask_packets(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+def mask_packets(
+    spark: SparkSession, data_dir: str, secret: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Write a copy of the packets that can be shared, with pseudonyms for addresses and no requested names.
 
-    The key is ``secret``, or else the session's ``spark.wirefold.mask.secret``.
+    An address gets the same pseudonym wherever it occurs, so flows can still be followed. The key is ``secret``,
+    or else the session's ``spark.wirefold.mask.secret``.
     """
     secret = secret or spark.conf.get(MASK_SECRET_SETTING, None)
-    if secret is None:
+    if not secret:
         logger.warning("%s is not set, so anyone can undo these pseudonyms", MASK_SECRET_SETTING)
     masked = packets.mask_packets(read_table(spark, data_dir, "packets"), (secret or _TRIAL_MASK_SECRET).encode())
-    return _stored(spark, "masked_packets", masked)
+    return _stored(Workspace(spark, work_dir), "masked_packets", masked, rebalance=False)
+
 
+def dedupe_packets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the packets without the copies that resends and replays have left.
 
-def dedupe_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the packets without the copies that resends and replays have left."""
-    return _stored(spark, "clean_packets", packets.remove_copies(read_table(spark, data_dir, "packets")))
+    Copies differ at most in their two arrival times. The first to arrive stays, with the number of ``copies``.
+    """
+    cleaned = packets.remove_copies(read_table(spark, data_dir, "packets"))
+    return _stored(Workspace(spark, work_dir), "deduplicated_packets", cleaned)
 
 
 DEDUPE_PACKETS_SQL = f"""
@@ -93,14 +118,22 @@ DEDUPE_PACKETS_SQL = f"""
         OR row_number() OVER (same ORDER BY kafka_timestamp, capture_timestamp NULLS LAST) = 1"""
 
 
-def sample_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all packets of a repeatable tenth of the connections, and return each kept connection's totals."""
-    sample = connections.sample_connections(read_table(spark, data_dir, "packets"))
-    return connections.connection_totals(_stored(spark, "sampled_packets", sample))
+def sample_flows(spark: SparkSession, data_dir: str, fraction: float = 0.1, work_dir: str | None = None) -> DataFrame:
+    """Write all packets of a repeatable tenth of the connections, and return each kept connection's totals.
+
+    Sampling single packets would leave no conversation whole. Here a connection is kept or dropped in both
+    directions, and in the same way in every run.
+    """
+    sample = connections.sample_connections(read_table(spark, data_dir, "packets"), fraction)
+    return connections.connection_totals(_stored(Workspace(spark, work_dir), "sampled_packets", sample))
 
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-way connections with their traffic in each direction, ended by a pause of over a minute."""
+    """Two-way connections with their traffic in each direction, ended by a pause of over a minute.
+
+    Endpoint ``a`` is the lesser by address text and port, not the one that opened the connection. Flags play no
+    part, so UDP has sessions too.
+    """
     return connections.sessions(read_table(spark, data_dir, "packets"))
 
 
@@ -124,7 +157,11 @@ CONNECTION_SESSIONS_SQL = f"""
 
 
 def tcp_handshake_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each server port answers connection attempts, and how fast."""
+    """How each server port answers connection attempts, and how fast.
+
+    An attempt is a SYN. It is accepted or refused by the first SYN-ACK or RST that comes back within three seconds,
+    and otherwise unanswered. Repeated packets count once.
+    """
     return connections.handshake_health(read_table(spark, data_dir, "packets"))
 
 

@@ -17,7 +17,10 @@ def _last(hours: int) -> str:
 
 
 def top_traffic_sources(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The 20 flows that moved the most bytes in the last hour."""
+    """The 20 flows that moved the most bytes in the last hour.
+
+    A flow is a source, a destination and a service. Ties go to the lesser flow, so the answer is stable.
+    """
     return reports.top_flows(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -25,7 +28,10 @@ TOP_TRAFFIC_SOURCES_SQL = sql.top_flows("flow_minutes")
 
 
 def top_talkers_by_volume(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every flow's bytes and packets per hour over the last week, heaviest first."""
+    """Every flow's bytes and packets per hour over the last week, heaviest first.
+
+    There is no limit. The week is cut before hours are formed, so the oldest hour can be partial.
+    """
     return reports.top_talkers(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -37,7 +43,10 @@ TOP_TALKERS_BY_VOLUME_SQL = f"""
 
 
 def service_distribution(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Each service's packets and bytes per hour over the last day."""
+    """Each service's packets and bytes per hour over the last day.
+
+    The newest hour comes first, and within an hour the heaviest service. Idle hours have no row.
+    """
     return reports.service_distribution(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -49,7 +58,10 @@ SERVICE_DISTRIBUTION_SQL = f"""
 
 
 def service_totals(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Each service's flow-minutes and bytes over the last day."""
+    """Each service's flow-minutes and bytes over the last day.
+
+    ``connection_count`` counts flow-minutes, as a cheap stand-in for connections.
+    """
     return reports.service_totals(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -59,7 +71,10 @@ SERVICE_TOTALS_SQL = f"""
 
 
 def realtime_metrics(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Distinct hosts, packets, bytes and mean packet size for each minute of the last hour."""
+    """Distinct hosts, packets, bytes and mean packet size for each minute of the last hour.
+
+    Host counts are exact. ``avg_packet_size`` is the mean over flows, so one bulk transfer does not swamp it.
+    """
     return reports.realtime_metrics(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -67,7 +82,10 @@ REALTIME_METRICS_SQL = sql.minute_metrics(_last(1))
 
 
 def protocol_distribution(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The last hour's packets and bytes per transport and service."""
+    """The last hour's packets and bytes per transport and service.
+
+    It reads packets, since flow-minutes have no transport. ``connection_count`` counts packets.
+    """
     return reports.protocol_distribution(label_packets(read_table(spark, data_dir, "packets")), now)
 
 
@@ -77,7 +95,10 @@ PROTOCOL_DISTRIBUTION_SQL = f"""
 
 
 def pair_baseline(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """What is normal for each address pair: the mean and deviation of its bytes per flow-minute this week."""
+    """What is normal for each address pair: the mean and deviation of its bytes per flow-minute this week.
+
+    Direction matters and services are pooled. Idle minutes do not count as zeros.
+    """
     stats = read_table(spark, data_dir, "flow_minutes")
     return anomalies.pair_baselines(look_back(stats, "window_start", WEEK, now))
 
@@ -90,7 +111,10 @@ PAIR_BASELINE_SQL = f"""
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The last day's flow-minutes that lie over three deviations from their pair's weekly mean."""
+    """The last day's flow-minutes that lie over three deviations from their pair's weekly mean.
+
+    Spikes come first and dips last. A pair whose bytes never vary, or that has under 11 rows, is never flagged.
+    """
     return anomalies.traffic_anomalies(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -106,7 +130,11 @@ RECENT_ANOMALIES_SQL = sql.anomalies("flow_minutes", "1 HOUR")
 
 
 def trailing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A back-test over all history, in which each minute is judged by the week before it alone."""
+    """A back-test over all history, in which each minute is judged by the week before it alone.
+
+    It shows what would have alerted at the time. A pair's services are summed per minute, and a minute needs at
+    least ten earlier ones to be judged.
+    """
     return anomalies.trailing_anomalies(read_table(spark, data_dir, "flow_minutes"))
 
 
@@ -125,7 +153,10 @@ TRAILING_ANOMALIES_SQL = """
 
 
 def new_address_pairs(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Pairs that first talked in the last day, and so have too little history to be scored."""
+    """Pairs that first talked in the last day, and so have too little history to be scored.
+
+    ``new_source`` and ``new_destination`` say whether that end had never been seen at all, in either role.
+    """
     return anomalies.new_pairs(read_table(spark, data_dir, "flow_minutes"), now)
 
 
@@ -139,7 +170,10 @@ NEW_ADDRESS_PAIRS_SQL = f"""
 
 
 def subnet_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic each way between /24 subnets, which shows whether the network's segmentation holds."""
+    """Traffic each way between /24 subnets, which shows whether the network's segmentation holds.
+
+    ``subnet_a`` is the numerically lesser. Traffic inside one subnet counts as going from ``a`` to ``b``.
+    """
     return usage.subnet_matrix(read_table(spark, data_dir, "flow_minutes"))
 
 
@@ -158,7 +192,11 @@ SUBNET_TRAFFIC_MATRIX_SQL = f"""
 
 
 def heavy_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts and address blocks that each send at least 1% of all packets, none counted twice."""
+    """The hosts and address blocks that each send at least 1% of all packets, none counted twice.
+
+    Hosts are judged first, then /24, /16 and /8 blocks on the ``residual_packets`` that remain. A block therefore
+    shows up only if it is busy apart from its heavy members, as in a distributed flood.
+    """
     return usage.heavy_prefixes(read_table(spark, data_dir, "packets"))
 
 
@@ -183,7 +221,10 @@ HEAVY_PREFIXES_SQL = f"""
 
 
 def top_requested_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten DNS names and the ten HTTP hosts that were asked for most on each day."""
+    """The ten DNS names and the ten HTTP hosts that were asked for most on each day.
+
+    Names are compared without case, port or final dot. DNS responses do not count as requests.
+    """
     return usage.top_names(read_table(spark, data_dir, "packets"))
 
 
@@ -203,7 +244,10 @@ TOP_REQUESTED_NAMES_SQL = f"""
 
 
 def bandwidth_percentile(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """For capacity planning: each service's mean, 95th-percentile and peak bit rate over the last week."""
+    """For capacity planning: each service's mean, 95th-percentile and peak bit rate over the last week.
+
+    As on a transit bill, rates are taken over five-minute intervals, and idle intervals count with rate 0.
+    """
     return usage.bandwidth(read_table(spark, data_dir, "flow_minutes"), now)
 
 

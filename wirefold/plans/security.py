@@ -17,7 +17,10 @@ def _places(addresses: str) -> str:
 
 
 def enrich_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packet with the country and city of both its ends."""
+    """Every packet with the country and city of both its ends.
+
+    Where ranges overlap, the narrowest wins. Malformed and uncovered addresses get no place.
+    """
     packets = read_table(spark, data_dir, "packets").select("packet_timestamp", "src_ip", "dst_ip", "length")
     return geolocation.locate_packets(packets, read_table(spark, data_dir, "geo_ranges"))
 
@@ -31,7 +34,10 @@ ENRICH_GEOLOCATION_SQL = f"""
 
 
 def traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where outbound traffic goes each day, and each country's share of it."""
+    """Where outbound traffic goes each day, and each country's share of it.
+
+    Destinations without a known country, the own network among them, share the null country.
+    """
     stats = read_table(spark, data_dir, "flow_minutes")
     return geolocation.traffic_by_country(stats, read_table(spark, data_dir, "geo_ranges"))
 
@@ -46,7 +52,10 @@ TRAFFIC_BY_COUNTRY_SQL = f"""
 
 
 def flag_threat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packet, flagged if either end was on a threat feed when it was sent."""
+    """Every packet, flagged if either end was on a threat feed when it was sent.
+
+    Feeds list addresses and CIDR blocks. Each end names the most confident indicator that matches it.
+    """
     packets = read_table(spark, data_dir, "packets").select("packet_timestamp", "kafka_timestamp", "src_ip", "dst_ip")
     return threats.flag_addresses(packets, read_table(spark, data_dir, "threat_indicators")).drop("kafka_timestamp")
 
@@ -70,7 +79,10 @@ FLAG_THREAT_ADDRESSES_SQL = f"""
 
 
 def flag_threat_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts that ever looked up or requested a listed domain, or a name under one."""
+    """The hosts that ever looked up or requested a listed domain, or a name under one.
+
+    There is one row per host and indicator. Expired indicators count too, since a hunt looks back.
+    """
     packets = read_table(spark, data_dir, "packets")
     return threats.domain_hits(packets, read_table(spark, data_dir, "threat_indicators"))
 
@@ -94,7 +106,10 @@ _OPENINGS = f"""(
 
 
 def detect_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sources that probed 20 ports of one host, or one port of 20 hosts, within an hour."""
+    """Sources that probed 20 ports of one host, or one port of 20 hosts, within an hour.
+
+    A probe is a TCP SYN. With ``scan_kind`` 'ports' the ``target`` is the host, and with 'hosts' it is the port.
+    """
     return detection.scans(read_table(spark, data_dir, "packets"))
 
 
@@ -110,7 +125,10 @@ DETECT_SCANS_SQL = f"{_scans('ports', 'dst_ip', 'dst_port')} UNION ALL {_scans('
 
 
 def detect_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts that call one destination like clockwork, as remote-controlled software does."""
+    """Hosts that call one destination like clockwork, as remote-controlled software does.
+
+    It takes ten connection openings, with four in five of the gaps between them within 10% of the median gap.
+    """
     return detection.beacons(read_table(spark, data_dir, "packets"))
 
 
@@ -129,7 +147,10 @@ DETECT_BEACONS_SQL = f"""
 
 
 def detect_dns_tunnels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts that ask for many long names under one domain, which suggests data carried through DNS."""
+    """Hosts that ask for many long names under one domain, which suggests data carried through DNS.
+
+    It takes 20 different names that average 40 characters. The domain is the last two labels.
+    """
     return detection.dns_tunnels(read_table(spark, data_dir, "packets"))
 
 
@@ -142,8 +163,37 @@ DETECT_DNS_TUNNELS_SQL = f"""
     FROM names WHERE contains(name, '.') GROUP BY ALL HAVING distinct_names >= 20 AND mean_name_length >= 40"""
 
 
+def detect_bulk_uploads(spark: SparkSession, data_dir: str, min_bytes: int = 100_000) -> DataFrame:
+    """The hours in which an inside host sent an outside address a lot, and ten times what it got back.
+
+    Clients mostly download, so a lopsided upload is the mark of data being carried off.
+    """
+    return detection.bulk_uploads(read_table(spark, data_dir, "packets"), min_bytes)
+
+
+def _is_private(address: str) -> str:
+    pattern = "^(10|192[.]168|172[.](1[6-9]|2[0-9]|3[01]))[.]"
+    return f"CASE WHEN {sql.address_number(address)} IS NOT NULL THEN regexp_matches({address}, '{pattern}') END"
+
+
+DETECT_BULK_UPLOADS_SQL = f"""
+    WITH hours AS (
+        SELECT date_trunc('hour', packet_timestamp) AS hour_start, src_ip, dst_ip, count(*) AS n,
+            coalesce(sum(length), 0)::BIGINT AS bytes
+        FROM packets WHERE packet_timestamp IS NOT NULL GROUP BY ALL)
+    SELECT up.hour_start, up.src_ip AS inside_ip, up.dst_ip AS outside_ip, up.n AS packets_sent,
+        up.bytes AS bytes_sent, coalesce(down.bytes, 0) AS bytes_received
+    FROM hours up LEFT JOIN hours down
+        ON down.hour_start = up.hour_start AND down.src_ip = up.dst_ip AND down.dst_ip = up.src_ip
+    WHERE {_is_private("up.src_ip")} AND NOT {_is_private("up.dst_ip")}
+        AND bytes_sent >= 100000 AND bytes_sent >= 10 * bytes_received"""
+
+
 def host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's real segments: hosts that logins or database traffic connect, however indirectly."""
+    """The network's real segments: hosts that logins or database traffic connect, however indirectly.
+
+    An intruder with credentials can move anywhere within a group. Each group is named by its least address.
+    """
     return graphs.host_groups(read_table(spark, data_dir, "flow_minutes"))
 
 
@@ -159,12 +209,19 @@ HOST_GROUPS_SQL = """
 
 
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each host is to the network's traffic, which shows the hosts that most others rely on."""
+    """How central each host is to the network's traffic, which shows the hosts that most others rely on.
+
+    The score is PageRank after 20 iterations over who sends to whom, whatever the volume. Scores add up to 1.
+    """
     return graphs.host_rank(read_table(spark, data_dir, "flow_minutes"))
 
 
 def threat_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts that an intruder could have reached over SSH after some host contacted a listed address."""
+    """The hosts that an intruder could have reached over SSH after some host contacted a listed address.
+
+    Only logins that follow one another in time form a chain. ``exposed_at`` is the earliest such moment, and so
+    tells from when on a host's logs need reading.
+    """
     stats = read_table(spark, data_dir, "flow_minutes")
     return graphs.threat_spread(stats, read_table(spark, data_dir, "threat_indicators"))
 
@@ -183,7 +240,10 @@ THREAT_SPREAD_SQL = """
 
 
 def similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of hosts with nearly the same destinations: machines with one role, or with one infection."""
+    """Pairs of hosts with nearly the same destinations: machines with one role, or with one infection.
+
+    A pair is listed if both have eight destinations or more and share 60% of all they have. None is missed.
+    """
     return similarity.similar_hosts(read_table(spark, data_dir, "flow_minutes"))
 
 

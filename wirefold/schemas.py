@@ -43,6 +43,9 @@ FRAMES = _schema(
 )
 
 WIRE_RECORD = _schema(timestamp=_TEXT, capture_timestamp=_TEXT, **_PACKET_FIELDS)
+WIRE_FIELDS = tuple(WIRE_RECORD.fieldNames())
+# The wire fields that the labels and the rollup are made from. Decoding only these takes half the time.
+FLOW_FIELDS = ("timestamp", "length", "src_ip", "dst_ip", "dst_port")
 
 MESSAGES = _schema(
     kafka_offset=_LONG,

@@ -5,9 +5,10 @@ Capture formats have no markers to resynchronise on, so the unit of parallel rea
 
 import io
 import itertools
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 import pyarrow.fs
@@ -26,11 +27,20 @@ from wirefold.storage.files import Files, glob_escape
 ship_with_tasks(__name__)
 
 LARGE_FILE_BYTES = 256 << 20
+# Spark charges 4 MB per file when it fills a task, which would give every 32 small captures a task of their own.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(32 << 10)}
 _BATCH_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 256
-_FILES_PER_FOLDER = 10_000
+_FILES_PER_FOLDER = 1000
 _FRAME_COLUMNS = "frame_no long, frame_time long, wire_length int, link_type int, frame_bytes binary"
-_SUMMARY_COLUMNS = "file_format string, status string, frame_count long, wire_bytes long, first_time long, last_time long"
+_SUMMARY_COLUMNS = (
+    "file_format string, status string, frame_count long, wire_bytes long, first_time long, last_time long"
+)
+
+
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for one of Hadoop's URIs."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def _readers(batch: pa.RecordBatch) -> Iterator[CaptureReader]:
@@ -41,7 +51,7 @@ def _readers(batch: pa.RecordBatch) -> Iterator[CaptureReader]:
             yield CaptureReader(io.BytesIO(data), len(data))
     else:
         for uri in batch["file_path"].to_pylist():
-            store, path = pyarrow.fs.FileSystem.from_uri(uri)
+            store, path = _locate(uri)
             with store.open_input_file(path) as stream:
                 yield CaptureReader(io.BufferedReader(stream, _BATCH_BYTES), stream.size())
 
@@ -121,11 +131,12 @@ def audit_archive(archive: DataFrame) -> DataFrame:
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = pyarrow.fs.FileSystem.from_uri(folder)
+    store, root = _locate(folder)
+    make_folder = cache(store.create_dir)
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
             parent = f"{root}/{file_id // _FILES_PER_FOLDER}"
-            store.create_dir(parent)
+            make_folder(parent)
             with store.open_output_stream(f"{parent}/{file_id}.cap") as stream:
                 stream.write(content.as_py())
         yield batch.select(["file_id"])
@@ -175,5 +186,7 @@ class CaptureFolder:
 
         They are named by ``file_id``, so a stored path can never lead outside the folder.
         """
-        write = partial(_write_files, Files(self.spark, self.path).uri(self.path))
+        files = Files(self.spark, self.path)
+        files.make_folder(self.path)
+        write = partial(_write_files, files.uri(self.path))
         return archive.select("file_id", "content").mapInArrow(write, "file_id long").count()

@@ -1,9 +1,16 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The tables that named queries read, from a data folder or from a live database.
+
+A data folder holds one Parquet file or folder per table, named ``<table>.parquet``. In its place,
+``catalog:<database>`` names a database, whose ``raw_packets`` and ``traffic_stats`` then serve as ``packets``
+and ``flow_minutes``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wirefold import schemas
+from wirefold.operators.columns import conform
 from wirefold.storage.files import glob_escape
+from wirefold.storage.tables import Database
 
 TABLES = {
     "capture_files": schemas.CAPTURE_FILES,
@@ -16,14 +23,36 @@ TABLES = {
     "reviewed_packets": schemas.REVIEWED_PACKETS,
     "threat_indicators": schemas.THREAT_INDICATORS,
 }
+_CATALOG_PREFIX = "catalog:"
+_INGESTED = {"packets": Database.raw_packets, "flow_minutes": Database.traffic_stats}
+
+
+def _database(spark: SparkSession, data_dir: str) -> Database | None:
+    """The database that ``data_dir`` names, if it names one instead of a folder."""
+    if not str(data_dir).startswith(_CATALOG_PREFIX):
+        return None
+    name = data_dir.removeprefix(_CATALOG_PREFIX)
+    if not spark.catalog.databaseExists(name):
+        raise ValueError(f"There is no database named {name}")
+    return Database(spark, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table against its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{glob_escape(data_dir)}/{name}.parquet")
+    """Read a table against its fixed schema. An ingested table keeps ``event_date``, which lookbacks prune by."""
+    schema, database = TABLES[name], _database(spark, data_dir)
+    if database is None:
+        return spark.read.schema(schema).parquet(f"{glob_escape(data_dir)}/{name}.parquet")
+    if name in _INGESTED:
+        return _INGESTED[name](database).read().select(*schema.fieldNames(), "event_date")
+    return conform(database.read(name), schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, whose first batch holds everything that is stored so far."""
-    # A file stream accepts a single file only when it is given as a pattern.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
+    schema, database = TABLES[name], _database(spark, data_dir)
+    if database is None:
+        # A file stream accepts a single file only when it is given as a pattern.
+        return spark.readStream.schema(schema).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
+    if name in _INGESTED:
+        return _INGESTED[name](database).stream_appends().select(*schema.fieldNames())
+    return conform(spark.readStream.table(database.qualified(name)), schema)

@@ -19,6 +19,7 @@ from wirefold.streaming.runner import Sink
 from wirefold.streaming.sinks import append_to
 
 DEFAULT_TOPIC = "network-packets"
+_SEGMENT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Where a new stream begins: "earliest", "latest" or a time of arrival. A checkpoint takes precedence.
 Start = str | datetime
@@ -146,17 +147,15 @@ class FolderTopic:
         self._inbox.forget(load_id)
 
     def restore(self, messages: DataFrame) -> None:
-        """Add stored messages unchanged, laid out so that a stream meets them in their order of arrival."""
+        """Fill the topic, once, with a stored log, laid out so that a stream meets it in its order of arrival."""
         # Ranges are found by sampling, so they are aimed a little short of a full segment.
         tasks = max(math.ceil(messages.count() / (self.segment_size * 0.8)), 1)
         in_order = messages.repartitionByRange(tasks, "kafka_timestamp").sortWithinPartitions("kafka_timestamp")
-        load_id = uuid.uuid4().hex
-        self._add_segments(in_order, load_id)
-        self.forget_load(load_id)
+        self._add_segments(in_order, "restored")
 
     def _add_segments(self, messages: DataFrame, load_id: str) -> bool:
         def write(folder: str) -> None:
-            write_parquet(messages, folder, compression="gzip", maxRecordsPerFile=self.segment_size)
+            write_parquet(messages, folder, maxRecordsPerFile=self.segment_size, **_SEGMENT_OPTIONS)
 
         staged, is_new = self._inbox.stage(load_id, write)
         segments = sorted((entry.path for entry in self._files.find(staged, "*.parquet")), key=_write_order)

@@ -2,13 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wirefold.session import scoped_conf
 
+_MOVING_THREADS = 16
+
 
 def glob_escape(path: str) -> str:
     """A pattern that matches exactly ``path``."""
@@ -62,6 +65,11 @@ class Files:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename files to their targets, several at a time, since on an object store each rename is a copy."""
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         self._store.setTimes(self._path(path), epoch_millis, -1)
@@ -104,3 +112,9 @@ class Inbox:
         """Remove the receipt of a load that this run staged and that will not be offered again."""
         if load_id in self._own_receipts:
             self._files.remove(self._own_receipts.pop(load_id))
+
+
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder and return them as read from there."""
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(folder))

@@ -19,12 +19,13 @@ from wirefold.functions.times import utc_date
 from wirefold.operators.columns import conform
 from wirefold.operators.joins import join_summary
 from wirefold.schemas import RAW_PACKETS, TRAFFIC_STATS
-from wirefold.session import cached, new_folder
-from wirefold.storage.files import Entry, Files, Inbox, name_of, parent_of, write_parquet
+from wirefold.session import cached
+from wirefold.storage.files import Entry, Files, Inbox, glob_escape, name_of, parent_of, write_parquet
 
 Partition = date | int | None
 
-APPENDED_PREFIX = "append-"
+_APPENDED_PREFIX = "append-"
+_FOREIGN_LOGS = "{_spark_metadata,_delta_log,metadata}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHED = "_PUBLISHED"
 _READER_GRACE_SECONDS = 15 * 60
@@ -89,11 +90,22 @@ class Table:
         self.partitioning = partitioning
         self._files = Files(spark, location)
         self._inbox = Inbox(self._files, location)
+        self._own_unpublished: set[str] = set()
         self._own_folders: dict[Partition, str] = {}
         self._own_retired: list[tuple[float, str]] = []
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            self._verify()
+        else:
             self._create()
 
+    def _verify(self) -> None:
+        """Refuse a table of this name that something else made, in which our files would be unreadable or unseen."""
+        if self._files.find(self.location, _FOREIGN_LOGS):
+            raise ValueError(f"{self.name} keeps a log of its files and must be written through its own format")
+        stored = self.read().drop(self.partitioning.column)
+        if stored.columns != self.schema.fieldNames() or stored.dtypes != conform(stored, self.schema).dtypes:
+            raise ValueError(f"{self.name} exists with other columns than {self.schema.simpleString()}")
+
     def _create(self) -> None:
         """Declare the table, and adopt any data that its folder holds from another catalog."""
         column = self.partitioning.column
@@ -131,6 +143,12 @@ class Table:
         is_wanted = column.isin([partition for partition in partitions if partition is not None])
         return rows.where(is_wanted | column.isNull() if None in partitions else is_wanted)
 
+    def stream_appends(self) -> DataFrame:
+        """The appended rows as a stream. It follows only the files that appends leave, never rewritten ones."""
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{_APPENDED_PREFIX}*")
+        return reader.parquet(glob_escape(self.location))
+
     def partitions(self) -> list[Partition]:
         """The table's partitions, from the catalog."""
         return [self.partitioning.parse(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
@@ -154,15 +172,27 @@ class Table:
             if name_of(parent_of(folder)) + name_of(folder) not in live and self.files_in(folder)
         ]
 
-    def write_version(self, rows: DataFrame) -> dict[Partition, str]:
-        """Write rows into new partition folders with evenly sized files, unseen until they are published."""
+    def write_version(self, rows: DataFrame, rebalance: bool = True) -> dict[Partition, str]:
+        """Write rows into new partition folders, which stay unseen until they are published.
+
+        ``rebalance`` spends a shuffle on evenly sized files. Rows that come straight from a scan do not need it.
+        """
         column, version = self.partitioning.column, self._new_version()
-        write_parquet(self._conform(rows).hint("rebalance", column), version, column)
-        return {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
+        conformed = self._conform(rows)
+        write_parquet(conformed.hint("rebalance", column) if rebalance else conformed, version, column)
+        folders = {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
+        self._own_unpublished.update(folders.values())
+        return folders
+
+    def discard_unpublished(self) -> None:
+        """Delete the folders that this object wrote and did not publish."""
+        while self._own_unpublished:
+            self._files.remove(self._own_unpublished.pop())
 
     def publish(self, folders: Mapping[Partition, str]) -> None:
         """Point partitions at folders."""
         known = set(self.partitions())
+        self._own_unpublished.difference_update(folders.values())
         for partition, folder in folders.items():
             self._files.make_folder(f"{folder}/{_PUBLISHED}")
             if partition in known:
@@ -193,8 +223,9 @@ class Table:
             if folders:
                 self.publish(folders)
             folders |= {partition: self.folder_of(partition) for partition in touched & known}
-            for path, partition in arrivals.items():
-                self._files.move(path, f"{folders[partition]}/{APPENDED_PREFIX}{name_of(path)}")
+            self._files.move_all(
+                {path: f"{folders[key]}/{_APPENDED_PREFIX}{name_of(path)}" for path, key in arrivals.items()}
+            )
             self.spark.catalog.refreshTable(self.name)
         return is_new
 
@@ -208,9 +239,9 @@ class Table:
         self.append_once(rows, load_id)
         self.forget_load(load_id)
 
-    def replace(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
+    def replace(self, rows: DataFrame, emptied: Iterable[Partition] = (), rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. Those of ``emptied`` that get no row are dropped."""
-        folders = self.write_version(rows)
+        folders = self.write_version(rows, rebalance)
         self.publish(folders)
         self.drop(set(emptied) - set(folders))
         self._remove_own_leftovers(folders)
@@ -238,7 +269,7 @@ class Table:
         self._own_folders.update(published)
         while self._own_retired and now - self._own_retired[0][0] >= _READER_GRACE_SECONDS:
             _, folder = self._own_retired.pop(0)
-            if not self._files.find(folder, f"{APPENDED_PREFIX}*"):
+            if not self._files.find(folder, f"{_APPENDED_PREFIX}*"):
                 self._files.remove(folder)
 
 
@@ -262,11 +293,6 @@ class Database:
         details = spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect()
         self.location = next(row.info_value for row in details if row.info_name == "Location")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Database":
-        """A new, empty database in the shared folder."""
-        return cls(spark, f"wirefold_{uuid.uuid4().hex}", new_folder(spark, "database"))
-
     def qualified(self, name: str) -> str:
         """The SQL name of a table or view in this database."""
         return f"{_identifier(self.name)}.{_identifier(name)}"

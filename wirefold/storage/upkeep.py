@@ -59,6 +59,7 @@ def compact(
             table.publish({day: folder})
             changed[day] = counts
             logger.info("Compacted %s of %s from %d files to %d", day, table.name, *counts)
+    table.discard_unpublished()
     return changed
 
 

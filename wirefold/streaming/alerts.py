@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wirefold.functions.flags import flag_bits, is_acceptance, is_opening
-from wirefold.functions.times import HOUR, MINUTE, WEEK, as_utc, floor_time, shifted
+from wirefold.functions.times import HOUR, MINUTE, WEEK, as_utc, floor_time, shifted, start_of_day
 from wirefold.operators.anomalies import outliers, pair_baselines
 from wirefold.operators.columns import all_present, named, sum_or_zero
 from wirefold.operators.filters import look_back
@@ -35,16 +35,23 @@ def fix_baselines(stats: DataFrame, database: Database, until: datetime, history
 
 
 def start_anomaly_alerts(
-    stats: DataFrame, baselines: DataFrame, since: datetime, database: Database, runner: Runner
+    arriving: DataFrame, history: DataFrame, database: Database, runner: Runner, now: datetime | None = None
 ) -> StreamingQuery:
-    """Append to ``anomaly_alerts`` each arriving flow-minute from ``since`` on that is an outlier."""
-    arriving = stats.where(F.col("window_start") >= as_utc(since))
-    table = database.table("anomaly_alerts", outliers(arriving, baselines).schema, by_date("window_start"))
+    """Append to ``anomaly_alerts`` each arriving flow-minute, from the last midnight on, that is an outlier.
+
+    Baselines come from the stored flow-minutes ``history``. A job that keeps running fixes new ones every
+    midnight, unless ``now`` pins its clock.
+    """
+
+    def alerts_in(stats: DataFrame) -> DataFrame:
+        return outliers(stats, fix_baselines(history, database, start_of_day(now)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(table, outliers(batch, baselines), batch_id)
+        append_batch(table, alerts_in(batch), batch_id)
 
-    return runner.start("anomaly_alerts", arriving, each_batch(handle))
+    current = arriving.where(F.col("window_start") >= start_of_day(now))
+    table = database.table("anomaly_alerts", alerts_in(current).schema, by_date("window_start"))
+    return runner.start("anomaly_alerts", current, each_batch(handle))
 
 
 def start_threat_alerts(

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from wirefold.storage.files import glob_escape
-from wirefold.storage.tables import APPENDED_PREFIX, Database, Table
+from wirefold.storage.tables import Database, Table
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.sinks import append_to
 
@@ -12,16 +12,17 @@ from wirefold.streaming.sinks import append_to
 def change_feed(table: Table) -> DataFrame:
     """A stream of the rows appended to a table, whatever their event time, with ``change_type`` 'insert'.
 
-    It follows only the files that appends leave, so compaction and other rewrites deliver nothing again.
+    Compaction, expiry and backfill rewrite dates instead of appending, so they deliver nothing.
     """
-    reader = table.spark.readStream.schema(table.schema)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{APPENDED_PREFIX}*")
-    return reader.parquet(glob_escape(table.location)).withColumn("change_type", F.lit("insert"))
+    return table.stream_appends().withColumn("change_type", F.lit("insert"))
 
 
-def deliver_changes(source: Table, database: Database, name: str, runner: Runner, run_no: int | None = None) -> Table:
-    """Append the rows that are new since the last call to the table ``name``, tagged with ``run_no``."""
+def start_delivery(
+    source: Table, database: Database, name: str, runner: Runner, run_no: int | None = None
+) -> StreamingQuery:
+    """Append to the table ``name`` the rows that are new since its last delivery, tagged with ``run_no``.
+
+    The consumer's position is the query's checkpoint.
+    """
     changes = change_feed(source).withColumn("run_no", F.lit(run_no).cast("int"))
-    downstream = database.table(name, changes.schema, source.partitioning)
-    runner.wait(runner.start(name, changes, append_to(downstream)))
-    return downstream
+    return runner.start(name, changes, append_to(database.table(name, changes.schema, source.partitioning)))

@@ -1,6 +1,7 @@
 """From the packet topic to the ``raw_packets`` and ``traffic_stats`` tables, and safeguards on the way."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,10 @@ from wirefold.operators.columns import all_present
 from wirefold.operators.packets import LabelRules, label_packets
 from wirefold.operators.rollup import LATENESS, flow_minutes
 from wirefold.operators.wire import decode_packets, validate_messages
-from wirefold.schemas import MESSAGES, PACKETS, RAW_PACKETS
+from wirefold.schemas import FLOW_FIELDS, MESSAGES, PACKETS, RAW_PACKETS, WIRE_FIELDS
 from wirefold.session import cached
 from wirefold.storage.tables import Database, Table, by_date
+from wirefold.storage.warehouse import Warehouse, first_too_long, time_columns
 from wirefold.streaming.runner import Runner, Sink
 from wirefold.streaming.sinks import append_batch, append_to, each_batch, split_by, stored_around
 
@@ -26,40 +28,42 @@ RESEND_WINDOW = timedelta(minutes=5)
 
 
 def labelled_packets(
-    messages: DataFrame, rules: LabelRules | None = None, sensor_zone: str | None = None
+    messages: DataFrame,
+    fields: Sequence[str] = WIRE_FIELDS,
+    rules: LabelRules | None = None,
+    sensor_zone: str | None = None,
 ) -> DataFrame:
-    """One ``raw_packets`` row per message, unreadable ones included."""
-    packets = label_packets(decode_packets(messages, sensor_zone=sensor_zone), rules)
-    return packets.withColumn("processing_time", F.current_timestamp()).select(*RAW_PACKETS.fieldNames())
+    """One labelled packet per message, unreadable ones included, stamped with its ``processing_time``.
+
+    ``fields`` names the wire fields to decode, and must include :data:`wirefold.schemas.FLOW_FIELDS`.
+    """
+    packets = decode_packets(messages, fields, sensor_zone).drop("topic", "message_key", "message_value")
+    return label_packets(packets, rules).withColumn("processing_time", F.current_timestamp())
 
 
 def start_ingest(
-    packets: DataFrame,
+    messages: DataFrame,
     runner: Runner,
     raw_packets: Sink | None = None,
     traffic_stats: Sink | None = None,
+    *,
     lateness: timedelta = LATENESS,
+    rules: LabelRules | None = None,
+    sensor_zone: str | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Start one query for each target that is given, and return them by name.
+    """Decode and label a stream of messages, start one query for each target given, and return them by name.
 
-    ``packets`` is a stream from :func:`labelled_packets`. The queries read it separately and keep separate
-    checkpoints, so one target never holds up the other. A packet that comes too late for its minute is left
-    out of ``traffic_stats`` but still reaches ``raw_packets``.
+    The queries read the topic separately and keep separate checkpoints, so one target never holds up the
+    other. A packet that comes too late for its minute is left out of ``traffic_stats`` but still reaches
+    ``raw_packets``.
     """
+    packets = labelled_packets(messages, WIRE_FIELDS, rules, sensor_zone).select(*RAW_PACKETS.fieldNames())
+    closed_minutes = flow_minutes(labelled_packets(messages, FLOW_FIELDS, rules, sensor_zone), lateness)
     outputs = {
-        "raw_packets": (raw_packets, packets, "packet_timestamp"),
-        "traffic_stats": (traffic_stats, flow_minutes(packets, lateness), "window_start"),
+        "raw_packets": (packets.withColumn("event_date", utc_date("packet_timestamp")), raw_packets),
+        "traffic_stats": (closed_minutes.withColumn("event_date", utc_date("window_start")), traffic_stats),
     }
-    queries = {}
-    try:
-        for name, (sink, rows, time) in outputs.items():
-            if sink is not None:
-                queries[name] = runner.start(name, rows.withColumn("event_date", utc_date(time)), sink)
-    except BaseException:
-        for query in queries.values():
-            query.stop()
-        raise
-    return queries
+    return runner.start_all({name: (rows, sink) for name, (rows, sink) in outputs.items() if sink is not None})
 
 
 def count_late_packets(packets: Table, stats: Table, rollup: StreamingQuery) -> int:
@@ -85,6 +89,15 @@ def quarantine_table(database: Database, name: str, schema: T.StructType, time_c
     return database.table(name, with_reason, by_date(time_column))
 
 
+def load_warehouse(warehouse: Warehouse, name: str, schema: T.StructType, database: Database) -> Sink:
+    """Load the warehouse table ``name``, which is created if it is missing.
+
+    A row with text that is too long for it is never cut, but set aside whole in ``<name>_oversized``.
+    """
+    quarantine = quarantine_table(database, f"{name}_oversized", schema, time_columns(schema)[0])
+    return split_by(first_too_long(schema), warehouse.table(name, schema), quarantine)
+
+
 def start_validation(messages: DataFrame, database: Database, runner: Runner) -> StreamingQuery:
     """Send each message to ``clean_packets``, decoded, or to ``bad_messages``, with its bytes and a reason."""
     position = [MESSAGES["kafka_partition"], MESSAGES["kafka_offset"]]
@@ -102,7 +115,7 @@ def is_ahead_of_arrival(tolerance: timedelta = CLOCK_TOLERANCE) -> Column:
 
 def start_guarded_rollup(
     packets: DataFrame, database: Database, runner: Runner, tolerance: timedelta = CLOCK_TOLERANCE
-) -> list[StreamingQuery]:
+) -> dict[str, StreamingQuery]:
     """Roll labelled packets up into ``traffic_stats``, but send those with unusable times to ``bad_clocks``.
 
     A single packet from the future would move the watermark and make all honest traffic late.
@@ -111,10 +124,12 @@ def start_guarded_rollup(
     quarantine = quarantine_table(database, "bad_clocks", PACKETS, "kafka_timestamp")
     set_aside = packets.withColumn("reason", reason).where(all_present("reason"))
     closed_minutes = flow_minutes(packets.where(reason.isNull()))
-    return [
-        runner.start("traffic_stats", closed_minutes, append_to(database.traffic_stats())),
-        runner.start("bad_clocks", set_aside, append_to(quarantine)),
-    ]
+    return runner.start_all(
+        {
+            "traffic_stats": (closed_minutes, append_to(database.traffic_stats())),
+            "bad_clocks": (set_aside, append_to(quarantine)),
+        }
+    )
 
 
 def start_deduplication(

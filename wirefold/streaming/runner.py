@@ -1,14 +1,15 @@
 """Starting streaming queries with common settings, and waiting for them."""
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wirefold.session import new_folder, scoped_conf
+from wirefold.session import scoped_conf
 from wirefold.storage.files import Files
 
 # Finishes a writer whose checkpoint, trigger and output mode are set, and starts it.
@@ -44,11 +45,6 @@ class Runner:
     interval: timedelta | None = None
     state_partitions: int | None = None
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Runner":
-        """A runner with new checkpoints in the shared folder, whose queries start from the beginning."""
-        return cls(new_folder(spark, "checkpoints"))
-
     def start(self, name: str, rows: DataFrame, sink: Sink, output_mode: str = "append") -> StreamingQuery:
         """Start the query ``name``, or resume it if its checkpoint exists."""
         writer = (
@@ -64,6 +60,16 @@ class Runner:
         with scoped_conf(rows.sparkSession, self._settings(rows.sparkSession, output_mode)):
             return sink(writer)
 
+    def start_all(self, outputs: Mapping[str, tuple[DataFrame, Sink]]) -> dict[str, StreamingQuery]:
+        """Start one query per name. If any cannot be started, none is left running."""
+        queries = {}
+        with ExitStack() as on_failure:
+            for name, (rows, sink) in outputs.items():
+                queries[name] = self.start(name, rows, sink)
+                on_failure.callback(queries[name].stop)
+            on_failure.pop_all()
+        return queries
+
     def _settings(self, spark: SparkSession, output_mode: str) -> dict[str, str]:
         defaults = dict(_STATE_DEFAULTS)
         if Files(spark, self.checkpoints).qualify(self.checkpoints).startswith("file:"):

@@ -11,7 +11,6 @@ from wirefold.functions.times import shifted, utc_date
 from wirefold.operators.columns import any_of, named
 from wirefold.session import cached
 from wirefold.storage.tables import Table
-from wirefold.storage.warehouse import first_too_long
 from wirefold.streaming.runner import Sink
 
 
@@ -83,11 +82,6 @@ def split_by(reason: Column, passed: Appendable, quarantine: Appendable) -> Sink
     return each_batch(handle)
 
 
-def load_warehouse(target: Appendable, quarantine: Table) -> Sink:
-    """Load rows that fit the warehouse's text columns. The others are set aside whole, never cut."""
-    return split_by(first_too_long(quarantine.schema), target, quarantine)
-
-
 def upsert_into(table: Table, keys: Sequence[str], keep: Column | None = None) -> Sink:
     """Keep a table current from a query in update mode, whose rows are totals and so may be repeated."""
     return each_batch(lambda rows, _: table.upsert(rows, keys, keep))
