@@ -1,7 +1,9 @@
 """The command line, from capture files to reports."""
 
 import inspect
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +81,16 @@ def test_ingest_through_a_table_format(site):
     assert_rows(site.result("report", "top-flows", *site.database, "--stats-table=minutes", NOW), TOP_FLOWS)
 
 
+def test_every_batch_is_logged_before_the_command_ends(site, caplog):
+    site.run("ingest", *site.consuming)
+    assert caplog.text.count("input_rows=3 ") == caplog.text.count(" stopped") == 2
+
+
+def test_masking_needs_a_key(spark):
+    with pytest.raises(SystemExit, match="mask.secret"):
+        main(["query", "mask_packets", data_folder("sf0.001")], spark)
+
+
 def test_a_failed_stream_gives_a_failing_exit_status(spark, site, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "topic" / "broken.parquet").write_bytes(b"not Parquet at all")
@@ -132,3 +144,8 @@ def test_help_lists_every_named_query_and_explains_each(capsys):
     for name, plan in named_queries().items():
         assert name in overview
         assert inspect.getdoc(plan) in help_text("query", name)
+
+
+def test_the_catalogue_lists_exactly_the_named_queries():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(named_queries())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, data_folder, rows_of, run_sql
-from tests.rows import at, flow_minute, table
+from tests.rows import at, flow_minute, packet, table, write_table
 from wirefold.functions.labels import SERVICES
 from wirefold.functions.times import DAY
 from wirefold.models import classifier, scoring
@@ -16,7 +16,7 @@ from wirefold.models.forecast import forecast_day
 from wirefold.operators import connections, sketches
 from wirefold.operators.wire import decode_packets
 from wirefold.plans import estimates, live, packets, sql
-from wirefold.schemas import TRAFFIC_STATS
+from wirefold.schemas import REVIEWED_PACKETS, TRAFFIC_STATS
 from wirefold.session import new_folder
 from wirefold.sources.datasets import read_table
 
@@ -159,6 +159,20 @@ def test_host_roles_are_tight_and_settled(spark, scale):
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
 
 
+@pytest.mark.parametrize("plan", [estimates.cluster_hosts, estimates.learn_flow_anomalies])
+def test_a_saved_model_gives_the_same_answer_later(spark, tmp_path, plan):
+    data_dir = data_folder("sf0.001")
+    first = rows_of(plan(spark, data_dir, work_dir=str(tmp_path)))
+    (saved,) = tmp_path.glob("*/*")
+    assert_rows(plan(spark, data_dir, model_path=str(saved), work_dir=str(tmp_path)), first)
+    assert list(tmp_path.glob("*/*")) == [saved]
+
+
+def test_without_any_verdict_every_review_gets_even_odds(spark, tmp_path):
+    write_table(tmp_path / "reviewed_packets.parquet", REVIEWED_PACKETS, [packet(None, review_id=7)])
+    assert rows_of(estimates.train_packet_classifier(spark, str(tmp_path))) == [(7, None, 0.5, True)]
+
+
 def test_the_forecast_beats_repeating_yesterday(spark):
     data_dir = data_folder("sf0.01")
     exact = "SELECT service, date_trunc('hour', window_start), sum(packet_count)::BIGINT FROM flow_minutes GROUP BY ALL"

@@ -11,13 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, data_folder, rows_of, run_sql
 from tests.rows import Feed, at, flow_minute, forget_last_commit, message, packet, table
-from wirefold.functions.times import DAY, MINUTE, SECOND
+from wirefold.functions.times import DAY, MINUTE, SECOND, format_time
 from wirefold.operators.packets import label_packets
 from wirefold.plans import live, sql
 from wirefold.plans import ingest as ingest_plans
 from wirefold.schemas import MESSAGES, PACKETS, TRAFFIC_STATS
 from wirefold.sources.datasets import TABLES, read_table
 from wirefold.sources.topics import KafkaTopic, from_kafka_records
+from wirefold.storage.upkeep import backfill
+from wirefold.storage.views import publish_views
 from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.status import checkpoint_commits, status_report
@@ -47,6 +49,41 @@ def test_ingest_resumes_open_minutes_and_sends_late_packets_to_raw_packets_only(
         assert raw.read().count() == 8
 
 
+def test_a_packet_is_late_only_once_an_earlier_batch_has_written_its_minute(spark, tmp_path, database, runner):
+    feed, stats = Feed(spark, tmp_path, MESSAGES), database.traffic_stats()
+    batches = [("12:00:10", "12:00:50"), ("12:10:30",), ("12:00:20",), ("12:00:30", "12:05:10"), ("12:20:00",)]
+    for clocks in batches:
+        feed.deliver(*(message(at(clock)) for clock in clocks))
+    runner.wait(*ingest.start_ingest(feed.stream, runner, traffic_stats=sinks.append_to(stats)).values())
+    assert_rows(stats.read().select("window_start", "packet_count"), [(NOON, 3), (at("12:05"), 1), (at("12:10"), 1)])
+
+
+def test_ten_seconds_of_web_traffic_close_no_minute_until_a_backfill(spark, tmp_path, database, runner):
+    feed, raw, stats = Feed(spark, tmp_path, MESSAGES), database.raw_packets(), database.traffic_stats()
+    ends = [{"src_ip": f"192.168.1.{n}", "dst_ip": f"192.0.2.{n}", "dst_port": (443, 80)[n % 2]} for n in range(10)]
+    feed.deliver(*(message(NOON + n * SECOND, length=100 + 10 * n, **end) for n, end in enumerate(ends)))
+    runner.wait(*ingest.start_ingest(feed.stream, runner, *map(sinks.append_to, (raw, stats))).values())
+    publish_views(database, at("12:30"))
+    assert set(rows_of(raw.read(), "is_outbound", "packet_size_category", "src_ip_class")) == {(True, "medium", "C")}
+    assert rows_of(database.read("protocol_distribution")) == [("TCP", "HTTP", 5, 750), ("TCP", "HTTPS", 5, 700)]
+    assert stats.read().isEmpty()
+
+    backfill(stats, raw.read())
+    assert rows_of(database.read("realtime_metrics")) == [(NOON, 10, 10, 10, 1450, 145.0)]
+    assert database.read("traffic_anomalies").isEmpty()
+
+
+def test_times_at_the_ends_of_the_calendar_cannot_stop_the_ingest(spark, tmp_path, database, runner):
+    ends = ["0001-01-01 00:00:00", "9999-12-31 23:59:59.999999", "1582-10-10 00:00:00"]
+    beyond = ["0001-01-01 00:00:00+05:00", "9999-12-31 23:59:59-05:00"]
+    feed, raw = Feed(spark, tmp_path, MESSAGES), database.raw_packets()
+    for _ in range(2):
+        feed.deliver(*(message(NOON, timestamp=text) for text in ends + beyond))
+    runner.wait(*ingest.start_ingest(feed.stream, runner, sinks.append_to(raw)).values())
+    stored = raw.read().select(format_time("packet_timestamp"))
+    assert_rows(stored, [(text,) for text in (*ends, None, None)] * 2)
+
+
 def test_limited_batches_drop_only_messages_that_were_at_risk(spark, awkward_dir):
     bounds = f"""
         WITH judged AS (
@@ -67,7 +104,7 @@ def test_the_status_report_accounts_for_every_message_in_at_least_three_batches(
     report = ingest_plans.stream_status_report(spark, data_dir).where("input_rows > 0")
     for name in ("raw_packets", "traffic_stats"):
         batches = report.where(report.query_name == name).collect()
-        assert len(batches) >= 3
+        assert len(batches) >= 3 and all(batch.is_active for batch in batches)
         assert sum(batch.input_rows for batch in batches) == read_table(spark, data_dir, "packet_messages").count()
         assert all((batch.state_rows > 0) == (name == "traffic_stats") for batch in batches)
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from wirefold.cli import options
 from wirefold.functions.times import as_utc
 from wirefold.plans.index import named_queries
+from wirefold.plans.packets import MASK_SECRET_SETTING, mask_packets
 
 # Secrets and credentials come from Spark's settings, which keeps them off the command line.
 _NOT_OPTIONS = ("spark", "data_dir", "secret", "warehouse")
@@ -33,6 +34,8 @@ def _add_option(parser: ArgumentParser, setting: inspect.Parameter) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder or a live database."""
+    if args.plan is mask_packets and not spark.conf.get(MASK_SECRET_SETTING, None):
+        raise SystemExit(f"Set {MASK_SECRET_SETTING} in Spark's properties file")
     settings = {setting.name: getattr(args, setting.name) for setting in _settings(args.plan)}
     if "now" in settings:
         settings["now"] = as_utc(args.now)

@@ -12,6 +12,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# The last microsecond before the year 1 and the first after the year 9999, counted from the epoch.
+_BEYOND_CALENDAR = (-62_135_596_800_000_001, 253_402_300_800_000_000)
 _DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
@@ -78,6 +80,12 @@ def from_zoneless(reading: Column | str) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), reading))
 
 
+def _within_calendar(time: Column) -> Column:
+    """``time`` if it lies in the UTC years 1 to 9999, which an offset can push it out of; else null."""
+    too_early, too_late = (F.timestamp_micros(F.lit(bound)) for bound in _BEYOND_CALENDAR)
+    return F.nullif(F.least(F.nullif(F.greatest(time, too_early), too_early), too_late), too_late)
+
+
 def parse_time(text: Column, zone: str | None = None) -> Column:
     """Read an ISO date-time, in UTC or ``zone`` unless it names an offset. Anything else gives null.
 
@@ -85,7 +93,7 @@ def parse_time(text: Column, zone: str | None = None) -> Column:
     """
     suffix = "Z" if zone is None else f" {ZoneInfo(zone).key}"
     zoned = F.when(text.rlike(_DATE_TIME + r"\z"), F.concat(text, F.lit(suffix)))
-    return zoned.when(text.rlike(_DATE_TIME + _OFFSET + r"\z"), text).try_cast("timestamp")
+    return _within_calendar(zoned.when(text.rlike(_DATE_TIME + _OFFSET + r"\z"), text).try_cast("timestamp"))
 
 
 def format_time(time: Column | str, separator: str = " ") -> Column:

@@ -41,6 +41,11 @@ def row_bytes(schema: T.StructType) -> Column:
     return size
 
 
+def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int | None]:
+    """Checkpoint rows and return them with their size in bytes, which is measured on the way."""
+    return checkpoint_measured(rows, F.sum(row_bytes(rows.schema)))
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark rows for broadcast if their measured size is within the session's limit.
 
@@ -52,4 +57,4 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute and measure a lookup table once, for any number of joins and stream batches."""
-    return broadcast_if_small(*checkpoint_measured(rows, F.sum(row_bytes(rows.schema))))
+    return broadcast_if_small(*checkpoint_sized(rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wirefold.functions.times import DAY, HOUR, MINUTE, SECOND, floor_div, floor_time, instant, micros, shifted, slot_of
 from wirefold.operators.columns import all_present, named, sum_or_zero
-from wirefold.operators.joins import join_summary
+from wirefold.operators.joins import broadcast_if_small, checkpoint_sized, lookup_table
 from wirefold.operators.ordering import exact_percentiles
 from wirefold.operators.rollup import LATENESS
 from wirefold.operators.wire import decode_packets
@@ -73,7 +73,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, block_bits: int = 16)
     )
     backlog = {"pending_messages": F.count("*"), "oldest_pending": F.min("kafka_timestamp")}
     blocks = checkpoint(log.groupBy("kafka_partition", "block").agg(*named(**backlog, last_offset=F.max(offset))))
-    positions = checkpoint(_positions(blocks, commits).withColumn("block", F.shiftright(committed, block_bits)))
+    positions, positions_bytes = checkpoint_sized(
+        _positions(blocks, commits).withColumn("block", F.shiftright(committed, block_bits))
+    )
 
     # Walking back from the log's end, a position comes before its own block, and last if it has none.
     from_the_end = (
@@ -88,7 +90,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, block_bits: int = 16)
         .where(all_present("consumer_group"))
     )
     in_own_block = (
-        log.join(positions, ["kafka_partition", "block"])
+        log.join(broadcast_if_small(positions, positions_bytes), ["kafka_partition", "block"])
         .where(offset >= committed)
         .withColumns({"pending_messages": F.lit(1), "oldest_pending": F.col("kafka_timestamp")})
     )
@@ -157,7 +159,7 @@ def late_messages(
     )
     window_end = shifted(floor_time("packet_timestamp", MINUTE), MINUTE).alias("window_end")
     return (
-        join_summary(arrivals, watermarks, ["batch"])
+        arrivals.join(lookup_table(watermarks), "batch")
         .select("kafka_partition", "kafka_offset", "packet_timestamp", window_end, "watermark")
         .where(F.col("window_end") <= F.col("watermark"))
     )

@@ -6,6 +6,7 @@ bounded size, and gives the same answers as the plain window would.
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 from wirefold.functions.times import MINUTE, floor_div, micros
 from wirefold.operators.columns import named, one_row_each, record
 
-# A 64-bit value is narrowed down by its top 22 bits, then the next 21, then the last 21.
-_RADIX_SHIFTS = (42, 21, 0)
-_RADIX_BITS = 21
+# A duration in microseconds is narrowed down to about three days, then to 65 milliseconds, then exactly.
+_RADIX_SHIFTS = (38, 16, 0)
 _TIMEOUTS_PER_SLOT = 10
 
 
@@ -42,12 +42,12 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mappi
 
     ``histogram`` has one row per group and distinct integer ``value``, with its ``count``. It is read three
     times. This is radix selection: each pass finds the bin that holds the wanted rank and opens only that
-    one, so no window sees more than about four million rows.
+    one. For durations in microseconds, no window can see more than about four million rows.
     """
     value, rank, count = F.col("value"), F.col("rank"), F.col("count")
     wanted = one_row_each(*(record(percent=F.lit(percent)) for percent in sorted(set(percents.values()))))
     found = None
-    for shift in _RADIX_SHIFTS:
+    for parent_shift, shift in pairwise((None, *_RADIX_SHIFTS)):
         bins = histogram.select(*keys, F.shiftright(value, shift).alias("value"), "count")
         if shift:
             bins = bins.groupBy(*keys, "value").agg(F.sum(count).alias("count"))
@@ -57,7 +57,7 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mappi
             groups = [*keys]
         else:
             groups = [*keys, "parent"]
-            children = bins.withColumn("parent", F.shiftright(value, _RADIX_BITS))
+            children = bins.withColumn("parent", F.shiftright(value, parent_shift - shift))
             opened = children.join(found.withColumnRenamed("value", "parent"), groups)
         in_order = Window.partitionBy(*groups, "percent").orderBy(value)
         below = F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - count

@@ -5,6 +5,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +73,12 @@ def remove_copies(packets: DataFrame) -> DataFrame:
     return firsts.unionByName(untimed)
 
 
-def _hmac_pads(key: bytes) -> tuple[bytes, bytes]:
+def _hmac_pads(key: bytes) -> dict[str, bytes]:
     """The inner and outer key blocks of HMAC-SHA256 (RFC 2104)."""
     if len(key) > _SHA256_BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     block = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    return bytes(byte ^ 0x36 for byte in block), bytes(byte ^ 0x5C for byte in block)
+    return {"inner": bytes(byte ^ 0x36 for byte in block), "outer": bytes(byte ^ 0x5C for byte in block)}
 
 
 def mask_packets(packets: DataFrame, key: bytes) -> DataFrame:
@@ -88,7 +89,7 @@ def mask_packets(packets: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("The masking key must not be empty")
-    pads = packets.sparkSession.createDataFrame([_hmac_pads(key)], "inner binary, outer binary")
+    pads = packets.sparkSession.createDataFrame(pa.Table.from_pylist([_hmac_pads(key)]))
     inner, outer = pads.select("inner").scalar(), pads.select("outer").scalar()
 
     def token(address: Column) -> Column:

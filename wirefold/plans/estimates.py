@@ -16,7 +16,7 @@ from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE
 from wirefold.session import checkpoint
 from wirefold.sources.datasets import read_table, stream_table
-from wirefold.storage.files import written
+from wirefold.storage.files import glob_escape, write_parquet
 from wirefold.storage.tables import by_date
 from wirefold.streaming.ingest import labelled_packets
 from wirefold.workspace import Workspace
@@ -101,17 +101,23 @@ SCORE_PACKET_STREAM_SQL = f"""
 
 
 def learn_flow_anomalies(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = SNAPSHOT_TIME,
+    model_path: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Learn and save what each service's flow-minutes normally look like, and score the last day's by it.
 
     This needs no history of a pair, so it also catches a new one that does something odd, such as sending many
-    large DNS packets. The scored day is left out of the training.
+    large DNS packets. The scored day is left out of the training. ``model_path`` reuses saved models instead.
     """
     stats, is_training = read_table(spark, data_dir, "flow_minutes"), F.col("window_start") < as_utc(now) - DAY
-    path = Workspace(spark, work_dir).new_path("flow-shapes")
-    models = written(flow_shapes.fit_flow_shapes(stats.where(is_training)), path)
-    scored = flow_shapes.score_flow_shapes(stats.where(~is_training), models)
+    if model_path is None:
+        model_path = Workspace(spark, work_dir).new_path("flow-shapes")
+        write_parquet(flow_shapes.fit_flow_shapes(stats.where(is_training)), model_path)
+        logger.info("Saved %s", model_path)
+    scored = flow_shapes.score_flow_shapes(stats.where(~is_training), spark.read.parquet(glob_escape(model_path)))
     return scored.select(*FLOW_MINUTE, "packet_count", "total_bytes", "score", "is_anomaly")
 
 
@@ -130,18 +136,22 @@ LEARN_FLOW_ANOMALIES_SQL = f"""
     FROM points LEFT JOIN models USING (service) WHERE NOT is_training"""
 
 
-def cluster_hosts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cluster_hosts(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Find six host roles from the services that hosts send to, save them, and give every host its role.
 
     Hosts are compared by their shares of packets per service, so a busy and a quiet machine of the same kind
-    get the same role. The saved model assigns new hosts without clustering again.
+    get the same role. With ``model_path``, hosts are assigned to saved roles without clustering again.
     """
     profiles = checkpoint(host_roles.host_profiles(read_table(spark, data_dir, "flow_minutes")))
     if profiles.isEmpty():
         return profiles.drop("profile").withColumn("cluster_id", F.lit(0))
-    path = Workspace(spark, work_dir).new_path("roles")
-    host_roles.fit_roles(profiles).save(path)
-    return host_roles.assign_roles(profiles, KMeansModel.load(path))
+    if model_path is None:
+        model_path = Workspace(spark, work_dir).new_path("roles")
+        host_roles.fit_roles(profiles).save(model_path)
+        logger.info("Saved %s", model_path)
+    return host_roles.assign_roles(profiles, KMeansModel.load(model_path))
 
 
 def forecast_service_traffic(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

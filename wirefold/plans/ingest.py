@@ -1,11 +1,10 @@
 """From the packet topic into tables and warehouses, and checks on that path."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wirefold import jobs
 from wirefold.functions.times import utc_date
@@ -20,7 +19,7 @@ from wirefold.sources.topics import FolderTopic
 from wirefold.storage.jdbc import JdbcWarehouse
 from wirefold.storage.warehouse import LakeWarehouse, Warehouse
 from wirefold.streaming import ingest
-from wirefold.streaming.runner import Sink
+from wirefold.streaming.runner import Runner, Sink, stopping
 from wirefold.streaming.sinks import append_to
 from wirefold.streaming.status import status_report
 from wirefold.workspace import Workspace
@@ -35,20 +34,15 @@ def _ingest(work: Workspace, data_dir: str, **sinks: Sink) -> None:
     work.runner.wait(*ingest.start_ingest(messages, work.runner, **sinks).values())
 
 
-def _ingest_in_batches(work: Workspace, data_dir: str, batch_size: int | None) -> dict[str, StreamingQuery]:
-    """Replay the stored log into both tables in its order of arrival, in several batches of limited size."""
-    spark, database = work.spark, work.database
-    messages = read_table(spark, data_dir, "packet_messages")
+def _in_batches(work: Workspace, data_dir: str, batch_size: int | None) -> DataFrame:
+    """The stored log as a stream that replays it in its order of arrival, in batches of limited size."""
+    messages = read_table(work.spark, data_dir, "packet_messages")
     batch_size = batch_size or max(int(messages.count() * _REPLAY_BATCH_SHARE), 1)
-    busy_cores = min(spark.sparkContext.defaultParallelism, batch_size // _SMALL_SEGMENT)
+    busy_cores = min(work.spark.sparkContext.defaultParallelism, batch_size // _SMALL_SEGMENT)
     segments_per_batch = max(busy_cores, math.ceil(batch_size / _LARGE_SEGMENT))
-    topic = FolderTopic(spark, f"{work.folder}/topic", segment_size=batch_size // segments_per_batch)
+    topic = FolderTopic(work.spark, f"{work.folder}/topic", segment_size=batch_size // segments_per_batch)
     topic.restore(messages)
-
-    sinks = append_to(database.raw_packets()), append_to(database.traffic_stats())
-    queries = ingest.start_ingest(topic.stream(batch_size=batch_size), work.runner, *sinks)
-    work.runner.wait(*queries.values())
-    return queries
+    return topic.stream(batch_size=batch_size)
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,9 +234,12 @@ def stream_rollup_late_data(
     count them, and their number is logged.
     """
     work = Workspace(spark, work_dir)
-    rollup = _ingest_in_batches(work, data_dir, batch_size)["traffic_stats"]
-    ingest.count_late_packets(work.database.raw_packets(), work.database.traffic_stats(), rollup)
-    return work.database.read("traffic_stats").select(*FLOW_MINUTE, "packet_count", "total_bytes")
+    raw, stats = work.database.raw_packets(), work.database.traffic_stats()
+    messages = _in_batches(work, data_dir, batch_size)
+    queries = ingest.start_ingest(messages, work.runner, append_to(raw), append_to(stats))
+    work.runner.wait(*queries.values())
+    ingest.count_late_packets(raw, stats, queries["traffic_stats"])
+    return stats.read().select(*FLOW_MINUTE, "packet_count", "total_bytes")
 
 
 def stream_status_report(
@@ -250,9 +247,17 @@ def stream_status_report(
 ) -> DataFrame:
     """Both ingest queries' rows, rates, watermark, state and late rows, batch by batch.
 
-    The stored log is replayed in limited batches, which shows whether the cluster would keep up with it.
+    The stored log is replayed in limited batches, which shows whether the cluster would keep up with it. The
+    report is taken from the running queries once they have caught up.
     """
-    return status_report(spark, _ingest_in_batches(Workspace(spark, work_dir), data_dir, batch_size))
+    work = Workspace(spark, work_dir)
+    sinks = append_to(work.database.raw_packets()), append_to(work.database.traffic_stats())
+    without_pause = Runner(work.runner.checkpoints, interval=timedelta(0))
+    queries = ingest.start_ingest(_in_batches(work, data_dir, batch_size), without_pause, *sinks)
+    with stopping(*queries.values()):
+        for query in queries.values():
+            query.processAllAvailable()
+        return status_report(spark, queries)
 
 
 def stream_rollup_clock_guard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -335,8 +340,8 @@ CONSUMER_LAG_SQL = """
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per hour and partition of the topic, for sizing the topic and the ingest job's batches.
 
-    ``peak_per_batch`` is the most that arrived within one ten-second batch. ``imbalance`` is 1 for a partition
-    that took an even share of its hour.
+    ``peak_per_batch`` is the most that arrived within one ten-second batch. ``imbalance`` is a partition's
+    messages over the mean of the partitions that got any in that hour.
     """
     return monitoring.partition_load(read_table(spark, data_dir, "packet_messages"))
 

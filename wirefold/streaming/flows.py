@@ -92,9 +92,10 @@ def start_dns_pairing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as fresh:
+            # A retried batch may meet its own events again, which pairing treats like any other repeats.
+            nearby = stored_around(events, fresh, "seen_at", timeout).drop("event_date")
+            related = join_summary(nearby, fresh.select(*_EXCHANGE).distinct(), _EXCHANGE, "semi")
+            append_batch(reports, _lookups(fresh.unionByName(related), timeout), batch_id)
             append_batch(events, fresh, batch_id)
-            nearby = stored_around(events, fresh, "seen_at", timeout)
-            affected = join_summary(nearby, fresh.select(*_EXCHANGE).distinct(), _EXCHANGE, "semi")
-            append_batch(reports, _lookups(affected, timeout), batch_id)
 
     return runner.start("dns_lookups", arriving, each_batch(handle))

@@ -1,8 +1,8 @@
 """Starting streaming queries with common settings, and waiting for them."""
 
 import zlib
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -32,6 +32,16 @@ _LOCAL_DISK_DEFAULTS = {
 _POLL_SECONDS = 0.1
 
 
+@contextmanager
+def stopping(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop the queries when the block ends, however it ends."""
+    try:
+        yield
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Runner:
     """Starts queries that each keep a checkpoint in their own folder under ``checkpoints``.
@@ -87,12 +97,9 @@ class Runner:
 
         Queries that run on an interval are done as soon as any one of them stops.
         """
-        try:
+        with stopping(*queries):
             running = list(queries)
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
                 if self.interval is not None and len(running) < len(queries):
                     break
-        finally:
-            for query in queries:
-                query.stop()

@@ -1,9 +1,11 @@
 """The status and progress of streaming queries, as a table or as log lines."""
 
 import logging
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from wirefold.storage.files import glob_escape
 
 logger = logging.getLogger(__name__)
 
+_LAST_EVENT_SECONDS = 10
 _REPORT_SCHEMA = """
     query_name string, is_active boolean, status string, failure string, batch_id long, started_at timestamp,
     duration_ms long, input_rows long, input_rows_per_second double, processed_rows_per_second double,
@@ -95,7 +98,11 @@ def checkpoint_commits(spark: SparkSession, checkpoints: str) -> DataFrame:
 
 
 class _ProgressLogger(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.endings: dict[UUID, threading.Event] = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self.endings[event.runId] = threading.Event()
         logger.info("Started %s as %s", event.name, event.id)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
@@ -109,6 +116,8 @@ class _ProgressLogger(StreamingQueryListener):
             logger.error("Query %s failed: %s", event.id, event.exception)
         else:
             logger.info("Query %s stopped", event.id)
+        if event.runId in self.endings:
+            self.endings[event.runId].set()
 
 
 @contextmanager
@@ -119,4 +128,9 @@ def logged_progress(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        # Events arrive with a delay, and a query's end is the last of them.
+        still_running = {query.runId for query in spark.streams.active}
+        for run_id, ending in list(listener.endings.items()):
+            if str(run_id) not in still_running:
+                ending.wait(_LAST_EVENT_SECONDS)
         spark.streams.removeListener(listener)
