@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, data_folder
 from wirefold.plans.index import named_queries, sql_of
+from wirefold.sources.datasets import read_table
 
 NAMES = [name for name in named_queries() if sql_of(name)]
 
@@ -36,3 +37,10 @@ def test_a_second_run_in_the_same_workspace_repeats_no_row(spark, awkward_dir, t
     run = partial(named_queries()[name], spark, awkward_dir, work_dir=str(tmp_path))
     run()
     assert_matches_sql(run(), awkward_dir, sql_of(name))
+
+
+def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    messages = read_table(spark, awkward_dir, "packet_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "packet_messages.parquet"))
+    result = named_queries()["ingest_traffic_stats"](spark, f"{tmp_path}/")
+    assert_matches_sql(result, awkward_dir, sql_of("ingest_traffic_stats"))

@@ -132,6 +132,8 @@ def test_a_long_run_removes_only_versions_that_it_wrote_itself(spark, stored):
         for _ in range(3):
             stored.replace(rows)
     assert [Path(folder).parts[-2:] for folder in stored.retired_folders()] == [Path(appended).parts[-2:]]
+    stored.replace(rows.limit(0))
+    assert len(list(Path(stored.location.removeprefix("file:")).glob("v*"))) == 2
 
 
 def test_a_stopped_backfill_is_completed_by_a_rerun(spark, database):

@@ -254,6 +254,7 @@ def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "broker:9092", "packets", {"kafka.security.protocol": "SSL"})
     common = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
     reading = {"subscribe": "packets", "startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}
+    reading["minPartitions"] = str(spark.sparkContext.defaultParallelism)
     assert topic.reader_options("latest", 500) == common | reading
     assert topic.reader_options(at("00:00:01", "1970-01-01"))["startingTimestamp"] == "1000"
     assert topic.writer_options() == common | {"topic": "packets", "kafka.compression.type": "gzip"}

@@ -1,18 +1,14 @@
 """IPv4 addresses as text and as numbers. Malformed text gives null and never fails a job."""
 
-import ipaddress
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ADDRESS_BITS = 32
-# The private blocks of RFC 1918.
-_PRIVATE_BLOCKS = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_PATTERN = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+# The private blocks of RFC 1918: 10.0.0.0/8, 172.16.0.0/12 and 192.168.0.0/16.
+PRIVATE_PREFIX = "^(10|172[.](1[6-9]|2[0-9]|3[01])|192[.]168)[.]"
 
 
 def is_ipv4(text: Column) -> Column:
@@ -46,7 +42,6 @@ def cidr_text(network: Column, prefix_length: int | Column) -> Column:
     return F.concat(ipv4_text(network), F.lit("/"), F.lit(prefix_length).cast("string"))
 
 
-def is_private(number: Column) -> Column:
-    """Whether a numeric address lies in one of the blocks that are set aside for private networks."""
-    blocks = map(ipaddress.IPv4Network, _PRIVATE_BLOCKS)
-    return reduce(or_, (number.between(int(block[0]), int(block[-1])) for block in blocks))
+def is_private(text: Column) -> Column:
+    """Whether a valid address lies in one of the blocks that are set aside for private networks."""
+    return F.when(is_ipv4(text), text.rlike(PRIVATE_PREFIX))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirefold.functions import flags
+from wirefold.functions.addresses import PRIVATE_PREFIX
 
 EVEN_ODDS = 0.5
 _FLAG_BITS = "try_cast(conv(regexp_extract(tcp_flags, '^0x([0-9a-fA-F]{1,8})$', 1), 16, 10) AS BIGINT)"
-_PRIVATE = "'^(10[.]|192[.]168[.]|172[.](1[6-9]|2[0-9]|3[01])[.])'"
 
 # Features are SQL so that they are saved inside the model. They describe behaviour and name no single host.
 _FEATURES = {
@@ -27,8 +27,8 @@ _FEATURES = {
     "is_rst": f"{_FLAG_BITS} & {flags.RST}",
     "is_psh": f"{_FLAG_BITS} & {flags.PSH}",
     "is_ack": f"{_FLAG_BITS} & {flags.ACK}",
-    "from_inside": f"src_ip RLIKE {_PRIVATE}",
-    "to_inside": f"dst_ip RLIKE {_PRIVATE}",
+    "from_inside": f"src_ip RLIKE '{PRIVATE_PREFIX}'",
+    "to_inside": f"dst_ip RLIKE '{PRIVATE_PREFIX}'",
     "name_length": "length(dns_query)",
     "first_label_length": "length(substring_index(dns_query, '.', 1))",
     "host_length": "length(http_host)",

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.functions.addresses import ipv4_number, is_private
+from wirefold.functions.addresses import is_private
 from wirefold.functions.flags import flag_bits, is_opening
 from wirefold.functions.labels import DNS_PORT
 from wirefold.functions.names import dns_name, last_labels
@@ -57,7 +57,7 @@ def beacons(
     The period is the exact median gap between openings. A gap is regular if it lies within
     ``jitter_percent`` of the period, and at least ``regular_percent`` of the gaps must be.
     """
-    times = _openings(packets).select(*_CHANNEL, F.unix_micros("packet_timestamp").alias("at")).distinct()
+    times = checkpoint(_openings(packets).select(*_CHANNEL, F.unix_micros("packet_timestamp").alias("at")).distinct())
     histogram = checkpoint(
         with_gaps(times, _CHANNEL)
         .groupBy(*_CHANNEL, F.col("gap").alias("value"))
@@ -104,30 +104,20 @@ def dns_tunnels(packets: DataFrame, min_names: int = 20, min_mean_length: float
 def bulk_uploads(packets: DataFrame, min_bytes: int, min_ratio: int = 10, period: timedelta = HOUR) -> DataFrame:
     """Private hosts that, within one period, send a public address ``min_ratio`` times the bytes they get back."""
     is_leaving, length = F.col("from_inside"), F.col("length")
-    sides = {
-        "from_inside": is_private(ipv4_number(F.col("src_ip"))),
-        "to_inside": is_private(ipv4_number(F.col("dst_ip"))),
-    }
-    # Summing first leaves one address to parse per pair and period instead of one per packet.
-    one_way = (
-        packets.where(all_present("packet_timestamp", *PAIR))
-        .groupBy(floor_time("packet_timestamp", period).alias("hour_start"), *PAIR)
-        .agg(*named(packets=F.count("*"), length=F.sum(length)))
-        .withColumns(sides)
-    )
+    sides = {"from_inside": is_private(F.col("src_ip")), "to_inside": is_private(F.col("dst_ip"))}
+    placed = evaluate_once(packets.where(all_present("packet_timestamp", *PAIR)).withColumns(sides), *sides)
     ends = named(
         inside_ip=F.when(is_leaving, F.col("src_ip")).otherwise(F.col("dst_ip")),
         outside_ip=F.when(is_leaving, F.col("dst_ip")).otherwise(F.col("src_ip")),
     )
     figures = named(
-        packets_sent=sum_or_zero(F.when(is_leaving, F.col("packets"))),
+        packets_sent=F.count_if(is_leaving),
         bytes_sent=sum_or_zero(F.when(is_leaving, length)),
         bytes_received=sum_or_zero(F.when(~is_leaving, length)),
     )
     return (
-        evaluate_once(one_way, *sides)
-        .where(is_leaving != F.col("to_inside"))
-        .groupBy("hour_start", *ends)
+        placed.where(is_leaving != F.col("to_inside"))
+        .groupBy(floor_time("packet_timestamp", period).alias("hour_start"), *ends)
         .agg(*figures)
         .where(F.col("bytes_sent") >= F.greatest(F.col("bytes_received") * min_ratio, F.lit(min_bytes)))
     )

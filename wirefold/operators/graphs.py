@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.operators.columns import all_present, named, one_row_each, record
+from wirefold.operators.columns import all_present, named, one_row_each, record, sum_or_zero
 from wirefold.operators.joins import broadcast_if_small, join_summary, lookup_table, row_bytes
 from wirefold.operators.threats import listed_addresses
 from wirefold.schemas import PAIR
-from wirefold.session import checkpoint, checkpoint_measured, measured, new_folder
+from wirefold.session import cached, checkpoint, checkpoint_measured, measured, new_folder
 from wirefold.storage.files import Files, written
 
 LINK_SERVICES = ("SSH", "MySQL", "PostgreSQL")
@@ -77,56 +77,64 @@ def _sharded_edges(edges: DataFrame, hosts: DataFrame, edges_per_shard: int) ->
     """Edges laid out once for all iterations, with those of a busy source spread over several shards."""
     shards = F.floor(F.col("out_degree") / edges_per_shard).cast("int") + 1
     sources = hosts.select(*named(src_ip="ip", out_degree="out_degree", src_shards=shards))
-    targets = hosts.select(*named(dst_ip="ip", dst_shards=shards))
+    targets = hosts.select(*named(dst_ip="ip", dst_shards=shards, dst_sends=F.col("out_degree") > 0))
     shard = F.pmod(F.hash("dst_ip"), F.col("src_shards")).alias("shard")
     return (
         edges.join(sources, "src_ip")
         .join(targets, "dst_ip")
-        .select(*PAIR, shard, "out_degree", "dst_shards")
+        .select(*PAIR, shard, "out_degree", "dst_shards", "dst_sends")
         .repartition("src_ip", "shard")
         .sortWithinPartitions("src_ip", "shard")
     )
 
 
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = one_row_each(record(ip="src_ip", sends=F.lit(True)), record(ip="dst_ip", sends=F.lit(False)))
+    degrees = named(in_degree=F.count_if(~F.col("sends")), out_degree=F.count_if("sends"))
+    return edges.select(ends).groupBy("ip").agg(*degrees)
+
+
 def host_rank(
-    stats: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 1_000_000
+    stats: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 250_000
 ) -> DataFrame:
     """PageRank over who sends to whom. A host that sends nothing spreads its score over all hosts.
 
-    Only what each host received is carried between iterations. Scores add up to 1, so the score held by
-    silent hosts is whatever was not received, and needs no pass of its own.
+    A score is a ``base`` that all hosts share, plus what the host ``received`` over its edges. Scores add up to
+    1, so silent hosts together hold whatever the senders do not. Their own scores are therefore needed only at
+    the end, and the edges into them, of which one scan makes millions, are followed only in the last iteration.
     """
     edges = checkpoint(stats.where(F.col("src_ip") != F.col("dst_ip")).select(*PAIR).distinct())
-    ends = one_row_each(record(ip="src_ip", sends=F.lit(True)), record(ip="dst_ip", sends=F.lit(False)))
-    degrees = named(in_degree=F.count_if(~F.col("sends")), out_degree=F.count_if("sends"))
-    hosts = edges.select(ends).groupBy("ip").agg(*degrees)
-    hosts, observation = measured(hosts, count=F.count("*"), size=F.sum(row_bytes(hosts.schema)))
-    hosts = checkpoint(hosts)
-    host_count = max(observation.get["count"], 1)
-
-    def per_host(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows, observation.get["size"])
+    degrees = _degrees(edges)
+    sends, size = F.col("out_degree") > 0, row_bytes(degrees.schema)
+    degrees, observation = measured(
+        degrees,
+        hosts=F.count("*"),
+        senders=F.count_if(sends),
+        host_bytes=F.sum(size),
+        relay_bytes=F.sum(F.when(sends & (F.col("in_degree") > 0), size)),
+    )
+    hosts, totals = checkpoint(degrees), observation.get
+    host_count = max(totals["hosts"], 1)
 
     def score(base: float) -> Column:
         return base + damping * F.coalesce("received", F.lit(0.0))
 
-    base = 1 / host_count
+    base, held_by_senders = 1 / host_count, totals["senders"] / host_count
     received = hosts.select(*named(ip="ip", dst_shards=F.lit(1), received=F.lit(0.0))).limit(0)
-    sharded = _sharded_edges(edges, per_host(hosts), edges_per_shard).persist()
-    try:
-        for _ in range(iterations):
-            shard = F.explode(F.sequence(F.lit(0), F.col("dst_shards") - 1)).alias("shard")
-            senders = received.select(F.col("ip").alias("src_ip"), shard, "received")
-            received, total = checkpoint_measured(
-                sharded.join(per_host(senders), ["src_ip", "shard"], "left")
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("dst_shards") - 1)).alias("shard")
+    with cached(_sharded_edges(edges, broadcast_if_small(hosts, totals["host_bytes"]), edges_per_shard)) as sharded:
+        for iteration in range(1, iterations + 1):
+            followed = sharded if iteration == iterations else sharded.where("dst_sends")
+            relays = received.select(F.col("ip").alias("src_ip"), each_shard, "received")
+            received, total_received = checkpoint_measured(
+                followed.join(broadcast_if_small(relays, totals["relay_bytes"]), ["src_ip", "shard"], "left")
                 .groupBy(F.col("dst_ip").alias("ip"), "dst_shards")
                 .agg(F.sum(score(base) / F.col("out_degree")).alias("received")),
-                F.sum("received"),
+                sum_or_zero("received"),
             )
-            base = (1 - damping * (total or 0.0)) / host_count
-    finally:
-        sharded.unpersist()
-    ranked = hosts.join(per_host(received), "ip", "left")
+            base = (1 - damping * held_by_senders) / host_count
+            held_by_senders = base * totals["senders"] + damping * total_received
+    ranked = hosts.join(broadcast_if_small(received, totals["host_bytes"]), "ip", "left")
     return ranked.select("ip", score(base).alias("score"), "in_degree", "out_degree")
 
 

@@ -11,12 +11,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import MINUTE, floor_div, micros
+from wirefold.functions.times import floor_div, micros
 from wirefold.operators.columns import named, one_row_each, record
 
 # A duration in microseconds is narrowed down to about three days, then to 65 milliseconds, then exactly.
 _RADIX_SHIFTS = (38, 16, 0)
-_TIMEOUTS_PER_SLOT = 10
+# Gaps are found within slots of about two seconds.
+_GAP_SLOT_BITS = 21
 
 
 def first_per_group(
@@ -70,20 +71,18 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mappi
 def with_gaps(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``gap``, the distance to the group's previous time, to distinct times ``at`` in microseconds.
 
-    Gaps are found inside each minute. Only the first and last time of each minute meet in the group's window.
+    Gaps are found inside short slots of time. The group's own window sees only one row per slot.
     """
-    at, previous, following = F.col("at"), F.col("previous"), F.col("following")
-    inside = Window.partitionBy(*keys, "minute").orderBy("at")
-    linked = times.withColumn("minute", floor_div(at, micros(MINUTE))).withColumns(
-        {"previous": F.lag(at).over(inside), "following": F.lead(at).over(inside)}
-    )
-    inner = linked.where(previous.isNotNull()).withColumn("gap", at - previous)
+    at = F.col("at")
+    slotted = times.withColumn("slot", F.shiftright(at, _GAP_SLOT_BITS))
+    inside = slotted.withColumn("gap", at - F.lag(at).over(Window.partitionBy(*keys, "slot").orderBy(at)))
     across = (
-        linked.where(previous.isNull() | following.isNull())
-        .withColumn("gap", at - F.lag(at).over(Window.partitionBy(*keys).orderBy("at")))
-        .where(previous.isNull())
+        slotted.groupBy(*keys, "slot")
+        .agg(*named(at=F.min(at), last=F.max(at)))
+        .withColumn("gap", at - F.lag("last").over(Window.partitionBy(*keys).orderBy(at)))
     )
-    return inner.unionByName(across).select(*keys, "at", "gap")
+    columns = [*keys, "at", "gap"]
+    return inside.where(F.col("gap").isNotNull()).select(*columns).union(across.select(*columns))
 
 
 def first_replies(events: DataFrame, keys: Sequence[str], timeout: timedelta) -> DataFrame:
@@ -93,16 +92,16 @@ def first_replies(events: DataFrame, keys: Sequence[str], timeout: timedelta) ->
     simultaneous replies the least wins. The result has one row per request, with ``reply`` and ``wait`` in
     microseconds, both null if nothing came in time.
 
-    Requests and replies are never paired up. They are sorted together in short slots of time, each of which
-    also gets the replies from just after its end.
+    Requests and replies are never paired up. They are sorted together in slots as long as the timeout, each of
+    which also gets the replies of the next. A window holds at most one row per microsecond of two slots.
     """
     reach = micros(timeout)
-    width = max(reach * _TIMEOUTS_PER_SLOT, 1)
+    width = max(reach, 1)
     at, reply = F.col("at"), F.col("reply")
     moments = events.groupBy(*keys, "at").agg(*named(is_request=F.bool_or(reply.isNull()), reply=F.min(reply)))
 
     own_slot = floor_div(at, width)
-    first_slot = F.when(reply.isNull(), own_slot).otherwise(floor_div(at - reach, width))
+    first_slot = own_slot - reply.isNotNull().cast("int")
     later = Window.partitionBy(*keys, "slot").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
     upcoming = {
         "wait": F.last(F.when(reply.isNotNull(), at), ignorenulls=True).over(later) - at,

@@ -126,6 +126,7 @@ def warehouse_load_packets(
 
     ``outcome`` is 'loaded' or the first column whose text is too long. The target is ``warehouse``, else the
     JDBC database in the session's ``spark.wirefold.warehouse.*`` settings, else lake tables in the workspace.
+    What has been loaded is known from the checkpoint, so load a lasting warehouse with the same ``work_dir``.
     """
     work = Workspace(spark, work_dir)
     warehouse = warehouse or _default_warehouse(work)

@@ -37,6 +37,8 @@ class KafkaTopic:
     def reader_options(self, start: Start = "earliest", batch_size: int | None = None) -> dict[str, str]:
         """The connector's options for reading. No consumer group is joined and no offset is committed."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        # Without this, a topic with three partitions would be decoded by three cores.
+        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(int(as_utc(start).timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"

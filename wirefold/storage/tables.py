@@ -1,8 +1,11 @@
 """Partitioned Parquet tables in the session catalog, with writes that can be stopped and repeated safely.
 
-Nothing is overwritten in place. An append moves finished files into a partition's folder. A rewrite fills a
-new folder and then points the partition at it with ``ALTER TABLE``, so readers see a partition either wholly
-before or wholly after. A table takes one writer at a time.
+They are ordinary external tables, which any engine can read through the catalog. Spark's two usual ways of
+writing them do not fit: its streaming file sink keeps a log that hides every later rewrite from readers, and
+``INSERT OVERWRITE`` loses a partition if it is stopped between deleting the old files and moving in the new.
+
+So an append moves finished files into a partition's folder, and a rewrite fills a new folder and then points the
+partition at it with ``ALTER TABLE``. A table takes one writer at a time.
 """
 
 import time
@@ -182,12 +185,14 @@ class Table:
         write_parquet(conformed.hint("rebalance", column) if rebalance else conformed, version, column)
         folders = {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
         self._own_unpublished.update(folders.values())
+        if not folders:
+            self._files.remove(version)
         return folders
 
     def discard_unpublished(self) -> None:
         """Delete the folders that this object wrote and did not publish."""
         while self._own_unpublished:
-            self._files.remove(self._own_unpublished.pop())
+            self._remove_own(self._own_unpublished.pop())
 
     def publish(self, folders: Mapping[Partition, str]) -> None:
         """Point partitions at folders."""
@@ -270,7 +275,13 @@ class Table:
         while self._own_retired and now - self._own_retired[0][0] >= _READER_GRACE_SECONDS:
             _, folder = self._own_retired.pop(0)
             if not self._files.find(folder, f"{_APPENDED_PREFIX}*"):
-                self._files.remove(folder)
+                self._remove_own(folder)
+
+    def _remove_own(self, folder: str) -> None:
+        """Delete a folder that :meth:`write_version` made, and with the last of them their version's folder."""
+        self._files.remove(folder)
+        if not self._files.find(parent_of(folder), "*=*"):
+            self._files.remove(parent_of(folder))
 
 
 class Database:
