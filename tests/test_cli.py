@@ -9,9 +9,12 @@ import pytest
 
 from tests import wire_bytes as wire
 from tests.comparing import assert_rows, data_folder
-from tests.rows import at
+from tests.rows import at, packet, table, write_table
 from wirefold.cli import main
+from wirefold.models.scoring import save_rate_model
+from wirefold.operators.packets import label_packets
 from wirefold.plans.index import named_queries
+from wirefold.schemas import REVIEWED_PACKETS, THREAT_INDICATORS
 from wirefold.session import scoped_conf
 
 NOW = "--now=2024-01-31T12:30"
@@ -36,8 +39,8 @@ def site(spark, tmp_path):
             self.run(*argv, f"--output={output}")
             return spark.read.parquet(output)
 
-        def count(self, table):
-            return spark.table(f"{self.name}.{table}").count()
+        def count(self, table_name):
+            return spark.table(f"{self.name}.{table_name}").count()
 
     frame = wire.ethernet(wire.ipv4(wire.tcp()))
     (tmp_path / "captures").mkdir()
@@ -62,7 +65,7 @@ def test_ingest_reports_and_upkeep(site, tmp_path, capsys):
     site.run("downsample", "2024-01-31", "2024-01-31", *site.database)
     site.run("compact", *site.database, NOW)
     expected = {"raw_packets": 3, "raw_packets_billing": 3, "traffic_stats": 2, "traffic_days": 1}
-    assert {table: site.count(table) for table in expected} == expected
+    assert {name: site.count(name) for name in expected} == expected
 
     site.run("expire", *site.database)
     site.run("retired", *site.database)
@@ -105,12 +108,59 @@ def test_ingest_into_lake_tables_with_the_rules_of_the_site(spark, site, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "rows"),
-    [("dedupe", "unique_packets", 3), ("inventory", "host_inventory", 2), ("guarded-rollup", "traffic_stats", 1)],
+    ("job", "output", "rows"),
+    [
+        ("validate", "clean_packets", 3),
+        ("dedupe", "unique_packets", 3),
+        ("metrics", "minute_metrics", 2),
+        ("estimated-metrics", "estimated_metrics", 2),
+        ("inventory", "host_inventory", 2),
+        ("floods", "syn_floods", 0),
+        ("flows", "flow_records", 1),
+        ("dns", "dns_lookups", 0),
+        ("guarded-rollup", "traffic_stats", 1),
+    ],
 )
-def test_watch(site, job, table, rows):
+def test_watch(site, job, output, rows):
     site.run("watch", job, *site.consuming)
-    assert site.count(table) == rows
+    assert site.count(output) == rows
+
+
+def test_watch_with_a_threat_feed_or_a_model(spark, site, tmp_path):
+    write_table(tmp_path / "feed", THREAT_INDICATORS, [{"kind": "ip", "indicator_text": "192.0.2.1"}])
+    site.run("watch", "threats", *site.consuming, f"--using={tmp_path}/feed")
+    assert_rows(spark.table(f"{site.name}.threat_alerts").select("dst_ip", "packet_count"), [("192.0.2.1", 3)])
+
+    reviews = table(spark, REVIEWED_PACKETS, [packet(None, length=64, tcp_flags="0x0018", is_malicious=True)] * 2)
+    save_rate_model(label_packets(reviews), f"{tmp_path}/model")
+    site.run("watch", "score", *site.consuming, f"--using={tmp_path}/model")
+    assert_rows(spark.table(f"{site.name}.scored_packets").select("score", "predicted"), [(0.75, True)] * 3)
+
+
+def test_from_rotated_captures_to_an_anomaly_alert(spark, site, tmp_path):
+    def rotate(name, times_and_sizes):
+        frames = [
+            (int(time.timestamp()) * 10**9, wire.ethernet(wire.ipv4(wire.tcp(bytes(size)))))
+            for time, size in times_and_sizes
+        ]
+        (tmp_path / "live" / name).write_bytes(wire.pcap(frames))
+        site.run("publish-frames", f"{tmp_path}/live", "--capture-files", *site.topic, *site.once)
+
+    (tmp_path / "live").mkdir()
+    rotate("yesterday.pcap", [(at(f"09:{minute:02d}", "2024-01-30"), minute * 5) for minute in range(20)])
+    rotate("today.pcap", [(at("11:00"), 9000)])
+    spike = [(at("11:00"), 9064)]
+    found = site.result("monitor", *site.topic, *site.database, f"--checkpoints={tmp_path}/checkpoints", NOW)
+    assert_rows(found.select("window_start", "total_bytes"), spike)
+    site.run("alert-anomalies", *site.database, *site.once, NOW)
+    assert_rows(spark.table(f"{site.name}.anomaly_alerts").select("window_start", "total_bytes"), spike)
+
+
+def test_write_tasks_limit_the_files_of_a_batch(spark, site, tmp_path):
+    site.run("publish-captures", f"{tmp_path}/captures", *site.topic)
+    site.run("ingest", *site.consuming, "--write-tasks=1")
+    stored = spark.table(f"{site.name}.raw_packets")
+    assert_rows(stored.groupBy("_metadata.file_path").count().select("count"), [(6,)])
 
 
 def test_questions(site, tmp_path):

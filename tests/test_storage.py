@@ -76,6 +76,17 @@ def test_compaction_merges_recent_dates_only_and_survives_a_stop(stored, load):
     assert {day: stored.files_in(stored.folder_of(day)) for day in untouched} == untouched
 
 
+def test_compaction_waits_until_most_files_of_a_date_are_small(spark, stored):
+    large = table(spark, PACKETS, [packet(NOW, length=number) for number in range(5000)]).coalesce(1)
+    for rows in (large, large, large.limit(1), large.limit(1)):
+        stored.append(rows)
+    file_bytes = 3 * max(entry.size for entry in stored.files_in(stored.folder_of(NOW.date())))
+    assert upkeep.compact(stored, NOW, file_bytes=file_bytes) == {}
+    stored.append(large.limit(1))
+    assert upkeep.compact(stored, NOW, file_bytes=file_bytes)[NOW.date()].before == 5
+    assert stored.read().count() == 10_003
+
+
 def test_compaction_leaves_a_date_that_was_appended_to_meanwhile(stored, load):
     stored.append(load)
     stored.append(load)

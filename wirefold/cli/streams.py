@@ -57,7 +57,7 @@ def _ingest_sinks(spark: SparkSession, args: Namespace) -> list[Sink]:
         return [ingest.load_warehouse(warehouse, name, schema, database) for name, schema in tables.items()]
     if args.table_format:
         return [sinks.to_catalog_table(database.qualified(name), args.table_format) for name in tables]
-    return [sinks.append_to(database.raw_packets()), sinks.append_to(database.traffic_stats())]
+    return [sinks.append_to(table, args.write_tasks) for table in (database.raw_packets(), database.traffic_stats())]
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +127,7 @@ def register(commands: Action) -> None:
     parser = options.add_command(commands, "ingest", _ingest, *consuming)
     parser.add_argument("--target", choices=("tables", "warehouse", "lake", "console"), default="tables")
     parser.add_argument("--table-format", help="write through this format, such as delta, instead of Parquet")
+    parser.add_argument("--write-tasks", type=int, help="most Parquet files per batch and date (default: one per task)")
     parser.add_argument("--lateness", type=options.seconds, default=LATENESS, help="seconds (default: 300)")
 
     parser = options.add_command(commands, "watch", _watch, *consuming)

@@ -98,8 +98,8 @@ def parse_time(text: Column, zone: str | None = None) -> Column:
 
 def format_time(time: Column | str, separator: str = " ") -> Column:
     """UTC text like ``2024-01-31 09:05:07.120000``, without the fraction when that is zero."""
-    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND)))
-    return F.concat(
-        F.overlay(to_zoneless(floor_time(time, SECOND)).cast("string"), F.lit(separator), len("yyyy-mm-dd ")),
-        F.when(fraction == 0, "").otherwise(F.lpad(fraction.cast("string"), 7, ".00000")),
-    )
+    is_whole_second = F.unix_micros(time) % micros(SECOND) == 0
+    width = F.when(is_whole_second, len("yyyy-mm-dd hh:mm:ss")).otherwise(len("yyyy-mm-dd hh:mm:ss.ffffff"))
+    # The cast leaves off the fraction's trailing zeros.
+    text = F.rpad(to_zoneless(time).cast("string"), width, "0")
+    return text if separator == " " else F.replace(text, F.lit(" "), F.lit(separator))

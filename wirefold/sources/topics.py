@@ -152,8 +152,8 @@ class FolderTopic:
         """Fill the topic, once, with a stored log, laid out so that a stream meets it in its order of arrival."""
         # Ranges are found by sampling, so they are aimed a little short of a full segment.
         tasks = max(math.ceil(messages.count() / (self.segment_size * 0.8)), 1)
-        in_order = messages.repartitionByRange(tasks, "kafka_timestamp").sortWithinPartitions("kafka_timestamp")
-        self._add_segments(in_order, "restored")
+        arrival = ("kafka_timestamp", "kafka_offset")
+        self._add_segments(messages.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival), "restored")
 
     def _add_segments(self, messages: DataFrame, load_id: str) -> bool:
         def write(folder: str) -> None:

@@ -4,6 +4,7 @@ Each job can be stopped at any point and run again, because a date only ever cha
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from wirefold.functions.times import WEEK, as_utc
 from wirefold.operators.rollup import flow_days, flow_hours, flow_minutes
 from wirefold.schemas import FLOW_MINUTE
 from wirefold.session import scoped_conf
+from wirefold.storage.files import Entry
 from wirefold.storage.tables import Database, Partition, Table, by_date
 
 logger = logging.getLogger(__name__)
@@ -28,18 +30,24 @@ class FileCounts(NamedTuple):
     after: int
 
 
+def _is_fragmented(files: Sequence[Entry], file_bytes: int) -> bool:
+    """Whether most files are small. A few stragglers do not justify rewriting a large date."""
+    small = sum(entry.size < file_bytes / 4 for entry in files)
+    return small > 1 and small > len(files) / 2
+
+
 def compact(
     table: Table, now: datetime | None = None, period: timedelta = WEEK, file_bytes: int = 128 << 20
 ) -> dict[Partition, FileCounts]:
     """Merge small files in the dates of the last ``period`` and after, and return the dates that changed.
 
-    A date is left as it is if its files are large already, if rewriting does not make them fewer, or if rows
-    were appended to it in the meantime.
+    A date is left as it is if most of its files are large already, if rewriting does not make them fewer, or if
+    rows were appended to it in the meantime.
     """
     first_date = (as_utc(now) - period).date()
     folders = {day: table.folder_of(day) for day in table.partitions() if day is not None and day >= first_date}
     before = {day: table.files_in(folder) for day, folder in folders.items()}
-    fragmented = [day for day, files in before.items() if sum(entry.size < file_bytes / 4 for entry in files) > 1]
+    fragmented = [day for day, files in before.items() if _is_fragmented(files, file_bytes)]
     if not fragmented:
         return {}
 

@@ -59,11 +59,11 @@ def _compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def append_to(target: Appendable) -> Sink:
-    """Append every row exactly once."""
+def append_to(target: Appendable, write_tasks: int | None = None) -> Sink:
+    """Append every row exactly once. ``write_tasks`` spends a shuffle on fewer and larger files per batch."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        if not append_batch(target, rows, batch_id):
+        if not append_batch(target, rows.repartition(write_tasks) if write_tasks else rows, batch_id):
             _compute(rows)
 
     return each_batch(handle)
