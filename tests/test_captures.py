@@ -18,6 +18,7 @@ from wirefold.functions.labels import SERVICE_PORTS
 from wirefold.operators.filters import tcp_ports
 from wirefold.plans import captures
 from wirefold.schemas import CAPTURE_FILES
+from wirefold.session import scoped_conf
 from wirefold.sources.capture_formats import CaptureReader
 from wirefold.sources.captures import CaptureFolder, audit_archive
 from wirefold.sources.topics import FolderTopic
@@ -124,6 +125,16 @@ def test_publishing_a_folder_reports_damage(spark, tmp_path, large_file_bytes):
     assert {segment.row_group(0).column(5).compression for segment in segments if segment.num_rows} == {"GZIP"}
 
 
+def test_one_task_can_take_thousands_of_small_files(spark, tmp_path):
+    folder, count = tmp_path / "captures", 8000
+    folder.mkdir()
+    for number in range(count):
+        (folder / f"{number}.pcap").write_bytes(wire.pcap([(number, WEB_FRAME)]))
+    with scoped_conf(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        report = publish_captures(CaptureFolder(spark, str(folder)), FolderTopic(spark, str(tmp_path / "topic")))
+    assert report == CaptureReport(frames=count, rejected_frames=0, damaged_files=0)
+
+
 def test_a_watched_folder_publishes_each_file_once_up_to_the_limit(spark, tmp_path, runner):
     folder, topic = tmp_path / "captures", FolderTopic(spark, str(tmp_path / "topic"))
     folder.mkdir()

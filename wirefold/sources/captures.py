@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from wirefold.operators.columns import named
 from wirefold.operators.joins import join_summary
 from wirefold.session import checkpoint, ship_with_tasks
 from wirefold.sources.capture_formats import CaptureReader
@@ -27,8 +26,14 @@ from wirefold.storage.files import Files, glob_escape
 ship_with_tasks(__name__)
 
 LARGE_FILE_BYTES = 256 << 20
-# Spark charges 4 MB per file when it fills a task, which would give every 32 small captures a task of their own.
-SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(32 << 10)}
+SCAN_SETTINGS = {
+    # The usual charge of 4 MB per file would give every 32 small captures a task of their own.
+    "spark.sql.files.openCostInBytes": str(4 << 10),
+    # Dissecting a megabyte takes far longer than scanning one.
+    "spark.sql.files.maxPartitionBytes": str(32 << 20),
+    # An archive has few folders with very many files, which executors should list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2",
+}
 _BATCH_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 256
 _FILES_PER_FOLDER = 1000
@@ -160,12 +165,14 @@ class CaptureFolder:
             .schema("path string, modificationTime timestamp, length long, content binary")
             .option("recursiveFileLookup", True)
             .load(glob_escape(self.path))
-            .select(*named(file_path="_metadata.file_path"), "length", "content")
+            .select("_metadata.file_path", "_metadata.file_size", "content")
         )
 
     def _small_and_large(self) -> tuple[DataFrame, DataFrame]:
-        files, is_large = self._files(self.spark.read), F.col("length") > self.large_file_bytes
-        return files.where(~is_large).drop("length"), files.where(is_large).select("file_path")
+        # A filter on metadata prunes the listing. One on ``length`` would skip files inside the tasks, where the
+        # scan recurses once per skipped file and overflows the stack after a few thousand.
+        files, is_large = self._files(self.spark.read), F.col("file_size") > self.large_file_bytes
+        return files.where(~is_large).drop("file_size"), files.where(is_large).select("file_path")
 
     def frames(self, counts: Observation | None = None) -> DataFrame:
         """The frames of all files, with their ``file_path``. ``counts`` receives ``damaged_files``."""
@@ -174,7 +181,8 @@ class CaptureFolder:
 
     def stream_frames(self, counts: str | None = None) -> DataFrame:
         """The frames of each file as it is moved into the folder, as by a sensor that rotates its captures."""
-        return _frames(_per_file(self._files(self.spark.readStream).drop("length"), _split, _FRAME_COLUMNS), counts)
+        files = self._files(self.spark.readStream).drop("file_size")
+        return _frames(_per_file(files, _split, _FRAME_COLUMNS), counts)
 
     def damaged_files(self) -> DataFrame:
         """The files that cannot be read to their end, with what they do hold."""

@@ -19,6 +19,7 @@ from wirefold.streaming.runner import Sink
 from wirefold.streaming.sinks import append_to
 
 DEFAULT_TOPIC = "network-packets"
+KAFKA_FORMAT = "kafka"
 _SEGMENT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Where a new stream begins: "earliest", "latest" or a time of arrival. A checkpoint takes precedence.
@@ -55,20 +56,20 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """Every message that the topic still holds."""
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options()).load())
+        return from_kafka_records(self.spark.read.format(KAFKA_FORMAT).options(**self.reader_options()).load())
 
     def stream(self, start: Start = "latest", batch_size: int | None = None) -> DataFrame:
         """The messages from ``start`` on, at most ``batch_size`` per batch."""
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start, batch_size))
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options(start, batch_size))
         return from_kafka_records(reader.load())
 
     def publish(self, records: DataFrame) -> None:
         """Publish each row's ``value`` as an unkeyed, gzip-compressed message."""
-        records.select("value").write.format("kafka").options(**self.writer_options()).save()
+        records.select("value").write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
     def sink(self) -> Sink:
         """Publish a stream. Kafka takes each message at least once, so a retry can resend some."""
-        return lambda writer: writer.format("kafka").options(**self.writer_options()).start()
+        return lambda writer: writer.format(KAFKA_FORMAT).options(**self.writer_options()).start()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirefold.operators.frames import extract_headers, to_packets
 from wirefold.operators.wire import encode_records
-from wirefold.session import scoped_conf
+from wirefold.session import scoped_conf, unless_set
 from wirefold.sources.captures import SCAN_SETTINGS, CaptureFolder
 from wirefold.sources.topics import Topic
 from wirefold.streaming.runner import Runner
@@ -35,7 +35,7 @@ def _records(headers: DataFrame, keep: Column | None) -> DataFrame:
 def publish_captures(captures: CaptureFolder, topic: Topic, keep: Column | None = None) -> CaptureReport:
     """Publish every sound frame in a folder of capture files that passes the filter ``keep``."""
     file_counts, frame_counts = Observation(), Observation()
-    with scoped_conf(captures.spark, SCAN_SETTINGS):
+    with scoped_conf(captures.spark, unless_set(captures.spark, SCAN_SETTINGS)):
         topic.publish(_records(extract_headers(captures.frames(file_counts), frame_counts), keep))
     report = CaptureReport(**frame_counts.get, **file_counts.get)
     logger.info("Read %d frames and dropped %d of them as damaged; %d files were damaged or unreadable", *report)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wirefold.session import scoped_conf
+from wirefold.session import scoped_conf, unless_set
 from wirefold.storage.files import Files
 
 # Finishes a writer whose checkpoint, trigger and output mode are set, and starts it.
@@ -87,7 +87,7 @@ class Runner:
         if output_mode == "update":
             # Nothing waits for the watermark, so old state may as well be dropped with the next data.
             defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        settings = unless_set(spark, defaults)
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
