@@ -212,6 +212,27 @@ def test_the_clock_guard_keeps_a_future_packet_from_closing_minutes(spark, tmp_p
     assert_rows(database.read("bad_clocks").select("reason"), [("ahead",), ("no_time",)])
 
 
+def test_ingest_can_keep_a_fast_clock_out_of_the_rollup_only(spark, tmp_path, database, runner):
+    feed, raw, stats = Feed(spark, tmp_path, MESSAGES), database.raw_packets(), database.traffic_stats()
+    feed.deliver(message(NOON), message(NOON + 365 * DAY, arrived=NOON))
+    feed.deliver(message(NOON))
+    feed.deliver(message(NOON), message(at("12:06")))
+    queries = ingest.start_ingest(feed.stream, runner, *map(sinks.append_to, (raw, stats)), clock_tolerance=MINUTE)
+    runner.wait(*queries.values())
+    assert rows_of(stats.read(), "window_start", "packet_count") == [(NOON, 3)]
+    assert raw.read().count() == 5
+
+
+@pytest.mark.parametrize(
+    ("start", "output"), [(ingest.start_validation, "clean_packets"), (ingest.start_deduplication, "unique_packets")]
+)
+def test_jobs_on_messages_honour_the_sensor_zone(spark, tmp_path, database, runner, start, output):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    feed.deliver(message(NOON))
+    runner.wait(start(feed.stream, database, runner, "Europe/Berlin"))
+    assert rows_of(database.read(output), "packet_timestamp") == [(at("11:00"),)]
+
+
 def test_estimated_metrics_forget_old_minutes_but_not_because_of_a_fast_clock(spark, tmp_path, database, runner):
     feed, next_year = Feed(spark, tmp_path, PACKETS), NOON + 365 * DAY
     feed.deliver(packet(NOON), packet(next_year, kafka_timestamp=NOON))

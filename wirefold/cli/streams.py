@@ -1,6 +1,6 @@
 """Commands that move packets: onto the topic, and from the topic into tables."""
 
-from argparse import Action, Namespace
+from argparse import Action, Namespace, RawDescriptionHelpFormatter
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -26,7 +26,13 @@ _PACKET_JOBS = {
     "flows": flows.start_flow_export,
     "dns": flows.start_dns_pairing,
 }
-_OTHER_JOBS = ("guarded-rollup", "threats", "score")
+_JOBS = {
+    **_MESSAGE_JOBS,
+    **_PACKET_JOBS,
+    "guarded-rollup": ingest.start_guarded_rollup,
+    "threats": alerts.start_threat_alerts,
+    "score": start_scoring,
+}
 
 
 def _publish_captures(spark: SparkSession, args: Namespace) -> None:
@@ -69,6 +75,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
             runner,
             *_ingest_sinks(spark, args),
             lateness=args.lateness,
+            clock_tolerance=args.clock_tolerance,
             rules=args.rules,
             sensor_zone=args.sensor_zone,
         )
@@ -84,7 +91,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"The {args.job} job needs --using")
     with logged_progress(spark):
         if args.job in _MESSAGE_JOBS:
-            runner.wait(_MESSAGE_JOBS[args.job](messages, database, runner))
+            runner.wait(_MESSAGE_JOBS[args.job](messages, database, runner, args.sensor_zone))
         elif args.job in _PACKET_JOBS:
             runner.wait(_PACKET_JOBS[args.job](packets, database, runner))
         elif args.job == "guarded-rollup":
@@ -129,9 +136,14 @@ def register(commands: Action) -> None:
     parser.add_argument("--table-format", help="write through this format, such as delta, instead of Parquet")
     parser.add_argument("--write-tasks", type=int, help="most Parquet files per batch and date (default: one per task)")
     parser.add_argument("--lateness", type=options.seconds, default=LATENESS, help="seconds (default: 300)")
+    parser.add_argument(
+        "--clock-tolerance", type=options.seconds, help="roll up no packet dated this many seconds after its arrival"
+    )
 
     parser = options.add_command(commands, "watch", _watch, *consuming)
-    parser.add_argument("job", choices=[*_MESSAGE_JOBS, *_PACKET_JOBS, *_OTHER_JOBS])
+    parser.add_argument("job", choices=_JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:19}{start.__doc__.splitlines()[0]}" for name, start in _JOBS.items())
     parser.add_argument("--using", help="the Parquet threat feed for 'threats', or the saved model for 'score'")
 
     groups = (options.runner_options, options.database_options, options.clock_options)

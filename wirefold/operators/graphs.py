@@ -16,6 +16,7 @@ from wirefold.session import cached, checkpoint, checkpoint_measured, measured,
 from wirefold.storage.files import Files, written
 
 LINK_SERVICES = ("SSH", "MySQL", "PostgreSQL")
+_EDGES_PER_TASK = 2_000_000
 
 
 def _star_step(links: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def host_groups(stats: DataFrame, services: Sequence[str] = LINK_SERVICES) -> Da
     return join_summary(members, sizes, ["group_ip"]).select("ip", "group_ip", "group_size", "peer_count")
 
 
-def _sharded_edges(edges: DataFrame, hosts: DataFrame, edges_per_shard: int) -> DataFrame:
+def _sharded_edges(edges: DataFrame, hosts: DataFrame, edges_per_shard: int, tasks: int) -> DataFrame:
     """Edges laid out once for all iterations, with those of a busy source spread over several shards."""
     shards = F.floor(F.col("out_degree") / edges_per_shard).cast("int") + 1
     sources = hosts.select(*named(src_ip="ip", out_degree="out_degree", src_shards=shards))
@@ -83,7 +84,7 @@ def _sharded_edges(edges: DataFrame, hosts: DataFrame, edges_per_shard: int) ->
         edges.join(sources, "src_ip")
         .join(targets, "dst_ip")
         .select(*PAIR, shard, "out_degree", "dst_shards", "dst_sends")
-        .repartition("src_ip", "shard")
+        .repartition(tasks, "src_ip", "shard")
         .sortWithinPartitions("src_ip", "shard")
     )
 
@@ -110,11 +111,14 @@ def host_rank(
         degrees,
         hosts=F.count("*"),
         senders=F.count_if(sends),
+        edges=sum_or_zero("out_degree"),
         host_bytes=F.sum(size),
         relay_bytes=F.sum(F.when(sends & (F.col("in_degree") > 0), size)),
     )
     hosts, totals = checkpoint(degrees), observation.get
     host_count = max(totals["hosts"], 1)
+    tasks = max(totals["edges"] // _EDGES_PER_TASK, stats.sparkSession.sparkContext.defaultParallelism)
+    laid_out = _sharded_edges(edges, broadcast_if_small(hosts, totals["host_bytes"]), edges_per_shard, tasks)
 
     def score(base: float) -> Column:
         return base + damping * F.coalesce("received", F.lit(0.0))
@@ -122,7 +126,7 @@ def host_rank(
     base, held_by_senders = 1 / host_count, totals["senders"] / host_count
     received = hosts.select(*named(ip="ip", dst_shards=F.lit(1), received=F.lit(0.0))).limit(0)
     each_shard = F.explode(F.sequence(F.lit(0), F.col("dst_shards") - 1)).alias("shard")
-    with cached(_sharded_edges(edges, broadcast_if_small(hosts, totals["host_bytes"]), edges_per_shard)) as sharded:
+    with cached(laid_out) as sharded:
         for iteration in range(1, iterations + 1):
             followed = sharded if iteration == iterations else sharded.where("dst_sends")
             relays = received.select(F.col("ip").alias("src_ip"), each_shard, "received")

@@ -106,7 +106,7 @@ def decode_packets(
     return _decoded_once(_parse_times(_inspect(messages, fields), sensor_zone), messages)
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame, sensor_zone: str | None = None) -> DataFrame:
     """Decode messages and add ``reason``: the first check that a message fails, null if it passes all."""
     reason = (
         F.when(F.coalesce(F.octet_length("message_value"), F.lit(0)) == 0, "empty")
@@ -116,7 +116,8 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("length").isNull(), "no_length")
         .when(~is_ipv4(F.col("src_ip")) | ~is_ipv4(F.col("dst_ip")), "bad_address")
     )
-    return _decoded_once(_parse_times(_inspect(messages, WIRE_FIELDS)).withColumn("reason", reason), messages)
+    packets = _parse_times(_inspect(messages, WIRE_FIELDS), sensor_zone)
+    return _decoded_once(packets.withColumn("reason", reason), messages)
 
 
 def encode_records(packets: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def start_ingest(
     traffic_stats: Sink | None = None,
     *,
     lateness: timedelta = LATENESS,
+    clock_tolerance: timedelta | None = None,
     rules: LabelRules | None = None,
     sensor_zone: str | None = None,
 ) -> dict[str, StreamingQuery]:
@@ -55,10 +56,13 @@ def start_ingest(
 
     The queries read the topic separately and keep separate checkpoints, so one target never holds up the
     other. A packet that comes too late for its minute is left out of ``traffic_stats`` but still reaches
-    ``raw_packets``.
+    ``raw_packets``, and so is one dated more than ``clock_tolerance`` after its arrival, if that is given.
     """
     packets = labelled_packets(messages, WIRE_FIELDS, rules, sensor_zone).select(*RAW_PACKETS.fieldNames())
-    closed_minutes = flow_minutes(labelled_packets(messages, FLOW_FIELDS, rules, sensor_zone), lateness)
+    counted = labelled_packets(messages, FLOW_FIELDS, rules, sensor_zone)
+    if clock_tolerance is not None:
+        counted = counted.where(~is_ahead_of_arrival(clock_tolerance))
+    closed_minutes = flow_minutes(counted, lateness)
     outputs = {
         "raw_packets": (packets.withColumn("event_date", utc_date("packet_timestamp")), raw_packets),
         "traffic_stats": (closed_minutes.withColumn("event_date", utc_date("window_start")), traffic_stats),
@@ -98,13 +102,16 @@ def load_warehouse(warehouse: Warehouse, name: str, schema: T.StructType, databa
     return split_by(first_too_long(schema), warehouse.table(name, schema), quarantine)
 
 
-def start_validation(messages: DataFrame, database: Database, runner: Runner) -> StreamingQuery:
+def start_validation(
+    messages: DataFrame, database: Database, runner: Runner, sensor_zone: str | None = None
+) -> StreamingQuery:
     """Send each message to ``clean_packets``, decoded, or to ``bad_messages``, with its bytes and a reason."""
     position = [MESSAGES["kafka_partition"], MESSAGES["kafka_offset"]]
     clean = database.table("clean_packets", T.StructType([*position, *PACKETS]), by_date("packet_timestamp"))
     bad = quarantine_table(database, "bad_messages", MESSAGES, "kafka_timestamp")
     reason = F.col("reason")
-    judged = validate_messages(messages).withColumn("message_value", F.when(reason.isNotNull(), F.col("message_value")))
+    bytes_if_bad = F.when(reason.isNotNull(), F.col("message_value"))
+    judged = validate_messages(messages, sensor_zone).withColumn("message_value", bytes_if_bad)
     return runner.start("validation", judged, split_by(reason, clean, bad))
 
 
@@ -133,7 +140,11 @@ def start_guarded_rollup(
 
 
 def start_deduplication(
-    messages: DataFrame, database: Database, runner: Runner, window: timedelta = RESEND_WINDOW
+    messages: DataFrame,
+    database: Database,
+    runner: Runner,
+    sensor_zone: str | None = None,
+    window: timedelta = RESEND_WINDOW,
 ) -> StreamingQuery:
     """Append each distinct record with a readable time to ``unique_packets``, dropping resends.
 
@@ -148,7 +159,7 @@ def start_deduplication(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy("message_value").agg(F.min("kafka_timestamp").alias("kafka_timestamp"))
-        timed = decode_packets(distinct).where(all_present("packet_timestamp"))
+        timed = decode_packets(distinct, sensor_zone=sensor_zone).where(all_present("packet_timestamp"))
         with cached(timed.select(*PACKETS.fieldNames(), digest)) as records:
             stored = stored_around(table, records, "kafka_timestamp", window)
             append_batch(table, records.join(stored, "digest", "anti"), batch_id)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wirefold.session import scoped_conf, unless_set
+from wirefold.session import runs_in_one_process, scoped_conf, unless_set
 from wirefold.storage.files import Files
 
 # Finishes a writer whose checkpoint, trigger and output mode are set, and starts it.
@@ -48,7 +48,7 @@ class Runner:
 
     With an ``interval`` they run a batch that often until stopped. Without one they work off what has
     arrived and then stop, which suits scheduled runs. ``state_partitions`` is fixed by a query's first run;
-    it defaults to the session's shuffle partitions.
+    it defaults to the session's shuffle partitions, or in a local session that sets none, to its cores.
     """
 
     checkpoints: str
@@ -84,6 +84,9 @@ class Runner:
         defaults = dict(_STATE_DEFAULTS)
         if Files(spark, self.checkpoints).qualify(self.checkpoints).startswith("file:"):
             defaults |= _LOCAL_DISK_DEFAULTS
+        if runs_in_one_process(spark):
+            # State partitions are never coalesced, and Spark's usual 200 cost a single machine seconds per batch.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if output_mode == "update":
             # Nothing waits for the watermark, so old state may as well be dropped with the next data.
             defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
