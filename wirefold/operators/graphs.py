@@ -39,8 +39,8 @@ def _star_step(links: DataFrame) -> DataFrame:
     return gathered.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Rewire links until every address hangs directly under the least one that it is connected to.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rewire links from a ``high`` to a ``low`` node until each node hangs under the least that it is connected to.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014), which needs a polylogarithmic number of steps however long the chains are. Steps are written as
@@ -67,7 +67,7 @@ def host_groups(stats: DataFrame, services: Sequence[str] = LINK_SERVICES) -> Da
         .distinct()
     )
     peers = links.select(F.explode(F.array("high", "low")).alias("ip")).groupBy("ip").count()
-    members = peers.join(_stars(links).withColumnRenamed("high", "ip"), "ip", "left").select(
+    members = peers.join(connected_components(links).withColumnRenamed("high", "ip"), "ip", "left").select(
         "ip", *named(group_ip=F.coalesce("low", "ip"), peer_count="count")
     )
     sizes = members.groupBy("group_ip").agg(F.count("*").alias("group_size"))
