@@ -114,6 +114,7 @@ def learn_languages(
 
     A language gets the n-grams that make up at least ``least_share`` of its sample, unless another language uses
     them over ``rival_ratio`` times as often. No language can therefore have more than ``1 / least_share``.
+    Repeated texts count once.
     """
     labelled = docs.select("lang", "text").dropna()
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -121,10 +122,9 @@ def learn_languages(
     if len(sizes) > max_languages:
         raise ValueError(f"The documents are labelled with more than {max_languages} languages")
     number = looked_up(F.col("lang"), {lang: number for number, lang in enumerate(sizes)})
-    sample = sample_per_label(labelled, "lang", sizes, documents_per_language).select(
-        number.cast("int").alias("language"), F.make_valid_utf8("text").alias("text")
-    )
-    partial_counts = sample.mapInArrow(_gram_counts, "language int, gram long, count long")
+    sample = sample_per_label(labelled, "lang", sizes, documents_per_language).distinct()
+    numbered = sample.select(number.cast("int").alias("language"), F.make_valid_utf8("text").alias("text"))
+    partial_counts = numbered.mapInArrow(_gram_counts, "language int, gram long, count long")
     with scratch_tables(docs.sparkSession) as scratch:
         counts = scratch.keep(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
         totals = dict(counts.groupBy("language").agg(F.sum("count").cast("double")).collect())
