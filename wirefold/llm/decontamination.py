@@ -134,12 +134,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """
     items = with_analysis(benchmark.select("item_id", "text").distinct(), rule.seeds, _SEED_COLUMNS, _SLICE_BYTES)
     needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
-    test_seeds, observation = measured(
-        items.select("*", F.inline("seeds")).select("seed", "item_id", *named(needed=needed, expected="context")),
-        seeds=F.count("*"),
-    )
-    test_seeds, count = stored(test_seeds), observation.get["seeds"]
-    test_bytes = count * 8 * (rule.margin + rule.window + 8)
+    seeds = items.select("*", F.inline("seeds")).select("seed", "item_id", *named(needed=needed, expected="context"))
+    size = row_bytes(seeds.drop("expected").schema) + 8 * (F.size("expected") + 3)
+    watched, observation = measured(seeds.distinct(), count=F.count("*"), size=F.sum(size))
+    test_seeds, count, test_bytes = stored(watched), observation.get["count"], observation.get["size"]
 
     likely_seeds = partial(rule.seeds, wanted=_seed_filter(test_seeds, count))
     # The generator keeps the comparison from being repeated for every window.
