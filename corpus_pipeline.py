@@ -18,9 +18,9 @@ from wirefold.llm.toxicity import drop_toxic, learn_lexicon
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, learned from the labelled ones, scores as toxic."""
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    return drop_toxic(docs, learn_lexicon(labelled_texts(docs, labels, "toxic")))
+    """Drop the documents that a lexicon, learned from the folder's labelled documents, scores as toxic."""
+    known, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, learn_lexicon(labelled_texts(known, labels, "toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
