@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wirefold.llm.tables import stored, unused_name
 from wirefold.llm.texts import Folding, lists_of, spaced_word_hashes, split_words, window_hashes, with_analysis
 from wirefold.operators.columns import named
-from wirefold.operators.joins import broadcast_if_small, lookup_table
+from wirefold.operators.joins import broadcast_if_small, lookup_table, row_bytes
 from wirefold.session import measured
 
 _SEED_COLUMNS = "n_words long, seeds array<struct<seed: long, first: long, last: long, context: array<long>>>"
