@@ -167,6 +167,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "packet_messages": _messages(draw, packets),
         "flow_minutes": _flow_minutes(draw),
         "frames": _frames(),
+        "payload_frames": _frames(),
         "geo_ranges": _geo_ranges(draw),
         "threat_indicators": _indicators(draw),
         "capture_files": [

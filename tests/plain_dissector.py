@@ -69,27 +69,46 @@ def dns_question(message: bytes) -> tuple[str, bool] | None:
     return (".".join(labels), header[2] >= 128) if int.from_bytes(header[4:6]) else None
 
 
-def dns_addresses(message: bytes) -> list[str]:
-    """The IPv4 addresses in the answer records, up to the first record that is cut short or malformed."""
-    data, found = _Bytes(message), []
+def dns_addresses(message: bytes) -> dict[str, int]:
+    """The IPv4 addresses of the asked name or its aliases, with their longest times to live.
 
-    def skip_name():
-        while 0 < (size := data.number(1)) < 64:
-            data.take(size)
+    Records are read up to the first that is cut short or malformed.
+    """
+    data, aliases, addresses = _Bytes(message), [], []
+
+    def stored_name(source):
+        labels = []
+        while 0 < (size := source.number(1)) < 64:
+            labels.append(source.take(size).lower())
         if 64 <= size < 192:
             raise EOFError
-        data.take(1 if size else 0)
+        return labels, (size - 192) * 256 + source.number(1) if size else None
+
+    @_or_none
+    def name_at(at):
+        name, visited = [], set()
+        while at is not None and at not in visited:
+            visited.add(at)
+            labels, at = stored_name(_Bytes(message[at:]))
+            name += labels
+        return tuple(name) if at is None else None
 
     with suppress(EOFError):
         header = data.take(12)
-        skip_name()
+        stored_name(data)
         data.take(4)
         for _ in range(int.from_bytes(header[6:8]) if header[4:6] == b"\0\1" else 0):
-            skip_name()
-            kind, value = data.take(8)[:4], data.take(data.number(2))
+            owner = name_at(data.tell())
+            stored_name(data)
+            kind, ttl, value = data.take(4), data.number(4), data.take(data.number(2))
             if kind == b"\0\1\0\1" and len(value) == 4:
-                found.append(".".join(map(str, value)))
-    return found
+                addresses.append((ttl, ".".join(map(str, value)), owner))
+            elif kind == b"\0\5\0\1":
+                aliases.append((owner, name_at(data.tell() - len(value))))
+    names = {name_at(12)} - {None}
+    for _ in aliases:
+        names |= {target for owner, target in aliases if owner in names} - {None}
+    return {address: ttl for ttl, address in sorted(answer[:2] for answer in addresses if answer[2] in names)}
 
 
 def http_request(payload: bytes) -> tuple[str, str | None] | None:

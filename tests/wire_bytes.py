@@ -9,19 +9,33 @@ def ethernet(body: bytes, ether_type: int = 0x0800, tags: tuple[int, ...] = (),
     return b"\x02" * (14 if cooked else 12) + tag_bytes + struct.pack(">H", ether_type) + body
 
 
-def ipv4(body: bytes, protocol: int = 6, src: str = "10.0.0.1", options: bytes = b"", fragment: int = 0) -> bytes:
+def ipv4(
+    body: bytes,
+    protocol: int = 6,
+    src: str = "10.0.0.1",
+    dst: str = "192.0.2.1",
+    options: bytes = b"",
+    fragment: int = 0,
+) -> bytes:
     size = 20 + len(options)
     header = struct.pack(">BxHxxHBBxx", 0x40 + size // 4, size + len(body), fragment, 64, protocol)
-    return header + ipaddress.ip_address(src).packed + bytes([192, 0, 2, 1]) + options + body
+    return header + ipaddress.ip_address(src).packed + ipaddress.ip_address(dst).packed + options + body
 
 
 def ipv6(body: bytes, protocol: int = 6) -> bytes:
     return struct.pack(">IHBB", 6 << 28, len(body), protocol, 64) + bytes(range(32)) + body
 
 
-def tcp(data: bytes = b"", dst_port: int = 443, flags: int = 0x18, sequence: int = 1, options: bytes = b"") -> bytes:
+def tcp(
+    data: bytes = b"",
+    dst_port: int = 443,
+    flags: int = 0x18,
+    sequence: int = 1,
+    options: bytes = b"",
+    src_port: int = 40000,
+) -> bytes:
     words = 5 + len(options) // 4
-    return struct.pack(">HHI4xH6x", 40000, dst_port, sequence % 2**32, words << 12 | flags) + options + data
+    return struct.pack(">HHI4xH6x", src_port, dst_port, sequence % 2**32, words << 12 | flags) + options + data
 
 
 def udp(data: bytes = b"", dst_port: int = 53) -> bytes:

@@ -6,13 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wirefold.functions.binary import bytes_at, bytes_from, latin1, uint_at
+from wirefold.functions.names import lower_ascii
 
 _DNS_HEADER_BYTES = 12
 # The bytes of one DNS label: as many as the length byte just before them announces, 1 to 63.
 _DNS_LABEL = "|".join(rf"(?<=\x{size:02x}).{{{size}}}" for size in range(1, 64))
 # A name ends with the root label, or with a two-byte pointer to an earlier name.
-_DNS_NAME = rf"(?s)\A(?:.(?:{_DNS_LABEL}))*+(?:\x00|[\xc0-\xff].)"
-_DNS_INTERNET_ADDRESS = b"\x00\x01\x00\x01"
+_DNS_NAME = rf"(?s)\A((?:.(?:{_DNS_LABEL}))*+)(\x00|[\xc0-\xff].)"
+# The type and class of A and CNAME records.
+_DNS_ADDRESS, _DNS_ALIAS = b"\x00\x01\x00\x01", b"\x00\x05\x00\x01"
 # Between a record's name and its data lie its type, class, time to live and the data's length.
 _DNS_RECORD_HEADER_BYTES = 10
 
@@ -44,29 +46,83 @@ def dns_is_response(message: Column) -> Column:
     return uint_at(message, 2) >= 0x80
 
 
-def _after_dns_name(data: Column) -> Column:
-    return bytes_from(data, F.length(F.regexp_substr(latin1(data), F.lit(_DNS_NAME))))
+def _stored_name(message: Column, at: Column, part: int) -> Column:
+    """The name at an offset as it is stored (0), its labels (1) or its ending (2). Empty if it is malformed."""
+    return F.regexp_extract(latin1(bytes_from(message, at)), _DNS_NAME, part)
 
 
-def dns_addresses(message: Column) -> Column:
-    """The numeric IPv4 addresses among the answers to a single question, as far as they were captured whole."""
+def _after_name(message: Column, at: Column) -> Column:
+    return at + F.nullif(F.length(_stored_name(message, at, 0)), F.lit(0))
+
+
+def _expanded_name(message: Column, at: Column, most_pointers: Column) -> Column:
+    """A name's labels in lower case, with its pointers followed. Null if they lead nowhere or in a circle."""
+
+    def follow(state: Column, _: Column) -> Column:
+        labels, ending = (_stored_name(message, state["at"], part) for part in (1, 2))
+        name = F.when(ending != "", F.concat(state["name"], labels))
+        target = F.when(F.length(ending) == 2, uint_at(F.encode(ending, "ISO-8859-1"), 0, 2).bitwiseAND(0x3FFF))
+        return F.when(state["at"].isNull(), state).otherwise(F.struct(name.alias("name"), target.alias("at")))
+
+    start = F.struct(F.lit("").alias("name"), at.alias("at"))
+    hops = F.array_repeat(F.lit(0), most_pointers + 1)
+    return F.aggregate(hops, start, follow, lambda state: F.when(state["at"].isNull(), lower_ascii(state["name"])))
+
+
+def _answer_offsets(message: Column) -> Column:
+    """Where each whole answer record's ``name`` and ``header`` are, up to the first that is cut short or malformed."""
+
+    def locate(at: Column) -> Column:
+        return F.struct(at.alias("name"), _after_name(message, at).alias("header"))
 
     def read_record(state: Column, _: Column) -> Column:
-        rest, found = state["rest"], state["found"]
-        size = uint_at(rest, _DNS_RECORD_HEADER_BYTES - 2, 2)
-        is_whole = F.octet_length(rest) >= _DNS_RECORD_HEADER_BYTES + size
-        is_address = is_whole & (bytes_at(rest, 0, 4) == _DNS_INTERNET_ADDRESS) & (size == 4)
-        with_address = F.array_append(found, uint_at(rest, _DNS_RECORD_HEADER_BYTES, 4))
+        data_at = state["next"]["header"] + _DNS_RECORD_HEADER_BYTES
+        end = data_at + uint_at(message, data_at - 2, 2)
+        advanced = F.struct(locate(end).alias("next"), F.array_append(state["found"], state["next"]).alias("found"))
+        return F.when(end <= F.octet_length(message), advanced).otherwise(state)
+
+    first = locate(_after_name(message, F.lit(_DNS_HEADER_BYTES)) + 4)
+    start = F.struct(first.alias("next"), F.array().cast("array<struct<name: int, header: int>>").alias("found"))
+    count = F.least(uint_at(message, 6, 2), (F.octet_length(message) / _DNS_RECORD_HEADER_BYTES).cast("int"))
+    return F.aggregate(F.array_repeat(F.lit(0), count), start, read_record)["found"]
+
+
+def dns_resolutions(message: Column) -> Column:
+    """The numeric IPv4 ``address`` and the ``ttl`` of each whole answer that resolves a message's single question.
+
+    An address counts if it is given for the asked name, or for a name that a chain of aliases leads to, in whatever
+    order the records stand. Records for other names are ignored, as a resolver ignores them.
+    """
+    most_pointers = F.regexp_count(latin1(message), F.lit(r"[\xc0-\xff]"))
+
+    def name_at(at: Column) -> Column:
+        return _expanded_name(message, at, most_pointers)
+
+    def read(offsets: Column) -> Column:
+        header, data_at = offsets["header"], offsets["header"] + _DNS_RECORD_HEADER_BYTES
+        kind, size = bytes_at(message, header, 4), uint_at(message, data_at - 2, 2)
         return F.struct(
-            _after_dns_name(bytes_from(rest, _DNS_RECORD_HEADER_BYTES + size)).alias("rest"),
-            F.when(is_address, with_address).otherwise(found).alias("found"),
+            name_at(offsets["name"]).alias("owner"),
+            F.when(kind == _DNS_ALIAS, name_at(data_at)).alias("target"),
+            F.when((kind == _DNS_ADDRESS) & (size == 4), uint_at(message, data_at, 4)).alias("address"),
+            uint_at(message, header + 4, 4).alias("ttl"),
         )
 
-    answers = bytes_from(_after_dns_name(bytes_from(message, _DNS_HEADER_BYTES)), 4)
-    start = F.struct(_after_dns_name(answers).alias("rest"), F.array().cast("array<long>").alias("found"))
-    count = F.least(uint_at(message, 6, 2), (F.octet_length(message) / _DNS_RECORD_HEADER_BYTES).cast("int"))
-    walked = F.aggregate(F.array_repeat(F.lit(0), count), start, read_record)
-    return F.when(uint_at(message, 4, 2) == 1, walked["found"])
+    def resolving(records: Column) -> Column:
+        def owned_by(names: Column) -> Column:
+            return F.filter(records, lambda answer: F.array_contains(names, answer["owner"]))
+
+        def widen(state: Column, _: Column) -> Column:
+            fresh = F.array_except(F.array_compact(owned_by(state["fresh"])["target"]), state["known"])
+            return F.struct(fresh.alias("fresh"), F.concat(state["known"], fresh).alias("known"))
+
+        asked = F.array(name_at(F.lit(_DNS_HEADER_BYTES)))
+        start = F.struct(asked.alias("fresh"), asked.alias("known"))
+        aliases = F.array_compact(records["target"])
+        answers = F.aggregate(aliases, start, widen, lambda state: owned_by(state["known"]))
+        return F.filter(answers, lambda answer: answer["address"].isNotNull())
+
+    return F.when(uint_at(message, 4, 2) == 1, _apply_in_turn(F.transform(_answer_offsets(message), read), resolving))
 
 
 def _is_http_request(payload: Column) -> Column:

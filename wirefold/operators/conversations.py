@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from wirefold.functions import payloads
 from wirefold.functions.addresses import ipv4_text
+from wirefold.functions.flags import flag_bits, is_opening
 from wirefold.functions.names import lower_ascii
-from wirefold.operators.columns import evaluate_once, named
+from wirefold.functions.times import SECOND, micros, slot_of
+from wirefold.operators.columns import evaluate_once, named, record
 from wirefold.operators.connections import requests_and_replies
 from wirefold.operators.frames import dns_questions
-from wirefold.operators.ordering import first_replies
-from wirefold.schemas import ENDPOINTS
+from wirefold.operators.ordering import first_replies, with_running_max
+from wirefold.schemas import ENDPOINTS, PAIR
+from wirefold.session import checkpoint
 
 
 def resolved_names(headers: DataFrame) -> DataFrame:
     """One row per asked name and IPv4 address that a response gave for it, also by way of aliases."""
-    addresses = F.array_distinct(payloads.dns_addresses(F.col("payload")))
+    addresses = F.array_distinct(payloads.dns_resolutions(F.col("payload"))["address"])
     figures = named(
         response_count=F.count("*"),
         client_count=F.count_distinct("dst_ip"),
@@ -37,6 +40,38 @@ def resolved_names(headers: DataFrame) -> DataFrame:
     )
 
 
+def named_connections(headers: DataFrame) -> DataFrame:
+    """Each IPv4 connection opening with the ``name`` that its own client last had resolved to its destination.
+
+    ``status`` is 'fresh' while ``age_us`` is within that answer's time to live, else 'expired', and 'no_lookup' if
+    there was none. This is an as-of join: lookups and openings are sorted together and never paired up.
+    """
+    ipv4 = headers.where(F.col("ip_version") == 4)
+    answer = record(
+        frame_time="frame_time", frame_id="frame_id", ttl="resolution.ttl", name=lower_ascii(F.col("dns_query"))
+    )
+    lookups = (
+        dns_questions(ipv4)
+        .where(F.col("is_response") & (F.col("dns_query") != ""))
+        .withColumn("resolution", F.explode(payloads.dns_resolutions(F.col("payload"))))
+        .select("frame_time", *named(src_ip="dst_ip", dst_ip=ipv4_text(F.col("resolution.address")), answer=answer))
+    )
+    opening = ("frame_id", "frame_time", *PAIR, "dst_port")
+    openings = ipv4.where(is_opening(flag_bits(F.col("tcp_flags")))).select(*opening)
+    events = checkpoint(openings.unionByName(lookups, allowMissingColumns=True))
+
+    latest = F.col("latest")
+    traced = with_running_max(
+        events.withColumn("is_opening", F.col("answer").isNull()),
+        PAIR, slot_of("frame_time", 10 * SECOND), ["frame_time", "is_opening"],
+        latest=F.col("answer"),
+    )
+    age = F.unix_micros("frame_time") - F.unix_micros(latest["frame_time"])
+    status = F.when(latest.isNull(), "no_lookup").when(age <= latest["ttl"] * micros(SECOND), "fresh")
+    verdict = named(name=latest["name"], age_us=age, status=status.otherwise("expired"))
+    return traced.where("is_opening").select(*opening, *verdict)
+
+
 def http_health(headers: DataFrame, timeout: timedelta = timedelta(seconds=30)) -> DataFrame:
     """Per IPv4 server and port, how many HTTP requests succeeded, failed or got no answer within ``timeout``."""
     payload, status = F.col("payload"), F.col("reply")

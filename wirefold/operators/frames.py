@@ -66,6 +66,12 @@ def _locate_layers(frames: DataFrame) -> DataFrame:
     return evaluate_once(located, "ip_version", "ip_at", "transport", "transport_at", "is_damaged")
 
 
+def tcp_header_bytes() -> Column:
+    """The length of a TCP frame's header with its options."""
+    words = F.shiftright(uint_at(F.col("frame_bytes"), F.col("transport_at") + 12), 4)
+    return F.greatest(words * 4, F.lit(_TCP_HEADER_BYTES))
+
+
 def extract_headers(frames: DataFrame, counts: Observation | str | None = None) -> DataFrame:
     """Add the header fields and ``payload`` to each frame, and drop frames whose headers are damaged.
 
@@ -77,27 +83,31 @@ def extract_headers(frames: DataFrame, counts: Observation | str | None = None)
     if counts is not None:
         located = located.observe(counts, *named(frames=F.count("*"), rejected_frames=F.count_if("is_damaged")))
 
-    frame, transport_at = F.col("frame_bytes"), F.col("transport_at")
-    is_tcp, is_udp = F.col("transport") == "TCP", F.col("transport") == "UDP"
-
-    def ipv4_field(offset: int, count: int) -> Column:
-        return F.when(F.col("ip_version") == 4, uint_at(frame, F.col("ip_at") + offset, count))
-
+    frame, ip_at, transport_at = F.col("frame_bytes"), F.col("ip_at"), F.col("transport_at")
+    is_v4, is_tcp, is_udp = F.col("ip_version") == 4, F.col("transport") == "TCP", F.col("transport") == "UDP"
+
+    # Each word of the headers is turned into a number once, and its fields are masked out of that.
+    words = {
+        "src_ip": F.when(is_v4, uint_at(frame, ip_at + 12, 4)),
+        "dst_ip": F.when(is_v4, uint_at(frame, ip_at + 16, 4)),
+        "_ttl_and_protocol": F.when(is_v4, uint_at(frame, ip_at + 8, 2)),
+        "_ports": F.when(is_tcp | is_udp, uint_at(frame, transport_at, 4)),
+    }
     flag_digits = F.lower(F.substring(F.hex(bytes_at(frame, transport_at + 12, 2)), 2, 3))
-    tcp_bytes = F.greatest(F.shiftright(uint_at(frame, transport_at + 12), 4) * 4, F.lit(_TCP_HEADER_BYTES))
+    header_bytes = F.when(is_tcp, tcp_header_bytes()).when(is_udp, _UDP_HEADER_BYTES)
     fields = {
         "length": F.col("wire_length"),
-        "src_ip": ipv4_field(12, 4),
-        "dst_ip": ipv4_field(16, 4),
-        "protocol": ipv4_field(9, 1).cast("string"),
-        "ttl": ipv4_field(8, 1),
-        "src_port": F.when(is_tcp | is_udp, uint_at(frame, transport_at, 2)),
-        "dst_port": F.when(is_tcp | is_udp, uint_at(frame, transport_at + 2, 2)),
+        "src_ip": ipv4_text(F.col("src_ip")),
+        "dst_ip": ipv4_text(F.col("dst_ip")),
+        "protocol": F.col("_ttl_and_protocol").bitwiseAND(0xFF).cast("string"),
+        "ttl": F.shiftright("_ttl_and_protocol", 8),
+        "src_port": F.shiftright("_ports", 16).cast("int"),
+        "dst_port": F.col("_ports").bitwiseAND(0xFFFF).cast("int"),
         "tcp_flags": F.when(is_tcp, F.concat(F.lit("0x0"), flag_digits)),
-        "payload": bytes_from(frame, transport_at + F.when(is_tcp, tcp_bytes).when(is_udp, _UDP_HEADER_BYTES)),
+        "payload": bytes_from(frame, transport_at + header_bytes),
     }
-    headers = located.where(~F.col("is_damaged")).drop("is_damaged").withColumns(fields)
-    return headers.withColumns({name: ipv4_text(F.col(name)) for name in ("src_ip", "dst_ip")})
+    headers = located.where(~F.col("is_damaged")).withColumns(words).withColumns(fields)
+    return headers.drop("is_damaged", "_ttl_and_protocol", "_ports")
 
 
 def _dns_message() -> Column:

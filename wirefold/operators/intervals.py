@@ -12,6 +12,14 @@ def _block_at(position: Column, level: Column) -> Column:
     return F.call_function("shiftright", position, level)
 
 
+def per_block(intervals: DataFrame, bits: int | Column, name: str) -> DataFrame:
+    """One row for each block of ``2 ** bits`` positions that an interval touches, clipped to that block."""
+    start, end, block, bits = F.col("start"), F.col("end"), F.col(name), F.lit(bits)
+    low, high = (F.call_function("shiftleft", edge, bits) for edge in (block, block + 1))
+    blocks = F.explode(F.sequence(_block_at(start, bits), _block_at(end - 1, bits)))
+    return intervals.withColumn(name, blocks).withColumns({"start": F.greatest(start, low), "end": F.least(end, high)})
+
+
 def _aligned_blocks(intervals: DataFrame, keys: Sequence[str], levels: Column) -> DataFrame:
     """Cut each interval into aligned blocks of ``2 ** level`` positions, at most two per level."""
     level, left, right = F.col("level"), F.col("left"), F.col("right")

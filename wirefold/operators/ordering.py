@@ -114,3 +114,27 @@ def first_replies(events: DataFrame, keys: Sequence[str], timeout: timedelta) ->
         .where(F.col("is_request") & (F.col("slot") == own_slot))
         .select(*keys, "at", *named(reply=F.when(in_time, reply), wait=F.when(in_time, F.col("wait"))))
     )
+
+
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], /, **values: Column
+) -> DataFrame:
+    """Add the greatest of each value in the row's group so far, its own included, by an ``order`` without nulls.
+
+    ``block`` must not fall along that order. Each block is sorted on its own, behind one row that carries the maxima
+    of all earlier blocks, so the group's own window sees only one row per block. ``rows`` are read twice.
+    """
+    blocked = rows.withColumns({**values, "_block": block, "_is_own": F.lit(True)})
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(F.max(name).alias(name) for name in values))
+        .withColumns({name: F.max(name).over(earlier) for name in values})
+    )
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocked.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(so_far) for name in values})
+        .where("_is_own")
+        .drop("_block", "_is_own")
+    )

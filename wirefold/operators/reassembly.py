@@ -1,143 +1,192 @@
-"""Rejoining TCP segments to read HTTP hosts and TLS server names that are split across frames."""
+"""Rejoining TCP segments to read HTTP hosts and TLS server names that are split across frames.
+
+A run's segments are sorted by position and trimmed to *pieces* that do not overlap. Window functions mark gaps, ends
+of heads and possible starts, which gives each piece to one request at most. The work is linear in the segments.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirefold.functions import payloads
 from wirefold.functions.binary import bytes_at, bytes_from, latin1, uint_at
 from wirefold.functions.flags import SYN
-from wirefold.functions.times import MINUTE, floor_div, micros
 from wirefold.operators.columns import evaluate_once, named, record
-from wirefold.operators.frames import IPV6_HEADER_BYTES
-from wirefold.operators.joins import lookup_table
+from wirefold.operators.joins import join_summary, lookup_table
+from wirefold.operators.ordering import with_running_max
+from wirefold.operators.tcp import RUN, RUN_PAUSE, STREAM, in_runs, tcp_segments
 from wirefold.schemas import ENDPOINTS
 from wirefold.session import checkpoint
 
-_SEQUENCE_SPACE = 1 << 32
-# Four times the largest TLS record, and more than web servers accept as request headers.
-_DEPTH_BITS = 16
-_NEIGHBOURHOOD = ("sensor", "stream", "block", "slot")
-
 # The start of a request, which may break off at any byte.
 _HTTP_START = r"\A[A-Z-]++(?:\z| \S*+(?:\z| (?:HTTP/1\.[01]\r\n|[HTP/.01\r]{0,9}\z)))"
 _TLS_START = r"(?s)\A\x16(?:\z|\x03(?:.{0,3}\z|.{3}\x01))"
+_AFTER_METHOD = r"(?<=[A-Z-]) \S++ HTTP/1\.[01]\r\n"
+_METHOD_LETTERS = "-ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# The methods of RFC 9110 and RFC 5789.
+_USUAL_METHODS = ("CONNECT", "DELETE", "GET", "HEAD", "OPTIONS", "PATCH", "POST", "PUT", "TRACE")
+# Bytes that no HTTP head may hold.
+_CONTROL_BYTE = r"[\x00-\x08\x0b\x0c\x0e-\x1f]"
 
+# Runs are sorted in blocks of a megabyte. Each also sees the segments within a few bytes of its borders.
+_BLOCK_BITS = 20
+_CONTEXT_BYTES = 6
 
-def _segments(headers: DataFrame) -> DataFrame:
-    """TCP frames that carry data, with their one-way ``stream``, ``sequence`` number and unpadded ``data``."""
-    frame, ip_at, transport_at = F.col("frame_bytes"), F.col("ip_at"), F.col("transport_at")
-    is_v4 = F.col("ip_version") == 4
-    addresses = F.when(is_v4, bytes_at(frame, ip_at + 12, 8)).otherwise(bytes_at(frame, ip_at + 8, 32))
-    # Senders that leave segmentation to the network card are captured with an IP length of 0.
-    declared = F.nullif(uint_at(frame, ip_at + F.when(is_v4, 2).otherwise(4), 2), F.lit(0))
-    ip_end = ip_at + declared + F.when(is_v4, 0).otherwise(IPV6_HEADER_BYTES)
-    padding = F.greatest(F.octet_length(frame) - ip_end, F.lit(0))
-    has_syn = uint_at(frame, transport_at + 13).bitwiseAND(SYN) != 0
-    sequence = uint_at(frame, transport_at + 4, 4) + has_syn.cast("int")
-    segments = headers.where(F.col("transport") == "TCP").withColumn(
-        "data", bytes_at(F.col("payload"), 0, F.octet_length("payload") - padding)
-    )
-    position = {
-        "stream": F.concat(addresses, bytes_at(frame, transport_at, 4)),
-        "sequence": sequence % _SEQUENCE_SPACE,
-        "at": F.unix_micros("frame_time"),
-    }
-    return evaluate_once(segments, "data").where(F.octet_length("data") > 0).withColumns(position)
 
+def _starts_http(data: Column) -> Column:
+    return bytes_at(data, 0, 1).between(b"-", b"Z") & latin1(data).rlike(_HTTP_START)
 
-def _starts_request(data: Column) -> Column:
-    first = bytes_at(data, 0, 1)
-    is_http = first.between(b"-", b"Z") & latin1(data).rlike(_HTTP_START)
-    return is_http | ((first == b"\x16") & latin1(bytes_at(data, 0, 6)).rlike(_TLS_START))
 
+def _starts_tls(data: Column) -> Column:
+    return (bytes_at(data, 0, 1) == b"\x16") & latin1(bytes_at(data, 0, _CONTEXT_BYTES)).rlike(_TLS_START)
 
-def _is_complete(data: Column) -> Column:
-    """Whether the bytes reach the end of the first TLS record or of the HTTP headers."""
-    record_end = payloads.TLS_RECORD_HEADER_BYTES + F.coalesce(uint_at(data, 3, 2), F.lit(0))
-    is_tls = bytes_at(data, 0, 1) == b"\x16"
-    return F.when(is_tls, F.octet_length(data) >= record_end).otherwise(F.contains(data, F.lit(b"\r\n\r\n")))
 
+def _record_bytes(data: Column) -> Column:
+    return payloads.TLS_RECORD_HEADER_BYTES + F.zeroifnull(uint_at(data, 3, 2))
 
-def _continuations(unfinished: DataFrame, segments: DataFrame, timeout: timedelta) -> DataFrame:
-    """For each unfinished request's frame, the segments that follow it, one per ``offset`` from its start."""
-    reach, blocks = micros(timeout), _SEQUENCE_SPACE >> _DEPTH_BITS
-    block, slot = F.shiftright("sequence", _DEPTH_BITS), floor_div(F.col("at"), reach)
-    wanted = (
-        unfinished.withColumn("block", F.explode(F.array(block, (block + 1) % blocks)))
-        .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        .select(*_NEIGHBOURHOOD, "frame_id", *named(start="sequence", started="at"))
+
+def _request(data: Column, segment_count: Column) -> Column:
+    """What some bytes say about the request that they start."""
+    is_tls = bytes_at(data, 0, 1) == b"\x16"
+    method = payloads.http_method(data)
+    return record(
+        app_protocol=F.when(payloads.is_client_hello(data), "TLS").when(method.isNotNull(), "HTTP"),
+        http_method=method,
+        host=F.coalesce(payloads.http_host(data), payloads.tls_server_name(data)),
+        segment_count=segment_count,
+        is_complete=F.when(is_tls, F.octet_length(data) >= _record_bytes(data)).otherwise(
+            F.contains(data, F.lit(b"\r\n\r\n"))
+        ),
     )
-    # Of retransmissions and copied frames, the longest is kept.
-    longest = F.max(record(size=F.octet_length("data"), at="at", data="data")).alias("longest")
-    nearby = (
-        segments.withColumns({"block": block, "slot": slot})
-        .join(lookup_table(wanted.select(*_NEIGHBOURHOOD).distinct()), list(_NEIGHBOURHOOD), "semi")
-        .groupBy(*_NEIGHBOURHOOD, "sequence")
-        .agg(longest)
-        .select(*_NEIGHBOURHOOD, "sequence", "longest.at", "longest.data")
+
+
+def _pieces(segments: DataFrame) -> DataFrame:
+    """What each segment adds to its run, from the position ``since`` on, with the marks that its neighbours give it.
+
+    Of segments that start at the same byte, the longest counts and then the earliest.
+    """
+    start, data, since = F.col("start"), F.col("data"), F.col("since")
+    end = start + F.octet_length(data)
+    blocks = F.sequence(*(F.shiftright(edge, _BLOCK_BITS) for edge in (start - _CONTEXT_BYTES, end + _CONTEXT_BYTES)))
+    in_order = Window.partitionBy(*RUN, "block").orderBy(start)
+    covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def neighbours(offsets: range, part: Column) -> Column:
+        return F.concat(*(F.coalesce(F.lead(part, offset).over(in_order), F.lit(b"")) for offset in offsets))
+
+    behind, ahead = F.col("behind"), F.col("ahead")
+    context = {
+        "behind": neighbours(range(-4, 0), F.substring(data, -4, 4)),
+        "ahead": neighbours(range(_CONTEXT_BYTES), bytes_at(data, 0, _CONTEXT_BYTES)),
+        "after_binary": F.lag(latin1(data).rlike(_CONTROL_BYTE)).over(in_order),
+    }
+    after_gap = ~since.eqNullSafe(F.col("covered"))
+    marks = named(
+        after_gap=after_gap,
+        after_break=after_gap | F.col("after_binary") | (F.substring(behind, -4, 4) == b"\r\n\r\n"),
+        may_open=(since == start) & _starts_http(data),
+        hello_end=F.when((since == start) & _starts_tls(ahead), start + _record_bytes(ahead)),
     )
-    offset = F.pmod(F.col("sequence") - F.col("start"), F.lit(_SEQUENCE_SPACE))
     return (
-        wanted.join(nearby, list(_NEIGHBOURHOOD))
-        .where(offset.between(1, (1 << _DEPTH_BITS) - 1) & (F.abs(F.col("at") - F.col("started")) <= reach))
-        .groupBy("frame_id", offset.cast("int").alias("offset"))
-        .agg(longest)
-        .groupBy("frame_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "longest.data"))).alias("pieces"))
+        segments.groupBy(*RUN, start)
+        .agg(F.min(record(shortness=-F.octet_length(data), at="at", data=data))["data"].alias("data"))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("covered", covered)
+        .withColumn("since", F.greatest(start, "covered"))
+        .where(since < end)
+        .withColumn("data", bytes_from(data, (since - start).cast("int")))
+        .withColumns(context)
+        .where(F.col("block") == F.shiftright(start, _BLOCK_BITS))
+        .select(*RUN, "block", start, since, data, *marks)
     )
 
 
-def _extend(joined: Column, piece: Column) -> Column:
-    """Append what a piece adds to the bytes so far, unless they are complete or a gap comes before it."""
-    known = F.octet_length(joined["data"]) - piece["offset"]
-    extended = record(
-        data=F.concat(joined["data"], bytes_from(piece["data"], known)),
-        offsets=F.array_append(joined["offsets"], piece["offset"]),
+def _heads(pieces: DataFrame) -> DataFrame:
+    """One row of ``pieces`` per TLS hello, and per stretch of text from its first possible start to its end."""
+    start, hello = F.col("start"), F.col("hello")
+    traced = with_running_max(
+        pieces, RUN, F.col("block"), ["start"],
+        gap=F.when(F.col("after_gap"), start),
+        paragraph=F.when(F.col("after_break"), start),
+        opening=F.when(F.col("may_open"), start),
+        hello=F.when(F.col("hello_end").isNotNull(), record(start=start, end="hello_end")),
     )
-    adds_bytes = (known >= 0) & (known < F.octet_length(piece["data"]))
-    return F.when(adds_bytes & ~_is_complete(joined["data"]), extended).otherwise(joined)
+    in_hello = (hello["start"] >= F.col("gap")) & (F.col("since") < hello["end"])
+    head = F.when(in_hello, hello["start"]).when(F.col("opening") >= F.col("paragraph"), F.col("paragraph"))
+    piece = record(start=start, may_open="may_open", text=latin1(F.col("data")))
+    members = traced.withColumn("head", head).dropna(subset="head")
+    return members.groupBy(*RUN, "head").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
 
-def reassemble_requests(headers: DataFrame, timeout: timedelta = MINUTE) -> DataFrame:
-    """One row per frame that starts an HTTP request or a TLS ClientHello, read across TCP segments.
+def _rejoined(heads: DataFrame) -> DataFrame:
+    """The ``start`` of every segment of a split request, and for the first of them the ``whole`` request.
 
-    Segments may arrive out of order, twice or overlapping, within ``timeout`` of the first. ``host`` is the
-    Host header or the server name. ``is_complete`` is false if a segment is missing or the request's head
-    exceeds 64 KiB. Only the segments around requests that are split are ever shuffled.
+    Several segments may look like the start: a method can be split, and a body can end in capitals. The first request
+    line of the text is given to the segment that makes a usual method of it, or else to the earliest.
     """
-    segments = _segments(headers)
-    identity = ("frame_id", "sensor", "frame_time", *ENDPOINTS)
-    starts = checkpoint(
-        segments.where(_starts_request(F.col("data"))).select(*identity, "stream", "sequence", "at", "data")
-    )
-    unfinished = starts.where(~_is_complete(F.col("data")))
-    alone = record(data="data", offsets=F.array().cast("array<int>"))
-    rejoined = checkpoint(
-        unfinished.join(_continuations(unfinished, segments, timeout), "frame_id", "left")
-        .withColumn("joined", F.coalesce(F.aggregate("pieces", alone, _extend), alone))
-        .drop("pieces")
-    )
+    pieces, before = F.col("pieces"), F.col("before")
+    text = F.array_join(pieces["text"], "")
 
-    # A request that is split inside its method leaves a remainder that looks like a request of its own.
-    absorbed = rejoined.withColumn("offset", F.explode("joined.offsets")).select(
-        "sensor", "stream", ((F.col("sequence") + F.col("offset")) % _SEQUENCE_SPACE).alias("sequence")
-    )
-    data = F.col("joined.data")
-    fields = named(
-        app_protocol=F.when(payloads.is_client_hello(data), "TLS").otherwise("HTTP"),
-        http_method=payloads.http_method(data),
-        host=F.coalesce(payloads.http_host(data), payloads.tls_server_name(data)),
-        segment_count=F.size("joined.offsets") + 1,
-        is_complete=_is_complete(data),
-    )
-    return (
-        starts.where(_is_complete(F.col("data")))
-        .withColumn("joined", alone)
-        .unionByName(rejoined)
-        .select(*identity, "stream", "sequence", *fields)
-        .where((F.col("app_protocol") == "TLS") | F.col("http_method").isNotNull())
-        .join(absorbed.distinct(), ["sensor", "stream", "sequence"], "anti")
-        .select(*identity, "app_protocol", "http_method", "host", "segment_count", "is_complete")
+    def method_length(piece: Column) -> Column:
+        return (F.col("method_end") - piece["start"]).cast("int")
+
+    def is_possible(piece: Column) -> Column:
+        return piece["may_open"] & method_length(piece).between(1, F.col("capitals"))
+
+    def is_usual(piece: Column) -> Column:
+        return is_possible(piece) & F.right("ending", method_length(piece)).isin(*_USUAL_METHODS)
+
+    def is_whole_line(piece: Column) -> Column:
+        return piece["may_open"] & piece["text"].contains("\n")
+
+    line = {
+        "method_end": pieces[0]["start"] + F.length(before),
+        "capitals": F.length(before) - F.length(F.rtrim(before, F.lit(_METHOD_LETTERS))),
+        "ending": F.right(before, F.lit(max(map(len, _USUAL_METHODS)) + 1)),
+    }
+    choices = (F.get(F.filter(pieces, test), 0)["start"] for test in (is_usual, is_possible, is_whole_line))
+    first = F.when(pieces[0]["may_open"], F.coalesce(*choices)).otherwise(pieces[0]["start"])
+    up_to_method_end = F.left(text, F.regexp_instr(text, F.lit(_AFTER_METHOD)) - 1)
+    located = evaluate_once(heads.withColumn("before", up_to_method_end).withColumns(line), *line)
+    requests = (
+        evaluate_once(located.withColumn("first", first), "first")
+        .withColumn("pieces", F.filter(pieces, lambda piece: piece["start"] >= F.col("first")))
+        .where(F.size(pieces) > 1)
+        .withColumn("data", F.encode(text, "ISO-8859-1"))
+        .select(*RUN, "first", *named(starts=pieces["start"], whole=_request(F.col("data"), F.size(pieces))))
+        .withColumn("start", F.explode("starts"))
     )
+    return requests.select(*RUN, "start", F.when(F.col("start") == F.col("first"), F.col("whole")).alias("whole"))
+
+
+def reassemble_requests(headers: DataFrame, pause: timedelta = RUN_PAUSE) -> DataFrame:
+    """One row per frame that starts an HTTP request or a TLS ClientHello, read across TCP segments.
+
+    Segments may arrive out of order, twice or overlapping. A request is followed, however long or slow it is, until
+    its head ends, a segment is missing or the stream rests for longer than ``pause``. ``is_complete`` tells the
+    first case from the others. ``host`` is the Host header or the server name. Only the streams that hold a split
+    request are ever shuffled.
+    """
+    data, payload = F.col("data"), F.col("payload")
+    has_syn = uint_at(F.col("frame_bytes"), F.col("transport_at") + 13).bitwiseAND(SYN) != 0
+    content = {
+        "data": F.coalesce(bytes_at(payload, 0, F.col("size")), payload),
+        "sequence": F.col("sequence") + has_syn.cast("int"),
+    }
+    segments = evaluate_once(tcp_segments(headers).withColumns(content), "data").where(F.octet_length(data) > 0)
+    identity = ("frame_id", "sensor", "frame_time", *ENDPOINTS)
+    is_start = _starts_http(data) | _starts_tls(data)
+    starts = checkpoint(segments.where(is_start).select(*identity, "stream", _request(data, F.lit(1)).alias("alone")))
+
+    split = lookup_table(starts.where("NOT alone.is_complete").select(*STREAM).distinct())
+    needed = (*STREAM, "frame_id", "at", "sequence", data, *named(size=F.octet_length(data), is_start=is_start))
+    placed = in_runs(segments.join(split, list(STREAM), "semi").select(*needed), pause)
+    rejoined = _rejoined(_heads(checkpoint(_pieces(placed))))
+    parts = join_summary(placed.where("is_start"), rejoined, [*RUN, "start"]).select("frame_id", "whole", "is_start")
+
+    # A frame that only looks like a start, but lies inside another request, has no request of its own.
+    is_absorbed = F.col("is_start").isNotNull() & F.col("whole").isNull()
+    request = F.when(F.col("alone.is_complete"), F.col("alone")).otherwise(F.coalesce("whole", "alone"))
+    found = starts.join(parts, "frame_id", "left").where(~is_absorbed).withColumn("request", request)
+    return found.select(*identity, "request.*").dropna(subset="app_protocol")
