@@ -29,6 +29,15 @@ DECODINGS = [
     (b'{"length": 1, "length": "1", "ttl": "x", "ttl": 3}', (None, 3, None)),
     (b'{"Length": 1, "other": {"length": 2}, "src_ip": 6.5}', (None, None, "6.5")),
     (b'{"src_ip": {"a":[true]}}', (None, None, '{"a":[true]}')),
+    (b'{"src_ip": 6.10}', (None, None, "6.10")),
+    (b'{"src_ip" : 1e3 , "ttl": 2}', (None, 2, "1e3")),
+    (b'{"src_ip":12345678901234567890.123}', (None, None, "12345678901234567890.123")),
+    (b'{"src_ip": "\\"src_ip\\": 1.50"}', (None, None, '"src_ip": 1.50')),
+    (b'{"length": {"a": 1, "a": 2}, "ttl": 3, "src_ip": "1.2.3.4"}', (None, 3, "1.2.3.4")),
+    (b'{"length": %s, "ttl": 3, "src_ip": %s}' % (b"9" * 1200, b"8" * 1200), (None, 3, "8" * 1200)),
+    (b'{"%s": 1, "ttl": 3, "src_ip": "%s"}' % (b"k" * 60_000, b"7" * 60_000), (None, 3, "7" * 60_000)),
+    (b'{"_end_of_record": "x", "length": 5} junk }', NOTHING),
+    (b'{"length": 1, "src_ip": 06.10}', NOTHING),
     (b'[{"length": 1}]', NOTHING),
     (b'{"length": 1} trailing', NOTHING),
     (b'{"length": 1}{"length": 2}', NOTHING),
@@ -64,6 +73,7 @@ def test_validation_names_the_first_failing_check(spark):
         b" ": "not_object",
         b"[]": "not_object",
         b'{"ttl": "64"}': "wrong_type",
+        b'{"length": [{"a": 1, "a": 2}], "src_ip": "1.2.3.4"}': "wrong_type",
         b" { } ": "bad_time",
         timed + b'"length": null, "src_ip": "x"}': "no_length",
         timed + b'"length": 1, "dst_ip": "10.0.0.01"}': "bad_address",

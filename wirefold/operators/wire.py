@@ -1,5 +1,6 @@
 """The wire record: one packet as a flat UTF-8 JSON object that leaves out absent fields."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,26 @@ from wirefold.schemas import PACKET_FIELDS, WIRE_FIELDS, WIRE_RECORD
 
 _JSON_SPACE = " \t\r\n"
 _EMPTY_OBJECT = rf"\A[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*\z"
-_END_MARK = "_end_of_record"
+# No sender can guess this key, so no message can hold it.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 _FAULT = "_parse_fault"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
+_TEXT_KEYS = "|".join(field.name for field in WIRE_RECORD if field.dataType == T.StringType())
+# A number under a text key that the parser would spell differently: with a fraction, an exponent or very many digits.
+_RESPELLED_NUMBER = (
+    rf':(?<=["\s]:)(?=\s*+(?:-0|-?\d++[.eE]|-?\d{{99}}))(?<=[^\\]"(?:{_TEXT_KEYS})"\s{{0,99}}:)'
+    rf"[{_JSON_SPACE}]*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+# The parser gives up on a whole message at a number of over 1,000 digits or a key of over 50,000 characters.
+_PARSER_LIMIT = 1000
+_OVERLONG_TOKEN = (
+    r'(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){99,}+(")(?=\s*+:)'
+    r'|("(?:[^"\\]++|\\.)*+"?)|(\d{99})\d++'
+)
 
 
 def _with_end_mark(value: Column) -> Column:
@@ -37,6 +51,17 @@ def _with_end_mark(value: Column) -> Column:
     return F.try_validate_utf8(marked)
 
 
+def _parsable(text: Column) -> Column:
+    """The text with the same fields, in a form in which the parser keeps every one as it is.
+
+    Numbers that stand for text are quoted. Overlong keys, which are unknown, and overlong numbers, which fit no
+    field, are shortened.
+    """
+    quoted = F.regexp_replace(text, _RESPELLED_NUMBER, ':"$1"')
+    shortened = F.regexp_replace(quoted, _OVERLONG_TOKEN, "$1$2$3$4")
+    return F.when(F.octet_length(text) > _PARSER_LIMIT, shortened).otherwise(quoted)
+
+
 def _parse(text: Column, fields: Sequence[T.StructField]) -> Column:
     marks = [T.StructField(name, T.StringType()) for name in (_END_MARK, _FAULT)]
     return F.from_json(text, T.StructType([*fields, *marks]), _STRICT_JSON)
@@ -50,20 +75,30 @@ def _is_mistyped(value: Column) -> Column:
 def _inspect(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the wire fields, ``is_object`` and ``has_wrong_type``.
 
-    Sound messages are parsed once. The few that the typed parse finds fault with are parsed again with
-    untyped numbers, which tells a mistyped field from broken JSON.
+    Sound messages are parsed once. The few that the typed parse finds fault with are parsed again with untyped
+    numbers, which tells a mistyped field from broken JSON. That parse refuses a value with repeated keys of its own,
+    so whatever it refuses is read a last time as plain text.
     """
     numbers = [name for name in fields if WIRE_RECORD[name].dataType == T.IntegerType()]
-    text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
-    second_parse = _parse(text, [T.StructField(name, T.VariantType()) for name in numbers])
+    text, typed, untyped, plain = map(F.col, ("_text", "_typed", "_untyped", "_plain"))
+
+    def parse_again(failed: Column, data_type: T.DataType) -> Column:
+        return F.when(failed[_FAULT].isNotNull(), _parse(text, [T.StructField(name, data_type) for name in numbers]))
+
+    def is_mistyped(name: str) -> Column:
+        differs = plain[name].isNotNull() & ~plain[name].eqNullSafe(typed[name].cast("string"))
+        return F.when(plain.isNull(), _is_mistyped(untyped[name])).otherwise(differs)
+
     value = F.col("message_value").cast("binary")
     parsed = (
         messages.withColumn("_text", _with_end_mark(value))
+        .withColumn("_text", _parsable(text))
         .withColumn("_typed", _parse(text, [WIRE_RECORD[name] for name in fields]))
-        .withColumn("_untyped", F.when(typed[_FAULT].isNotNull(), second_parse))
+        .withColumn("_untyped", parse_again(typed, T.VariantType()))
+        .withColumn("_plain", parse_again(untyped, T.StringType()))
     )
-    is_object = typed[_END_MARK].isNotNull() & untyped[_FAULT].isNull()
-    mistyped = {name: _is_mistyped(untyped[name]) for name in numbers}
+    is_object = typed[_END_MARK].isNotNull() & plain[_FAULT].isNull()
+    mistyped = {name: is_mistyped(name) for name in numbers}
     values = {
         name: F.when(is_object & ~mistyped[name] if name in mistyped else is_object, typed[name])
         for name in fields
