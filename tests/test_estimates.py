@@ -191,3 +191,10 @@ def test_the_forecast_counts_idle_hours_and_ignores_the_day_itself(spark):
     found = rows_of(forecast_day(table(spark, TRAFFIC_STATS, rows), day).orderBy("hour_start"))
     assert len(found) == 24
     assert found[:2] == [("HTTPS", day, 77, 20.0), ("HTTPS", at("01:00"), 0, 0.0)]
+
+
+def test_the_forecast_learns_from_all_history_and_a_restarted_clock_does_not_drown_it(spark):
+    day = at("00:00")
+    rows = [flow_minute(day - back * DAY, packet_count=5 if back <= 30 else 50) for back in range(1, 101)]
+    rows.append(flow_minute(at("00:00", "1970-01-01")))
+    assert ("HTTPS", day, 0, 50.0) in rows_of(forecast_day(table(spark, TRAFFIC_STATS, rows), day))

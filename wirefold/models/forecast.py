@@ -2,47 +2,44 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import DAY, HOUR, as_utc, floor_div, instant, micros
-from wirefold.operators.columns import named
+from wirefold.functions.times import DAY, HOUR, WEEK, as_utc, floor_div, instant, micros
+from wirefold.operators.columns import named, one_row_each, record, sum_or_zero
 
 _HOURS_PER_DAY = DAY // HOUR
 
 
-def forecast_day(stats: DataFrame, day_start: datetime, history_days: int = 28) -> DataFrame:
+def forecast_day(stats: DataFrame, day_start: datetime) -> DataFrame:
     """The forecast and the actual packets of each known service, for the 24 hours from ``day_start``.
 
-    An hour's forecast is the median of the same hour on the days before, since the service first appeared.
-    Idle hours count as 0. Unlike a mean, a median is not thrown by a flood or a bulk upload.
+    An hour's forecast is the median of the same hour on all days before, since the service first appeared. Unlike a
+    mean, a median is not thrown by a flood or a bulk upload. Idle hours and days count as 0, but a silence of over a
+    week counts as one week, or a single clock that restarted in 1970 would outvote all real traffic.
     """
-    start, hour = F.unix_micros(instant(day_start)), F.col("hour")
-    is_recent = hour >= -history_days * _HOURS_PER_DAY
-    services = (
+    start, hour, day = F.unix_micros(instant(day_start)), F.col("hour"), F.col("day")
+    next_active_day = F.lead(day, 1, 0).over(Window.partitionBy("service").orderBy(day))
+    idle_days = F.greatest(F.least(next_active_day - day - 1, F.lit(WEEK // DAY)), F.lit(0))
+    active_days = (
         stats.where(F.col("window_start") < as_utc(day_start) + DAY)
         .groupBy("service", floor_div(F.unix_micros("window_start") - start, micros(HOUR)).alias("hour"))
         .agg(F.sum("packet_count").alias("packets"))
-        .groupBy("service")
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(is_recent, F.struct("hour", "packets")))).alias("loads"),
-            F.least(-floor_div(F.min(hour), _HOURS_PER_DAY), F.lit(history_days)).cast("int").alias("days"),
-        )
-        .where(F.col("days") > 0)
+        .groupBy("service", floor_div(hour, _HOURS_PER_DAY).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "packets"))).alias("loads"))
+        .withColumn("idle_days", idle_days)
     )
-
-    def load(at: Column) -> Column:
-        return F.coalesce(F.try_element_at("loads", at), F.lit(0))
-
-    days, past = F.col("days"), F.col("past")
-    same_hours = F.transform(F.sequence(F.lit(1), days), lambda back: load(hour - back * _HOURS_PER_DAY))
-    columns = named(
-        hour_start=F.timestamp_micros(start + hour * micros(HOUR)),
-        actual_packets=load(hour),
-        forecast_packets=F.greatest((past[F.shiftright(days - 1, 1)] + past[F.shiftright(days, 1)]) / 2, F.lit(0)),
+    load = F.zeroifnull(F.try_element_at("loads", day * _HOURS_PER_DAY + hour))
+    votes = one_row_each(record(load=load, days=(day < 0).cast("long")), record(load=F.lit(0), days="idle_days"))
+    figures = named(
+        actual_packets=sum_or_zero(F.when(day == 0, F.col("load"))), median=F.percentile("load", 0.5, F.col("days"))
     )
     return (
-        services.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_HOURS_PER_DAY - 1))))
-        .withColumn("past", F.sort_array(same_hours))
-        .select("service", *columns)
+        active_days.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_HOURS_PER_DAY - 1))))
+        .select("service", day, F.timestamp_micros(start + hour * micros(HOUR)).alias("hour_start"), votes)
+        .groupBy("service", "hour_start")
+        .agg(*figures)
+        .dropna(subset="median")
+        .withColumn("forecast_packets", F.greatest("median", F.lit(0.0)))
+        .drop("median")
     )
