@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -70,3 +71,12 @@ def test_exposure_needs_strictly_later_logins_and_takes_the_earliest_chain(spark
     spread = graphs.threat_spread(table(spark, TRAFFIC_STATS, rows), feed)
     contacts = {"a": NOON, "e": NOON + 9 * MINUTE}
     assert_rows(spread, [(host, NOON + step * MINUTE, contacts.get(host)) for step, host in enumerate("abcde")])
+
+
+def test_a_long_chain_is_followed_to_its_end_with_fewer_writes_than_hops(spark):
+    rows = [flow_minute(NOON, src_ip="0", dst_ip="listed"), *(login(str(n - 1), str(n), n) for n in range(1, 21))]
+    feed = table(spark, THREAT_INDICATORS, [{"kind": "ip", "indicator_text": "listed"}])
+    with patch.object(graphs, "written", wraps=graphs.written) as writes:
+        spread = graphs.threat_spread(table(spark, TRAFFIC_STATS, rows), feed)
+    assert_rows(spread.drop("first_contact"), [(str(n), NOON + n * MINUTE) for n in range(21)])
+    assert writes.call_count < 10

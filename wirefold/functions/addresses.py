@@ -37,6 +37,11 @@ def network_of(number: Column, prefix_length: int) -> Column:
     return F.shiftleft(F.shiftright(number, host_bits), host_bits)
 
 
+def block_key(leading_bits: Column, host_bits: int | Column) -> Column:
+    """One number for a block and its size, so that blocks of all sizes share one lookup table."""
+    return leading_bits * ADDRESS_BITS + host_bits
+
+
 def cidr_text(network: Column, prefix_length: int | Column) -> Column:
     """A block written like ``10.4.0.0/16``."""
     return F.concat(ipv4_text(network), F.lit("/"), F.lit(prefix_length).cast("string"))

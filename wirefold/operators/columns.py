@@ -57,3 +57,13 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of ``times``, counted off in two steps so that no long array is built."""
+    chunk, first = 1 << 16, F.col("_first_copy")
+    return (
+        rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), times, F.lit(chunk))))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk - 1, times))))
+        .drop("_first_copy", "_copy")
+    )

@@ -3,25 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefold.functions.addresses import ipv4_number
+from wirefold.functions.addresses import block_key, ipv4_number
 from wirefold.functions.labels import is_outbound
 from wirefold.functions.times import utc_date
 from wirefold.operators.columns import evaluate_once, named, record, sum_or_zero
-from wirefold.operators.intervals import flatten_intervals
+from wirefold.operators.intervals import flatten_intervals, per_block
 from wirefold.operators.joins import lookup_table
 
-# Overlaps are resolved separately in each /12. Lookups go through the /22 that holds the address.
+# Overlaps are resolved separately in each /12.
 _REGION_BITS = 20
-_BUCKET_BITS = 10
-
-
-def _per_block(ranges: DataFrame, bits: int, name: str) -> DataFrame:
-    """One row for each block of ``2 ** bits`` addresses that a range touches, clipped to that block."""
-    start, end, block = F.col("start"), F.col("end"), F.col(name)
-    blocks = F.sequence(F.shiftright(start, bits), F.shiftright(end - 1, bits))
-    return ranges.withColumn(name, F.explode(blocks)).withColumns(
-        {"start": F.greatest(start, F.shiftleft(block, bits)), "end": F.least(end, F.shiftleft(block + 1, bits))}
-    )
+# A range as wide as a /16 is indexed by the /16s that it touches and a narrower one by its /22s, so the index grows
+# with the number of ranges and not with their width.
+_COARSE_BITS, _FINE_BITS = 16, 10
 
 
 def place_index(ranges: DataFrame) -> DataFrame:
@@ -36,22 +29,29 @@ def place_index(ranges: DataFrame) -> DataFrame:
     # A range table is few files but fans out widely, so it is spread over the cluster first.
     spread = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, "range_id")
     usable = evaluate_once(spread.withColumns(bounds), *bounds).where(start < end).withColumn("choice", choice)
-    disjoint = flatten_intervals(_per_block(usable, _REGION_BITS, "region"), ["region"])
-    index = _per_block(disjoint, _BUCKET_BITS, "bucket")
-    return lookup_table(index.select("bucket", "start", "end", "choice.range_id", "choice.country", "choice.city"))
+    disjoint = flatten_intervals(per_block(usable, _REGION_BITS, "region"), ["region"])
+    bits = F.when(end - start >= 1 << _COARSE_BITS, _COARSE_BITS).otherwise(_FINE_BITS)
+    index = per_block(disjoint.withColumn("bits", bits), F.col("bits"), "block")
+    bucket = block_key(F.col("block"), F.col("bits")).alias("bucket")
+    return lookup_table(index.select(bucket, "start", "end", "choice.range_id", "choice.country", "choice.city"))
 
 
 def with_place(rows: DataFrame, index: DataFrame, address: str, prefix: str = "") -> DataFrame:
     """Add ``range_id``, ``country`` and ``city`` for one address column. No row is added or lost."""
     number = F.col("_address")
-    covers = (
-        (F.shiftright(number, _BUCKET_BITS) == F.col("place.bucket"))
-        & (number >= F.col("place.start"))
-        & (number < F.col("place.end"))
-    )
-    place = named(**{prefix + name: f"place.{name}" for name in ("range_id", "country", "city")})
-    numbered = rows.withColumn("_address", ipv4_number(F.col(address))).alias("row")
-    return numbered.join(index.alias("place"), covers, "left").select("row.*", *place).drop("_address")
+    found = dict.fromkeys(("range_id", "country", "city"), F.lit(None))
+    rows = rows.withColumn("_address", ipv4_number(F.col(address)))
+    for bits in (_FINE_BITS, _COARSE_BITS):
+        covers = (
+            (block_key(F.shiftright(number, bits), bits) == F.col("place.bucket"))
+            & (number >= F.col("place.start"))
+            & (number < F.col("place.end"))
+        )
+        place = F.struct(*(f"place.{name}" for name in found)).alias(f"_place_{bits}")
+        rows = rows.alias("row").join(index.alias("place"), covers, "left").select("row.*", place)
+        found = {name: F.coalesce(value, f"_place_{bits}.{name}") for name, value in found.items()}
+    placed = rows.withColumns({prefix + name: value for name, value in found.items()})
+    return placed.drop("_address", f"_place_{_FINE_BITS}", f"_place_{_COARSE_BITS}")
 
 
 def locate_packets(packets: DataFrame, ranges: DataFrame) -> DataFrame:

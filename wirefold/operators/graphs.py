@@ -17,6 +17,7 @@ from wirefold.storage.files import Files, written
 
 LINK_SERVICES = ("SSH", "MySQL", "PostgreSQL")
 _EDGES_PER_TASK = 2_000_000
+_HOPS_PER_STEP = 8
 
 
 def _star_step(links: DataFrame) -> DataFrame:
@@ -142,30 +143,47 @@ def host_rank(
     return ranked.select("ip", score(base).alias("score"), "in_degree", "out_degree")
 
 
+def _hop(logins: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The earliest login that each host received from a host of the frontier, after that one's exposure."""
+    followed = join_summary(logins, frontier.withColumnRenamed("ip", "src_ip"), ["src_ip"])
+    later = followed.where(F.col("window_start") > F.col("exposed_at"))
+    return later.groupBy(F.col("dst_ip").alias("ip")).agg(F.min("window_start").alias("exposed_at"))
+
+
+def _advance(exposures: DataFrame, frontier: DataFrame, logins: DataFrame, hops: int) -> DataFrame:
+    """The exposures after some more hops, with the time that the ``last_hop`` offered each host."""
+    for hop in range(1, hops + 1):
+        frontier = _hop(logins, frontier)
+        offers = frontier.withColumn("last_hop", F.when(F.lit(hop == hops), F.col("exposed_at")))
+        exposures = exposures.unionByName(offers, allowMissingColumns=True)
+    return exposures.groupBy("ip").agg(*(F.min(name).alias(name) for name in exposures.columns[1:]))
+
+
 def threat_spread(stats: DataFrame, indicators: DataFrame, login_service: str = "SSH") -> DataFrame:
     """The earliest time at which each host could have been exposed, directly or through a chain of logins.
 
     A host is exposed when it sends to a listed address, or receives a login from a host that was exposed
-    strictly earlier. Each iteration follows only the logins of hosts whose time just improved.
+    strictly earlier. Each step drops the logins that can no longer improve their target, shuffles the rest once, and
+    follows them for several hops. There are as many steps as the longest chain needs.
     """
-    flows = stats.where(all_present(*PAIR))
+    spark, flows = stats.sparkSession, stats.where(all_present(*PAIR))
     listed = lookup_table(listed_addresses(indicators).select(F.col("address").alias("dst_ip")).distinct())
-    logins = checkpoint(flows.where(F.col("service") == login_service).select(*PAIR, "window_start").distinct())
+    contacts = flows.join(listed, "dst_ip", "semi").groupBy(F.col("src_ip").alias("ip"))
+    exposures = checkpoint(contacts.agg(*named(exposed_at=F.min("window_start"), first_contact=F.min("window_start"))))
+    logins = flows.where(F.col("service") == login_service).select(*PAIR, "window_start").distinct()
 
-    never = F.lit(None).cast("timestamp")
-    offers = flows.join(listed, "dst_ip", "semi").select(
-        *named(ip="src_ip", exposed_at="window_start", first_contact="window_start", known_at=never)
-    )
-    improved = ~F.col("exposed_at").eqNullSafe(F.col("known_at"))
+    frontier, hops, previous = exposures.select("ip", "exposed_at"), 2, None
+    is_open = F.col("exposed_at") == F.col("last_hop")
     while True:
-        earliest = offers.groupBy("ip").agg(*(F.min(name).alias(name) for name in offers.columns[1:]))
-        exposures, size = checkpoint_measured(earliest, F.sum(F.when(improved, row_bytes(earliest.schema))))
-        if size is None:
-            return exposures.drop("known_at")
-        frontier = exposures.where(improved).select(F.col("ip").alias("src_ip"), "exposed_at")
-        reached = (
-            logins.join(broadcast_if_small(frontier, size), "src_ip")
-            .where(F.col("window_start") > F.col("exposed_at"))
-            .select(*named(ip="dst_ip", exposed_at="window_start", first_contact=never, known_at=never))
-        )
-        offers = exposures.withColumn("known_at", F.col("exposed_at")).unionByName(reached)
+        folder = new_folder(spark, "spread")
+        known = join_summary(logins, exposures.select(*named(dst_ip="ip", known_at="exposed_at")), ["dst_ip"], "left")
+        useful = known.where("known_at IS NULL OR window_start < known_at").select(*PAIR, "window_start")
+        logins = written(useful, f"{folder}/logins")
+        advanced, observation = measured(_advance(exposures, frontier, logins, hops), open_hosts=F.count_if(is_open))
+        step = written(advanced, f"{folder}/exposures")
+        exposures, frontier = step.drop("last_hop"), step.where(is_open).select("ip", "exposed_at")
+        if previous is not None:
+            Files(spark, previous).remove(previous)
+        if not observation.get["open_hosts"]:
+            return exposures
+        hops, previous = min(2 * hops, _HOPS_PER_STEP), folder

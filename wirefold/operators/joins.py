@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,13 +46,17 @@ def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int | None]:
     return checkpoint_measured(rows, F.sum(row_bytes(rows.schema)))
 
 
+def is_small(spark: SparkSession, measured_bytes: int | None) -> bool:
+    """Whether a measured size is within the session's limit for broadcasts."""
+    return (measured_bytes or 0) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark rows for broadcast if their measured size is within the session's limit.
 
     Larger ones are joined through a shuffle, in which adaptive execution splits hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if (measured_bytes or 0) <= limit else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows.sparkSession, measured_bytes) else rows.hint("merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

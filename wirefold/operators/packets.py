@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from wirefold.functions import labels
 from wirefold.functions.addresses import is_ipv4
-from wirefold.operators.columns import named, record
+from wirefold.operators.columns import named, repeated
 from wirefold.schemas import PACKET_FIELDS, PACKETS
 
 REDACTED = "[redacted]"
 _SHA256_BLOCK_BYTES = 64
+# So many microseconds reach some 15,000 years to either side of the epoch.
+_TIME_RANKS = 10**18
+_EARLIEST_MICROS = -_TIME_RANKS // 2
 
 
 @dataclass(frozen=True)
@@ -49,28 +52,37 @@ def label_packets(packets: DataFrame, rules: LabelRules | None = None) -> DataFr
     )
 
 
+def _time_rank(time: str) -> Column:
+    """A time as a non-negative number of 18 digits at most that sorts as the time does, with null last."""
+    return F.coalesce(F.unix_micros(time) - _EARLIEST_MICROS, F.lit(_TIME_RANKS - 1))
+
+
+def _ranked_time(rank: Column) -> Column:
+    return F.timestamp_micros(F.nullif(rank.cast("long"), F.lit(_TIME_RANKS - 1)) + _EARLIEST_MICROS)
+
+
 def remove_copies(packets: DataFrame) -> DataFrame:
     """Keep the first arrival of each packet, and add how many ``copies`` it stands for.
 
     Copies agree in everything but their two arrival times. Packets without an event time cannot be told
-    from look-alikes and are all kept. This is an aggregate and not a window, so that a packet with very
-    many copies is folded before the shuffle.
+    from look-alikes and are all kept. Both arrival times are packed into one number, which makes this one scan and
+    one hash aggregate that folds a packet's copies before the shuffle.
     """
-    is_timed = F.col("packet_timestamp").isNotNull()
-    arrival = record(
-        kafka_timestamp="kafka_timestamp",
-        nulls_last=F.col("capture_timestamp").isNull(),
-        capture_timestamp="capture_timestamp",
-    )
+    is_timed, arrival, count = F.col("packet_timestamp").isNotNull(), F.col("arrival"), F.col("count")
+    ranks = F.lit(_TIME_RANKS).cast("decimal(19)")
+    packed = _time_rank("kafka_timestamp").cast("decimal(18)") * ranks + _time_rank("capture_timestamp")
     firsts = (
-        packets.where(is_timed)
-        .groupBy("packet_timestamp", *PACKET_FIELDS)
-        .agg(*named(arrival=F.min(arrival), copies=F.count("*")))
-        .select("*", "arrival.*")
-        .select(*PACKETS.fieldNames(), "copies")
+        packets.withColumn("arrival", packed)
+        .groupBy("packet_timestamp", *PACKET_FIELDS, F.when(~is_timed, arrival).alias("own_arrival"))
+        .agg(*named(arrival=F.min(arrival), count=F.count("*")))
     )
-    untimed = packets.where(~is_timed).select(*PACKETS.fieldNames(), F.lit(1).cast("long").alias("copies"))
-    return firsts.unionByName(untimed)
+    unpacked = {
+        "kafka_timestamp": _ranked_time(F.call_function("div", arrival, ranks)),
+        "capture_timestamp": _ranked_time(arrival % ranks),
+        "copies": F.when(is_timed, count).otherwise(1),
+    }
+    kept = repeated(firsts.withColumns(unpacked), F.when(is_timed, 1).otherwise(count))
+    return kept.select(*PACKETS.fieldNames(), "copies")
 
 
 def _hmac_pads(key: bytes) -> dict[str, bytes]:

@@ -1,11 +1,12 @@
-"""Hosts that talk to nearly the same destinations: an exact Jaccard self-join.
+"""Hosts that talk to nearly the same destinations, found by banded MinHash and checked exactly.
 
-It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection" (2008). With every set ordered rarest destination first, two similar sets must share one near their
-start. Destinations that everybody uses, such as a resolver, come last and never bring hosts together.
+Two hosts become candidates only if a whole band of their hashes agrees, so a pool of servers or a resolver that
+everybody uses brings hardly any together.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirefold.operators.columns import all_present, named
@@ -13,9 +14,12 @@ from wirefold.operators.joins import join_summary
 from wirefold.schemas import PAIR
 from wirefold.session import checkpoint
 
-_TIERS_PER_MAGNITUDE = 1024
+# A pair right at the threshold is missed this often, and a more similar one far less often.
+_MISS_CHANCE = 0.001
+# Bands are as long as they can be while such a pair still agrees on one of them this often.
+_BAND_CHANCE = 0.04
+_LONGEST_BAND = 16
 _ROWS_PER_SHARD = 1024
-_MAX_SHARDS = 4096
 
 
 def _equal_sets(edges: DataFrame, min_destinations: int) -> DataFrame:
@@ -31,44 +35,41 @@ def _equal_sets(edges: DataFrame, min_destinations: int) -> DataFrame:
     return join_summary(hosts, sets, fingerprint).drop(*digests)
 
 
-def _with_remaining(entries: DataFrame) -> DataFrame:
-    """Add each destination's ``popularity``, and how many entries of the set are ``remaining`` from it on.
-
-    The order is coarsened into tiers, so a scanner's huge set is counted per tier and never sorted whole.
-    """
-    popularity = entries.groupBy("dst_ip").agg(F.count("*").alias("popularity"))
-    magnitude = F.length(F.bin("popularity"))
-    tier = magnitude * _TIERS_PER_MAGNITUDE + F.pmod(F.hash("dst_ip"), F.lit(_TIERS_PER_MAGNITUDE))
-    shared = join_summary(entries, popularity.where(F.col("popularity") > 1), ["dst_ip"]).withColumn("tier", tier)
-    from_the_end = Window.partitionBy("leader").orderBy(F.desc("tier"))
-    tiers = shared.groupBy("leader", "tier").count()
-    remaining = tiers.select("leader", "tier", F.sum("count").over(from_the_end).alias("remaining"))
-    return shared.join(remaining, ["leader", "tier"])
+def _bands(entries: DataFrame, percent: int) -> DataFrame:
+    """Each leader's ``bucket`` in every band. Minima are taken before the shuffle, so a scanner's set may be huge."""
+    threshold = min(percent, 99) / 100
+    length = min(max(int(math.log(_BAND_CHANCE, threshold)), 1), _LONGEST_BAND)
+    count = math.ceil(math.log(_MISS_CHANCE, 1 - threshold**length))
+    minima = (F.min(F.xxhash64("seed", F.lit(row))) for row in range(length))
+    return (
+        entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .withColumn("seed", F.xxhash64("band", "dst_ip"))
+        .groupBy("leader", "size", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
 
 
 def _join_spread(left: DataFrame, right: DataFrame, key: str, group_size: str, salt: str) -> DataFrame:
     """An equi-join whose large groups are shared out over many tasks. Both sides know their ``group_size``."""
-    shards = F.least(F.ceil(F.col(group_size) / _ROWS_PER_SHARD), F.lit(_MAX_SHARDS)).cast("int")
+    shards = F.ceil(F.col(group_size) / _ROWS_PER_SHARD).cast("int")
     salted = left.withColumn("shard", F.pmod(F.hash(salt), shards))
     copied = right.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.drop(group_size).join(copied.drop(group_size), [key, "shard"]).drop("shard")
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of leaders that share a destination early enough to still reach the similarity."""
-    size, remaining = F.col("size"), F.col("remaining")
-
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        own = {f"{column}_{name}": column for column in ("leader", "size", "remaining")}
-        return rows.select("dst_ip", "popularity", *named(**own))
-
-    smaller = side("a", entries.where(remaining * (100 + percent) >= size * 2 * percent))
-    larger = side("b", entries.where(remaining * 100 >= size * percent))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("leader_a") < F.col("leader_b")))
-    can_reach = F.least("remaining_a", "remaining_b") * (100 + percent) >= (size_a + size_b) * percent
-    met = _join_spread(larger, smaller, "dst_ip", "popularity", salt="leader_b").where(in_order & can_reach)
-    return met.select("leader_a", "leader_b", (size_a + size_b).alias("sizes")).distinct()
+    """Pairs of leaders that share a bucket and are close enough in size to reach the similarity."""
+    bands = checkpoint(_bands(entries, percent))
+    shared = join_summary(bands, bands.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    one, other = (shared.withColumnsRenamed({"leader": f"leader_{side}", "size": f"size_{side}"}) for side in "ab")
+    sizes = F.col("size_a"), F.col("size_b")
+    return (
+        _join_spread(one, other, "bucket", "count", salt="leader_a")
+        .where((F.col("leader_a") < F.col("leader_b")) & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent))
+        .select("leader_a", "leader_b", (sizes[0] + sizes[1]).alias("sizes"))
+        .distinct()
+    )
 
 
 def _verified(candidates: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -85,15 +86,15 @@ def _verified(candidates: DataFrame, entries: DataFrame, percent: int) -> DataFr
 
 
 def similar_hosts(stats: DataFrame, percent: int = 60, min_destinations: int = 8) -> DataFrame:
-    """All pairs of sources whose sets of destinations have a Jaccard similarity of at least ``percent``.
+    """Pairs of sources whose sets of destinations have a Jaccard similarity of at least ``percent``.
 
-    Hosts with equal sets are compared through one leader and only expanded in the result.
+    Figures are exact, and at most one pair in a thousand is missed. Hosts with equal sets never are: they are compared
+    through one leader and only expanded in the result.
     """
     edges = checkpoint(stats.where(all_present(*PAIR)).select(*PAIR).distinct())
     hosts = checkpoint(_equal_sets(edges, min_destinations))
     leaders = hosts.where(F.col("ip") == F.col("leader"))
-    sets = edges.withColumnRenamed("src_ip", "leader").join(leaders.select("leader", "size"), "leader")
-    entries = checkpoint(_with_remaining(sets))
+    entries = checkpoint(edges.withColumnRenamed("src_ip", "leader").join(leaders.select("leader", "size"), "leader"))
 
     with_themselves = leaders.where(F.col("twins") > 1).select(
         *named(leader_a="leader", leader_b="leader", shared_destinations="size", similarity=F.lit(1.0))

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.functions.addresses import ADDRESS_BITS, ipv4_number
+from wirefold.functions.addresses import ADDRESS_BITS, block_key, ipv4_number
 from wirefold.functions.labels import DNS_PORT
 from wirefold.functions.names import host_name, label_count, last_labels
 from wirefold.operators.columns import all_present, evaluate_once, named, record
 from wirefold.operators.intervals import flatten_intervals
-from wirefold.operators.joins import join_summary, lookup_table
+from wirefold.operators.joins import broadcast_if_small, checkpoint_sized, is_small, join_summary, lookup_table
 
 # Microseconds beyond any calendar date, standing in for an open bound of validity.
 _FOREVER = 1 << 61
 # Blocks are indexed as the /32s, /24s, /16s or /8s they consist of, so an address needs four lookups.
 _INDEXED_HOST_BITS = (0, 8, 16, 24)
+# A feed that is too large to broadcast is copied this often, and each packet meets one of the copies.
+_SALTS = 64
 
 
 def listed_addresses(indicators: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def listed_addresses(indicators: DataFrame) -> DataFrame:
 
 
 def _timeline(indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, disjoint periods that each name the most confident indicator in force, as a lookup table."""
+    """Per key, disjoint periods that each name the most confident indicator in force."""
     periods = indicators.select(
         *keys,
         *named(
@@ -40,7 +42,7 @@ def _timeline(indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
     )
     disjoint = flatten_intervals(periods.where(F.col("start") < F.col("end")), keys)
-    return lookup_table(disjoint.select(*keys, "start", "end", "choice.*"))
+    return disjoint.select(*keys, "start", "end", "choice.*")
 
 
 def _in_force(at: Column) -> Column:
@@ -64,12 +66,7 @@ def _listed_blocks(indicators: DataFrame) -> DataFrame:
     spare = F.call_function("shiftleft", F.lit(1), free_bits - host_bits) - 1
     last = F.call_function("shiftright", F.col("address"), host_bits).bitwiseOR(spare.cast("long"))
     covered = numbered.where(all_present("address")).withColumn("network", F.explode(F.sequence(last - spare, last)))
-    return covered.withColumn("network", _block_key(F.col("network"), host_bits))
-
-
-def _block_key(leading_bits: Column, host_bits: int | Column) -> Column:
-    """One number for a block and its size, so that blocks of all sizes share one lookup table."""
-    return leading_bits * ADDRESS_BITS + host_bits
+    return covered.withColumn("network", block_key(F.col("network"), host_bits))
 
 
 def flag_addresses(packets: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def flag_addresses(packets: DataFrame, indicators: DataFrame) -> DataFrame:
     An end takes the most confident indicator, then the least id, among those that list its address or a
     block around it at the packet's time. A packet without an event time is judged by its arrival.
     """
-    timeline = _timeline(_listed_blocks(indicators), ["network"]).alias("listed")
+    timeline = lookup_table(_timeline(_listed_blocks(indicators), ["network"])).alias("listed")
     hit = F.when(all_present("listed.network"), F.struct("listed.nulls_last", "listed.doubt", "listed.indicator_id"))
 
     rows = packets.withColumn("_at", F.unix_micros(F.coalesce("packet_timestamp", "kafka_timestamp")))
@@ -86,7 +83,7 @@ def flag_addresses(packets: DataFrame, indicators: DataFrame) -> DataFrame:
         rows = rows.withColumn("_address", ipv4_number(F.col(f"{end}_ip")))
         hits = [f"_hit_{host_bits}" for host_bits in _INDEXED_HOST_BITS]
         for host_bits, name in zip(_INDEXED_HOST_BITS, hits):
-            block = _block_key(F.shiftright("_address", host_bits), host_bits)
+            block = block_key(F.shiftright("_address", host_bits), host_bits)
             matches = (block == F.col("listed.network")) & _in_force(F.col("_at"))
             rows = rows.alias("row").join(timeline, matches, "left").select("row.*", hit.alias(name))
         rows = rows.withColumn(f"{end}_indicator_id", F.least(*hits)["indicator_id"]).drop(*hits)
@@ -95,10 +92,17 @@ def flag_addresses(packets: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def sent_to_listed(packets: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The packets sent to an address while it was listed, each once, with the highest ``confidence``."""
-    timeline = _timeline(listed_addresses(indicators), ["address"]).alias("listed")
+    """The packets sent to an address while it was listed, each once, with the highest ``confidence``.
+
+    Nothing splits a hot key in a stateful stream, so a join that has to shuffle is salted.
+    """
+    timeline, size = checkpoint_sized(_timeline(listed_addresses(indicators), ["address"]))
     matches = (F.col("dst_ip") == F.col("listed.address")) & _in_force(F.unix_micros("packet_timestamp"))
-    return packets.alias("row").join(timeline, matches).select("row.*", "listed.confidence")
+    if not is_small(packets.sparkSession, size):
+        timeline = timeline.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        matches &= F.pmod(F.hash("packet_timestamp", "src_ip"), F.lit(_SALTS)) == F.col("listed.salt")
+    listed = broadcast_if_small(timeline, size).alias("listed")
+    return packets.alias("row").join(listed, matches).select("row.*", "listed.confidence")
 
 
 def domain_hits(packets: DataFrame, indicators: DataFrame) -> DataFrame:
