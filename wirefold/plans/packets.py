@@ -1,7 +1,5 @@
 """Work on stored packets: labels, filters, the rollup, republishing, masking and connections."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,7 @@ from wirefold.sources.topics import FolderTopic
 from wirefold.storage.tables import by_date
 from wirefold.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 MASK_SECRET_SETTING = "spark.wirefold.mask.secret"
-# Public, and so good only for trying the masking out.
-_TRIAL_MASK_SECRET = "trial-only"
 
 
 def _stored(work: Workspace, name: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
@@ -93,12 +87,12 @@ def mask_packets(
     """Write a copy of the packets that can be shared, with pseudonyms for addresses and no requested names.
 
     An address gets the same pseudonym wherever it occurs, so flows can still be followed. The key is ``secret``,
-    or else the session's ``spark.wirefold.mask.secret``.
+    or else the session's ``spark.wirefold.mask.secret``. There is no default.
     """
     secret = secret or spark.conf.get(MASK_SECRET_SETTING, None)
     if not secret:
-        logger.warning("%s is not set, so anyone can undo these pseudonyms", MASK_SECRET_SETTING)
-    masked = packets.mask_packets(read_table(spark, data_dir, "packets"), (secret or _TRIAL_MASK_SECRET).encode())
+        raise ValueError(f"Masking needs a key: pass a secret or set {MASK_SECRET_SETTING}")
+    masked = packets.mask_packets(read_table(spark, data_dir, "packets"), secret.encode())
     return _stored(Workspace(spark, work_dir), "masked_packets", masked, rebalance=False)
 
 
@@ -108,7 +102,7 @@ def dedupe_packets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Copies differ at most in their two arrival times. The first to arrive stays, with the number of ``copies``.
     """
     cleaned = packets.remove_copies(read_table(spark, data_dir, "packets"))
-    return _stored(Workspace(spark, work_dir), "deduplicated_packets", cleaned)
+    return _stored(Workspace(spark, work_dir), "deduplicated_packets", cleaned, rebalance=False)
 
 
 DEDUPE_PACKETS_SQL = f"""
