@@ -1,6 +1,7 @@
 """Capture files: both formats, damage, the archive audit, and the way to the topic."""
 
 import io
+import os
 import struct
 from collections import Counter
 from datetime import timedelta
@@ -21,6 +22,7 @@ from wirefold.schemas import CAPTURE_FILES
 from wirefold.session import scoped_conf
 from wirefold.sources.capture_formats import CaptureReader
 from wirefold.sources.captures import CaptureFolder, audit_archive
+from wirefold.sources.stores import StoreFolder
 from wirefold.sources.topics import FolderTopic
 from wirefold.streaming.producers import CaptureReport, publish_captures, start_publishing_frames
 
@@ -109,43 +111,61 @@ def test_audit(spark):
     assert_rows(audit_archive(archive), expected)
 
 
-@pytest.mark.parametrize("large_file_bytes", [1 << 20, 100])
-def test_publishing_a_folder_reports_damage(spark, tmp_path, large_file_bytes):
-    folder = tmp_path / "captures [1]" / "tap 1"
+def test_publishing_a_folder_reads_files_of_any_name_and_reports_damage(spark, tmp_path):
+    folder = tmp_path / "captures [1]" / "_tap 1"
     folder.mkdir(parents=True)
     sound = wire.pcap([(1, WEB_FRAME), (2, WEB_FRAME[:40]), (3, wire.ethernet(bytes(28), 0x0806))])
-    for name, content in {"a.txt": sound, "b 100%.pcap": sound[:-1], "notes.pcap": b"plain text"}.items():
+    contents = {"../_00001.txt": sound, ".b 100%.pcap": sound[:-1], "notes.pcap": b"plain text", "empty.pcap": b""}
+    for name, content in contents.items():
         (folder / name).write_bytes(content)
-    source, topic = CaptureFolder(spark, str(folder.parent), large_file_bytes), FolderTopic(spark, str(tmp_path / "t"))
+    source, topic = CaptureFolder(spark, str(folder.parent)), FolderTopic(spark, str(tmp_path / "t"))
 
-    assert publish_captures(source, topic, tcp_ports()) == CaptureReport(frames=5, rejected_frames=2, damaged_files=2)
+    assert publish_captures(source, topic, tcp_ports()) == CaptureReport(frames=5, rejected_frames=2, damaged_files=3)
     assert rows_of(topic.read(), "message_key") == [(None,), (None,)]
-    assert_rows(source.damaged_files().select("status", "frame_count"), [("damaged", 2), ("unreadable", 0)])
+    assert_rows(source.damaged_files().select("status", "frame_count"), [("damaged", 2), *[("unreadable", 0)] * 2])
     segments = [pq.read_metadata(path) for path in (tmp_path / "t").glob("*.parquet")]
     assert {segment.row_group(0).column(5).compression for segment in segments if segment.num_rows} == {"GZIP"}
 
 
-def test_one_task_can_take_thousands_of_small_files(spark, tmp_path):
+def test_a_few_tasks_can_take_thousands_of_small_files(spark, tmp_path):
     folder, count = tmp_path / "captures", 8000
     folder.mkdir()
     for number in range(count):
         (folder / f"{number}.pcap").write_bytes(wire.pcap([(number, WEB_FRAME)]))
-    with scoped_conf(spark, {"spark.sql.files.minPartitionNum": "1"}):
-        report = publish_captures(CaptureFolder(spark, str(folder)), FolderTopic(spark, str(tmp_path / "topic")))
+    report = publish_captures(CaptureFolder(spark, str(folder)), FolderTopic(spark, str(tmp_path / "topic")))
     assert report == CaptureReport(frames=count, rejected_frames=0, damaged_files=0)
 
 
-def test_a_watched_folder_publishes_each_file_once_up_to_the_limit(spark, tmp_path, runner):
-    folder, topic = tmp_path / "captures", FolderTopic(spark, str(tmp_path / "topic"))
+def test_a_watched_folder_publishes_each_file_of_any_age_once_up_to_the_limit(spark, tmp_path, runner):
+    folder, topic = tmp_path / "captures 100%", FolderTopic(spark, str(tmp_path / "topic"))
     folder.mkdir()
     published = []
     for number in range(3):
-        (folder / f"{number}.pcap").write_bytes(wire.pcap([(number, WEB_FRAME)] * 2))
+        path = folder / f"{number} %20.pcap"
+        path.write_bytes(wire.pcap([(number, WEB_FRAME)] * 2))
+        os.utime(path, ((at("12:00") - timedelta(days=8 * number)).timestamp(),) * 2)
         runner.wait(start_publishing_frames(CaptureFolder(spark, str(folder)).stream_frames(), topic, runner, limit=5))
         published.append(topic.read().select("kafka_partition", "kafka_offset").distinct().count())
     assert published == [2, 4, 5]
 
 
+def test_a_watched_folder_takes_a_file_too_large_to_load(spark, tmp_path, runner):
+    folder, topic = tmp_path / "captures", FolderTopic(spark, str(tmp_path / "topic"))
+    folder.mkdir()
+    (folder / "large.pcap").write_bytes(wire.pcap([(1, WEB_FRAME)] * 100))
+    with scoped_conf(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        runner.wait(start_publishing_frames(CaptureFolder(spark, str(folder)).stream_frames(), topic, runner))
+    assert topic.read().count() == 100
+
+
+def test_tasks_reach_an_object_store_with_the_settings_of_the_session():
+    # Made up for the test.
+    settings = {"fs.s3a.access.key": "general", "fs.s3a.bucket.taps.access.key": "own", "fs.s3a.secret.key": "hunter2"}
+    folder = StoreFolder("s3a://taps/today", settings)
+    assert folder.s3_options() == {"access_key": "own", "secret_key": "hunter2"}
+    assert "hunter2" not in repr(folder)
+
+
 def test_the_archive_from_frames_to_top_flows(spark):
     data_dir = data_folder("sf0.01")
     frames = [

@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from tests import wire_bytes as wire
-from tests.comparing import assert_rows, data_folder
-from tests.rows import at, packet, table, write_table
+from tests.comparing import assert_rows, data_folder, rows_of
+from tests.rows import at, message, packet, table, write_table
 from wirefold.cli import main
+from wirefold.functions.times import SECOND
 from wirefold.models.scoring import save_rate_model
 from wirefold.operators.packets import label_packets
 from wirefold.plans.index import named_queries
-from wirefold.schemas import REVIEWED_PACKETS, THREAT_INDICATORS
+from wirefold.schemas import MESSAGES, REVIEWED_PACKETS, THREAT_INDICATORS
 from wirefold.session import scoped_conf
 
 NOW = "--now=2024-01-31T12:30"
@@ -64,7 +65,7 @@ def test_ingest_reports_and_upkeep(site, tmp_path, capsys):
     site.run("backfill", "2024-01-31", "2024-01-31", *site.database)
     site.run("downsample", "2024-01-31", "2024-01-31", *site.database)
     site.run("compact", *site.database, NOW)
-    expected = {"raw_packets": 3, "raw_packets_billing": 3, "traffic_stats": 2, "traffic_days": 1}
+    expected = {"raw_packets": 3, "raw_packets_billing": 3, "traffic_stats": 1, "traffic_days": 1}
     assert {name: site.count(name) for name in expected} == expected
 
     site.run("expire", *site.database)
@@ -73,6 +74,56 @@ def test_ingest_reports_and_upkeep(site, tmp_path, capsys):
     assert "event_date=2024-01-31" in capsys.readouterr().out
 
 
+def test_tables_new_streams_and_consumers_agree_after_the_daily_upkeep(spark, site, tmp_path):
+    def ingest(*times):
+        write_table(tmp_path / "topic" / f"{uuid.uuid4().hex}.parquet", MESSAGES, list(map(message, times)))
+        site.run("ingest", *site.consuming)
+
+    def stored(name, *columns):
+        return rows_of(spark.table(f"{site.name}.{name}"), *columns)
+
+    consume = ("changes", "billing", "--copy", *site.database, f"--checkpoints={tmp_path}/billing")
+    ingest(at("12:00", "2024-01-11"))
+    ingest(at("11:00"), at("12:00:03"))
+    site.run(*consume)
+    site.run("backfill", "2024-01-31", "2024-01-31", *site.database)
+    site.run("compact", *site.database, NOW)
+    site.run("expire", *site.database, NOW)
+    ingest(at("12:20"))
+    site.run(*consume)
+
+    minutes = [(at("11:00"), 1), (at("12:00"), 3), (at("12:10"), 1)]
+    assert_rows(stored("traffic_stats", "window_start", "packet_count"), minutes)
+    assert stored("traffic_stats_billing", "window_start", "change_type").count((at("11:00"), "insert")) == 1
+    for name in ("raw_packets", "traffic_stats"):
+        assert_rows(stored(f"{name}_billing_copy"), stored(name))
+    inventory = site.result("query", "stream_host_inventory", f"catalog:{site.name}")
+    assert site.count("raw_packets") == 6
+    assert_rows(inventory.select("packets_sent"), [(6,), (0,)])
+
+
+@pytest.mark.parametrize(
+    ("target", "commands"),
+    [
+        *((target, ("install", "ingest")) for target in ("--table-format=orc", "--table-format=json", "--target=lake")),
+        *((target, ("ingest", "install")) for target in ("--table-format=orc", "--table-format=json", "--target=lake")),
+    ],
+)
+def test_views_answer_over_any_target_whether_installed_first_or_last(spark, tmp_path, target, commands):
+    name, noon = f"site_{uuid.uuid4().hex}", at("12:00")
+    web = [message(noon + n * SECOND, length=100 + 10 * n, src_ip=f"192.168.1.{n}") for n in range(10)]
+    (tmp_path / "topic").mkdir()
+    write_table(tmp_path / "topic" / "web.parquet", MESSAGES, [*web, message(at("12:06"))])
+    own_options = {
+        "install": [NOW, *([target] if "lake" in target else [])],
+        "ingest": [target, f"--topic={tmp_path}/topic", f"--checkpoints={tmp_path}/checkpoints", "--once"],
+    }
+    for command in commands:
+        assert main([command, f"--database={name}", f"--location={tmp_path}/db", *own_options[command]], spark) == 0
+    assert rows_of(spark.table(f"{name}.realtime_metrics")) == [(noon, 10, 1, 10, 1450, 145.0)]
+    assert spark.table(f"{name}.traffic_anomalies").isEmpty()
+
+
 def test_ingest_into_a_warehouse(spark, site, jdbc_url):
     with scoped_conf(spark, {"spark.wirefold.warehouse.url": jdbc_url}):
         site.run("ingest", *site.consuming, "--target=warehouse")
@@ -92,6 +143,13 @@ def test_every_batch_is_logged_before_the_command_ends(site, caplog):
 def test_masking_needs_a_key(spark):
     with pytest.raises(SystemExit, match="mask.secret"):
         main(["query", "mask_packets", data_folder("sf0.001")], spark)
+    with pytest.raises(ValueError, match="mask.secret"):
+        named_queries()["mask_packets"](spark, data_folder("sf0.001"))
+
+
+def test_lag_refuses_a_topic_without_offsets(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Kafka"):
+        main(["lag", f"--topic={tmp_path}", f"--checkpoints={tmp_path}"], spark)
 
 
 def test_a_failed_stream_gives_a_failing_exit_status(spark, site, tmp_path):
@@ -156,9 +214,9 @@ def test_from_rotated_captures_to_an_anomaly_alert(spark, site, tmp_path):
     assert_rows(spark.table(f"{site.name}.anomaly_alerts").select("window_start", "total_bytes"), spike)
 
 
-def test_write_tasks_limit_the_files_of_a_batch(spark, site, tmp_path):
+def test_a_batch_from_several_segments_leaves_one_file(spark, site, tmp_path):
     site.run("publish-captures", f"{tmp_path}/captures", *site.topic)
-    site.run("ingest", *site.consuming, "--write-tasks=1")
+    site.run("ingest", *site.consuming)
     stored = spark.table(f"{site.name}.raw_packets")
     assert_rows(stored.groupBy("_metadata.file_path").count().select("count"), [(6,)])
 

@@ -2,6 +2,7 @@
 
 import uuid
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.sql.datasource import (
@@ -118,6 +119,13 @@ def test_connector_options(spark):
     assert topic.writer_options() == common | {"topic": "packets", "kafka.compression.type": "gzip"}
 
 
+def test_a_stream_is_published_through_the_connector_with_its_options(spark):
+    writer = Mock()
+    KafkaTopic(spark, "broker:9092", "packets", {"kafka.acks": "all"}).sink()(writer)
+    options = {"kafka.bootstrap.servers": "broker:9092", "kafka.compression.type": "gzip", "kafka.acks": "all"}
+    assert writer.mock_calls == call.format("kafka").options(topic="packets", **options).start().call_list()
+
+
 def test_only_finished_batches_count_as_commits(spark, tmp_path):
     # Made up for the test, in the layout of a checkpoint with a Kafka source.
     files = {

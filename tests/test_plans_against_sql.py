@@ -28,6 +28,7 @@ def test_on_awkward_data(spark, awkward_dir, name):
         "ingest_both_tables",
         "warehouse_load_packets",
         "publish_sql_views",
+        "publish_warehouse_views",
         "expire_old_rows",
         "backfill_traffic_stats",
         "dedupe_packets",

@@ -13,13 +13,13 @@ from wirefold.functions.times import DAY, HOUR, MINUTE, WEEK, as_utc
 from wirefold.operators.packets import label_packets
 from wirefold.plans import SNAPSHOT_TIME as NOW
 from wirefold.plans.index import named_queries
-from wirefold.schemas import PACKETS, TRAFFIC_STATS
+from wirefold.schemas import FLOW_MINUTE, PACKETS, TRAFFIC_STATS
 from wirefold.sources.datasets import read_table
-from wirefold.storage import tables, upkeep
+from wirefold.storage import upkeep
+from wirefold.storage.changes import apply_changes, deliver_changes
 from wirefold.storage.files import Files
-from wirefold.storage.tables import Database, Table, by_date
+from wirefold.storage.tables import ConcurrentWriteError, Database, Table, by_date
 from wirefold.storage.views import publish_views
-from wirefold.streaming.changes import start_delivery
 
 TIMES = [None, NOW - 9 * DAY, NOW - WEEK - MINUTE, NOW - WEEK, NOW, NOW + 400 * DAY]
 
@@ -76,28 +76,33 @@ def test_compaction_merges_recent_dates_only_and_survives_a_stop(stored, load):
     assert {day: stored.files_in(stored.folder_of(day)) for day in untouched} == untouched
 
 
-def test_compaction_waits_until_most_files_of_a_date_are_small(spark, stored):
+def test_compaction_merges_the_small_files_of_a_date_that_has_more_large_ones(spark, stored):
     large = table(spark, PACKETS, [packet(NOW, length=number) for number in range(5000)]).coalesce(1)
-    for rows in (large, large, large.limit(1), large.limit(1)):
+    for rows in (large, large, large, large.limit(1)):
         stored.append(rows)
-    file_bytes = 3 * max(entry.size for entry in stored.files_in(stored.folder_of(NOW.date())))
+    file_bytes = 3 * max(entry.size for entry in stored.files()[NOW.date()])
     assert upkeep.compact(stored, NOW, file_bytes=file_bytes) == {}
     stored.append(large.limit(1))
-    assert upkeep.compact(stored, NOW, file_bytes=file_bytes)[NOW.date()].before == 5
-    assert stored.read().count() == 10_003
+    assert upkeep.compact(stored, NOW, file_bytes=file_bytes) == {NOW.date(): (5, 4)}
+    assert stored.read().count() == 15_002
 
 
-def test_compaction_leaves_a_date_that_was_appended_to_meanwhile(stored, load):
-    stored.append(load)
-    stored.append(load)
+def appending_meanwhile(stored, rows):
+    """Let another writer append rows just after a rewrite has read the table."""
     write_version = stored.write_version
 
-    def write_while_appending(rows):
-        folders = write_version(rows)
-        stored.append(load.where(F.col("packet_timestamp") == NOW))
+    def write_then_append(*args, **options):
+        folders = write_version(*args, **options)
+        stored.append(rows)
         return folders
 
-    with patch.object(stored, "write_version", write_while_appending):
+    return patch.object(stored, "write_version", write_then_append)
+
+
+def test_compaction_leaves_a_date_that_was_appended_to_meanwhile(stored, load):
+    stored.append(load)
+    stored.append(load)
+    with appending_meanwhile(stored, load.where(F.col("packet_timestamp") == NOW)):
         assert set(upkeep.compact(stored, NOW)) == {TIMES[3].date(), TIMES[5].date()}
     assert_times(stored, [*TIMES, *TIMES, NOW])
     assert not any(folder.endswith(str(NOW.date())) for folder in stored.retired_folders())
@@ -135,16 +140,17 @@ def test_upsert_matches_null_keys_and_can_delete(spark, stored, load):
         assert_rows(stored.read().select("packet_timestamp", "length"), [*kept, *kept, (None, 1), (NOW - DAY, 2)])
 
 
-def test_a_long_run_removes_only_versions_that_it_wrote_itself(spark, stored):
-    rows = table(spark, PACKETS, [packet(NOW)])
-    stored.append(rows)
-    appended = stored.folder_of(NOW.date())
-    with patch.object(tables, "_READER_GRACE_SECONDS", 0):
-        for _ in range(3):
-            stored.replace(rows)
-    assert [Path(folder).parts[-2:] for folder in stored.retired_folders()] == [Path(appended).parts[-2:]]
-    stored.replace(rows.limit(0))
-    assert len(list(Path(stored.location.removeprefix("file:")).glob("v*"))) == 2
+def test_a_rewrite_refuses_to_lose_rows_that_were_appended_meanwhile(stored, load):
+    stored.append(load)
+    with appending_meanwhile(stored, load), pytest.raises(ConcurrentWriteError):
+        stored.upsert(load, ["packet_timestamp"])
+    assert_times(stored, TIMES * 2)
+    assert stored.retired_folders() == []
+
+
+def test_an_append_leaves_one_file_per_date_however_many_tasks_bring_its_rows(stored, load):
+    stored.append(load.union(load).union(load))
+    assert {len(files) for files in stored.files().values()} == {1}
 
 
 def test_a_stopped_backfill_is_completed_by_a_rerun(spark, database):
@@ -167,7 +173,7 @@ def test_downsampling_again_replaces_its_dates(spark, database):
 
 def test_the_change_feed_delivers_each_row_once_whatever_upkeep_does(database, runner, stored, load):
     def consume(run_no):
-        runner.wait(start_delivery(stored, database, "downstream", runner, run_no))
+        deliver_changes(stored, database, "downstream", runner.checkpoints, run_no=run_no)
 
     stored.append(load)
     consume(1)
@@ -181,6 +187,27 @@ def test_the_change_feed_delivers_each_row_once_whatever_upkeep_does(database, r
     assert_rows(database.read("downstream").select("run_no", "packet_timestamp", "change_type"), expected)
 
 
+def test_a_consumer_that_stops_midway_repeats_nothing_and_its_copy_catches_up(spark, database, runner):
+    stats, old = database.traffic_stats(), NOW - 9 * DAY
+
+    def deliver(run_no):
+        return deliver_changes(stats, database, "changes", runner.checkpoints, FLOW_MINUTE, run_no)
+
+    stats.append(table(spark, TRAFFIC_STATS, [flow_minute(start, 1) for start in (old, NOW - DAY, NOW, NOW)]))
+    with stop_at_call(Files, "move", 2), pytest.raises(StoppedError):
+        deliver(1)
+    feed = deliver(1)
+    with stop_at_call(Files, "write_text", 1), pytest.raises(StoppedError):
+        apply_changes(feed, database, "copy", runner.checkpoints)
+    upkeep.backfill(stats, label_packets(table(spark, PACKETS, [packet(NOW), packet(NOW - HOUR)])))
+    upkeep.expire(stats, "window_start", NOW)
+    for run_no in (2, 3):
+        assert_rows(apply_changes(deliver(run_no), database, "copy", runner.checkpoints).read(), rows_of(stats.read()))
+    expected = [(1, "insert", start) for start in (old, NOW - DAY, NOW, NOW)] + [(2, "update_preimage", NOW)] * 2
+    expected += [(2, "update_postimage", NOW), (2, "insert", NOW - HOUR), (2, "delete", old)]
+    assert_rows(feed.read().select("run_no", "change_type", "window_start"), expected)
+
+
 def test_a_table_that_something_else_made_is_refused(database, stored):
     with pytest.raises(ValueError, match="other columns"):
         database.table("packets", TRAFFIC_STATS, by_date("window_start"))

@@ -1,27 +1,31 @@
 """Streaming jobs across several batches, restarts and retried batches."""
 
+import os
 import random
 from datetime import timedelta
 from functools import partial
-from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows, data_folder, rows_of, run_sql
-from tests.rows import Feed, at, flow_minute, forget_last_commit, message, packet, table
+from tests.rows import Feed, at, flow_minute, forget_last_commit, message, packet, table, write_table
 from wirefold.functions.times import DAY, MINUTE, SECOND, format_time
 from wirefold.operators.packets import label_packets
 from wirefold.plans import live, sql
 from wirefold.plans import ingest as ingest_plans
 from wirefold.schemas import MESSAGES, PACKETS, TRAFFIC_STATS
+from wirefold.session import scoped_conf
 from wirefold.sources.datasets import TABLES, read_table
+from wirefold.sources.topics import FolderTopic
+from wirefold.storage.current import fold_updates
+from wirefold.storage.tables import by_date
 from wirefold.storage.upkeep import backfill
 from wirefold.storage.views import publish_views
 from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.status import status_report
+from wirefold.streaming.status import recorded_progress, status_report
 
 NOON = at("12:00")
 
@@ -100,7 +104,8 @@ def test_limited_batches_drop_only_messages_that_were_at_risk(spark, awkward_dir
 
 def test_the_status_report_accounts_for_every_message_in_at_least_three_batches(spark):
     data_dir = data_folder("sf0.001")
-    report = ingest_plans.stream_status_report(spark, data_dir).where("input_rows > 0")
+    with scoped_conf(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        report = ingest_plans.stream_status_report(spark, data_dir).where("input_rows > 0")
     for name in ("raw_packets", "traffic_stats"):
         batches = report.where(report.query_name == name).collect()
         assert len(batches) >= 3 and all(batch.is_active for batch in batches)
@@ -114,10 +119,12 @@ def test_a_failing_writer_ends_the_job_and_stops_the_other(spark, tmp_path, runn
 
     feed, continuous = Feed(spark, tmp_path, MESSAGES), Runner(runner.checkpoints, timedelta(seconds=0.2), 2)
     feed.deliver(message(NOON))
-    queries = ingest.start_ingest(feed.stream, continuous, sinks.to_console(), sinks.each_batch(fail))
-    with pytest.raises(StreamingQueryException, match="disk full"):
-        continuous.wait(*queries.values())
-    failures = {row.query_name: (row.is_active, bool(row.failure)) for row in status_report(spark, queries).collect()}
+    with recorded_progress(spark) as history:
+        queries = ingest.start_ingest(feed.stream, continuous, sinks.to_console(), sinks.each_batch(fail))
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            continuous.wait(*queries.values())
+        report = status_report(spark, history, queries)
+    failures = {row.query_name: (row.is_active, bool(row.failure)) for row in report.collect()}
     assert failures == {"raw_packets": (False, False), "traffic_stats": (False, True)}
 
 
@@ -160,18 +167,52 @@ def test_batching_restarts_and_retries_do_not_change_the_table(spark, tmp_path,
     assert_matches_sql(database.read(name), awkward_dir, expected)
 
 
-def test_anomaly_alerts_move_on_to_new_baselines_at_midnight(spark, tmp_path, database, runner):
+def test_a_spike_before_midnight_alerts_once_by_its_own_baseline_whenever_it_is_read(spark, tmp_path, database, runner):
     sizes = [(NOON - DAY, 99), (NOON - DAY, 101), (NOON, 9000), (NOON, 9000)]
     history = table(spark, TRAFFIC_STATS, [flow_minute(*size) for size in sizes])
-    feed, continuous = Feed(spark, tmp_path, TRAFFIC_STATS), Runner(runner.checkpoints, timedelta(seconds=0.2))
-    with patch.object(alerts, "start_of_day", return_value=at("00:00")) as last_midnight:
-        query = alerts.start_anomaly_alerts(feed.stream, history, database, continuous)
-        for day in range(2):
-            last_midnight.return_value = at("00:00") + day * DAY
-            feed.deliver(flow_minute(NOON + day * DAY, 9000))
-            query.processAllAvailable()
-        query.stop()
-    assert rows_of(database.read("anomaly_alerts"), "window_start", "avg_bytes") == [(NOON, 100.0)]
+    feed, spike = Feed(spark, tmp_path, TRAFFIC_STATS), flow_minute(at("23:57"), 9000)
+    deliveries = {
+        at("23:59"): [spike | {"service": "early"}, flow_minute(NOON - DAY, 9000)],
+        at("00:04") + DAY: [spike | {"service": "late"}, flow_minute(at("00:00") + DAY, 9000)],
+    }
+    for now, rows in deliveries.items():
+        feed.deliver(*rows)
+        runner.wait(alerts.start_anomaly_alerts(feed.stream, history, database, runner, now))
+        forget_last_commit(runner.checkpoints, "anomaly_alerts")
+    expected = [(service, 8900 / 2**0.5) for service in ("early", "late")]
+    assert_rows(database.read("anomaly_alerts").select("service", "z_score"), expected)
+
+
+def test_a_small_batch_writes_only_its_own_hosts_and_upkeep_folds_them(spark, tmp_path, database, runner):
+    feed = Feed(spark, tmp_path, PACKETS)
+    feed.deliver(*(packet(NOON, src_ip=f"10.0.{n // 250}.{n % 250}") for n in range(5000)))
+    feed.deliver(packet(NOON))
+    runner.wait(dashboards.start_host_inventory(feed.stream, database, runner))
+    updates, inventory = database.written_tables()["host_inventory_updates"], rows_of(database.read("host_inventory"))
+    assert_rows(updates.read().groupBy("updated_at").count().select("count"), [(5001,), (2,)])
+    fold_updates(database, "host_inventory", updates)
+    assert updates.read().count() == 5001
+    assert_rows(database.read("host_inventory"), inventory)
+
+
+@pytest.mark.parametrize("delayed", [1, 200])
+def test_delayed_packets_do_not_make_a_batch_read_the_hours_between(spark, database, delayed):
+    stored = database.table("packets", PACKETS, by_date("packet_timestamp"))
+    stored.append(table(spark, PACKETS, [packet(NOON - n * SECOND) for n in range(50_000)]))
+    times = [NOON, *(NOON - 13 * 60 * MINUTE + n * MINUTE for n in range(delayed))]
+    nearby = sinks.stored_around(stored, table(spark, PACKETS, list(map(packet, times))), "packet_timestamp", SECOND)
+    found = {time for (time,) in rows_of(nearby, "packet_timestamp")}
+    assert found >= {*times, *(time - SECOND for time in times)} and len(found) < 40 * len(times)
+
+
+def test_a_file_much_older_than_the_newest_is_still_read(spark, tmp_path, database, runner):
+    topic, raw = FolderTopic(spark, str(tmp_path / "topic")), database.raw_packets()
+    for name, modified in (("new", NOON), ("old", NOON - 400 * DAY)):
+        messages, path = topic.stream(), tmp_path / "topic" / f"{name}.parquet"
+        write_table(path, MESSAGES, [message(NOON)])
+        os.utime(path, (modified.timestamp(),) * 2)
+        runner.wait(*ingest.start_ingest(messages, runner, sinks.append_to(raw)).values())
+    assert raw.read().count() == 2
 
 
 def test_no_query_is_left_running_if_another_cannot_start(spark, tmp_path, runner):

@@ -49,7 +49,11 @@ def test_lake_tables_declare_widths_and_hold_utc_times_without_a_zone(spark, dat
 
 @pytest.mark.parametrize(
     ("name", "table_name"),
-    [("warehouse_load_packets", "raw_packets"), ("warehouse_load_traffic_stats", "traffic_stats")],
+    [
+        ("warehouse_load_packets", "raw_packets"),
+        ("warehouse_load_traffic_stats", "traffic_stats"),
+        ("publish_warehouse_views", "traffic_anomalies"),
+    ],
 )
 def test_plans_load_the_jdbc_warehouse_that_the_session_names(spark, awkward_dir, jdbc_url, name, table_name):
     with scoped_conf(spark, {"spark.wirefold.warehouse.url": jdbc_url}):

@@ -13,6 +13,7 @@ from wirefold.operators.monitoring import consumer_lag
 from wirefold.operators.wire import decode_records
 from wirefold.schemas import RAW_PACKETS, TRAFFIC_STATS
 from wirefold.sources.captures import CaptureFolder
+from wirefold.sources.topics import KafkaTopic
 from wirefold.streaming.status import checkpoint_commits
 
 _STATS_REPORTS = {
@@ -48,8 +49,10 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _lag(spark: SparkSession, args: Namespace) -> None:
     """Show how far the streaming queries under a checkpoint folder are behind a Kafka topic."""
-    commits = checkpoint_commits(spark, args.checkpoints)
-    options.deliver(consumer_lag(options.topic_of(spark, args).read(), commits), args)
+    topic = options.topic_of(spark, args)
+    if not isinstance(topic, KafkaTopic):
+        raise SystemExit("Lag needs a Kafka topic, since the checkpoints of a folder topic hold no offsets")
+    options.deliver(consumer_lag(topic.read(), checkpoint_commits(spark, args.checkpoints)), args)
 
 
 def _investigate(spark: SparkSession, args: Namespace) -> None:

@@ -13,9 +13,10 @@ from wirefold.operators.filters import in_subnet, server_name_contains, tcp_port
 from wirefold.operators.packets import LabelRules
 from wirefold.session import settings_under
 from wirefold.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic
-from wirefold.storage.files import write_parquet
+from wirefold.storage.files import write_files
 from wirefold.storage.jdbc import SETTINGS_PREFIX, JdbcWarehouse
 from wirefold.storage.tables import Database
+from wirefold.storage.warehouse import LakeWarehouse, Warehouse
 from wirefold.streaming.runner import Runner
 
 KAFKA_SETTINGS_PREFIX = "spark.wirefold.topic."
@@ -81,6 +82,13 @@ def database_options(parser: ArgumentParser) -> None:
     parser.add_argument("--location", help="folder for the database, if it has to be created")
     parser.add_argument("--raw-table", default="raw_packets", help="default: %(default)s")
     parser.add_argument("--stats-table", default="traffic_stats", help="default: %(default)s")
+    parser.set_defaults(table_format=None)
+
+
+def target_options(parser: ArgumentParser, *more_targets: str) -> None:
+    """Where the two main tables are kept."""
+    parser.add_argument("--target", choices=("tables", "warehouse", "lake", *more_targets), default="tables")
+    parser.add_argument("--table-format", help="the format of new tables, such as orc or delta (default: parquet)")
 
 
 def clock_options(parser: ArgumentParser) -> None:
@@ -124,7 +132,7 @@ def runner_of(args: Namespace, default_interval: timedelta = timedelta(seconds=1
 
 def database_of(spark: SparkSession, args: Namespace) -> Database:
     """The database, created if it is missing."""
-    return Database(spark, args.database, args.location, args.raw_table, args.stats_table)
+    return Database(spark, args.database, args.location, args.raw_table, args.stats_table, args.table_format)
 
 
 def warehouse_of(spark: SparkSession) -> JdbcWarehouse:
@@ -135,6 +143,11 @@ def warehouse_of(spark: SparkSession) -> JdbcWarehouse:
     return warehouse
 
 
+def target_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse that ``--target`` names."""
+    return LakeWarehouse(database_of(spark, args)) if args.target == "lake" else warehouse_of(spark)
+
+
 def filter_of(args: Namespace) -> Column | None:
     """The capture filter, if any."""
     given = (
@@ -149,6 +162,6 @@ def filter_of(args: Namespace) -> Column | None:
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Write or print a result."""
     if args.output:
-        write_parquet(result, args.output)
+        write_files(result, args.output)
     else:
         result.show(args.rows, truncate=False)

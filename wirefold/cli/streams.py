@@ -11,7 +11,7 @@ from wirefold.operators.filters import WEB_PORTS
 from wirefold.operators.rollup import LATENESS
 from wirefold.schemas import FRAMES, RAW_PACKETS, THREAT_INDICATORS, TRAFFIC_STATS
 from wirefold.sources.captures import CaptureFolder
-from wirefold.storage.warehouse import LakeWarehouse
+from wirefold.storage.files import file_stream, glob_escape
 from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
 from wirefold.streaming.producers import publish_captures, start_publishing_frames
 from wirefold.streaming.runner import Sink
@@ -47,7 +47,7 @@ def _publish_frames(spark: SparkSession, args: Namespace) -> None:
     if args.capture_files:
         frames = CaptureFolder(spark, args.folder).stream_frames("file_counts")
     else:
-        frames = spark.readStream.schema(FRAMES).parquet(args.folder)
+        frames = file_stream(spark, FRAMES).parquet(glob_escape(args.folder))
     topic, runner = options.topic_of(spark, args), options.runner_of(args)
     with logged_progress(spark):
         runner.wait(start_publishing_frames(frames, topic, runner, options.filter_of(args), args.limit))
@@ -59,11 +59,9 @@ def _ingest_sinks(spark: SparkSession, args: Namespace) -> list[Sink]:
         return [sinks.to_console(), sinks.to_console()]
     database, tables = options.database_of(spark, args), {args.raw_table: RAW_PACKETS, args.stats_table: TRAFFIC_STATS}
     if args.target in ("warehouse", "lake"):
-        warehouse = LakeWarehouse(database) if args.target == "lake" else options.warehouse_of(spark)
+        warehouse = options.target_warehouse(spark, args)
         return [ingest.load_warehouse(warehouse, name, schema, database) for name, schema in tables.items()]
-    if args.table_format:
-        return [sinks.to_catalog_table(database.qualified(name), args.table_format) for name in tables]
-    return [sinks.append_to(table, args.write_tasks) for table in (database.raw_packets(), database.traffic_stats())]
+    return [sinks.into_table(database.raw_packets()), sinks.into_table(database.traffic_stats())]
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -104,11 +102,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _alert_anomalies(spark: SparkSession, args: Namespace) -> None:
-    """Raise an alert for each new flow-minute that breaks from the baseline fixed at the last midnight."""
+    """Raise an alert for each new flow-minute that breaks from the baseline fixed at the midnight before it."""
     database, runner = options.database_of(spark, args), options.runner_of(args)
     stats = database.traffic_stats()
+    arriving = stats.stream(runner.at_first_start)
     with logged_progress(spark):
-        runner.wait(alerts.start_anomaly_alerts(stats.stream_appends(), stats.read(), database, runner, args.now))
+        runner.wait(alerts.start_anomaly_alerts(arriving, stats.read(), database, runner, args.now))
 
 
 def register(commands: Action) -> None:
@@ -132,9 +131,7 @@ def register(commands: Action) -> None:
     parser.set_defaults(tcp_ports=WEB_PORTS)
 
     parser = options.add_command(commands, "ingest", _ingest, *consuming)
-    parser.add_argument("--target", choices=("tables", "warehouse", "lake", "console"), default="tables")
-    parser.add_argument("--table-format", help="write through this format, such as delta, instead of Parquet")
-    parser.add_argument("--write-tasks", type=int, help="most Parquet files per batch and date (default: one per task)")
+    options.target_options(parser, "console")
     parser.add_argument("--lateness", type=options.seconds, default=LATENESS, help="seconds (default: 300)")
     parser.add_argument(
         "--clock-tolerance", type=options.seconds, help="roll up no packet dated this many seconds after its arrival"

@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefold.cli import options
+from wirefold.schemas import FLOW_MINUTE, RAW_PACKETS
 from wirefold.storage import upkeep
-from wirefold.storage.tables import Table
+from wirefold.storage.changes import apply_changes, deliver_changes
+from wirefold.storage.current import UPDATES_SUFFIX, fold_updates
+from wirefold.storage.tables import CatalogTable, Table
 from wirefold.storage.views import publish_views
-from wirefold.streaming.changes import start_delivery
-from wirefold.streaming.runner import Runner
+
+# The tables in which streaming jobs remember packets, with their event times. They expire with the main tables.
+_WORKING_TABLES = {"flow_sums": "window_start", "dns_events": "seen_at", f"dns_lookups{UPDATES_SUFFIX}": "asked_at"}
 
 
 def _tables(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
+    """Both main tables, for a command that rewrites them."""
     database = options.database_of(spark, args)
-    return database.raw_packets(), database.traffic_stats()
+    tables = database.raw_packets(), database.traffic_stats()
+    for table in tables:
+        if not isinstance(table, Table):
+            raise SystemExit(f"{table.name} must be maintained with the commands of {table.table_format}")
+    return tables
 
 
 def _date_options(parser: ArgumentParser) -> None:
@@ -24,57 +33,72 @@ def _date_options(parser: ArgumentParser) -> None:
     parser.add_argument("last_date", type=date.fromisoformat)
 
 
-def _dates(table: Table, args: Namespace) -> DataFrame:
+def _dates(table: CatalogTable, args: Namespace) -> DataFrame:
     return table.read().where(F.col("event_date").between(args.first_date, args.last_date))
 
 
 def _install(spark: SparkSession, args: Namespace) -> None:
     """Create the database and both tables if they are missing, and create or replace the views."""
-    publish_views(options.database_of(spark, args), args.now)
+    if args.target == "tables":
+        publish_views(options.database_of(spark, args), args.now)
+    else:
+        warehouse = options.target_warehouse(spark, args)
+        warehouse.table(args.raw_table, RAW_PACKETS)
+        warehouse.publish_views(args.stats_table, args.now)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in the recent dates of both tables."""
-    for table in _tables(spark, args):
-        upkeep.compact(table, args.now, timedelta(days=args.days))
+    """Merge the small files in the recent dates of all tables, and fold the updates of dashboards and alerts."""
+    database = options.database_of(spark, args)
+    for name, table in database.written_tables().items():
+        if name.endswith(UPDATES_SUFFIX) and "updated_at" in table.schema.names:
+            fold_updates(database, name.removesuffix(UPDATES_SUFFIX), table)
+        else:
+            upkeep.compact(table, args.now, timedelta(days=args.days))
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Remove old rows from both tables."""
-    for table, time in zip(_tables(spark, args), ("packet_timestamp", "window_start")):
+    """Remove old rows from both main tables and from the working tables of streaming jobs."""
+    written = options.database_of(spark, args).written_tables()
+    working = ((written[name], time) for name, time in _WORKING_TABLES.items() if name in written)
+    for table, time in (*zip(_tables(spark, args), ("packet_timestamp", "window_start")), *working):
         upkeep.expire(table, time, args.now, timedelta(hours=args.hours))
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that both tables no longer use, and that may be deleted."""
-    for table in _tables(spark, args):
+    """List the folders that the tables no longer use, and that may be deleted."""
+    for table in options.database_of(spark, args).written_tables().values():
         for folder in table.retired_folders():
             print(folder)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the flow-minutes of some dates from the stored packets, late ones included."""
+    """Rebuild the closed flow-minutes of some dates from the stored packets, late ones included."""
     packets, stats = _tables(spark, args)
-    upkeep.backfill(stats, _dates(packets, args))
+    stored = _dates(packets, args)
+    upkeep.backfill(stats, stored if args.open_minutes else upkeep.in_closed_minutes(stored, stats))
 
 
 def _downsample(spark: SparkSession, args: Namespace) -> None:
     """Condense the flow-minutes of some dates into the hourly and daily tables."""
-    _, stats = _tables(spark, args)
-    upkeep.downsample(_dates(stats, args), options.database_of(spark, args))
+    database = options.database_of(spark, args)
+    upkeep.downsample(_dates(database.traffic_stats(), args), database)
 
 
 def _changes(spark: SparkSession, args: Namespace) -> None:
-    """Copy the rows appended to both tables since the consumer's last run into its downstream tables."""
-    database, runner = options.database_of(spark, args), Runner(args.checkpoints)
-    for table, name in zip(_tables(spark, args), (args.raw_table, args.stats_table)):
-        runner.wait(start_delivery(table, database, f"{name}_{args.consumer}", runner, args.run_no))
+    """Hand a consumer the rows that were inserted, replaced or removed in both tables since its last run."""
+    database = options.database_of(spark, args)
+    sources = {args.raw_table: (database.raw_packets(), ()), args.stats_table: (database.traffic_stats(), FLOW_MINUTE)}
+    for name, (table, keys) in sources.items():
+        feed = deliver_changes(table, database, f"{name}_{args.consumer}", args.checkpoints, keys, args.run_no)
+        if args.copy:
+            apply_changes(feed, database, f"{name}_{args.consumer}_copy", args.checkpoints)
 
 
 def register(commands: Action) -> None:
     """Add this module's commands."""
     timed = (options.database_options, options.clock_options)
-    options.add_command(commands, "install", _install, *timed)
+    options.add_command(commands, "install", _install, *timed, options.target_options)
 
     parser = options.add_command(commands, "compact", _compact, *timed)
     parser.add_argument("--days", type=int, default=7, help="how far back to go (default: %(default)s)")
@@ -83,10 +107,13 @@ def register(commands: Action) -> None:
     parser.add_argument("--hours", type=int, default=168, help="how much to keep (default: %(default)s)")
 
     options.add_command(commands, "retired", _retired, options.database_options)
-    options.add_command(commands, "backfill", _backfill, options.database_options, _date_options)
+    parser = options.add_command(commands, "backfill", _backfill, options.database_options, _date_options)
+    parser.add_argument("--open-minutes", action="store_true", help="rebuild them too, since no ingest will resume")
+
     options.add_command(commands, "downsample", _downsample, options.database_options, _date_options)
 
     parser = options.add_command(commands, "changes", _changes, options.database_options)
     parser.add_argument("consumer", help="the ending of the downstream tables' names")
     parser.add_argument("--checkpoints", required=True, help="shared folder that keeps the consumer's position")
     parser.add_argument("--run-no", type=int, help="a number to tag this run's rows with")
+    parser.add_argument("--copy", action="store_true", help="also keep a copy of each table from the changes")

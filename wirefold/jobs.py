@@ -13,7 +13,7 @@ from wirefold.storage.views import publish_views
 from wirefold.streaming.ingest import labelled_packets, start_ingest
 from wirefold.streaming.producers import publish_captures
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.sinks import append_to
+from wirefold.streaming.sinks import into_table
 
 
 def investigate(captures: CaptureFolder, topic: Topic, database: Database, now: datetime | None = None) -> DataFrame:
@@ -33,6 +33,6 @@ def investigate(captures: CaptureFolder, topic: Topic, database: Database, now:
 def monitor(messages: DataFrame, database: Database, checkpoints: str, now: datetime | None = None) -> DataFrame:
     """Bring ``traffic_stats`` up to date with a stream of messages, and return the anomalies view over it."""
     stats, runner = database.traffic_stats(), Runner(checkpoints)
-    runner.wait(*start_ingest(messages, runner, traffic_stats=append_to(stats)).values())
+    runner.wait(*start_ingest(messages, runner, traffic_stats=into_table(stats)).values())
     publish_views(database, now)
     return database.read("traffic_anomalies")

@@ -1,5 +1,6 @@
 """Flow-minutes that stand out from their address pair's history, and pairs that have no history."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,13 +27,16 @@ def pair_baselines(stats: DataFrame) -> DataFrame:
     return stats.groupBy(*PAIR).agg(*figures)
 
 
-def outliers(stats: DataFrame, baselines: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
-    """The flow-minutes that lie more than ``limit`` deviations above or below their pair's baseline."""
+def outliers(stats: DataFrame, baselines: DataFrame, limit: float = Z_LIMIT, also_by: Sequence[str] = ()) -> DataFrame:
+    """The flow-minutes that lie more than ``limit`` deviations above or below their pair's baseline.
+
+    ``also_by`` names further columns in which a row and its baseline must agree.
+    """
     varying = baselines.where(all_present(*PAIR) & (F.col("stddev_bytes") > 0))
-    candidates = stats.where(all_present(*PAIR, "total_bytes")).select(*FLOW_MINUTE, "total_bytes")
+    candidates = stats.where(all_present(*PAIR, "total_bytes")).select(*FLOW_MINUTE, "total_bytes", *also_by)
     z_score = F.try_divide(F.col("total_bytes") - F.col("avg_bytes"), F.col("stddev_bytes"))
     return (
-        join_summary(candidates, varying, PAIR)
+        join_summary(candidates, varying, [*PAIR, *also_by])
         .select(*FLOW_MINUTE, "total_bytes", "avg_bytes", z_score.alias("z_score"))
         .where(F.abs("z_score") > limit)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wirefold import jobs
-from wirefold.operators import conversations, frames, monitoring
+from wirefold.operators import conversations, frames, monitoring, tcp
 from wirefold.operators.filters import tcp_ports
 from wirefold.operators.ordering import first_per_group
 from wirefold.operators.reassembly import reassemble_requests
@@ -19,13 +19,14 @@ from wirefold.sources.datasets import read_table, stream_table
 from wirefold.sources.topics import FolderTopic
 from wirefold.storage.files import written
 from wirefold.streaming.producers import count_rejected_frames, publish_captures, start_publishing_frames
+from wirefold.streaming.status import recorded_progress
 from wirefold.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.extract_headers(read_table(spark, data_dir, "frames"))
+def _headers(spark: SparkSession, data_dir: str, table: str = "frames") -> DataFrame:
+    return frames.extract_headers(read_table(spark, data_dir, table))
 
 
 def _restored_archive(work: Workspace, data_dir: str) -> CaptureFolder:
@@ -86,9 +87,10 @@ def live_frames_to_topic(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     work = Workspace(spark, work_dir)
     topic = FolderTopic(spark, f"{work.folder}/topic")
-    query = start_publishing_frames(stream_table(spark, data_dir, "frames"), topic, work.runner, keep=tcp_ports())
-    work.runner.wait(query)
-    count_rejected_frames(query)
+    with recorded_progress(spark) as history:
+        query = start_publishing_frames(stream_table(work, data_dir, "frames"), topic, work.runner, keep=tcp_ports())
+        work.runner.wait(query)
+        count_rejected_frames(query, history)
     return _published(topic)
 
 
@@ -192,29 +194,47 @@ def extract_mqtt_amqp(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.messaging_events(_headers(spark, data_dir)).select("frame_id", "app_protocol", "detail")
 
 
-def reassemble_tcp_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassemble_tcp_requests(spark: SparkSession, data_dir: str, table: str = "frames") -> DataFrame:
     """Every HTTP request and TLS ClientHello with the host it asks for, also if it spans several frames.
 
     Each row is the frame that starts a request. ``segment_count`` says how many segments it took, and
-    ``is_complete`` whether its head was captured to the end.
+    ``is_complete`` whether its head was captured to the end. ``table`` may also be ``payload_frames``.
     """
-    return reassemble_requests(_headers(spark, data_dir))
+    return reassemble_requests(_headers(spark, data_dir, table))
 
 
-def passive_dns(spark: SparkSession, data_dir: str) -> DataFrame:
+def tcp_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resent, reordered and never captured data in each direction of every TCP connection over IPv4.
+
+    Many resends point to a lossy path, and bytes that are missing although the connection went on to an overloaded
+    sensor. A pause of over five minutes starts a new row, since the endpoints may have been used again.
+    """
+    return tcp.retransmissions(_headers(spark, data_dir, "payload_frames"))
+
+
+def name_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connection opening with the name that its own client last looked up for that address.
+
+    This tells apart sites that share an address. Software that connects without a lookup, or long after the answer
+    expired, stands out by its ``status``.
+    """
+    return conversations.named_connections(_headers(spark, data_dir, "payload_frames"))
+
+
+def passive_dns(spark: SparkSession, data_dir: str, table: str = "frames") -> DataFrame:
     """Which IPv4 addresses each name was resolved to and when, from the captured DNS responses.
 
     Flows know only addresses. This history tells which name a host had asked for when it went to one.
     """
-    return conversations.resolved_names(_headers(spark, data_dir))
+    return conversations.resolved_names(_headers(spark, data_dir, table))
 
 
-def http_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def http_response_health(spark: SparkSession, data_dir: str, table: str = "frames") -> DataFrame:
     """How each web server answered the captured HTTP requests, and how fast.
 
     A request takes the first final status line that comes back on its connection within 30 seconds.
     """
-    return conversations.http_health(_headers(spark, data_dir))
+    return conversations.http_health(_headers(spark, data_dir, table))
 
 
 def sensor_silences(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -1,5 +1,6 @@
 """Installing the analytics database and keeping its tables in shape."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -11,11 +12,16 @@ from wirefold.operators.columns import named, sum_or_zero
 from wirefold.operators.joins import join_summary
 from wirefold.operators.packets import label_packets
 from wirefold.plans import SNAPSHOT_TIME, reports, sql
-from wirefold.schemas import FLOW_MINUTE
-from wirefold.sources.datasets import TABLES, read_table
+from wirefold.schemas import FLOW_MINUTE, TRAFFIC_STATS
+from wirefold.sources.datasets import TABLES, read_table, stream_table
 from wirefold.storage import upkeep
+from wirefold.storage.changes import apply_changes, deliver_changes
+from wirefold.storage.files import written
 from wirefold.storage.tables import by_date
-from wirefold.storage.views import publish_views
+from wirefold.storage.views import STATS_VIEWS, VIEWS, publish_views
+from wirefold.storage.warehouse import Warehouse, first_too_long
+from wirefold.streaming.ingest import quarantine_table, start_ingest
+from wirefold.streaming.sinks import into_table
 from wirefold.workspace import Workspace
 
 # The tables that grow, with the column that holds their event time and the one that holds their bytes.
@@ -58,6 +64,88 @@ PUBLISH_SQL_VIEWS_SQL = " UNION ALL ".join(
 )
 
 
+# The columns of all views side by side, and the other names that some of them have in single views.
+_VIEW_COLUMNS = (
+    "period_start", "src_ip", "dst_ip", "transport", "service", "packet_count", "total_bytes",
+    "unique_sources", "unique_destinations", "avg_packet_size", "avg_bytes", "z_score",
+)
+_COMMON_NAMES = {
+    **dict.fromkeys(("hour", "minute", "window_start"), "period_start"),
+    **dict.fromkeys(("total_packets", "connection_count"), "packet_count"),
+}
+
+
+def _stacked(names: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of several views under one another, with nulls for the columns that a view lacks."""
+    views = (read(name).withColumnsRenamed(_COMMON_NAMES).withColumn("view_name", F.lit(name)) for name in names)
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), views)
+    return rows.select("view_name", *(column for column in _VIEW_COLUMNS if column in rows.columns))
+
+
+def _stacked_sql(names: Sequence[str]) -> str:
+    stacked = " UNION ALL BY NAME ".join(f"(SELECT '{name}' AS view_name, * FROM ({_VIEWS[name]}))" for name in names)
+    of_packets = "protocol_distribution" in names
+    return f"""
+        SELECT view_name, coalesce(hour, minute, window_start) AS period_start, src_ip, dst_ip,
+            {"transport," * of_packets} service,
+            coalesce({"connection_count," * of_packets} packet_count, total_packets) AS packet_count, total_bytes,
+            unique_sources, unique_destinations, avg_packet_size, avg_bytes, z_score
+        FROM ({stacked})"""
+
+
+def ingest_to_views(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = SNAPSHOT_TIME,
+    table_format: str = "orc",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Install the database in any storage format, stream the topic into it, and return the rows of all five views.
+
+    The views name the live tables, so they show whatever is ingested later, and may be installed before or after.
+    Without ``now`` they follow the wall clock. ``wirefold install`` and ``ingest`` do this for a database of any name.
+    """
+    work = Workspace(spark, work_dir, table_format)
+    publish_views(work.database, now)
+    sinks = into_table(work.database.raw_packets()), into_table(work.database.traffic_stats())
+    work.runner.wait(*start_ingest(stream_table(work, data_dir, "packet_messages"), work.runner, *sinks).values())
+    return _stacked(VIEWS, work.database.read)
+
+
+INGEST_TO_VIEWS_SQL = f"""
+    WITH decoded AS MATERIALIZED {sql.MESSAGE_PACKETS},
+        packets AS (SELECT packet_timestamp, {sql.PACKET_FIELDS} FROM decoded),
+        flow_minutes AS {sql.closed_flow_minutes("decoded")}
+    {_stacked_sql(VIEWS)}"""
+
+
+def publish_warehouse_views(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = SNAPSHOT_TIME,
+    warehouse: Warehouse | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Load the flow history into the warehouse, publish its four views there, and return their rows.
+
+    Rows with text that is too long for the warehouse are set aside whole. The target is ``warehouse``, else the JDBC
+    database in the session's ``spark.wirefold.warehouse.*`` settings, else lake tables in the workspace.
+    """
+    work = Workspace(spark, work_dir)
+    warehouse = warehouse or work.warehouse
+    history = read_table(spark, data_dir, "flow_minutes").withColumn("reason", first_too_long(TRAFFIC_STATS))
+    oversized = quarantine_table(work.database, "traffic_stats_oversized", TRAFFIC_STATS, "window_start")
+    oversized.append_once(history.where("reason IS NOT NULL"), _FIRST_LOAD)
+    warehouse.table("traffic_stats", TRAFFIC_STATS).append_once(history.where("reason IS NULL"), _FIRST_LOAD)
+    warehouse.publish_views("traffic_stats", now)
+    return _stacked(STATS_VIEWS, warehouse.view)
+
+
+PUBLISH_WAREHOUSE_VIEWS_SQL = f"""
+    WITH fitting AS (FROM flow_minutes WHERE (len(src_ip) > 45 OR len(dst_ip) > 45 OR len(service) > 50) IS NOT TRUE)
+    FROM (WITH flow_minutes AS (FROM fitting) {_stacked_sql(STATS_VIEWS)})"""
+
+
 def expire_old_rows(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +215,55 @@ BACKFILL_TRAFFIC_STATS_SQL = f"""
     WHERE {_FLOW_MINUTE_KEY} NOT IN (SELECT {_FLOW_MINUTE_KEY} FROM fresh)"""
 
 
+def replicate_traffic_stats(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Keep a downstream copy of ``traffic_stats`` equal to it through a load, a backfill, a compaction and an expiry.
+
+    After each of the four, a consumer takes the changes and applies them. The result sums up what each ``run_no``
+    delivered, by date and kind of change, with the rows that the copy then had. Compaction delivers nothing.
+    """
+    work = Workspace(spark, work_dir)
+    database, checkpoints, stats = work.database, work.runner.checkpoints, work.database.traffic_stats()
+    schedule = (
+        lambda: stats.append_once(read_table(spark, data_dir, "flow_minutes"), _FIRST_LOAD),
+        lambda: upkeep.backfill(stats, label_packets(read_table(spark, data_dir, "packets")), as_utc()),
+        lambda: upkeep.compact(stats, now),
+        lambda: upkeep.expire(stats, "window_start", now),
+    )
+    sizes = []
+    for run_no, job in enumerate(schedule, 1):
+        job()
+        feed = deliver_changes(stats, database, "traffic_stats_changes", checkpoints, FLOW_MINUTE, run_no)
+        copy = apply_changes(feed, database, "traffic_stats_copy", checkpoints)
+        counted = copy.read().groupBy(F.lit(run_no).alias("run_no"), "event_date").agg(F.count("*").alias("copy_rows"))
+        sizes.append(written(counted, work.new_path("copy_sizes")))
+    figures = named(
+        row_count=F.count("*"), total_packets=sum_or_zero("packet_count"), total_bytes=sum_or_zero("total_bytes")
+    )
+    delivered = feed.read().groupBy("run_no", "change_type", "event_date").agg(*figures)
+    with_sizes = join_summary(delivered, reduce(DataFrame.union, sizes), ["run_no", "event_date"], "left")
+    return with_sizes.fillna({"copy_rows": 0})
+
+
+REPLICATE_TRAFFIC_STATS_SQL = f"""
+    WITH loaded AS (SELECT window_start, packet_count, total_bytes, {_FLOW_MINUTE_KEY} AS flow FROM flow_minutes),
+    fresh AS (
+        SELECT window_start, packet_count, total_bytes, {_FLOW_MINUTE_KEY} AS flow
+        FROM {sql.flow_minutes(sql.LABELLED_PACKETS)}),
+    changes AS (
+        SELECT 1 AS run_no, 'insert' AS change_type, 1 AS effect, * FROM loaded
+        UNION ALL SELECT 2, 'update_preimage', -1, * FROM loaded WHERE flow IN (SELECT flow FROM fresh)
+        UNION ALL SELECT 2, if(flow IN (SELECT flow FROM loaded), 'update_postimage', 'insert'), 1, * FROM fresh
+        UNION ALL SELECT 4, 'delete', -1, *
+        FROM (FROM fresh UNION ALL FROM loaded WHERE flow NOT IN (SELECT flow FROM fresh))
+        WHERE window_start < {sql.NOW} - INTERVAL 168 HOUR)
+    SELECT run_no, change_type, event_date, count(*) AS row_count, sum(packet_count)::BIGINT AS total_packets,
+        coalesce(sum(total_bytes), 0)::BIGINT AS total_bytes,
+        (sum(sum(effect)) OVER (PARTITION BY event_date ORDER BY run_no))::BIGINT AS copy_rows
+    FROM (SELECT *, window_start::DATE AS event_date FROM changes) GROUP BY run_no, change_type, event_date"""
+
+
 def downsample_traffic_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write hourly and daily history, which is small enough to outlive the flow-minutes.
 

@@ -16,7 +16,7 @@ from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE
 from wirefold.session import checkpoint
 from wirefold.sources.datasets import read_table, stream_table
-from wirefold.storage.files import glob_escape, write_parquet
+from wirefold.storage.files import glob_escape, write_files
 from wirefold.storage.tables import by_date
 from wirefold.streaming.ingest import labelled_packets
 from wirefold.workspace import Workspace
@@ -83,7 +83,7 @@ def score_packet_stream(
     if model_path is None:
         model_path = work.new_path("rates")
         scoring.save_rate_model(label_packets(read_table(spark, data_dir, "reviewed_packets")), model_path)
-    packets = labelled_packets(stream_table(spark, data_dir, "packet_messages"))
+    packets = labelled_packets(stream_table(work, data_dir, "packet_messages"))
     work.runner.wait(scoring.start_scoring(packets, model_path, work.database, work.runner))
     scored = work.database.read("scored_packets")
     return scored.select("kafka_partition", "kafka_offset", "service", "score", "predicted")
@@ -115,7 +115,7 @@ def learn_flow_anomalies(
     stats, is_training = read_table(spark, data_dir, "flow_minutes"), F.col("window_start") < as_utc(now) - DAY
     if model_path is None:
         model_path = Workspace(spark, work_dir).new_path("flow-shapes")
-        write_parquet(flow_shapes.fit_flow_shapes(stats.where(is_training)), model_path)
+        write_files(flow_shapes.fit_flow_shapes(stats.where(is_training)), model_path)
         logger.info("Saved %s", model_path)
     scored = flow_shapes.score_flow_shapes(stats.where(~is_training), spark.read.parquet(glob_escape(model_path)))
     return scored.select(*FLOW_MINUTE, "packet_count", "total_bytes", "score", "is_anomaly")

@@ -16,12 +16,11 @@ from wirefold.plans import SNAPSHOT_TIME, sql
 from wirefold.schemas import FLOW_MINUTE, RAW_PACKETS, TRAFFIC_STATS, WIRE_RECORD
 from wirefold.sources.datasets import read_table, stream_table
 from wirefold.sources.topics import FolderTopic
-from wirefold.storage.jdbc import JdbcWarehouse
-from wirefold.storage.warehouse import LakeWarehouse, Warehouse
+from wirefold.storage.warehouse import Warehouse
 from wirefold.streaming import ingest
 from wirefold.streaming.runner import Runner, Sink, stopping
 from wirefold.streaming.sinks import append_to
-from wirefold.streaming.status import status_report
+from wirefold.streaming.status import recorded_progress, status_report
 from wirefold.workspace import Workspace
 
 # By default a replayed batch takes at most this share of the log, which makes three batches or more.
@@ -30,7 +29,7 @@ _SMALL_SEGMENT, _LARGE_SEGMENT = 10_000, 1_000_000
 
 
 def _ingest(work: Workspace, data_dir: str, **sinks: Sink) -> None:
-    messages = stream_table(work.spark, data_dir, "packet_messages")
+    messages = stream_table(work, data_dir, "packet_messages")
     work.runner.wait(*ingest.start_ingest(messages, work.runner, **sinks).values())
 
 
@@ -115,10 +114,6 @@ INGEST_BOTH_TABLES_SQL = f"""
                FROM {_CLOSED_MINUTES} GROUP BY ALL) USING (event_date, service)"""
 
 
-def _default_warehouse(work: Workspace) -> Warehouse:
-    return JdbcWarehouse.from_settings(work.spark) or LakeWarehouse(work.database)
-
-
 def warehouse_load_packets(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, work_dir: str | None = None
 ) -> DataFrame:
@@ -129,7 +124,7 @@ def warehouse_load_packets(
     What has been loaded is known from the checkpoint, so load a lasting warehouse with the same ``work_dir``.
     """
     work = Workspace(spark, work_dir)
-    warehouse = warehouse or _default_warehouse(work)
+    warehouse = warehouse or work.warehouse
     _ingest(work, data_dir, raw_packets=ingest.load_warehouse(warehouse, "raw_packets", RAW_PACKETS, work.database))
     loaded = warehouse.table("raw_packets", RAW_PACKETS).read().withColumn("reason", F.lit("loaded"))
     return (
@@ -159,7 +154,7 @@ def warehouse_load_traffic_stats(
     :func:`warehouse_load_packets`.
     """
     work = Workspace(spark, work_dir)
-    warehouse = warehouse or _default_warehouse(work)
+    warehouse = warehouse or work.warehouse
     sink = ingest.load_warehouse(warehouse, "traffic_stats", TRAFFIC_STATS, work.database)
     _ingest(work, data_dir, traffic_stats=sink)
     return warehouse.table("traffic_stats", TRAFFIC_STATS).read().drop("processed_at")
@@ -177,7 +172,7 @@ def topic_to_anomalies(
     Only closed minutes are judged, so a minute that is half counted never shows up as a dip.
     """
     work = Workspace(spark, work_dir)
-    return jobs.monitor(stream_table(spark, data_dir, "packet_messages"), work.database, work.runner.checkpoints, now)
+    return jobs.monitor(stream_table(work, data_dir, "packet_messages"), work.database, work.runner.checkpoints, now)
 
 
 TOPIC_TO_ANOMALIES_SQL = sql.anomalies(_CLOSED_MINUTES, "24 HOUR")
@@ -189,7 +184,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, work_dir: str |
     Plain ingest stores a faulty message as a row of nulls, which hides a broken sensor. ``reason`` is the first
     of 'empty', 'not_object', 'wrong_type', 'bad_time', 'no_length' and 'bad_address' that applies.
     """
-    work, messages = Workspace(spark, work_dir), stream_table(spark, data_dir, "packet_messages")
+    work = Workspace(spark, work_dir)
+    messages = stream_table(work, data_dir, "packet_messages")
     work.runner.wait(ingest.start_validation(messages, work.database, work.runner))
     value_bytes = F.coalesce(F.octet_length("message_value"), F.lit(0)).alias("value_bytes")
     return work.database.read("bad_messages").select("kafka_partition", "kafka_offset", "reason", value_bytes)
@@ -216,7 +212,8 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, work_dir: str | N
     A resend repeats a message's exact bytes, so a capture that is extracted a second time gives new records.
     Messages without a readable event time are left out.
     """
-    work, messages = Workspace(spark, work_dir), stream_table(spark, data_dir, "packet_messages")
+    work = Workspace(spark, work_dir)
+    messages = stream_table(work, data_dir, "packet_messages")
     work.runner.wait(ingest.start_deduplication(messages, work.database, work.runner))
     return work.database.read("unique_packets").drop("kafka_timestamp", "digest")
 
@@ -254,11 +251,12 @@ def stream_status_report(
     work = Workspace(spark, work_dir)
     sinks = append_to(work.database.raw_packets()), append_to(work.database.traffic_stats())
     without_pause = Runner(work.runner.checkpoints, interval=timedelta(0))
-    queries = ingest.start_ingest(_in_batches(work, data_dir, batch_size), without_pause, *sinks)
-    with stopping(*queries.values()):
-        for query in queries.values():
-            query.processAllAvailable()
-        return status_report(spark, queries)
+    with recorded_progress(spark) as history:
+        queries = ingest.start_ingest(_in_batches(work, data_dir, batch_size), without_pause, *sinks)
+        with stopping(*queries.values()):
+            for query in queries.values():
+                query.processAllAvailable()
+            return status_report(spark, history, queries)
 
 
 def stream_rollup_clock_guard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -266,7 +264,8 @@ def stream_rollup_clock_guard(spark: SparkSession, data_dir: str, work_dir: str
 
     Packets without a time, or dated over five minutes after their own arrival, go to ``bad_clocks`` instead.
     """
-    work, packets = Workspace(spark, work_dir), label_packets(stream_table(spark, data_dir, "packets"))
+    work = Workspace(spark, work_dir)
+    packets = label_packets(stream_table(work, data_dir, "packets"))
     work.runner.wait(*ingest.start_guarded_rollup(packets, work.database, work.runner).values())
     return work.database.read("traffic_stats").select(*FLOW_MINUTE, "packet_count", "total_bytes")
 

@@ -12,8 +12,8 @@ from wirefold.streaming.ingest import labelled_packets
 from wirefold.workspace import Workspace
 
 
-def _topic_packets(spark: SparkSession, data_dir: str, *more_fields: str) -> DataFrame:
-    return labelled_packets(stream_table(spark, data_dir, "packet_messages"), (*FLOW_FIELDS, *more_fields))
+def _topic_packets(work: Workspace, data_dir: str, *more_fields: str) -> DataFrame:
+    return labelled_packets(stream_table(work, data_dir, "packet_messages"), (*FLOW_FIELDS, *more_fields))
 
 
 def stream_realtime_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,8 @@ def stream_realtime_metrics(spark: SparkSession, data_dir: str, work_dir: str |
 
     Its figures are exact, and a late packet updates its minute however late it comes.
     """
-    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir)
+    work = Workspace(spark, work_dir)
+    packets = _topic_packets(work, data_dir)
     work.runner.wait(dashboards.start_minute_metrics(packets, work.database, work.runner))
     return work.database.read("minute_metrics")
 
@@ -34,7 +35,8 @@ def approx_realtime_metrics(spark: SparkSession, data_dir: str, work_dir: str |
 
     The host counts are off by about 1%. Packets and bytes are exact.
     """
-    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work = Workspace(spark, work_dir)
+    packets = stream_table(work, data_dir, "packets")
     work.runner.wait(dashboards.start_estimated_metrics(packets, work.database, work.runner))
     return work.database.read("estimated_metrics")
 
@@ -44,7 +46,8 @@ def stream_host_inventory(spark: SparkSession, data_dir: str, work_dir: str | No
 
     Malformed addresses are left out. Sightings go by time of arrival, since sensor clocks can be wrong.
     """
-    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work = Workspace(spark, work_dir)
+    packets = stream_table(work, data_dir, "packets")
     work.runner.wait(dashboards.start_host_inventory(packets, work.database, work.runner))
     return work.database.read("host_inventory")
 
@@ -67,7 +70,7 @@ def stream_anomaly_alerts(
     become the new normal, and an alert never has to be taken back.
     """
     work = Workspace(spark, work_dir)
-    arriving, history = stream_table(spark, data_dir, "flow_minutes"), read_table(spark, data_dir, "flow_minutes")
+    arriving, history = stream_table(work, data_dir, "flow_minutes"), read_table(spark, data_dir, "flow_minutes")
     work.runner.wait(alerts.start_anomaly_alerts(arriving, history, work.database, work.runner, now))
     return work.database.read("anomaly_alerts")
 
@@ -89,7 +92,8 @@ def stream_threat_alerts(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     An address counts while a feed lists it. Further packets update the alert instead of raising another.
     """
-    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir)
+    work = Workspace(spark, work_dir)
+    packets = _topic_packets(work, data_dir)
     indicators = read_table(spark, data_dir, "threat_indicators")
     work.runner.wait(alerts.start_threat_alerts(packets, indicators, work.database, work.runner))
     return work.database.read("threat_alerts")
@@ -113,7 +117,8 @@ def stream_syn_floods(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Windows start every 30 seconds, so a burst that straddles a full minute is still caught.
     """
-    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work = Workspace(spark, work_dir)
+    packets = stream_table(work, data_dir, "packets")
     work.runner.wait(alerts.start_flood_alerts(packets, work.database, work.runner))
     return work.database.read("syn_floods")
 
@@ -136,7 +141,8 @@ def stream_dns_response_times(spark: SparkSession, data_dir: str, work_dir: str
     The answer is the first UDP packet with the same name that comes back between the same endpoints within five
     seconds. Without one, ``response_us`` is null. Repeated packets count once.
     """
-    work, packets = Workspace(spark, work_dir), stream_table(spark, data_dir, "packets")
+    work = Workspace(spark, work_dir)
+    packets = stream_table(work, data_dir, "packets")
     work.runner.wait(flows.start_dns_pairing(packets, work.database, work.runner))
     return work.database.read("dns_lookups")
 
@@ -161,7 +167,8 @@ def stream_flow_sessions(spark: SparkSession, data_dir: str, work_dir: str | Non
     As in a router's flow export, a pause of over a minute ends a record. It is written when late packets have had
     five more minutes to join it.
     """
-    work, packets = Workspace(spark, work_dir), _topic_packets(spark, data_dir, "transport", "src_port")
+    work = Workspace(spark, work_dir)
+    packets = _topic_packets(work, data_dir, "transport", "src_port")
     work.runner.wait(flows.start_flow_export(packets, work.database, work.runner))
     return work.database.read("flow_records")
 

@@ -5,35 +5,30 @@ Capture formats have no markers to resynchronise on, so the unit of parallel rea
 
 import io
 import itertools
-import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import cache, partial
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
+from wirefold.operators.columns import sum_or_zero
 from wirefold.operators.joins import join_summary
-from wirefold.session import checkpoint, ship_with_tasks
+from wirefold.session import checkpoint, checkpoint_measured, ship_with_tasks
 from wirefold.sources.capture_formats import CaptureReader
-from wirefold.storage.files import Files, glob_escape
+from wirefold.sources.stores import StoreFolder
+from wirefold.storage.files import Files, file_stream, glob_escape
 
 ship_with_tasks(__name__)
 
-LARGE_FILE_BYTES = 256 << 20
-SCAN_SETTINGS = {
-    # The usual charge of 4 MB per file would give every 32 small captures a task of their own.
-    "spark.sql.files.openCostInBytes": str(4 << 10),
-    # Dissecting a megabyte takes far longer than scanning one.
-    "spark.sql.files.maxPartitionBytes": str(32 << 20),
-    # An archive has few folders with very many files, which executors should list.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2",
-}
+# Opens the file of each row of a batch.
+Opener = Callable[[pa.RecordBatch], Iterator[CaptureReader]]
+
+# Dissecting a megabyte takes far longer than scanning one, so tasks get less than usual.
+_TASK_BYTES = 32 << 20
+_READ_AHEAD_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 256
 _FILES_PER_FOLDER = 1000
@@ -43,22 +38,17 @@ _SUMMARY_COLUMNS = (
 )
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for one of Hadoop's URIs."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def _open_contents(batch: pa.RecordBatch) -> Iterator[CaptureReader]:
+    for content in batch["content"]:
+        data = content.as_py()
+        yield CaptureReader(io.BytesIO(data), len(data))
 
 
-def _readers(batch: pa.RecordBatch) -> Iterator[CaptureReader]:
-    """A reader for each row: on its ``content``, or if that was not loaded, on the file at ``file_path``."""
-    if "content" in batch.schema.names:
-        for content in batch["content"]:
-            data = content.as_py()
-            yield CaptureReader(io.BytesIO(data), len(data))
-    else:
-        for uri in batch["file_path"].to_pylist():
-            store, path = _locate(uri)
-            with store.open_input_file(path) as stream:
-                yield CaptureReader(io.BufferedReader(stream, _BATCH_BYTES), stream.size())
+def _open_paths(folder: StoreFolder, batch: pa.RecordBatch) -> Iterator[CaptureReader]:
+    store, root = folder.connect()
+    for path in batch["file_path"].to_pylist():
+        with store.open_input_file(f"{root}/{path}") as stream:
+            yield CaptureReader(io.BufferedReader(stream, _READ_AHEAD_BYTES), stream.size())
 
 
 def _with_values(batch: pa.RecordBatch, rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -70,11 +60,11 @@ def _with_values(batch: pa.RecordBatch, rows: list[tuple], types: dict[str, pa.D
     return result
 
 
-def _split(types: dict[str, pa.DataType], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(opener: Opener, types: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per frame, and one more without ``frame_no`` for each file that could not be read to its end."""
     for batch in batches:
         rows, size = [], 0
-        for position, reader in enumerate(_readers(batch)):
+        for position, reader in enumerate(opener(batch)):
             for frame_no, frame in enumerate(reader, 1):
                 rows.append((position, frame_no, *frame))
                 size += len(frame[-1]) + _ROW_OVERHEAD_BYTES
@@ -87,10 +77,10 @@ def _split(types: dict[str, pa.DataType], batches: Iterator[pa.RecordBatch]) ->
             yield _with_values(batch, rows, types)
 
 
-def _summarise(types: dict[str, pa.DataType], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(opener: Opener, types: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for position, reader in enumerate(_readers(batch)):
+        for position, reader in enumerate(opener(batch)):
             count, wire_bytes, first, last = 0, 0, None, None
             for time, wire_length, _, _ in reader:
                 count, wire_bytes = count + 1, wire_bytes + wire_length
@@ -101,27 +91,29 @@ def _summarise(types: dict[str, pa.DataType], batches: Iterator[pa.RecordBatch])
             yield _with_values(batch, rows, types)
 
 
-def _per_file(files: DataFrame, task: Callable, added_columns: str) -> DataFrame:
+def _per_file(files: DataFrame, opener: Opener, task: Callable, added_columns: str) -> DataFrame:
     added = T.StructType.fromDDL(added_columns)
     types = {field.name: field.type for field in to_arrow_schema(added)}
-    return files.mapInArrow(partial(task, types), T.StructType([*files.drop("content").schema, *added]))
+    return files.mapInArrow(partial(task, opener, types), T.StructType([*files.drop("content").schema, *added]))
 
 
-def _frames(pieces: DataFrame, counts: Observation | str | None) -> DataFrame:
-    marks_damage = F.col("frame_no").isNull()
+def _frames(files: DataFrame, opener: Opener, counts: Observation | str | None = None) -> DataFrame:
+    pieces, marks_damage = _per_file(files, opener, _split, _FRAME_COLUMNS), F.col("frame_no").isNull()
     if counts is not None:
         pieces = pieces.observe(counts, F.count_if(marks_damage).alias("damaged_files"))
     return pieces.where(~marks_damage).withColumn("frame_time", F.timestamp_micros("frame_time"))
 
 
-def _summaries(files: DataFrame) -> DataFrame:
-    summaries = _per_file(files, _summarise, _SUMMARY_COLUMNS)
+def _summaries(files: DataFrame, opener: Opener) -> DataFrame:
+    summaries = _per_file(files, opener, _summarise, _SUMMARY_COLUMNS)
     return summaries.withColumns({name: F.timestamp_micros(name) for name in ("first_time", "last_time")})
 
 
 def split_archive(archive: DataFrame) -> DataFrame:
     """The frames of every file in an archive table. A damaged file keeps the frames before the damage."""
-    return _frames(_per_file(archive.select("file_id", "content"), _split, _FRAME_COLUMNS), None)
+    files, cores = archive.select("file_id", "content"), archive.sparkSession.sparkContext.defaultParallelism
+    # A table of a few files may have too few row groups to keep every core busy.
+    return _frames(files.repartition(cores, "file_id") if len(archive.inputFiles()) < cores else files, _open_contents)
 
 
 def audit_archive(archive: DataFrame) -> DataFrame:
@@ -129,14 +121,15 @@ def audit_archive(archive: DataFrame) -> DataFrame:
 
     The archive is read once, and only digests of the contents are shuffled.
     """
-    files = checkpoint(_summaries(archive.select("file_id", F.sha2("content", 256).alias("digest"), "content")))
+    digested = archive.select("file_id", F.sha2("content", 256).alias("digest"), "content")
+    files = checkpoint(_summaries(digested, _open_contents))
     originals = files.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
     audited = join_summary(files, originals, ["digest"]).drop("digest")
     return audited.withColumn("copy_of", F.nullif("copy_of", "file_id"))
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _locate(folder)
+def _write_files(folder: StoreFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = folder.connect()
     make_folder = cache(store.create_dir)
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
@@ -147,54 +140,48 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.select(["file_id"])
 
 
-@dataclass(frozen=True)
 class CaptureFolder:
-    """A folder tree of pcap and pcapng files, which are recognised by their content.
+    """A folder tree of pcap and pcapng files, which are recognised by their content and never by their names.
 
-    Files up to ``large_file_bytes`` are loaded by Spark. Larger ones are streamed through ``pyarrow.fs`` in
-    constant memory, and their frames are spread over the cluster before any further work.
+    Files of any size are streamed in constant memory.
     """
 
-    spark: SparkSession
-    path: str
-    large_file_bytes: int = LARGE_FILE_BYTES
-
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .option("recursiveFileLookup", True)
-            .load(glob_escape(self.path))
-            .select("_metadata.file_path", "_metadata.file_size", "content")
-        )
-
-    def _small_and_large(self) -> tuple[DataFrame, DataFrame]:
-        # A filter on metadata prunes the listing. One on ``length`` would skip files inside the tasks, where the
-        # scan recurses once per skipped file and overflows the stack after a few thousand.
-        files, is_large = self._files(self.spark.read), F.col("file_size") > self.large_file_bytes
-        return files.where(~is_large).drop("file_size"), files.where(is_large).select("file_path")
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._store = StoreFolder.of(spark, path)
+        self._opener = partial(_open_paths, self._store)
+
+    def _files(self) -> DataFrame:
+        files, total_bytes = checkpoint_measured(self._store.files(self.spark), sum_or_zero("file_size"))
+        tasks = max(total_bytes // _TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        return files.select("file_path").repartition(tasks, "file_path")
 
     def frames(self, counts: Observation | None = None) -> DataFrame:
-        """The frames of all files, with their ``file_path``. ``counts`` receives ``damaged_files``."""
-        small, large = (_per_file(files, _split, _FRAME_COLUMNS) for files in self._small_and_large())
-        return _frames(small.unionByName(large.hint("rebalance")), counts)
+        """The frames of all files, with their relative ``file_path``. ``counts`` receives ``damaged_files``."""
+        return _frames(self._files(), self._opener, counts)
 
     def stream_frames(self, counts: str | None = None) -> DataFrame:
-        """The frames of each file as it is moved into the folder, as by a sensor that rotates its captures."""
-        files = self._files(self.spark.readStream).drop("file_size")
-        return _frames(_per_file(files, _split, _FRAME_COLUMNS), counts)
+        """The frames of each file as it is moved into the folder, as by a sensor that rotates its captures.
+
+        In a watched folder, a name that starts with ``_`` or ``.`` marks a file that is still being written. It is
+        read once it has been renamed.
+        """
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        reader = file_stream(self.spark, columns).format("binaryFile").option("recursiveFileLookup", True)
+        root = Files(self.spark, self.path).qualify(self.path)
+        files = reader.load(glob_escape(self.path)).select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
+        return _frames(files, self._opener, counts)
 
     def damaged_files(self) -> DataFrame:
-        """The files that cannot be read to their end, with what they do hold."""
-        small, large = map(_summaries, self._small_and_large())
-        return small.unionByName(large).where(F.col("status") != "complete")
+        """The files that cannot be read to their end, empty ones included, with what they do hold."""
+        return _summaries(self._files(), self._opener).where(F.col("status") != "complete")
 
     def restore(self, archive: DataFrame) -> int:
         """Write the files of an archive table into the folder, and return their number.
 
         They are named by ``file_id``, so a stored path can never lead outside the folder.
         """
-        files = Files(self.spark, self.path)
-        files.make_folder(self.path)
-        write = partial(_write_files, files.uri(self.path))
+        Files(self.spark, self.path).make_folder(self.path)
+        write = partial(_write_files, self._store)
         return archive.select("file_id", "content").mapInArrow(write, "file_id long").count()

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirefold import schemas
 from wirefold.operators.columns import conform
-from wirefold.storage.files import glob_escape
+from wirefold.storage.files import file_stream, glob_escape
 from wirefold.storage.tables import Database
+from wirefold.workspace import Workspace
 
 TABLES = {
     "capture_files": schemas.CAPTURE_FILES,
@@ -20,6 +21,7 @@ TABLES = {
     "geo_ranges": schemas.GEO_RANGES,
     "packet_messages": schemas.MESSAGES,
     "packets": schemas.PACKETS,
+    "payload_frames": schemas.FRAMES,
     "reviewed_packets": schemas.REVIEWED_PACKETS,
     "threat_indicators": schemas.THREAT_INDICATORS,
 }
@@ -47,12 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(database.read(name), schema)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream, whose first batch holds everything that is stored so far."""
-    schema, database = TABLES[name], _database(spark, data_dir)
+def stream_table(work: Workspace, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream for a workspace's queries. Its first batch holds everything that is stored so far."""
+    spark, schema, database = work.spark, TABLES[name], _database(work.spark, data_dir)
     if database is None:
         # A file stream accepts a single file only when it is given as a pattern.
-        return spark.readStream.schema(schema).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
+        return file_stream(spark, schema).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
     if name in _INGESTED:
-        return _INGESTED[name](database).stream_appends().select(*schema.fieldNames())
+        return _INGESTED[name](database).stream(work.runner.at_first_start).select(*schema.fieldNames())
     return conform(spark.readStream.table(database.qualified(name)), schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wirefold.functions.times import as_utc
 from wirefold.operators.columns import named
 from wirefold.schemas import MESSAGES
-from wirefold.storage.files import Files, Inbox, glob_escape, name_of, write_parquet
+from wirefold.storage.files import Files, Inbox, file_stream, glob_escape, name_of, write_files
 from wirefold.streaming.runner import Sink
 from wirefold.streaming.sinks import append_to
 
@@ -110,7 +110,7 @@ class FolderTopic:
         if isinstance(start, str) and start != "earliest":
             raise ValueError("A folder topic starts at 'earliest' or at a time")
         self._files.make_folder(self.path)
-        reader = self.spark.readStream.schema(MESSAGES)
+        reader = file_stream(self.spark, MESSAGES)
         if batch_size is not None:
             reader = reader.option("maxFilesPerTrigger", max(batch_size // self.segment_size, 1))
         messages = reader.parquet(glob_escape(self.path))
@@ -158,7 +158,7 @@ class FolderTopic:
 
     def _add_segments(self, messages: DataFrame, load_id: str) -> bool:
         def write(folder: str) -> None:
-            write_parquet(messages, folder, maxRecordsPerFile=self.segment_size, **_SEGMENT_OPTIONS)
+            write_files(messages, folder, maxRecordsPerFile=self.segment_size, **_SEGMENT_OPTIONS)
 
         staged, is_new = self._inbox.stage(load_id, write)
         segments = sorted((entry.path for entry in self._files.find(staged, "*.parquet")), key=_write_order)

@@ -4,13 +4,17 @@ import re
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wirefold.session import scoped_conf
 
 _MOVING_THREADS = 16
+_ANY_AGE = "100000d"
 
 
 def glob_escape(path: str) -> str:
@@ -70,6 +74,20 @@ class Files:
         with ThreadPoolExecutor(_MOVING_THREADS) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, if it exists."""
+        if not self._store.exists(self._path(path)):
+            return None
+        with closing(self._store.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._store.create(self._path(draft))) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         self._store.setTimes(self._path(path), epoch_millis, -1)
@@ -79,12 +97,22 @@ class Files:
         self._store.delete(self._path(path), True)
 
 
-def write_parquet(rows: DataFrame, folder: str, *partition_by: str, **options: str | int) -> None:
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader for a folder that keeps receiving files, however old their modification times are.
+
+    Spark by default ignores files that are a week older than the newest, and moving a file keeps its time.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+
+
+def write_files(
+    rows: DataFrame, folder: str, *partition_by: str, file_format: str = "parquet", **options: str | int
+) -> None:
     """Write rows to a new folder, which gets a ``_SUCCESS`` file once it is complete."""
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
     # The default encoding of timestamps has no statistics, so time filters could skip no row group.
     with scoped_conf(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+        rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(folder)
 
 
 class Inbox:
@@ -116,5 +144,5 @@ class Inbox:
 
 def written(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    write_parquet(rows, folder)
+    write_files(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(folder))

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from wirefold.functions.times import as_utc, from_zoneless, to_zoneless
 from wirefold.operators.columns import conform
+from wirefold.schemas import TRAFFIC_STATS
 from wirefold.session import measured, settings_under
+from wirefold.storage.jdbc_views import view_definitions
 from wirefold.storage.warehouse import TEXT_WIDTHS, time_columns
 
 logger = logging.getLogger(__name__)
@@ -50,6 +52,21 @@ class JdbcWarehouse:
         """A table with the given columns, which is created if it is missing."""
         return JdbcTable(self, name, schema)
 
+    def publish_views(self, stats_table: str, now: datetime | None = None) -> None:
+        """Create the flow-minutes' table if it is missing, and create or replace the four views over it."""
+        self.table(stats_table, TRAFFIC_STATS).replace_views(view_definitions(stats_table, now))
+
+    def view(self, name: str) -> DataFrame:
+        """The rows of a published view, which the warehouse works out."""
+        rows = self.spark.read.jdbc(self.url, name, properties=self.reader_options())
+        times = {name: from_zoneless(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        counts = {name: F.col(name).cast("long") for name, kind in rows.dtypes if kind.startswith(("int", "decimal"))}
+        return rows.withColumns(times | counts)
+
+    def reader_options(self) -> dict[str, str]:
+        """The options of Spark's JDBC source for reading."""
+        return {"fetchsize": "10000", **self.options, "preferTimestampNTZ": "true"}
+
 
 class JdbcTable:
     """A warehouse table with bounded text columns and times in UTC without a zone.
@@ -99,6 +116,14 @@ class JdbcTable:
         finally:
             connection.close()
 
+    def replace_views(self, queries: Mapping[str, str]) -> None:
+        """Create views in the table's database, in place of any with the same names."""
+        with self._connection() as connection:
+            for name, query in queries.items():
+                if self._exists(connection, name):
+                    connection.createStatement().executeUpdate(f"DROP VIEW {name}")
+                connection.createStatement().executeUpdate(f"CREATE VIEW {name} AS {query}")
+
     def append_once(self, rows: DataFrame, load_id: str) -> bool:
         """Append a load exactly once, however often it is offered. Returns whether ``rows`` were read."""
         zoneless = rows.withColumns({name: to_zoneless(name) for name in self._times})
@@ -145,11 +170,13 @@ class JdbcTable:
         finally:
             connection.setAutoCommit(True)
 
-    def read(self, since: datetime | None = None, connections: int = 6) -> DataFrame:
+    def read(self, since: datetime | None = None, connections: int | None = None) -> DataFrame:
         """The table's rows, or those with an event time from ``since`` on, which the warehouse picks out.
 
-        They are fetched in parallel by the minute of the hour, which wrong clocks cannot skew.
+        They are fetched in parallel by the minute of the hour, which wrong clocks cannot skew, over one connection
+        per core unless ``connections`` says otherwise.
         """
+        connections = min(connections or self.warehouse.spark.sparkContext.defaultParallelism, 60)
         event_time = self._times[0]
         minute = f"{{fn MINUTE({event_time})}}"
         bounds = [60 * number // connections for number in range(connections + 1)]
@@ -159,8 +186,7 @@ class JdbcTable:
             is_recent = f"{event_time} >= {{ts '{as_utc(since):%Y-%m-%d %H:%M:%S.%f}'}}"
             slices = [f"{is_recent} AND ({condition})" for condition in slices]
 
-        options = {"fetchsize": "10000", **self.warehouse.options, "preferTimestampNTZ": "true"}
-        reader = self.warehouse.spark.read
+        reader, options = self.warehouse.spark.read, self.warehouse.reader_options()
         rows = reader.jdbc(self.warehouse.url, self.name, predicates=slices, properties=options)
         rows = rows.toDF(*(name.lower() for name in rows.columns))
         return conform(rows.withColumns({name: from_zoneless(name) for name in self._times}), self.schema)

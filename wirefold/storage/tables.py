@@ -1,18 +1,21 @@
-"""Partitioned Parquet tables in the session catalog, with writes that can be stopped and repeated safely.
+"""Partitioned Parquet or ORC tables in the session catalog, with writes that can be stopped and repeated safely.
 
 They are ordinary external tables, which any engine can read through the catalog. Spark's two usual ways of
 writing them do not fit: its streaming file sink keeps a log that hides every later rewrite from readers, and
 ``INSERT OVERWRITE`` loses a partition if it is stopped between deleting the old files and moving in the new.
 
 So an append moves finished files into a partition's folder, and a rewrite fills a new folder and then points the
-partition at it with ``ALTER TABLE``. A table takes one writer at a time.
+partition at it with ``ALTER TABLE``. A table takes one writer at a time, and a rewrite that notices another fails.
+
+Formats that keep a log of their own, such as Delta, need none of this and are written through their connectors.
 """
 
-import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,25 +25,30 @@ from wirefold.functions.times import utc_date
 from wirefold.operators.columns import conform
 from wirefold.operators.joins import join_summary
 from wirefold.schemas import RAW_PACKETS, TRAFFIC_STATS
-from wirefold.session import cached
-from wirefold.storage.files import Entry, Files, Inbox, glob_escape, name_of, parent_of, write_parquet
+from wirefold.session import cached, scoped_conf
+from wirefold.storage.files import Entry, Files, Inbox, file_stream, glob_escape, name_of, parent_of, write_files
 
 Partition = date | int | None
 
+FILE_FORMATS = ("parquet", "orc")
 _APPENDED_PREFIX = "append-"
 _FOREIGN_LOGS = "{_spark_metadata,_delta_log,metadata}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHED = "_PUBLISHED"
-_READER_GRACE_SECONDS = 15 * 60
+
+
+class ConcurrentWriteError(RuntimeError):
+    """A partition changed while it was being rewritten. The table is as the other writer left it."""
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's partition column, a date or an integer, and how it follows from a row."""
+    """A table's partition column, a date or an integer, how it follows from a row, and what files are sorted by."""
 
     column: str
     data_type: T.DateType | T.IntegerType
     value: Callable[[], Column]
+    order: tuple[str, ...] = ()
 
     def parse(self, folder: str) -> Partition:
         """The partition that a folder named ``column=value`` holds."""
@@ -60,14 +68,14 @@ class Partitioning:
 
 def by_date(time_column: str | None = None) -> Partitioning:
     """Partition by ``event_date``: the UTC date of a time column, or the rows' own column of that name."""
-    return Partitioning(
-        "event_date", T.DateType(), lambda: utc_date(time_column) if time_column else F.col("event_date")
-    )
+    if time_column is None:
+        return Partitioning("event_date", T.DateType(), partial(F.col, "event_date"))
+    return Partitioning("event_date", T.DateType(), partial(utc_date, time_column), (time_column,))
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """Partition by ``bucket``, a hash of a key column."""
-    return Partitioning("bucket", T.IntegerType(), lambda: F.pmod(F.hash(key), F.lit(buckets)))
+    return Partitioning("bucket", T.IntegerType(), lambda: F.pmod(F.hash(key), F.lit(buckets)), (key,))
 
 
 def _text(value: str) -> str:
@@ -78,11 +86,22 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-class Table:
-    """An external table, which is created if it is missing. Get one from :class:`Database`."""
+def _folder_key(folder: str) -> str:
+    """A partition folder's version and name, which tell it from all others of its table."""
+    return f"{name_of(parent_of(folder))}/{name_of(folder)}"
+
+
+class CatalogTable:
+    """An external table of any format, which is created if it is missing. Get one from :class:`Database`."""
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str, schema: T.StructType, partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        schema: T.StructType,
+        partitioning: Partitioning,
+        table_format: str,
     ):
         self.spark = spark
         self.name = name
@@ -91,33 +110,58 @@ class Table:
             [T.StructField(field.name, field.dataType) for field in schema if field.name != partitioning.column]
         )
         self.partitioning = partitioning
+        self.table_format = table_format
         self._files = Files(spark, location)
-        self._inbox = Inbox(self._files, location)
-        self._own_unpublished: set[str] = set()
-        self._own_folders: dict[Partition, str] = {}
-        self._own_retired: list[tuple[float, str]] = []
         if spark.catalog.tableExists(name):
             self._verify()
         else:
             self._create()
 
     def _verify(self) -> None:
-        """Refuse a table of this name that something else made, in which our files would be unreadable or unseen."""
-        if self._files.find(self.location, _FOREIGN_LOGS):
-            raise ValueError(f"{self.name} keeps a log of its files and must be written through its own format")
+        """Refuse a table of this name that something else made."""
         stored = self.read().drop(self.partitioning.column)
         if stored.columns != self.schema.fieldNames() or stored.dtypes != conform(stored, self.schema).dtypes:
             raise ValueError(f"{self.name} exists with other columns than {self.schema.simpleString()}")
 
     def _create(self) -> None:
-        """Declare the table, and adopt any data that its folder holds from another catalog."""
         column = self.partitioning.column
         columns = T.StructType([*self.schema, T.StructField(column, self.partitioning.data_type)])
         self._files.make_folder(self.location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) USING {self.table_format} "
             f"PARTITIONED BY ({column}) LOCATION {_text(self.location)}"
         )
+
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The rows of the table or of some partitions, with the partition column last."""
+        rows = self.spark.table(self.name)
+        if partitions is None:
+            return rows
+        column = F.col(self.partitioning.column)
+        is_wanted = column.isin([partition for partition in partitions if partition is not None])
+        return rows.where(is_wanted | column.isNull() if None in partitions else is_wanted)
+
+    def stream(self, at_first_start: Callable[[str, Callable[[], Any]], Any]) -> DataFrame:
+        """The rows that the table held at the stream's first start, followed by those that are appended."""
+        return conform(self.spark.readStream.table(self.name), self.schema)
+
+
+class Table(CatalogTable):
+    """A table of plain files, which this class writes and rewrites."""
+
+    def __init__(self, *definition: Any):
+        super().__init__(*definition)
+        self._inbox = Inbox(self._files, self.location)
+        self._own_unpublished: set[str] = set()
+
+    def _verify(self) -> None:
+        if self._files.find(self.location, _FOREIGN_LOGS):
+            raise ValueError(f"{self.name} keeps a log of its files and must be written through its own format")
+        super()._verify()
+
+    def _create(self) -> None:
+        """Declare the table, and adopt any data that its folder holds from another catalog."""
+        super()._create()
         folders = [parent_of(entry.path) for entry in self._files.find(self.location, f"v*/*/{_PUBLISHED}")]
         newest = {self.partitioning.parse(folder): folder for folder in folders}
         self._add({partition: folder for partition, folder in newest.items() if self.files_in(folder)})
@@ -137,20 +181,28 @@ class Table:
         version = self._new_version()
         return {partition: f"{version}/{self.partitioning.folder(partition)}" for partition in partitions}
 
-    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The rows of the table or of some partitions, with the partition column last."""
-        rows = self.spark.table(self.name)
-        if partitions is None:
-            return rows
-        column = F.col(self.partitioning.column)
-        is_wanted = column.isin([partition for partition in partitions if partition is not None])
-        return rows.where(is_wanted | column.isNull() if None in partitions else is_wanted)
+    def _write(self, rows: DataFrame, rebalance: bool, folder: str) -> None:
+        column, conformed = self.partitioning.column, self._conform(rows)
+        dealt = conformed.hint("rebalance", column) if rebalance else conformed
+        # A stateful stream turns adaptive execution off, and only that can split a large partition.
+        with scoped_conf(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            ordered = dealt.sortWithinPartitions(column, *self.partitioning.order)
+            write_files(ordered, folder, column, file_format=self.table_format)
+
+    def stream(self, at_first_start: Callable[[str, Callable[[], Any]], Any]) -> DataFrame:
+        """The rows that the table held at the stream's first start, followed by those that are appended.
+
+        ``at_first_start`` is the method of the stream's runner. Rewrites after that start are not delivered again.
+        """
+
+        def live_and_retired() -> list[list[str]]:
+            return [list(map(_folder_key, some)) for some in (self.folders().values(), self.retired_folders())]
 
-    def stream_appends(self) -> DataFrame:
-        """The appended rows as a stream. It follows only the files that appends leave, never rewritten ones."""
-        reader = self.spark.readStream.schema(self.schema)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{_APPENDED_PREFIX}*")
-        return reader.parquet(glob_escape(self.location))
+        live, retired = at_first_start(f"{name_of(self.location)}_folders", live_and_retired)
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        is_appended = F.col("_metadata.file_name").startswith(_APPENDED_PREFIX)
+        reader = file_stream(self.spark, self.schema).format(self.table_format).option("recursiveFileLookup", True)
+        return reader.load(glob_escape(self.location)).where(folder.isin(live) | (is_appended & ~folder.isin(retired)))
 
     def partitions(self) -> list[Partition]:
         """The table's partitions, from the catalog."""
@@ -161,28 +213,38 @@ class Table:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self.partitioning.clause(partition)}")
         return next(row.data_type for row in details.collect() if row.col_name == "Location")
 
+    def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, str]:
+        """The folder of every partition, or of those among some partitions that exist."""
+        known = self.partitions()
+        return {key: self.folder_of(key) for key in (known if partitions is None else set(partitions) & set(known))}
+
     def files_in(self, folder: str) -> list[Entry]:
         """The data files in a partition's folder."""
-        return self._files.find(folder, "*.parquet")
+        return self._files.find(folder, f"*.{self.table_format}")
+
+    def files(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[Entry]]:
+        """The data files of every partition, or of some."""
+        return {partition: self.files_in(folder) for partition, folder in self.folders(partitions).items()}
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of exactly these data files, with the partition column last."""
+        rows = self.spark.read.schema(self.schema).format(self.table_format).load(list(map(glob_escape, paths)))
+        partition = F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1).try_cast(self.partitioning.data_type)
+        return rows.withColumn(self.partitioning.column, partition)
 
     def retired_folders(self) -> list[str]:
         """Folders with data that no partition points at any more. Deleting them is left to the operator."""
-        live = {name_of(parent_of(folder)) + name_of(folder) for folder in map(self.folder_of, self.partitions())}
-        folders = (entry.path for entry in self._files.find(self.location, "v*/*=*"))
-        return [
-            folder
-            for folder in folders
-            if name_of(parent_of(folder)) + name_of(folder) not in live and self.files_in(folder)
-        ]
+        folders = [entry.path for entry in self._files.find(self.location, "v*/*=*") if self.files_in(entry.path)]
+        live = set(map(_folder_key, self.folders().values()))
+        return [folder for folder in folders if _folder_key(folder) not in live]
 
     def write_version(self, rows: DataFrame, rebalance: bool = True) -> dict[Partition, str]:
         """Write rows into new partition folders, which stay unseen until they are published.
 
         ``rebalance`` spends a shuffle on evenly sized files. Rows that come straight from a scan do not need it.
         """
-        column, version = self.partitioning.column, self._new_version()
-        conformed = self._conform(rows)
-        write_parquet(conformed.hint("rebalance", column) if rebalance else conformed, version, column)
+        version = self._new_version()
+        self._write(rows, rebalance, version)
         folders = {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
         self._own_unpublished.update(folders.values())
         if not folders:
@@ -214,13 +276,15 @@ class Table:
             clauses = ", ".join(map(self.partitioning.clause, folders))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
-    def append_once(self, rows: DataFrame, load_id: str) -> bool:
-        """Append a load exactly once, however often it is offered. Returns whether ``rows`` were read."""
-        column = self.partitioning.column
-        staged, is_new = self._inbox.stage(load_id, lambda to: write_parquet(self._conform(rows), to, column))
+    def append_once(self, rows: DataFrame, load_id: str, rebalance: bool = True) -> bool:
+        """Append a load exactly once, however often it is offered. Returns whether ``rows`` were read.
+
+        Without ``rebalance`` there is no shuffle, but every task leaves a file in every partition that it meets.
+        """
+        staged, is_new = self._inbox.stage(load_id, partial(self._write, rows, rebalance))
         arrivals = {
             entry.path: self.partitioning.parse(parent_of(entry.path))
-            for entry in self._files.find(staged, "*=*/*.parquet")
+            for entry in self._files.find(staged, f"*=*/*.{self.table_format}")
         }
         if arrivals:
             touched, known = set(arrivals.values()), set(self.partitions())
@@ -244,12 +308,20 @@ class Table:
         self.append_once(rows, load_id)
         self.forget_load(load_id)
 
-    def replace(self, rows: DataFrame, emptied: Iterable[Partition] = (), rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall in. Those of ``emptied`` that get no row are dropped."""
+    def replace(self, rows: DataFrame, emptied: Sequence[Partition] = (), rebalance: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall in.
+
+        ``emptied`` are the partitions that ``rows`` are made from. Those of them that get no row are dropped, and if
+        any changes in the meantime, nothing is replaced.
+        """
+        before = self.files(emptied)
+        self.spark.catalog.refreshTable(self.name)
         folders = self.write_version(rows, rebalance)
+        if self.files(emptied) != before:
+            self.discard_unpublished()
+            raise ConcurrentWriteError(f"{self.name} was written to during a rewrite; stop its writer and try again")
         self.publish(folders)
-        self.drop(set(emptied) - set(folders))
-        self._remove_own_leftovers(folders)
+        self.drop(set(before) - set(folders))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Let each row take the place of all stored rows with its key, in which null matches null.
@@ -258,24 +330,9 @@ class Table:
         partitions that ``rows`` fall in are read and rewritten. Repeating an upsert changes nothing.
         """
         with cached(self._conform(rows)) as changes:
-            overlap = set(self.partitions())
-            if overlap:
-                overlap &= {row[0] for row in changes.select(self.partitioning.column).distinct().collect()}
-            merged = changes if keep is None else changes.where(keep)
-            if overlap:
-                untouched = join_summary(self.read(list(overlap)), changes.select(*keys), keys, "anti")
-                merged = merged.unionByName(untouched)
-            self.replace(merged, emptied=overlap)
-
-    def _remove_own_leftovers(self, published: Mapping[Partition, str]) -> None:
-        """Delete versions that this object wrote and later replaced, once readers have had time to finish."""
-        now = time.monotonic()
-        self._own_retired += [(now, self._own_folders[key]) for key in published if key in self._own_folders]
-        self._own_folders.update(published)
-        while self._own_retired and now - self._own_retired[0][0] >= _READER_GRACE_SECONDS:
-            _, folder = self._own_retired.pop(0)
-            if not self._files.find(folder, f"{_APPENDED_PREFIX}*"):
-                self._remove_own(folder)
+            touched = [row[0] for row in changes.select(self.partitioning.column).distinct().collect()]
+            untouched = join_summary(self.read(touched), changes.select(*keys), keys, "anti")
+            self.replace((changes if keep is None else changes.where(keep)).unionByName(untouched), emptied=touched)
 
     def _remove_own(self, folder: str) -> None:
         """Delete a folder that :meth:`write_version` made, and with the last of them their version's folder."""
@@ -285,7 +342,10 @@ class Table:
 
 
 class Database:
-    """A catalog database, which is created if it is missing. Its tables lie in folders under its location."""
+    """A catalog database, which is created if it is missing. Its tables lie in folders under its location.
+
+    New tables get the ``table_format``, by default Parquet. Those that hold rows already keep their own.
+    """
 
     def __init__(
         self,
@@ -294,11 +354,13 @@ class Database:
         location: str | None = None,
         raw_table: str = "raw_packets",
         stats_table: str = "traffic_stats",
+        table_format: str | None = None,
     ):
         self.spark = spark
         self.name = name
         self.raw_table = raw_table
         self.stats_table = stats_table
+        self.table_format = table_format and table_format.lower()
         place = f" LOCATION {_text(Files(spark, location).qualify(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
         details = spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect()
@@ -312,14 +374,40 @@ class Database:
         """The rows of a table or view, without any partition column."""
         return self.spark.table(self.qualified(name)).drop("event_date", "bucket")
 
-    def table(self, name: str, schema: T.StructType, partitioning: Partitioning) -> Table:
+    def _format_of(self, name: str) -> str:
+        """The format to open a table in. One that was only declared so far, in another format, makes way."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return self.table_format or FILE_FORMATS[0]
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect())
+        stored, location = details["Provider"].lower(), details["Location"]
+        if self.table_format in (None, stored) or details["Type"] != "EXTERNAL":
+            return stored
+        if Files(self.spark, location).find(location, "*"):
+            raise ValueError(f"{self.qualified(name)} is stored as {stored}, not as {self.table_format}")
+        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        return self.table_format
+
+    def table(self, name: str, schema: T.StructType, partitioning: Partitioning) -> Table | CatalogTable:
         """A table with the given columns, followed by its partition column."""
-        return Table(self.spark, self.qualified(name), f"{self.location}/{name}", schema, partitioning)
+        table_format = self._format_of(name)
+        kind = Table if table_format in FILE_FORMATS else CatalogTable
+        return kind(self.spark, self.qualified(name), f"{self.location}/{name}", schema, partitioning, table_format)
 
-    def raw_packets(self) -> Table:
+    def raw_packets(self) -> Table | CatalogTable:
         """The table of labelled packets, partitioned by event date."""
         return self.table(self.raw_table, RAW_PACKETS, by_date("packet_timestamp"))
 
-    def traffic_stats(self) -> Table:
+    def traffic_stats(self) -> Table | CatalogTable:
         """The table of flow-minutes, partitioned by event date."""
         return self.table(self.stats_table, TRAFFIC_STATS, by_date("window_start"))
+
+    def written_tables(self) -> dict[str, Table]:
+        """All tables of plain files that jobs have written here, whatever their columns, by name."""
+        marks = Files(self.spark, self.location).find(self.location, f"*/v*/*/{_PUBLISHED}")
+        names = sorted({entry.path.split("/")[-4] for entry in marks})
+        return {name: self._reopened(name) for name in names if self.spark.catalog.tableExists(self.qualified(name))}
+
+    def _reopened(self, name: str) -> Table:
+        schema = self.spark.table(self.qualified(name)).schema
+        key, times = schema[-1], (field.name for field in schema if field.dataType == T.TimestampType())
+        return self.table(name, schema, Partitioning(key.name, key.dataType, partial(F.col, key.name), (*times,)[:1]))

@@ -4,7 +4,6 @@ Each job can be stopped at any point and run again, because a date only ever cha
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -15,7 +14,6 @@ from wirefold.functions.times import WEEK, as_utc
 from wirefold.operators.rollup import flow_days, flow_hours, flow_minutes
 from wirefold.schemas import FLOW_MINUTE
 from wirefold.session import scoped_conf
-from wirefold.storage.files import Entry
 from wirefold.storage.tables import Database, Partition, Table, by_date
 
 logger = logging.getLogger(__name__)
@@ -30,40 +28,39 @@ class FileCounts(NamedTuple):
     after: int
 
 
-def _is_fragmented(files: Sequence[Entry], file_bytes: int) -> bool:
-    """Whether most files are small. A few stragglers do not justify rewriting a large date."""
-    small = sum(entry.size < file_bytes / 4 for entry in files)
-    return small > 1 and small > len(files) / 2
-
-
 def compact(
     table: Table, now: datetime | None = None, period: timedelta = WEEK, file_bytes: int = 128 << 20
 ) -> dict[Partition, FileCounts]:
     """Merge small files in the dates of the last ``period`` and after, and return the dates that changed.
 
-    A date is left as it is if most of its files are large already, if rewriting does not make them fewer, or if
-    rows were appended to it in the meantime.
+    Every date with several small files takes part. Only those are shuffled; its large files are copied along, so
+    that the date can change in one step. A date is left as it is if rows were appended to it in the meantime.
     """
     first_date = (as_utc(now) - period).date()
-    folders = {day: table.folder_of(day) for day in table.partitions() if day is not None and day >= first_date}
-    before = {day: table.files_in(folder) for day, folder in folders.items()}
-    fragmented = [day for day, files in before.items() if _is_fragmented(files, file_bytes)]
-    if not fragmented:
+    before = table.files(day for day in table.partitions() if day is not None and day >= first_date)
+    small, large = [], []
+    for files in before.values():
+        if sum(entry.size < file_bytes / 4 for entry in files) > 1:
+            for entry in files:
+                (small if entry.size < file_bytes / 4 else large).append(entry.path)
+    if not small:
         return {}
 
-    table.spark.catalog.refreshTable(table.name)
-    # Tasks are sized by their shuffled rows, which take about twice the room that they do in Parquet.
     sizing = {
-        "spark.sql.adaptive.enabled": "true",
+        # Tasks are sized by their shuffled rows, which take about twice the room that they do in a file.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * file_bytes),
+        # No large file is cut in two.
+        "spark.sql.files.maxPartitionBytes": str(4 * file_bytes),
+        "spark.sql.files.minPartitionNum": "1",
     }
+    merged = table.read_files(small).hint("rebalance", table.partitioning.column)
     with scoped_conf(table.spark, sizing):
-        rewritten = table.write_version(table.read(fragmented))
+        rewritten = table.write_version(merged.union(table.read_files(large)) if large else merged, rebalance=False)
 
     changed = {}
     for day, folder in rewritten.items():
         counts = FileCounts(len(before[day]), len(table.files_in(folder)))
-        if counts.after < counts.before and table.files_in(folders[day]) == before[day]:
+        if counts.after < counts.before and table.files([day]) == {day: before[day]}:
             table.publish({day: folder})
             changed[day] = counts
             logger.info("Compacted %s of %s from %d files to %d", day, table.name, *counts)
@@ -86,6 +83,18 @@ def expire(table: Table, time_column: str, now: datetime | None = None, retentio
             table.replace(rows.where(~is_expired), emptied=[cutoff.date()])
 
 
+def in_closed_minutes(packets: DataFrame, stats: Table) -> DataFrame:
+    """The packets of the minutes that the streaming rollup has finished with, and which a backfill may rebuild.
+
+    The rollup closes minutes in order, so these end with the newest stored one. Later minutes may still be open in its
+    checkpoint, and would be stored twice.
+    """
+    newest_date = sorted(day for day in stats.partitions() if day is not None)[-1:]
+    newest = stats.read(newest_date).agg(F.max("window_end")).toArrow()[0][0].as_py()
+    logger.info("Minutes from %s on are left to the stream, which has not closed them", newest or "the start")
+    return packets.where(F.col("packet_timestamp") < F.lit(newest).cast("timestamp"))
+
+
 def backfill(stats: Table, packets: DataFrame, now: datetime | None = None) -> None:
     """Rebuild flow-minutes from labelled packets, late ones included, and merge them into ``stats``.
 

@@ -4,20 +4,27 @@ They return the same rows as the functions in :mod:`wirefold.operators.reports`
 :mod:`wirefold.operators.anomalies`; a catalog can only store a view as SQL text.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from wirefold.functions.times import DAY, HOUR, WEEK, as_utc
 from wirefold.operators.anomalies import Z_LIMIT
 from wirefold.session import scoped_conf
-from wirefold.storage.tables import Database, Table
+from wirefold.storage.tables import Database
 
+# The views that need nothing but flow-minutes. A warehouse has these, and the database one more.
+STATS_VIEWS = ("top_talkers_by_volume", "service_distribution", "traffic_anomalies", "realtime_metrics")
+VIEWS = (*STATS_VIEWS, "protocol_distribution")
 
-def _definitions(packets: Table, stats: Table, now: datetime | None) -> dict[str, str]:
+
+def _definitions(packets: str, stats: str, now: datetime | None) -> dict[str, str]:
     clock = "now()" if now is None else f"TIMESTAMP '{as_utc(now).isoformat()}'"
 
-    def last(period: timedelta, table: Table = stats, time: str = "window_start") -> str:
+    def last(period: timedelta, table: str = stats, time: str = "window_start") -> str:
         since = f"{clock} - INTERVAL '{period // HOUR}' HOUR"
-        return f"(FROM {table.name} |> WHERE {time} >= {since} AND event_date >= to_date({since}))"
+        # The cast gives the zoneless times of warehouse tables their zone.
+        timed = f"FROM {table} |> SET {time} = timestamp({time})"
+        return f"({timed} |> WHERE {time} >= {since} AND event_date >= to_date({since}))"
 
     return {
         "top_talkers_by_volume": f"""
@@ -60,14 +67,21 @@ def _definitions(packets: Table, stats: Table, now: datetime | None) -> dict[str
     }
 
 
+def create_views(database: Database, names: Sequence[str], stats_table: str, now: datetime | None) -> None:
+    """Create or replace some of the views. They name their tables, so the tables' format does not matter."""
+    definitions = _definitions(database.qualified(database.raw_table), database.qualified(stats_table), now)
+    # A view keeps the time zone that it was created under, whatever the zone of the analyst's session.
+    with scoped_conf(database.spark, {"spark.sql.session.timeZone": "UTC"}):
+        for name in names:
+            database.spark.sql(f"CREATE OR REPLACE VIEW {database.qualified(name)} AS {definitions[name]}")
+
+
 def publish_views(database: Database, now: datetime | None = None) -> list[str]:
     """Create both tables if they are missing, create or replace the views, and return the views' names.
 
     They look back from the time of each query, unless ``now`` pins them to one moment.
     """
-    definitions = _definitions(database.raw_packets(), database.traffic_stats(), now)
-    # A view keeps the time zone that it was created under, whatever the zone of the analyst's session.
-    with scoped_conf(database.spark, {"spark.sql.session.timeZone": "UTC"}):
-        for name, query in definitions.items():
-            database.spark.sql(f"CREATE OR REPLACE VIEW {database.qualified(name)} AS {query}")
-    return list(definitions)
+    database.raw_packets()
+    database.traffic_stats()
+    create_views(database, VIEWS, database.stats_table, now)
+    return list(VIEWS)

@@ -3,6 +3,7 @@
 :class:`LakeWarehouse` serves warehouses that query Parquet in place, and :mod:`wirefold.storage.jdbc` the others.
 """
 
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirefold.functions.times import from_zoneless, to_zoneless, utc_date
+from wirefold.schemas import TRAFFIC_STATS
 from wirefold.storage.tables import Database, by_date
+from wirefold.storage.views import STATS_VIEWS, create_views
 
 # The widths of the warehouse's text columns, in Unicode code points.
 TEXT_WIDTHS = {
@@ -58,6 +61,12 @@ class Warehouse(Protocol):
     def table(self, name: str, schema: T.StructType) -> WarehouseTable:
         """A table with the given columns, which is created if it is missing."""
 
+    def publish_views(self, stats_table: str, now: datetime | None = None) -> None:
+        """Create the flow-minutes' table if it is missing, and create or replace the four views over it."""
+
+    def view(self, name: str) -> DataFrame:
+        """The rows of a published view."""
+
 
 class LakeWarehouse:
     """Date-partitioned Parquet tables in a catalog database, which a warehouse mounts as external tables."""
@@ -69,6 +78,15 @@ class LakeWarehouse:
         """A table with the given columns, which is created if it is missing."""
         return _LakeTable(self.database, name, schema)
 
+    def publish_views(self, stats_table: str, now: datetime | None = None) -> None:
+        """Create the flow-minutes' table if it is missing, and create or replace the four views over it."""
+        self.table(stats_table, TRAFFIC_STATS)
+        create_views(self.database, STATS_VIEWS, stats_table, now)
+
+    def view(self, name: str) -> DataFrame:
+        """The rows of a published view."""
+        return self.database.read(name)
+
 
 def _warehouse_column(column: T.StructField) -> T.StructField:
     if column.dataType == T.StringType():

@@ -1,56 +1,61 @@
 """Alerts raised as traffic arrives: anomalous flow-minutes, contacts with listed addresses, SYN floods."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wirefold.functions.flags import flag_bits, is_acceptance, is_opening
-from wirefold.functions.times import HOUR, MINUTE, WEEK, as_utc, floor_time, shifted, start_of_day
+from wirefold.functions.times import HOUR, MINUTE, WEEK, floor_time, shifted, start_of_day, utc_date
 from wirefold.operators.anomalies import outliers, pair_baselines
 from wirefold.operators.columns import all_present, named, sum_or_zero
 from wirefold.operators.filters import look_back
 from wirefold.operators.rollup import LATENESS
 from wirefold.operators.threats import sent_to_listed
 from wirefold.schemas import PAIR
-from wirefold.storage.tables import Database, by_date
+from wirefold.session import cached
+from wirefold.storage.current import CurrentTable
+from wirefold.storage.tables import Database, Table, by_date
 from wirefold.streaming.lateness import with_expiry
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.sinks import append_batch, each_batch, upsert_into
+from wirefold.streaming.sinks import append_batch, append_to, each_batch
 
 
-def fix_baselines(stats: DataFrame, database: Database, until: datetime, history: timedelta = WEEK) -> DataFrame:
-    """The pair baselines of the ``history`` before ``until``, as stored in ``pair_baselines`` for that date.
-
-    They are computed once per date, so a restarted job judges by the same figures.
-    """
-    day = as_utc(until).date()
-    earlier = look_back(stats, "window_start", history, until).where(F.col("window_start") < as_utc(until))
-    baselines = pair_baselines(earlier).withColumn("event_date", F.lit(day))
-    table = database.table("pair_baselines", baselines.schema, by_date())
-    if day not in table.partitions():
-        table.replace(baselines)
-    return table.read([day]).drop("event_date")
+def fix_baselines(stats: DataFrame, baselines: Table, day: date, history: timedelta = WEEK) -> None:
+    """Store the pair baselines of the ``history`` before a date's midnight under that date."""
+    midnight = datetime.combine(day, time(), UTC)
+    earlier = look_back(stats, "window_start", history, midnight).where(F.col("window_start") < midnight)
+    baselines.replace(pair_baselines(earlier).withColumn("event_date", F.lit(day)))
 
 
 def start_anomaly_alerts(
     arriving: DataFrame, history: DataFrame, database: Database, runner: Runner, now: datetime | None = None
 ) -> StreamingQuery:
-    """Append to ``anomaly_alerts`` each arriving flow-minute, from the last midnight on, that is an outlier.
+    """Append to ``anomaly_alerts`` each arriving flow-minute that is an outlier by the baseline of its own date.
 
-    Baselines come from the stored flow-minutes ``history``. A job that keeps running fixes new ones every
-    midnight, unless ``now`` pins its clock.
+    Alerts begin at the midnight before the job's first start, or before ``now``. A date's baseline is computed from
+    the stored flow-minutes ``history`` when its first row arrives and is kept in ``pair_baselines``, so a row gets
+    the same score whenever it is read. A row that a fast clock dates after today is judged by today's baseline.
     """
+    since = datetime.fromisoformat(runner.at_first_start("anomaly_alerts_since", start_of_day(now).isoformat))
+    baselines = database.table("pair_baselines", pair_baselines(history).schema, by_date())
 
-    def alerts_in(stats: DataFrame) -> DataFrame:
-        return outliers(stats, fix_baselines(history, database, start_of_day(now)))
+    def dated(stats: DataFrame) -> DataFrame:
+        return stats.withColumn("event_date", F.least(utc_date("window_start"), F.lit(start_of_day(now).date())))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(table, alerts_in(batch), batch_id)
+    def alerts_in(stats: DataFrame, days: list[date]) -> DataFrame:
+        return outliers(stats, baselines.read(days), also_by=["event_date"])
 
-    current = arriving.where(F.col("window_start") >= start_of_day(now))
-    table = database.table("anomaly_alerts", alerts_in(current).schema, by_date("window_start"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(dated(batch)) as stats:
+            days = [day for (day,) in stats.select("event_date").distinct().collect()]
+            for day in set(days) - set(baselines.partitions()):
+                fix_baselines(history, baselines, day)
+            append_batch(table, alerts_in(stats, days), batch_id)
+
+    current = arriving.where(F.col("window_start") >= since)
+    table = database.table("anomaly_alerts", alerts_in(dated(current), []).schema, by_date("window_start"))
     return runner.start("anomaly_alerts", current, each_batch(handle))
 
 
@@ -69,8 +74,8 @@ def start_threat_alerts(
     )
     hits = sent_to_listed(packets, indicators)
     alerts = hits.groupBy(floor_time("packet_timestamp", HOUR).alias("hour_start"), *PAIR).agg(*figures)
-    table = database.table("threat_alerts", alerts.schema, by_date("hour_start"))
-    return runner.start("threat_alerts", alerts, upsert_into(table, ["hour_start", *PAIR]), "update")
+    table = CurrentTable(database, "threat_alerts", alerts.schema, by_date("hour_start"), ["hour_start", *PAIR])
+    return runner.start("threat_alerts", alerts, append_to(table), "update")
 
 
 def start_flood_alerts(
@@ -102,6 +107,6 @@ def start_flood_alerts(
         .where(F.col("syn_count") >= min_openings)
         .select("window_start", shifted("window_start", MINUTE).alias("window_end"), "target_ip", *counts)
     )
-    is_flood = F.col("syn_count") > F.col("synack_count") * openings_per_answer
-    table = database.table("syn_floods", bursts.schema, by_date("window_start"))
-    return runner.start("syn_floods", bursts, upsert_into(table, ["window_start", "target_ip"], is_flood), "update")
+    keys, is_flood = ["window_start", "target_ip"], f"syn_count > synack_count * {openings_per_answer}"
+    table = CurrentTable(database, "syn_floods", bursts.schema, by_date("window_start"), keys, keep=is_flood)
+    return runner.start("syn_floods", bursts, append_to(table), "update")

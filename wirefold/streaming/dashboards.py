@@ -15,10 +15,11 @@ from wirefold.operators.rollup import LATENESS
 from wirefold.operators.sketches import distinct_sketch
 from wirefold.schemas import FLOW, FLOW_MINUTE
 from wirefold.session import cached
+from wirefold.storage.current import CurrentTable
 from wirefold.storage.tables import Database, by_date, by_hash
 from wirefold.streaming.lateness import with_expiry
 from wirefold.streaming.runner import Runner
-from wirefold.streaming.sinks import append_batch, each_batch, stored_around, upsert_into
+from wirefold.streaming.sinks import append_batch, append_to, each_batch, stored_around
 
 
 def _flow_sums(packets: DataFrame) -> DataFrame:
@@ -45,14 +46,14 @@ def start_minute_metrics(packets: DataFrame, database: Database, runner: Runner)
         )
         return minute_metrics(flow_sums.groupBy(*FLOW_MINUTE).agg(*totals))
 
-    dashboard = database.table("minute_metrics", metrics(sums.read()).schema, by_date("minute"))
+    dashboard = CurrentTable(database, "minute_metrics", metrics(sums.read()).schema, by_date("minute"), ["minute"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(_flow_sums(batch)) as fresh:
             append_batch(sums, fresh, batch_id)
             nearby = stored_around(sums, fresh, "window_start", timedelta(0))
             touched = join_summary(nearby, fresh.select("window_start").distinct(), ["window_start"], "semi")
-            dashboard.upsert(metrics(touched), ["minute"])
+            append_batch(dashboard, metrics(touched), batch_id)
 
     return runner.start("minute_metrics", timed, each_batch(handle))
 
@@ -74,14 +75,14 @@ def start_estimated_metrics(
         .agg(*figures)
         .drop("expiry")
     )
-    table = database.table("estimated_metrics", metrics.schema, by_date("minute"))
-    return runner.start("estimated_metrics", metrics, upsert_into(table, ["minute"]), "update")
+    table = CurrentTable(database, "estimated_metrics", metrics.schema, by_date("minute"), ["minute"])
+    return runner.start("estimated_metrics", metrics, append_to(table), "update")
 
 
-def start_host_inventory(packets: DataFrame, database: Database, runner: Runner, buckets: int = 8) -> StreamingQuery:
+def start_host_inventory(packets: DataFrame, database: Database, runner: Runner, buckets: int = 1) -> StreamingQuery:
     """Keep one row in ``host_inventory`` per valid address, with its sightings and its traffic each way.
 
-    Sightings go by time of arrival, since sensor clocks can be wrong.
+    Sightings go by time of arrival, since sensor clocks can be wrong. A batch writes only the hosts that it changed.
     """
     sent, length = F.col("sent"), F.col("length")
     ends = one_row_each(record(ip="src_ip", sent=F.lit(True)), record(ip="dst_ip", sent=F.lit(False)))
@@ -94,5 +95,5 @@ def start_host_inventory(packets: DataFrame, database: Database, runner: Runner,
         bytes_received=sum_or_zero(F.when(~sent, length)),
     )
     hosts = packets.select("kafka_timestamp", "length", ends).where(is_ipv4(F.col("ip"))).groupBy("ip").agg(*figures)
-    table = database.table("host_inventory", hosts.schema, by_hash("ip", buckets))
-    return runner.start("host_inventory", hosts, upsert_into(table, ["ip"]), "update")
+    table = CurrentTable(database, "host_inventory", hosts.schema, by_hash("ip", buckets), ["ip"])
+    return runner.start("host_inventory", hosts, append_to(table), "update")

@@ -17,6 +17,7 @@ from wirefold.operators.ordering import first_replies
 from wirefold.operators.rollup import LATENESS
 from wirefold.schemas import ENDPOINTS
 from wirefold.session import cached
+from wirefold.storage.current import CurrentTable
 from wirefold.storage.tables import Database, by_date
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.sinks import append_batch, append_to, each_batch, stored_around
@@ -84,11 +85,8 @@ def start_dns_pairing(
         F.timestamp_micros("at").alias("seen_at"), *_EXCHANGE, "reply"
     )
     events = database.table("dns_events", arriving.schema, by_date("seen_at"))
-    reports = database.table("dns_reports", _lookups(events.read(), timeout).schema, by_date("asked_at"))
-    database.spark.sql(
-        f"CREATE OR REPLACE VIEW {database.qualified('dns_lookups')} AS "
-        f"SELECT {', '.join(_LOOKUP)}, min(response_us) AS response_us, event_date FROM {reports.name} GROUP BY ALL"
-    )
+    schema = _lookups(events.read(), timeout).schema
+    reports = CurrentTable(database, "dns_lookups", schema, by_date("asked_at"), _LOOKUP, best="response_us NULLS LAST")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as fresh:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirefold.operators.frames import extract_headers, to_packets
 from wirefold.operators.wire import encode_records
-from wirefold.session import scoped_conf, unless_set
-from wirefold.sources.captures import SCAN_SETTINGS, CaptureFolder
+from wirefold.sources.captures import CaptureFolder
 from wirefold.sources.topics import Topic
 from wirefold.streaming.runner import Runner
+from wirefold.streaming.status import ProgressHistory
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +35,7 @@ def _records(headers: DataFrame, keep: Column | None) -> DataFrame:
 def publish_captures(captures: CaptureFolder, topic: Topic, keep: Column | None = None) -> CaptureReport:
     """Publish every sound frame in a folder of capture files that passes the filter ``keep``."""
     file_counts, frame_counts = Observation(), Observation()
-    with scoped_conf(captures.spark, unless_set(captures.spark, SCAN_SETTINGS)):
-        topic.publish(_records(extract_headers(captures.frames(file_counts), frame_counts), keep))
+    topic.publish(_records(extract_headers(captures.frames(file_counts), frame_counts), keep))
     report = CaptureReport(**frame_counts.get, **file_counts.get)
     logger.info("Read %d frames and dropped %d of them as damaged; %d files were damaged or unreadable", *report)
     return report
@@ -50,9 +49,9 @@ def start_publishing_frames(
     return runner.start("frames_to_topic", records if limit is None else records.limit(limit), topic.sink())
 
 
-def count_rejected_frames(query: StreamingQuery) -> int:
-    """Log and return how many frames a publishing query dropped as damaged in its recent batches."""
-    counts = (progress.observedMetrics.get(FRAME_COUNTS) for progress in query.recentProgress)
+def count_rejected_frames(query: StreamingQuery, history: ProgressHistory) -> int:
+    """Log and return how many frames a publishing query dropped as damaged."""
+    counts = (progress.observedMetrics.get(FRAME_COUNTS) for progress in history.batches(query))
     rejected = sum(batch["rejected_frames"] for batch in counts if batch)
     logger.info("Dropped %d damaged frames", rejected)
     return rejected

@@ -1,10 +1,12 @@
 """Starting streaming queries with common settings, and waiting for them."""
 
+import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -80,6 +82,13 @@ class Runner:
             on_failure.pop_all()
         return queries
 
+    def at_first_start(self, name: str, find_value: Callable[[], Any]) -> Any:
+        """A JSON value that is found once and then kept with the checkpoints, so that restarts do not change it."""
+        files, path = Files(SparkSession.active(), self.checkpoints), f"{self.checkpoints}/{name}.json"
+        if files.read_text(path) is None:
+            files.write_text(path, json.dumps(find_value()))
+        return json.loads(files.read_text(path))
+
     def _settings(self, spark: SparkSession, output_mode: str) -> dict[str, str]:
         defaults = dict(_STATE_DEFAULTS)
         if Files(spark, self.checkpoints).qualify(self.checkpoints).startswith("file:"):

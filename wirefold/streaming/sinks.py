@@ -1,18 +1,22 @@
 """Targets for streaming queries. A batch that is retried after a failure never counts twice in any of them."""
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date, timedelta
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import shifted, utc_date
-from wirefold.operators.columns import any_of, named
+from wirefold.functions.times import DAY, SECOND, floor_div, micros, shifted, slot_of
+from wirefold.operators.columns import any_of
 from wirefold.session import cached
-from wirefold.storage.tables import Table
+from wirefold.storage.tables import CatalogTable, Table
 from wirefold.streaming.runner import Sink
 
+_SLOT = 10 * SECOND
+_MOST_SPANS = 128
+
 
 class Appendable(Protocol):
     """A table, warehouse table or topic that recognises a load it has taken before."""
@@ -34,19 +38,27 @@ def append_batch(target: Appendable, rows: DataFrame, batch_id: int) -> bool:
     return target.append_once(rows, f"{query_id}-{batch_id}")
 
 
+def _spans(slots: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The first and last of each run of sorted slots. If there are very many, the closest runs are joined."""
+    gaps = sorted((after - before, before, after) for before, after in pairwise(slots) if after > before + 1)
+    cuts = sorted(gap[1:] for gap in gaps[-_MOST_SPANS:])
+    return zip([*slots[:1], *(after for _, after in cuts)], [*(before for before, _ in cuts), *slots[-1:]])
+
+
 def stored_around(table: Table, rows: DataFrame, time: str, margin: timedelta) -> DataFrame:
-    """The stored rows within ``margin`` of the times that ``rows`` span on each date.
+    """The stored rows within ``margin`` of any time in ``rows``, and few others.
 
-    The table must be partitioned by the date of ``time``. The spans reach the scan, which skips other dates
-    and row groups, and a few wrong clocks only add spans of their own.
+    The table must be partitioned by the date of ``time``, and its files are sorted by it. Only the ten-second slots
+    that ``rows`` touch reach the scan, so a delayed packet adds its own slot and not the hours since.
     """
-    since, until = shifted(F.min(time), -margin), shifted(F.max(time), margin)
-    figures = named(since=F.unix_micros(since), until=F.unix_micros(until), first=utc_date(since), last=utc_date(until))
-    stored = set(table.partitions()) - {None}
-    spans = rows.groupBy(utc_date(time)).agg(*figures).collect() if stored else []
-    dates = [day for day in stored if any(span["first"] <= day <= span["last"] for span in spans)]
-    bounds = [(F.timestamp_micros(F.lit(span.since)), F.timestamp_micros(F.lit(span.until))) for span in spans]
-    return table.read(dates).where(any_of([F.col(time).between(*bound) for bound in bounds]))
+    per_day = DAY // _SLOT
+    dates = {(day - date(1970, 1, 1)).days: day for day in table.partitions() if day is not None}
+    reached = F.explode(F.sequence(*(slot_of(shifted(time, shift), _SLOT) for shift in (-margin, margin))))
+    touched = rows.select(reached.alias("slot")).where(floor_div(F.col("slot"), per_day).isin(list(dates))).distinct()
+    slots = sorted(slot for (slot,) in touched.collect()) if dates else []
+    edges = [(first * micros(_SLOT), (last + 1) * micros(_SLOT)) for first, last in _spans(slots)]
+    is_near = [F.expr(f"{time} >= timestamp_micros({a}) AND {time} < timestamp_micros({b})") for a, b in edges]
+    return table.read(list({dates[slot // per_day] for slot in slots})).where(any_of(is_near))
 
 
 def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
@@ -59,11 +71,11 @@ def _compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def append_to(target: Appendable, write_tasks: int | None = None) -> Sink:
-    """Append every row exactly once. ``write_tasks`` spends a shuffle on fewer and larger files per batch."""
+def append_to(target: Appendable) -> Sink:
+    """Append every row exactly once."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        if not append_batch(target, rows.repartition(write_tasks) if write_tasks else rows, batch_id):
+        if not append_batch(target, rows, batch_id):
             _compute(rows)
 
     return each_batch(handle)
@@ -82,14 +94,11 @@ def split_by(reason: Column, passed: Appendable, quarantine: Appendable) -> Sink
     return each_batch(handle)
 
 
-def upsert_into(table: Table, keys: Sequence[str], keep: Column | None = None) -> Sink:
-    """Keep a table current from a query in update mode, whose rows are totals and so may be repeated."""
-    return each_batch(lambda rows, _: table.upsert(rows, keys, keep))
-
-
-def to_catalog_table(name: str, table_format: str) -> Sink:
-    """Append through a table format's own streaming writer, such as ``delta`` or ``iceberg``."""
-    return lambda writer: writer.format(table_format).partitionBy("event_date").toTable(name)
+def into_table(table: CatalogTable) -> Sink:
+    """Append to a table of plain files, or through the streaming writer of a format such as ``delta``."""
+    if isinstance(table, Table):
+        return append_to(table)
+    return lambda writer: writer.format(table.table_format).partitionBy(table.partitioning.column).toTable(table.name)
 
 
 def to_console(truncate: bool = False, rows: int = 20) -> Sink:

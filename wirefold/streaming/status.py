@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -23,7 +24,7 @@ from wirefold.storage.files import glob_escape
 
 logger = logging.getLogger(__name__)
 
-_LAST_EVENT_SECONDS = 10
+_LAST_EVENT_SECONDS = 60
 _REPORT_SCHEMA = """
     query_name string, is_active boolean, status string, failure string, batch_id long, started_at timestamp,
     duration_ms long, input_rows long, input_rows_per_second double, processed_rows_per_second double,
@@ -47,8 +48,50 @@ def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
     }
 
 
-def status_report(spark: SparkSession, queries: Mapping[str, StreamingQuery] | None = None) -> DataFrame:
-    """One row per recent batch of each query, by default of all running ones.
+class ProgressHistory(StreamingQueryListener):
+    """The progress of every batch, of which a query itself remembers only the last hundred."""
+
+    def __init__(self) -> None:
+        self._batches: dict[str, dict[int, StreamingQueryProgress]] = defaultdict(dict)
+        self._arrival = threading.Condition()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A query has no batches yet when it starts."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Keep a batch."""
+        with self._arrival:
+            self._batches[str(event.progress.runId)][event.progress.batchId] = event.progress
+            self._arrival.notify_all()
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """A query's batches outlast it."""
+
+    def batches(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        """Every batch that a query has finished. Events arrive with a delay, so this waits for the last."""
+        finished = {progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs}
+        with self._arrival:
+            known = self._batches[query.runId]
+            if not self._arrival.wait_for(lambda: finished <= known.keys(), _LAST_EVENT_SECONDS):
+                raise TimeoutError(f"The progress of {query.name} did not arrive")
+            return list(known.values())
+
+
+@contextmanager
+def recorded_progress(spark: SparkSession) -> Iterator[ProgressHistory]:
+    """Within the block, keep the progress of all batches."""
+    history = ProgressHistory()
+    spark.streams.addListener(history)
+    try:
+        yield history
+    finally:
+        spark.streams.removeListener(history)
+
+
+def status_report(
+    spark: SparkSession, history: ProgressHistory, queries: Mapping[str, StreamingQuery] | None = None
+) -> DataFrame:
+    """One row per batch of each query, by default of all running ones.
 
     A query that has not finished a batch yet gets one row with its status only. ``dropped_as_late`` counts
     the partly aggregated rows that reached the state too late, each of which stands for one or more packets.
@@ -64,7 +107,7 @@ def status_report(spark: SparkSession, queries: Mapping[str, StreamingQuery] | N
             "status": query.status["message"],
             "failure": str(failure) if failure else None,
         }
-        rows += [status | _figures(progress) for progress in query.recentProgress] or [status]
+        rows += [status | _figures(progress) for progress in history.batches(query)] or [status]
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 from wirefold.functions.times import as_utc
 from wirefold.session import new_folder
 from wirefold.storage.files import Files
+from wirefold.storage.jdbc import JdbcWarehouse
 from wirefold.storage.tables import Database
+from wirefold.storage.warehouse import LakeWarehouse, Warehouse
 from wirefold.streaming.runner import Runner
 
 
@@ -19,9 +21,10 @@ class Workspace:
     A job that is given the same folder again finds its tables and checkpoints there and carries on from them.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, work_dir: str | None = None, table_format: str | None = None):
         folder = work_dir or new_folder(spark, "work")
         self.spark = spark
+        self.table_format = table_format
         self.folder = Files(spark, folder).qualify(folder)
         self.runner = Runner(f"{self.folder}/checkpoints")
 
@@ -29,7 +32,12 @@ class Workspace:
     def database(self) -> Database:
         """The workspace's own database, which is named after its folder."""
         digest = hashlib.sha256(self.folder.encode()).hexdigest()
-        return Database(self.spark, f"wirefold_{digest[:16]}", f"{self.folder}/tables")
+        return Database(self.spark, f"wirefold_{digest[:16]}", f"{self.folder}/tables", table_format=self.table_format)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The JDBC database that the session's settings name, or else lake tables in the workspace."""
+        return JdbcWarehouse.from_settings(self.spark) or LakeWarehouse(self.database)
 
     def new_path(self, label: str) -> str:
         """An unused path for an output that each run makes afresh, such as a model. Later ones sort last."""
