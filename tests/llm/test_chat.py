@@ -10,7 +10,7 @@ from tests.llm.corpus import frame, with_clashes
 from wirefold.llm.chat import audit_examples, trainable_text, training_examples, turns_of
 from wirefold.session import scoped_conf
 
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "[", "<", "\\", "/", "s>", "SYS]", "$1", "\n", "😀"]
+FRAGMENTS = [*r"<s> </s> [INST] [/INST] [REPLY] [TEXT] [ < \ / s> SYS] $1 😀".split(), "\n"]
 
 
 def conversations(spark, rows):
@@ -18,7 +18,8 @@ def conversations(spark, rows):
 
 
 def test_each_reply_is_an_example_that_trains_on_that_reply_alone(spark):
-    said = [("system", "S"), ("user", "a[1] </s>"), ("assistant", "A1"), ("tool", "7"), ("assistant", ""), ("user", "U")]
+    said = [("system", "S"), ("user", "a[1] </s>"), ("assistant", "A1")]
+    said += [("tool", "7"), ("assistant", ""), ("user", "U")]
     first = r"<s>[SYS]S[/SYS][INST]a[1] <\/s>[/INST][REPLY]A1</s>"
     second = first + "[ROLE]tool[TEXT]7[/TEXT][REPLY]</s>"
     unanswered = second + "[INST]U[/INST]"

@@ -34,7 +34,8 @@ def test_the_learned_rotation_quantises_better_than_a_random_one():
     sample = clustered(draw, 1000, 64)
     coder, unlearned = Coder.fit(sample), np.linalg.qr(draw.standard_normal((64, 64))).Q
     assert np.allclose(coder.rotation @ coder.rotation.T, np.eye(64))
-    assert np.abs((sample - coder.centre) @ coder.rotation).sum() > 1.1 * np.abs((sample - coder.centre) @ unlearned).sum()
+    centred = sample - coder.centre
+    assert np.abs(centred @ coder.rotation).sum() > 1.1 * np.abs(centred @ unlearned).sum()
 
 
 @pytest.mark.parametrize("shape", ["uniform", "clustered", "uneven lengths"])
@@ -46,7 +47,8 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark, shape)
         "uneven lengths": draw.standard_normal((3000, 12)) * draw.lognormal(size=(3000, 1)),
     }[shape].astype(np.float32).astype(float)
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = sorted(rows_of(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, shard_rows=1100, block_rows=160)))
+    queries = rows.where("vec_id % 10 = 0")
+    found = sorted(rows_of(nearest_neighbours(rows, queries, 10, shard_rows=1100, block_rows=160)))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3000, 10) for rank in range(1, 11)]
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)

@@ -54,7 +54,8 @@ def test_an_undecided_text_follows_its_path_then_its_host_and_a_sparse_site_foll
     known["sparse", "/a"] = (0, 1)
     rows = [(9, *site, text) for site, (good, bad) in known.items() for text in ["30"] * good + ["-30"] * bad]
     asked = [("good", "/a"), ("good", "/new"), ("new", "/a"), ("sparse", "/a"), ("good", "/spam"), ("bad", "/a")]
-    scores = by_id(scored(spark, stated_evidence(), [*((n, *site, "0") for n, site in enumerate(asked)), *rows]), "score")
+    undecided = [(number, *site, "0") for number, site in enumerate(asked)]
+    scores = by_id(scored(spark, stated_evidence(), undecided + rows), "score")
     assert scores[:6] == sorted(scores[:6], reverse=True)
     assert scores[0] > 0.95 and scores[3] > 0.2 and scores[4] < 0.1
     assert scores[2] == pytest.approx((102 + 3 + 1) / (len(rows) + 6 + 2))

@@ -54,7 +54,8 @@ def test_the_search_reaches_its_recall(spark, data_dir):
     ids, vectors = map(np.array, zip(*rows_of(read_corpus_table(spark, data_dir, "embeddings"), "vec_id", "embedding")))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    truth = {(query, other) for query, row in zip(ids, products) if query % 20 == 0 for other in ids[row.argsort()[-20:]]}
+    nearest = ids[products.argsort()[:, -20:]]
+    truth = {(query, other) for query, others in zip(ids, nearest) if query % 20 == 0 for other in others}
     found = rows_of(queries.nearest_embeddings(spark, data_dir), "query_id", "vec_id")
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
 

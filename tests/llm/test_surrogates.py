@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -29,7 +30,7 @@ FORMATS = {
     "Ольга Иванова": rf"({'|'.join(GIVEN_NAMES['Cyrillic', 'female'])}) [А-Я][а-я]{{3}}ова",
     "Νικόλαος Παππάδος": rf"({'|'.join(GIVEN_NAMES['Greek', 'male'])}) [Α-Ω][α-ω]{{5}}ος",
 }
-CLEAN = [None, "", " Alone. Version 2.0, 1.2.3.4.5 and 999.1.1.1 on 2024-01-31 at a@b", "Annals of Drama 12345678901234567"]
+CLEAN = [None, "", " Alone. Version 2.0, 1.2.3.4.5, 999.1.1.1, 2024-01-31, a@b", "Annals of Drama 12345678901234567"]
 
 
 def replaced(spark, texts, secret="made up"):
@@ -57,7 +58,7 @@ def test_one_value_gets_one_surrogate_in_every_spelling_and_only_under_the_same_
 
 
 def test_crowded_formats_still_give_distinct_surrogates_that_are_no_originals(spark):
-    originals = [f"{a}.{b}.{c}.{d}" for a in (1, 2, 3) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    originals = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     originals += [f"Mr {letter}." for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
     given = [name for names in GIVEN_NAMES.values() for name in names]
     found = replaced(spark, originals + given)

@@ -33,7 +33,10 @@ _NUMBERS = {
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 # Any other word of a name: it is capitalised, and one space after a title or name that has just matched.
-_NEXT_NAME = r"(?<=\G )(?<=\p{Lu}\p{Ll}{0,30}\.? )\p{Lu}(?:\.|[\p{L}\p{M}]{1,40}+(?:['’-]\p{Lu}\p{L}+)?|['’]\p{Lu}\p{L}+)"
+_NEXT_NAME = (
+    r"(?<=\G )(?<=\p{Lu}\p{Ll}{0,30}\.? )"
+    r"\p{Lu}(?:\.|[\p{L}\p{M}]{1,40}+(?:['’-]\p{Lu}\p{L}+)?|['’]\p{Lu}\p{L}+)"
+)
 
 MENTION = (
     rf"(?<![\p{{L}}\p{{N}}])(?:{_EMAIL}"

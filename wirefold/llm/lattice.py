@@ -77,7 +77,7 @@ def occurrence_ranges(symbols: np.ndarray, patterns: np.ndarray) -> tuple[np.nda
     """The suffix array of ``symbols``, and for each pattern the range of it whose suffixes start with the pattern.
 
     Symbols are small positive numbers or 0 between words, and patterns are rows that are padded with 0. Suffixes are
-    sorted only as deep as the patterns are long, by as many symbols a round as fit in a key beside the rank so far.
+    sorted only as deep as the patterns are long, by as many symbols a pass as fit in a key beside the rank so far.
     """
     size, depth = len(symbols), patterns.shape[1]
     bits = max(int(symbols.max()).bit_length(), 1)
@@ -92,7 +92,7 @@ def occurrence_ranges(symbols: np.ndarray, patterns: np.ndarray) -> tuple[np.nda
             keys = keys << bits | padded[place:][suffixes]
             wanted = patterns[pending, place]
             least, greatest = least << bits | wanted, greatest << bits | np.where(wanted, wanted, (1 << bits) - 1)
-        # After the first round the keys are nearly in order, which a merge sort makes use of.
+        # After the first pass the keys are nearly in order, which a merge sort makes use of.
         order = np.argsort(keys, stable=done > 0)
         suffixes, keys = suffixes[order], keys[order]
         low[pending], high[pending] = np.searchsorted(keys, least), np.searchsorted(keys, greatest, "right")

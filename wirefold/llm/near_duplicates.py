@@ -21,7 +21,7 @@ from wirefold.operators.graphs import connected_components
 from wirefold.operators.joins import broadcast_if_small, join_summary, lookup_table, row_bytes
 
 _POSTINGS_PER_SHARD = 256
-# Another round of comparisons with hubs is worth its jobs while more pairs than this are open per posting.
+# Another pass of comparisons with hubs is worth its jobs while more pairs than this are open per posting.
 _OPEN_PAIRS_PER_POSTING = 32
 
 

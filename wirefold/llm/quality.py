@@ -78,14 +78,15 @@ def _feature_lists(texts: pa.Array) -> tuple[list[np.ndarray]]:
 def learn_text_model(labelled: DataFrame, documents_per_label: int = 20_000) -> TextModel:
     """Fit the model on a sample of about ``documents_per_label`` texts each with ``quality`` 1 and 0.
 
-    Rows with a null text or label are ignored and repeated texts count once. Without both labels it is neutral.
+    No more than twice that many rows of features leave the executors. Rows with a null text or label are ignored and
+    repeated texts count once. Without both labels the model is neutral.
     """
     rows = labelled.select("text", (F.col("quality").cast("int") == 1).alias("good")).dropna()
     sizes = dict(rows.groupBy("good").count().collect())
     good_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 2)
-    described = with_analysis(sample_per_label(rows, "good", sizes, documents_per_label), _feature_lists, "x array<double>")
-    sample = described.select("good", "x").distinct().orderBy(F.hash("x"), "x", "good").limit(4 * documents_per_label)
-    sample = sample.toArrow()
+    texts = sample_per_label(rows, "good", sizes, documents_per_label)
+    described = with_analysis(texts, _feature_lists, "x array<double>").select("good", "x").distinct()
+    sample = described.orderBy(F.hash("x"), "x", "good").limit(2 * documents_per_label).toArrow()
     good = sample["good"].to_numpy()
     if good.all() or not good.any():
         return TextModel(good_share=good_share)
