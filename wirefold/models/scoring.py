@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirefold.models.classifier import EVEN_ODDS, apply_pipeline
 from wirefold.operators.joins import join_summary, lookup_table
-from wirefold.storage.files import Files, glob_escape, write_parquet
+from wirefold.storage.files import Files, glob_escape, write_files
 from wirefold.storage.tables import Database, by_date
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.sinks import append_to
@@ -24,7 +24,7 @@ def save_rate_model(reviews: DataFrame, path: str) -> None:
     One verdict of each kind is added to every group, which draws rarely seen groups towards even odds.
     """
     rate = (F.count_if("is_malicious") + 1) / (F.count("*") + 2)
-    write_parquet(reviews.where(F.col("is_malicious").isNotNull()).groupBy(*_GROUP).agg(rate.alias("score")), path)
+    write_files(reviews.where(F.col("is_malicious").isNotNull()).groupBy(*_GROUP).agg(rate.alias("score")), path)
 
 
 def _apply_rates(rates: DataFrame, packets: DataFrame) -> DataFrame:
