@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import by_id, documents, frame, prose, with_clashes, words
 from wirefold.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 
-LEXICON = Lexicon({"idiot*": 0.5, "idiots": 1.0, "loser": 1.0, "trash": 1.0, "ass": 1.0, "shut up": 1.0})
+LEXICON = Lexicon({"idiot*": 0.5, "idiots": 1.0, "loser": 1.0, "trash": 1.0, "ass": 1.0, "shut up": 1.0, "bête": 1.0})
 
 
 def labelled(spark, rows):
@@ -26,6 +26,7 @@ def labelled(spark, rows):
         ("a closer class of 455 assets", []),
         ("Empty the trash can, loser; it is idiot-proof trash", ["loser", "trash"]),
         ("trash cannot", ["trash"]),
+        ("BÊTE, be\N{COMBINING CIRCUMFLEX ACCENT}te, Rote Bete", ["bête"] * 2),
     ],
 )
 def test_disguises_word_boundaries_and_exceptions(text, terms):

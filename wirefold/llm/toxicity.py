@@ -41,19 +41,25 @@ _STAND_IN_RUN = re.compile(r"[0-9@$!|]+")
 
 _STEM_LENGTHS = (4, 8)
 _WORDS_PER_STEM = 3
+_VARIED_COMPANY = 3
 # Texts count as this much longer, so that one word in a very short text is not overwhelming.
 _SMOOTHING_CHARACTERS = 500
 _BINS_PER_DOUBLING = 8
 
 
 def _plain_letters(character: str) -> str:
-    """A character as lower-case letters without accents, as nothing if it is invisible, or else as a space."""
-    parts = unicodedata.normalize("NFKD", character).casefold()
+    """A character as lower-case letters, as nothing if it is invisible or a stray mark, or else as a space."""
+    parts = unicodedata.normalize("NFKC", character).casefold()
     visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
     return "".join(_HOMOGLYPHS.get(part, part) if unicodedata.category(part)[0] in "LM" else " " for part in visible)
 
 
-_PLAIN = Folding(_plain_letters)
+def _without_accent(letter: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", letter)
+    return _HOMOGLYPHS.get(base, base) if all(map(unicodedata.combining, marks)) else letter
+
+
+_PLAIN, _BARE = Folding(_plain_letters), Folding(_without_accent)
 
 
 def _spell_out(run: re.Match) -> str:
@@ -67,8 +73,14 @@ def _spell_out(run: re.Match) -> str:
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text with case, accents, look-alike letters and digits for letters folded away."""
-    return _STAND_IN_RUN.sub(_spell_out, text).translate(_PLAIN).split()
+    """The words of a text with case, look-alike letters and digits for letters folded away."""
+    return _STAND_IN_RUN.sub(_spell_out, unicodedata.normalize("NFC", text)).translate(_PLAIN).split()
+
+
+def _spellings(text: str) -> set[str]:
+    """The folded words between spaces, with and without accents, which tell words apart but can also disguise them."""
+    folded = f" {' '.join(folded_words(text))} "
+    return {folded, folded.translate(_BARE)}
 
 
 @dataclass(frozen=True)
@@ -99,7 +111,7 @@ class Lexicon:
         if not len(self._automaton):
             return []
         heaviest = {}
-        found = self._automaton.iter(f" {' '.join(folded_words(text))} ")
+        found = {hit for spelling in _spellings(text) for hit in self._automaton.iter(spelling)}
         # By its end and then by its length, an exception comes after all the hits that lie inside it.
         for end, (length, weight, term) in sorted(found, key=lambda hit: (hit[0], hit[1][0])):
             if weight is None:
@@ -109,23 +121,26 @@ class Lexicon:
                 heaviest[end - length] = max((weight, term), heaviest.get(end - length, (0, "")))
         return list(heaviest.values())
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, list[int], list[str | None]]:
-        """Each text's density, its number of hits and its heaviest term."""
+    def terms(self, texts: pa.Array) -> tuple[list[list[str]]]:
+        """The different terms in each text, the heaviest first."""
+        return ([[term for _, term in sorted(set(self.hits(text)), reverse=True)] for text in texts.to_pylist()],)
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, list[int]]:
+        """Each text's density and its number of hits."""
         texts = texts.to_pylist()
-        hits = [self.hits(text) for text in texts]
+        weights = [[weight for weight, _ in self.hits(text)] for text in texts]
         lengths = np.array([len(text) + _SMOOTHING_CHARACTERS for text in texts]) / 1000
-        densities = np.array([sum(weight for weight, _ in own) for own in hits]) / np.sqrt(lengths)
-        return densities, [len(own) for own in hits], [max(own)[1] if own else None for own in hits]
+        return np.array(list(map(sum, weights))) / np.sqrt(lengths), list(map(len, weights))
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int]]:
         """Each text's score from 0 to 1, whether that makes it toxic, and its number of hits."""
-        densities, counts, _ = self.measure(texts)
+        densities, counts = self.measure(texts)
         scores = densities / (densities + self.threshold * (1 - TOXIC_SCORE) / TOXIC_SCORE)
         return scores, (scores >= TOXIC_SCORE).astype(np.int32), counts
 
 
 def _distinct_words(texts: pa.Array) -> tuple[list[list[str]]]:
-    return ([list(set(folded_words(text))) for text in texts.to_pylist()],)
+    return ([list(set("".join(_spellings(text)).split())) for text in texts.to_pylist()],)
 
 
 def _least_precision(toxic: Column, total: Column, deviations: float = 1.5) -> Column:
@@ -154,6 +169,19 @@ def _candidate_terms(sample: DataFrame, clean_weight: float, max_terms: int) ->
     return dict(terms.where("weight > 0.5").orderBy(F.desc("weight"), "term").take(max_terms))
 
 
+def _telling_terms(toxic_texts: DataFrame, candidates: Lexicon) -> dict[str, float]:
+    """The candidates that no heavier one explains away."""
+    is_telling = F.bool_or(F.col("term") == F.col("heaviest")) | (F.count_distinct("heaviest") >= _VARIED_COMPANY)
+    telling = (
+        with_analysis(toxic_texts, candidates.terms, "terms array<string>")
+        .select(*named(heaviest=F.get("terms", 0), term=F.explode("terms")))
+        .groupBy("term")
+        .agg(is_telling.alias("is_telling"))
+        .where("is_telling")
+    )
+    return {row.term: candidates.weights[row.term] for row in telling.collect()}
+
+
 def _best_threshold(histogram: Iterable[tuple[int, bool, int]], clean_weight: float) -> float | None:
     """The density that makes the fewest mistakes, lowered halfway to the next clean text and by half at most."""
     gains = {}
@@ -173,9 +201,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``base`` from a sample of about ``documents_per_label`` texts each with ``toxic`` 1 and 0.
 
-    At most ``max_terms`` candidates are weighed. One stays only if it is the heaviest in some toxic text, which
-    drops the words that merely keep bad company. The threshold is then set on the same sample. Rows with a null
-    text or label are ignored, repeated texts count once, and without both labels ``base`` is returned.
+    At most ``max_terms`` candidates are weighed. One stays only if it is the heaviest in some toxic text or is found
+    beside several different heavier ones, which drops the words that merely come along with one. The threshold is
+    then set on the same sample. Rows with a null text or label are ignored, repeated texts count once, and without
+    both labels ``base`` is returned.
     """
     rows = labelled.select("text", (F.col("toxic").cast("int") == 1).alias("label")).dropna()
     sizes = dict(rows.groupBy("label").count().collect())
@@ -185,16 +214,12 @@ def learn_lexicon(
     toxic, clean = (min(sizes[label], documents_per_label) for label in (True, False))
     clean_weight = max(sizes[False] / sizes[True], 4) * toxic / clean
 
-    def measured(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-        return with_analysis(texts, lexicon.measure, "density double, n_hits long, term string").where("density > 0")
-
     with scratch_tables(labelled.sparkSession) as scratch:
         sample = scratch.keep(sample_per_label(rows, "label", sizes, documents_per_label).distinct())
         candidates = replace(base, weights={**base.weights, **_candidate_terms(sample, clean_weight, max_terms)})
-        telling = measured(sample.where("label"), candidates).select("term").distinct().collect()
-        lexicon = replace(base, weights={**base.weights, **{term: candidates.weights[term] for (term,) in telling}})
-        bin_number = F.floor(F.log2("density") * _BINS_PER_DOUBLING)
-        histogram = measured(sample, lexicon).groupBy(bin_number, "label").count().collect()
+        lexicon = replace(base, weights={**base.weights, **_telling_terms(sample.where("label"), candidates)})
+        hit = with_analysis(sample, lexicon.measure, "density double").where("density > 0")
+        histogram = hit.groupBy(F.floor(F.log2("density") * _BINS_PER_DOUBLING), "label").count().collect()
     return replace(lexicon, threshold=_best_threshold(histogram, clean_weight) or base.threshold)
 
 
