@@ -44,6 +44,10 @@ def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _digest(secret: str, value: Column) -> Column:
     """The keyed digest by which a value of the row's kind is known."""
     key = hmac.new(secret.encode(), b"values", "sha256").hexdigest()
@@ -88,7 +92,7 @@ def _mentions(docs: DataFrame, secret: str) -> DataFrame:
         F.regexp_replace(F.regexp_replace(core, r"\P{Lu}", "x"), r"\p{Lu}", "X")
     )
     return (
-        docs.select(F.unhex(F.sha2("text", 256)).alias("text_key"), "text")
+        docs.select(_text_key().alias("text_key"), "text")
         .select("text_key", F.posexplode(mentions_in(F.col("text"))).alias("position", "mention"))
         .withColumn("kind", kind_of(mention))
         .withColumns({"head": head, "tail": tail})
@@ -168,8 +172,8 @@ def _replacement() -> Column:
     return F.concat_ws("", "head", F.when(F.col("kind").isin(*_DIGIT_KINDS), separated).otherwise(cased), "tail")
 
 
-def replace_personal_data(docs: DataFrame, secret: str, count: str | None = "n_entities") -> DataFrame:
-    """Rewrite ``text`` with surrogates, and count the replaced mentions in the column ``count``, unless it is None.
+def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities") -> DataFrame:
+    """Rewrite ``text`` with surrogates, and count the replaced mentions in the column ``count``.
 
     Covered are e-mail and IPv4 addresses, card, social security and telephone numbers, listed given names, and the
     capitalised words that directly follow a title or such a name. A surrogate keeps its original's length,
@@ -177,8 +181,9 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str | None = "n_e
     digit. Only where a format has run out of unused values is it loosened. A value gets the same surrogate in every
     spelling and document, and different values get different ones.
 
-    Null texts stay null, and texts without personal data stay as they are. Ids play no part, so they may be null or
-    repeated. Anyone who knows the secret can test a guess at an original, so it must be kept like the data itself.
+    Null and empty texts and all others without personal data stay as they are, and are not shuffled. Ids play no part,
+    so they may be null or repeated. Anyone who knows the secret can test a guess at an original, so it must be kept
+    like the data itself.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
@@ -194,9 +199,14 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str | None = "n_e
             .toDF(key, inserts, replaced)
         )
     woven = F.zip_with(F.split("text", MENTION), inserts, lambda plain, insert: F.concat_ws("", plain, insert))
-    text = F.when(F.col(inserts).isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
-    rewritten = docs.join(edits, F.unhex(F.sha2("text", 256)) == F.col(key), "left").withColumn("text", text)
-    return (rewritten.withColumn(count, F.zeroifnull(replaced)) if count else rewritten).drop(key, inserts, replaced)
+    is_affected = F.col("text").rlike(MENTION).eqNullSafe(True)
+    rewritten = (
+        docs.where(is_affected)
+        .join(edits.hint("merge"), _text_key() == F.col(key))
+        .withColumns({"text": F.array_join(woven, ""), count: F.col(replaced)})
+        .drop(key, inserts, replaced)
+    )
+    return docs.where(~is_affected).withColumn(count, F.lit(0).cast("long")).union(rewritten)
 
 
 def corpus_secret(docs: DataFrame) -> str:
