@@ -130,9 +130,15 @@ def test_ingest_into_a_warehouse(spark, site, jdbc_url):
         assert_rows(site.result("report", "top-flows", "--warehouse", NOW), TOP_FLOWS)
 
 
-def test_ingest_through_a_table_format(site):
-    site.run("ingest", *site.consuming, "--table-format=orc", "--stats-table=minutes")
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_reports_consumers_and_streams_read_any_table_format_by_name(site, tmp_path, table_format):
+    site.run("ingest", *site.consuming, f"--table-format={table_format}", "--stats-table=minutes")
     assert_rows(site.result("report", "top-flows", *site.database, "--stats-table=minutes", NOW), TOP_FLOWS)
+    for _ in range(2):
+        site.run("changes", "billing", *site.database, "--stats-table=minutes", f"--checkpoints={tmp_path}/billing")
+    assert (site.count("raw_packets_billing"), site.count("minutes_billing")) == (3, 1)
+    inventory = site.result("query", "stream_host_inventory", f"catalog:{site.name}")
+    assert_rows(inventory.select("packets_sent"), [(3,), (0,)])
 
 
 def test_every_batch_is_logged_before_the_command_ends(site, caplog):

@@ -47,7 +47,7 @@ def _publish_frames(spark: SparkSession, args: Namespace) -> None:
     if args.capture_files:
         frames = CaptureFolder(spark, args.folder).stream_frames("file_counts")
     else:
-        frames = file_stream(spark, FRAMES).parquet(glob_escape(args.folder))
+        frames = file_stream(spark).schema(FRAMES).parquet(glob_escape(args.folder))
     topic, runner = options.topic_of(spark, args), options.runner_of(args)
     with logged_progress(spark):
         runner.wait(start_publishing_frames(frames, topic, runner, options.filter_of(args), args.limit))

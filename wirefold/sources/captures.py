@@ -168,7 +168,7 @@ class CaptureFolder:
         read once it has been renamed.
         """
         columns = "path string, modificationTime timestamp, length long, content binary"
-        reader = file_stream(self.spark, columns).format("binaryFile").option("recursiveFileLookup", True)
+        reader = file_stream(self.spark).schema(columns).format("binaryFile").option("recursiveFileLookup", True)
         root = Files(self.spark, self.path).qualify(self.path)
         files = reader.load(glob_escape(self.path)).select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
         return _frames(files, self._opener, counts)

@@ -54,7 +54,7 @@ def stream_table(work: Workspace, data_dir: str, name: str) -> DataFrame:
     spark, schema, database = work.spark, TABLES[name], _database(work.spark, data_dir)
     if database is None:
         # A file stream accepts a single file only when it is given as a pattern.
-        return file_stream(spark, schema).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
+        return file_stream(spark).schema(schema).parquet(f"{glob_escape(data_dir)}/{{{name}.parquet}}")
     if name in _INGESTED:
         return _INGESTED[name](database).stream(work.runner.at_first_start).select(*schema.fieldNames())
-    return conform(spark.readStream.table(database.qualified(name)), schema)
+    return conform(file_stream(spark).table(database.qualified(name)), schema)

@@ -110,7 +110,7 @@ class FolderTopic:
         if isinstance(start, str) and start != "earliest":
             raise ValueError("A folder topic starts at 'earliest' or at a time")
         self._files.make_folder(self.path)
-        reader = file_stream(self.spark, MESSAGES)
+        reader = file_stream(self.spark).schema(MESSAGES)
         if batch_size is not None:
             reader = reader.option("maxFilesPerTrigger", max(batch_size // self.segment_size, 1))
         messages = reader.parquet(glob_escape(self.path))

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from wirefold.session import scoped_conf
 
@@ -97,12 +96,12 @@ class Files:
         self._store.delete(self._path(path), True)
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for a folder that keeps receiving files, however old their modification times are.
 
     Spark by default ignores files that are a week older than the newest, and moving a file keeps its time.
     """
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return spark.readStream.option("maxFileAge", _ANY_AGE)
 
 
 def write_files(

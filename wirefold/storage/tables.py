@@ -143,7 +143,7 @@ class CatalogTable:
 
     def stream(self, at_first_start: Callable[[str, Callable[[], Any]], Any]) -> DataFrame:
         """The rows that the table held at the stream's first start, followed by those that are appended."""
-        return conform(self.spark.readStream.table(self.name), self.schema)
+        return conform(file_stream(self.spark).table(self.name), self.schema)
 
 
 class Table(CatalogTable):
@@ -181,7 +181,7 @@ class Table(CatalogTable):
         version = self._new_version()
         return {partition: f"{version}/{self.partitioning.folder(partition)}" for partition in partitions}
 
-    def _write(self, rows: DataFrame, rebalance: bool, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
         column, conformed = self.partitioning.column, self._conform(rows)
         dealt = conformed.hint("rebalance", column) if rebalance else conformed
         # A stateful stream turns adaptive execution off, and only that can split a large partition.
@@ -201,8 +201,9 @@ class Table(CatalogTable):
         live, retired = at_first_start(f"{name_of(self.location)}_folders", live_and_retired)
         folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
         is_appended = F.col("_metadata.file_name").startswith(_APPENDED_PREFIX)
-        reader = file_stream(self.spark, self.schema).format(self.table_format).option("recursiveFileLookup", True)
-        return reader.load(glob_escape(self.location)).where(folder.isin(live) | (is_appended & ~folder.isin(retired)))
+        reader = file_stream(self.spark).schema(self.schema).format(self.table_format)
+        rows = reader.load(glob_escape(self.location), recursiveFileLookup=True)
+        return rows.where(folder.isin(live) | (is_appended & ~folder.isin(retired)))
 
     def partitions(self) -> list[Partition]:
         """The table's partitions, from the catalog."""
@@ -244,7 +245,7 @@ class Table(CatalogTable):
         ``rebalance`` spends a shuffle on evenly sized files. Rows that come straight from a scan do not need it.
         """
         version = self._new_version()
-        self._write(rows, rebalance, version)
+        self._write(rows, version, rebalance)
         folders = {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
         self._own_unpublished.update(folders.values())
         if not folders:
@@ -276,12 +277,12 @@ class Table(CatalogTable):
             clauses = ", ".join(map(self.partitioning.clause, folders))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
-    def append_once(self, rows: DataFrame, load_id: str, rebalance: bool = True) -> bool:
+    def append_once(self, rows: DataFrame, load_id: str) -> bool:
         """Append a load exactly once, however often it is offered. Returns whether ``rows`` were read.
 
-        Without ``rebalance`` there is no shuffle, but every task leaves a file in every partition that it meets.
+        The load is rebalanced, or every task would leave a file in every partition that it meets.
         """
-        staged, is_new = self._inbox.stage(load_id, partial(self._write, rows, rebalance))
+        staged, is_new = self._inbox.stage(load_id, partial(self._write, rows))
         arrivals = {
             entry.path: self.partitioning.parse(parent_of(entry.path))
             for entry in self._files.find(staged, f"*=*/*.{self.table_format}")
