@@ -117,9 +117,7 @@ def _sample(rows: DataFrame, count: int, limit: int) -> DataFrame:
     return rows.where(drawn("vec_id", 2 * limit / max(count, 1))).orderBy(F.hash("vec_id"), "vec_id").limit(limit)
 
 
-def _in_blocks(
-    vectors: DataFrame, shards: int, queries: DataFrame, blocks: int, search: Callable, k: int
-) -> DataFrame:
+def _in_blocks(vectors: DataFrame, shards: int, queries: DataFrame, blocks: int, search: Callable, k: int) -> DataFrame:
     """Search every shard of the vectors for every block of the queries, and rank each query's ``k`` best."""
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
@@ -157,9 +155,8 @@ def nearest_neighbours(
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    length, count = commonest
-    vectors, queries = (_usable(rows).where(F.size("embedding") == length).distinct() for rows in (vectors, queries))
-    vectors, queries = stored(vectors), stored(queries)
+    fits = F.size("embedding") == commonest["length"]
+    vectors, queries = (stored(_usable(rows).where(fits).distinct()) for rows in (vectors, queries))
     count, query_count = vectors.count(), queries.count()
     coder = Coder.fit(_matrix(_sample(vectors, count, training_rows).toArrow()))
     shards, blocks = math.ceil(count / shard_rows), max(math.ceil(query_count / block_rows), 1)
