@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from wirefold.llm.entities import GIVEN_NAMES, MENTION, kind_of, mentions_in
 from wirefold.llm.tables import Scratch, looked_up, scratch_tables, stored, unused_name
 from wirefold.operators.columns import named
+from wirefold.operators.joins import broadcast_if_small
+from wirefold.session import measured
 
 # In a shape, each of these characters stands for any character of its alphabet. All others stand for themselves.
 _ALPHABETS = {
@@ -38,6 +40,8 @@ _DIGIT_KINDS = ("card", "ssn", "phone")
 # A value whose surrogates collided this often has a crowded format, which is then loosened.
 _STRICT_ATTEMPTS = 4
 _MAX_ATTEMPTS = 64
+# No less than what a field of a row, or an element of an array, takes besides its text.
+_EDIT_BYTES = 32
 
 
 def _characters(text: Column) -> Column:
@@ -181,9 +185,9 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities
     digit. Only where a format has run out of unused values is it loosened. A value gets the same surrogate in every
     spelling and document, and different values get different ones.
 
-    Null and empty texts and all others without personal data stay as they are, and are not shuffled. Ids play no part,
-    so they may be null or repeated. Anyone who knows the secret can test a guess at an original, so it must be kept
-    like the data itself.
+    Null and empty texts and all others without personal data stay as they are. Ids play no part, so they may be null or
+    repeated. The texts are shuffled only if their edits are too large to broadcast. Anyone who knows the secret can
+    test a guess at an original, so it must be kept like the data itself.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
@@ -191,22 +195,20 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities
     with scratch_tables(docs.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(docs, secret))
         in_order = F.sort_array(F.collect_list(F.struct("position", "insert")))["insert"]
-        edits = stored(
+        per_text = (
             mentions.join(_assign(mentions, secret, scratch), "entity", "left")
             .withColumn("insert", _replacement())
             .groupBy("text_key")
             .agg(in_order, F.count_if(F.col("kind") != "title"))
             .toDF(key, inserts, replaced)
         )
+        size = _EDIT_BYTES * (F.size(inserts) + 3) + F.octet_length(F.array_join(inserts, ""))
+        watched, observation = measured(per_text, size=F.sum(size))
+        edits = broadcast_if_small(stored(watched), observation.get["size"])
     woven = F.zip_with(F.split("text", MENTION), inserts, lambda plain, insert: F.concat_ws("", plain, insert))
-    is_affected = F.col("text").rlike(MENTION).eqNullSafe(True)
-    rewritten = (
-        docs.where(is_affected)
-        .join(edits.hint("merge"), _text_key() == F.col(key))
-        .withColumns({"text": F.array_join(woven, ""), count: F.col(replaced)})
-        .drop(key, inserts, replaced)
-    )
-    return docs.where(~is_affected).withColumn(count, F.lit(0).cast("long")).union(rewritten)
+    text = F.when(F.col(inserts).isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
+    joined = docs.join(edits, _text_key() == F.col(key), "left")
+    return joined.withColumns({"text": text, count: F.zeroifnull(replaced)}).drop(key, inserts, replaced)
 
 
 def corpus_secret(docs: DataFrame) -> str:
