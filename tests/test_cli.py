@@ -190,6 +190,16 @@ def test_watch(site, job, output, rows):
     assert site.count(output) == rows
 
 
+def test_upkeep_covers_the_tables_behind_a_dashboard(site, tmp_path):
+    site.run("watch", "metrics", *site.consuming)
+    site.run("publish-captures", f"{tmp_path}/captures", *site.topic)
+    site.run("watch", "metrics", *site.consuming)
+    assert site.count("minute_metrics_updates") == site.count("flow_sums") == 4
+    site.run("compact", *site.database, NOW)
+    site.run("expire", *site.database)
+    assert [site.count(name) for name in ("minute_metrics", "minute_metrics_updates", "flow_sums")] == [2, 2, 0]
+
+
 def test_watch_with_a_threat_feed_or_a_model(spark, site, tmp_path):
     write_table(tmp_path / "feed", THREAT_INDICATORS, [{"kind": "ip", "indicator_text": "192.0.2.1"}])
     site.run("watch", "threats", *site.consuming, f"--using={tmp_path}/feed")

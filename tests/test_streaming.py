@@ -15,7 +15,7 @@ from wirefold.functions.times import DAY, MINUTE, SECOND, format_time
 from wirefold.operators.packets import label_packets
 from wirefold.plans import live, sql
 from wirefold.plans import ingest as ingest_plans
-from wirefold.schemas import MESSAGES, PACKETS, TRAFFIC_STATS
+from wirefold.schemas import FRAMES, MESSAGES, PACKETS, TRAFFIC_STATS
 from wirefold.session import scoped_conf
 from wirefold.sources.datasets import TABLES, read_table
 from wirefold.sources.topics import FolderTopic
@@ -23,7 +23,7 @@ from wirefold.storage.current import fold_updates
 from wirefold.storage.tables import by_date
 from wirefold.storage.upkeep import backfill
 from wirefold.storage.views import publish_views
-from wirefold.streaming import alerts, dashboards, flows, ingest, sinks
+from wirefold.streaming import alerts, dashboards, flows, ingest, producers, sinks
 from wirefold.streaming.runner import Runner
 from wirefold.streaming.status import recorded_progress, status_report
 
@@ -113,6 +113,17 @@ def test_the_status_report_accounts_for_every_message_in_at_least_three_batches(
         assert all((batch.state_rows > 0) == (name == "traffic_stats") for batch in batches)
 
 
+def test_dropped_frames_are_counted_over_more_batches_than_a_query_remembers(spark, tmp_path, runner):
+    feed, topic = Feed(spark, tmp_path, FRAMES), FolderTopic(spark, str(tmp_path / "topic"))
+    for _ in range(4):
+        # Deliberately cut short for the test.
+        feed.deliver({"link_type": 1, "frame_bytes": b"\0"})
+    with scoped_conf(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}), recorded_progress(spark) as history:
+        query = producers.start_publishing_frames(feed.stream, topic, runner)
+        runner.wait(query)
+        assert producers.count_rejected_frames(query, history) == 4
+
+
 def test_a_failing_writer_ends_the_job_and_stops_the_other(spark, tmp_path, runner):
     def fail(rows, batch_id):
         raise OSError("disk full")
