@@ -19,7 +19,8 @@ _BEGIN = "<s>"
 _OPENERS = {"system": "[SYS]", "user": "[INST]", ASSISTANT: "[REPLY]"}
 _CLOSERS = {"system": "[/SYS]", "user": "[/INST]", ASSISTANT: "</s>"}
 _REST_OF_MARK = r"(?=\\*+/?(?:s>|(?:SYS|INST|REPLY|ROLE|TEXT)\]))"
-_TURN = r"(?s)(\[(?:SYS|INST|REPLY)\]|\[ROLE\](.*?)\[TEXT\])(.*?)(?:\[/(?:SYS|INST|TEXT)\]|</s>)"
+_ANY_OPENER = r"(?s)\A\[(?:SYS|INST|REPLY|ROLE\](.*?)\[TEXT)\]"
+_ANY_CLOSER = r"\[/(?:SYS|INST|TEXT)\]|</s>"
 _EXAMPLES_PER_SHARE = 16
 
 
@@ -93,10 +94,12 @@ def turns_of(text: Column) -> Column:
     roles = {opener: role for role, opener in _OPENERS.items()}
 
     def parsed(turn: Column) -> Column:
-        opener, role, body = (F.regexp_extract(turn, _TURN, group) for group in (1, 2, 3))
+        opener, role = (F.regexp_extract(turn, _ANY_OPENER, group) for group in (0, 1))
+        body = F.substr(turn, F.length(opener) + 1)
         return record(role=F.coalesce(looked_up(opener, roles), unescaped(role)), text=unescaped(body))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_TURN), 0), parsed)
+    turns = F.split(F.substr(text, F.lit(len(_BEGIN) + 1)), _ANY_CLOSER)
+    return F.transform(F.filter(turns, lambda turn: turn != ""), parsed)
 
 
 def trainable_text() -> Column:
@@ -113,16 +116,17 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """
     turns = F.col("turns")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    whole = record(n_turns=F.size(turns).cast("long"), turns_sha256=F.sha2(F.array_join(lines, ""), 256))
     replies = F.sort_array(F.collect_list(record(n_turns="n_turns", reply=trainable_text())))["reply"]
-    return (
-        examples.withColumn("turns", turns_of(F.col("text")))
-        .groupBy("conv_id")
-        .agg(*named(whole=F.max(whole), loss=F.array_join(replies, ""), formatted_chars=F.sum(F.length("text"))))
-        .select(
-            "conv_id",
-            "whole.*",
-            *named(loss_chars=F.length("loss").cast("long"), loss_sha256=F.sha2("loss", 256)),
-            "formatted_chars",
-        )
+    gathered = named(
+        longest=F.max(F.struct("n_turns", "text")),
+        loss=F.array_join(replies, ""),
+        formatted_chars=F.sum(F.length("text")),
+    )
+    digests = named(
+        n_turns=F.size(turns).cast("long"),
+        turns_sha256=F.sha2(F.array_join(lines, ""), 256),
+        loss_chars=F.length("loss").cast("long"),
+        loss_sha256=F.sha2("loss", 256),
     )
+    parsed = examples.groupBy("conv_id").agg(*gathered).withColumn("turns", turns_of(F.col("longest.text")))
+    return parsed.select("conv_id", *digests, "formatted_chars")
