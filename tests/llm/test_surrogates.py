@@ -57,6 +57,24 @@ def test_one_value_gets_one_surrogate_in_every_spelling_and_only_under_the_same_
     assert set(replaced(spark, texts[:1], "another")[0].split(" | ")).isdisjoint(first)
 
 
+def test_a_surname_that_stands_alone_gets_the_surrogate_of_its_full_name(spark):
+    texts = {
+        "Quill spoke. Mary Quill is (Quill's) Quillon.": r"(\w{5}) spoke\. \w+ \1 is \(\1's\) Quillon\.",
+        "Mr Quill met Dr Quill-Voss; Quill-Voss left": r"Mr \w{5} met Dr (\w{10}); \1 left",
+        "Ms Voss, voss@x.org, and Voss": r"Ms (\w{4}), \w{4}@\w\.org, and \1",
+        "Ольга Иванова, или Иванова": r"\w+ (\w{4}ова), или \1",
+        "Give Mary The Hobbit. The book is on the shelf.": r"Give \w+ \w{3} \w{6}\. The book is on the shelf\.",
+        "Mr F. met F. Here": r"Mr \w\. met F\. Here",
+    }
+    crowd = [f"Qu{''.join(letters)}" for letters in product("bcdfghjklm", repeat=3)]
+    long = "; ".join(f"Mr {name} is {name}" for name in crowd)
+    *found, found_long, unrelated = replaced(spark, [*texts, long, "Quill pens"])
+    for text, pattern in zip(found, texts.values()):
+        assert re.fullmatch(pattern, text) and not re.search(r"\b(Quill|Voss|Иванова)\b", text)
+    assert len(set(re.findall(r"Mr (\w+) is \1", found_long)) - set(crowd)) == len(crowd)
+    assert unrelated == "Quill pens"
+
+
 def test_crowded_formats_still_give_distinct_surrogates_that_are_no_originals(spark):
     originals = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     originals += [f"Mr {letter}." for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]

@@ -28,6 +28,10 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
         "http://example.com:8080/A?referrer=1": "example.com:8080/A?referrer=1",
         "http://example.com/#?a=1": "example.com",
         "http://example.com?": "example.com",
+        "http://%45xample.com/%7euser/a%2Db?%61=%31": "example.com/~user/a-b?a=1",
+        "http://example.com/a%2Fb+c%20d/100%/%zz%2541%4": "example.com/a%2Fb+c%20d/100%/%zz%2541%4",
+        "http://example.com/../a/./x/y/..//%2E%2e/.b/...": "example.com/a/.b/...",
+        "http://example.com/" + "a/" * 20_000 + "../" * 19_999: "example.com/a",
         "example.com/a": None,
         "file:///a": None,
         None: None,

@@ -1,6 +1,6 @@
 """Recognising personal data in text, with regular expressions that Spark itself runs."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Common given names by script and gender. Names that are everyday words too are left out.
@@ -32,22 +32,52 @@ _NUMBERS = {
 }
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_SURNAME = r"\p{Lu}(?:[\p{L}\p{M}]{1,40}+(?:['’-]\p{Lu}\p{L}+)?|['’]\p{Lu}\p{L}+)"
 # Any other word of a name: it is capitalised, and one space after a title or name that has just matched.
-_NEXT_NAME = (
-    r"(?<=\G )(?<=\p{Lu}\p{Ll}{0,30}\.? )"
-    r"\p{Lu}(?:\.|[\p{L}\p{M}]{1,40}+(?:['’-]\p{Lu}\p{L}+)?|['’]\p{Lu}\p{L}+)"
-)
+_NEXT_NAME = rf"(?<=\G )(?<=\p{{Lu}}\p{{Ll}}{{0,30}}\.? )(?:\p{{Lu}}\.|{_SURNAME})"
+_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
-MENTION = (
-    rf"(?<![\p{{L}}\p{{N}}])(?:{_EMAIL}"
+_MENTION = (
+    rf"{_WORD_START}(?:{_EMAIL}"
     rf"|(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})(?!\d)"
-    rf"|(?=\p{{Lu}})(?:{_TITLE}(?= \p{{Lu}})|(?:{_GIVEN_NAME})(?![\p{{L}}\p{{N}}])|{_NEXT_NAME}))"
+    rf"|(?=\p{{Lu}})(?:{_TITLE}(?= \p{{Lu}})|(?:{_GIVEN_NAME}){_WORD_END}|{_NEXT_NAME}))"
 )
 
 
-def mentions_in(text: Column) -> Column:
-    """The stretches of a text that are personal data, in order. Each word of a name is one."""
-    return F.regexp_extract_all(text, F.lit(MENTION), 0)
+def _matches(text: Column, pattern: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _is_surname(mention: Column) -> Column:
+    return mention.rlike(rf"^(?!(?:{_TITLE}|{_GIVEN_NAME})\z){_SURNAME}\z")
+
+
+def _own_pattern(text: Column) -> Column:
+    """The pattern of all mentions in a text: it also finds the text's surnames where they stand alone.
+
+    A surname that the text uses in lower case too is an everyday word, which may be capitalised for other reasons.
+    """
+    everyday = F.transform(_matches(text, rf"{_WORD_START}\p{{Ll}}++(?![@.]\p{{L}})"), F.initcap)
+    surnames = F.array_except(F.filter(_matches(text, _MENTION), _is_surname), everyday)
+    # In descending order a double name is tried before its first half. Without any name, the choice always fails.
+    choice = F.concat_ws("|", F.sort_array(surnames, asc=False), F.lit("(?!)"))
+    return F.concat(F.lit(rf"{_MENTION}|(?=\p{{Lu}}){_WORD_START}(?:"), choice, F.lit(f"){_WORD_END}"))
+
+
+def each_mention(texts: DataFrame, key: str) -> DataFrame:
+    """The ``key``, ``position`` and ``mention`` of each stretch of personal data. Each word of a name is one.
+
+    Only the texts that hold a surname are searched more than once.
+    """
+    text, found = F.col("text"), F.col("found")
+    mentions = F.when(F.exists(found, _is_surname), _matches(text, _own_pattern(text))).otherwise(found)
+    searched = texts.select(key, text, _matches(text, _MENTION).alias("found"))
+    return searched.select(key, F.posexplode(mentions).alias("position", "mention"))
+
+
+def between_mentions(text: Column, has_names: Column) -> Column:
+    """The stretches of a text before, between and after its mentions. ``has_names`` tells if one is a ``name``."""
+    return F.split(text, F.when(has_names, _own_pattern(text)).otherwise(_MENTION))
 
 
 def kind_of(mention: Column) -> Column:

@@ -13,7 +13,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefold.llm.entities import GIVEN_NAMES, MENTION, kind_of, mentions_in
+from wirefold.llm.entities import GIVEN_NAMES, between_mentions, each_mention, kind_of
 from wirefold.llm.tables import Scratch, looked_up, scratch_tables, stored, unused_name
 from wirefold.operators.columns import named
 from wirefold.operators.joins import broadcast_if_small
@@ -96,8 +96,7 @@ def _mentions(docs: DataFrame, secret: str) -> DataFrame:
         F.regexp_replace(F.regexp_replace(core, r"\P{Lu}", "x"), r"\p{Lu}", "X")
     )
     return (
-        docs.select(_text_key().alias("text_key"), "text")
-        .select("text_key", F.posexplode(mentions_in(F.col("text"))).alias("position", "mention"))
+        each_mention(docs.select(_text_key().alias("text_key"), "text"), "text_key")
         .withColumn("kind", kind_of(mention))
         .withColumns({"head": head, "tail": tail})
         .withColumn("core", between)
@@ -180,10 +179,10 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities
     """Rewrite ``text`` with surrogates, and count the replaced mentions in the column ``count``.
 
     Covered are e-mail and IPv4 addresses, card, social security and telephone numbers, listed given names, and the
-    capitalised words that directly follow a title or such a name. A surrogate keeps its original's length,
-    separators, capitals, script (Latin, Cyrillic or Greek) and gender, and a card its network and a valid check
-    digit. Only where a format has run out of unused values is it loosened. A value gets the same surrogate in every
-    spelling and document, and different values get different ones.
+    capitalised words that directly follow a title or such a name, also where they stand alone in the same text.
+    A surrogate keeps its original's length, separators, capitals, script (Latin, Cyrillic or Greek) and gender, and
+    a card its network and a valid check digit. Only where a format has run out of unused values is it loosened.
+    A value gets the same surrogate in every spelling and document, and different values get different ones.
 
     Null and empty texts and all others without personal data stay as they are. Ids play no part, so they may be null or
     repeated. The texts are shuffled only if their edits are too large to broadcast. Anyone who knows the secret can
@@ -191,7 +190,8 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
-    key, inserts, replaced = (unused_name(docs, name) for name in ("text_key", "inserts", "replaced"))
+    edit_columns = [unused_name(docs, name) for name in ("text_key", "inserts", "replaced", "has_names")]
+    key, inserts, replaced, has_names = map(F.col, edit_columns)
     with scratch_tables(docs.sparkSession) as scratch:
         mentions = scratch.keep(_mentions(docs, secret))
         in_order = F.sort_array(F.collect_list(F.struct("position", "insert")))["insert"]
@@ -199,16 +199,17 @@ def replace_personal_data(docs: DataFrame, secret: str, count: str = "n_entities
             mentions.join(_assign(mentions, secret, scratch), "entity", "left")
             .withColumn("insert", _replacement())
             .groupBy("text_key")
-            .agg(in_order, F.count_if(F.col("kind") != "title"))
-            .toDF(key, inserts, replaced)
+            .agg(in_order, F.count_if(F.col("kind") != "title"), F.bool_or(F.col("kind") == "name"))
+            .toDF(*edit_columns)
         )
-        size = _EDIT_BYTES * (F.size(inserts) + 3) + F.octet_length(F.array_join(inserts, ""))
+        size = _EDIT_BYTES * (F.size(inserts) + len(edit_columns)) + F.octet_length(F.array_join(inserts, ""))
         watched, observation = measured(per_text, size=F.sum(size))
         edits = broadcast_if_small(stored(watched), observation.get["size"])
-    woven = F.zip_with(F.split("text", MENTION), inserts, lambda plain, insert: F.concat_ws("", plain, insert))
-    text = F.when(F.col(inserts).isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
-    joined = docs.join(edits, _text_key() == F.col(key), "left")
-    return joined.withColumns({"text": text, count: F.zeroifnull(replaced)}).drop(key, inserts, replaced)
+    stretches = between_mentions(F.col("text"), has_names)
+    woven = F.zip_with(stretches, inserts, lambda plain, insert: F.concat_ws("", plain, insert))
+    text = F.when(inserts.isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
+    joined = docs.join(edits, _text_key() == key, "left")
+    return joined.withColumns({"text": text, count: F.zeroifnull(replaced)}).drop(*edit_columns)
 
 
 def corpus_secret(docs: DataFrame) -> str:

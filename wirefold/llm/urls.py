@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirefold.llm.tables import stored, unused_name
+from wirefold.operators.columns import record
 from wirefold.session import measured
 
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|ref|fbclid|gclid|msclkid)(=|\z)"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# A percent sign that does not start the escape of a letter, a digit or one of "-._~".
+_MEANINGFUL_PERCENT = r"(?i)%(?!2[DE]|3\d|[46][1-9A-F]|[57][\dA]|5F|7E)"
 # A block is one cache line of eight words, and a URL sets one bit in each of them.
 _BLOCK_WORDS = 8
 _BLOCK_BYTES = 64
@@ -47,15 +50,34 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def _without_needless_escapes(url: Column) -> Column:
+    """The URL with those escapes decoded that never change its meaning (RFC 3986, section 2.3)."""
+    guarded = F.replace(F.regexp_replace(url, _MEANINGFUL_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(url.contains("%"), F.url_decode(guarded)).otherwise(url)
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty and ``.`` segments, and with each ``..`` cancelling the segment before it."""
+
+    def prepend(rest: Column, segment: Column) -> Column:
+        climbs = F.when(segment == "..", rest["climbs"] + 1).otherwise(rest["climbs"] - 1)
+        longer = F.when(climbs < 0, F.concat(F.lit("/"), segment, rest["path"])).otherwise(rest["path"])
+        return record(path=longer, climbs=F.greatest(climbs, F.lit(0)))
+
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    walked = F.aggregate(F.reverse(segments), record(path=F.lit(""), climbs=F.lit(0)), prepend)["path"]
+    return F.when(path.contains("/."), walked).otherwise(F.regexp_replace(path, r"/(?=/|\z)", ""))
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs that name the same page, or null for a URL without a host.
 
     It drops the scheme, credentials, ``www.``, a default port, final dots and slashes, tracking parameters and the
-    fragment, merges doubled slashes and sorts the other parameters.
+    fragment, decodes needless escapes, resolves the path and sorts the other parameters.
     """
-    url = F.trim(url)
+    url = _without_needless_escapes(F.trim(url))
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.*(:80|:443)?\z", "")
-    path = F.regexp_replace(url_path(url), r"/(?=/|\z)", "")
+    path = _resolved(url_path(url))
     parameters = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
     query = F.array_join(F.sort_array(F.filter(parameters, lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))), "&")
     return F.when(url_host(url) != "", F.rtrim(F.concat(host, path, F.lit("?"), query), F.lit("?")))
