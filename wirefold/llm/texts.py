@@ -30,6 +30,12 @@ def slices(texts: pa.Array, limit: int, row_bytes: int = _ROW_BYTES) -> Iterator
         yield texts[start:stop]
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, so each would else keep the peaks of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_analysis(docs: DataFrame, analyse: Analysis, columns: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add the ``columns``, given as DDL, for which ``analyse`` returns one array each from a slice of texts.
 
@@ -44,6 +50,7 @@ def with_analysis(docs: DataFrame, analyse: Analysis, columns: str, slice_bytes:
             for texts in slices(batch, slice_bytes):
                 arrays = [pa.array(values, field.type) for values, field in zip(analyse(texts), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            _release_memory()
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     result = unused_name(docs, "analysis")
