@@ -14,14 +14,17 @@ from wirefold.operators.packets import label_packets
 from wirefold.plans import SNAPSHOT_TIME as NOW
 from wirefold.plans.index import named_queries
 from wirefold.schemas import FLOW_MINUTE, PACKETS, TRAFFIC_STATS
+from wirefold.session import scoped_conf
 from wirefold.sources.datasets import read_table
 from wirefold.storage import upkeep
 from wirefold.storage.changes import apply_changes, deliver_changes
 from wirefold.storage.files import Files
-from wirefold.storage.tables import ConcurrentWriteError, Database, Table, by_date
+from wirefold.storage.tables import FILE_FORMATS, ConcurrentWriteError, Database, Table, by_date
 from wirefold.storage.views import publish_views
 
 TIMES = [None, NOW - 9 * DAY, NOW - WEEK - MINUTE, NOW - WEEK, NOW, NOW + 400 * DAY]
+# Spark counts 4 MB for opening a file, which would keep apart files as tiny as these whatever their size.
+CHEAP_OPENING = {"spark.sql.files.openCostInBytes": "1"}
 
 
 class StoppedError(Exception):
@@ -87,6 +90,50 @@ def test_compaction_merges_the_small_files_of_a_date_that_has_more_large_ones(sp
     assert stored.read().count() == 15_002
 
 
+def append_files(stored, time, files, rows_each):
+    """Append equal files to a date, and return the time and length of all their rows."""
+    rows = [(time + file * MINUTE, length) for file in range(files) for length in range(rows_each // 2)] * 2
+    with scoped_conf(stored.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_each)}):
+        stored.append(table(stored.spark, PACKETS, [packet(when, length=size) for when, size in rows]).coalesce(1))
+    return rows
+
+
+def rows_per_file(stored, day):
+    return sorted(count for _, count in rows_of(stored.read([day]).groupBy("_metadata.file_path").count()))
+
+
+def test_compaction_shares_a_busy_date_among_tasks(spark, stored):
+    rows = append_files(stored, NOW, 18, 1000) + append_files(stored, NOW - DAY, 3, 1000)
+    file_bytes = 5 * max(entry.size for entry in stored.files()[NOW.date()])
+    with scoped_conf(spark, CHEAP_OPENING):
+        changed = upkeep.compact(stored, NOW, file_bytes=file_bytes)
+    assert rows_per_file(stored, NOW.date()) == [3000, 5000, 5000, 5000]
+    assert changed == {NOW.date(): (18, 4), (NOW - DAY).date(): (3, 1)}
+    assert_rows(stored.read().select("packet_timestamp", "length"), rows)
+
+
+@pytest.mark.parametrize("table_format", FILE_FORMATS)
+def test_compaction_copies_each_large_file_in_a_task_of_its_own(spark, database, table_format):
+    in_format = Database(spark, database.name, table_format=table_format)
+    stored = in_format.table("packets", PACKETS, by_date("packet_timestamp"))
+    scattered = spark.range(20_000).select(F.hash("id").alias("length"))
+    large = table(spark, PACKETS, [packet(NOW)]).drop("length").crossJoin(scattered).coalesce(1)
+    for _ in range(3):
+        stored.append(large)
+    rows = rows_of(large, "packet_timestamp", "length") * 3 + append_files(stored, NOW, 2, 2)
+    file_bytes = max(entry.size for entry in stored.files()[NOW.date()]) * 3 // 4
+    with scoped_conf(spark, CHEAP_OPENING):
+        assert upkeep.compact(stored, NOW, file_bytes=file_bytes) == {NOW.date(): (5, 4)}
+    assert rows_per_file(stored, NOW.date()) == [4, 20_000, 20_000, 20_000]
+    assert_rows(stored.read().select("packet_timestamp", "length"), rows)
+
+
+def test_compaction_merges_many_tiny_files_in_one_run(stored):
+    rows = append_files(stored, NOW, 40, 2)
+    assert upkeep.compact(stored, NOW) == {NOW.date(): (40, 1)}
+    assert_rows(stored.read().select("packet_timestamp", "length"), rows)
+
+
 def appending_meanwhile(stored, rows):
     """Let another writer append rows just after a rewrite has read the table."""
     write_version = stored.write_version

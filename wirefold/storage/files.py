@@ -105,13 +105,19 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def write_files(
-    rows: DataFrame, folder: str, *partition_by: str, file_format: str = "parquet", **options: str | int
+    rows: DataFrame,
+    folder: str,
+    *partition_by: str,
+    file_format: str = "parquet",
+    append: bool = False,
+    **options: str | int,
 ) -> None:
-    """Write rows to a new folder, which gets a ``_SUCCESS`` file once it is complete."""
+    """Write rows to a new folder, or ``append`` them to one. It gets a ``_SUCCESS`` file once a write is complete."""
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
     # The default encoding of timestamps has no statistics, so time filters could skip no row group.
     with scoped_conf(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-        rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(folder)
+        writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
+        writer.save(folder, mode="append" if append else "errorifexists")
 
 
 class Inbox:

@@ -181,13 +181,13 @@ class Table(CatalogTable):
         version = self._new_version()
         return {partition: f"{version}/{self.partitioning.folder(partition)}" for partition in partitions}
 
-    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool = True, append: bool = False) -> None:
         column, conformed = self.partitioning.column, self._conform(rows)
         dealt = conformed.hint("rebalance", column) if rebalance else conformed
         # A stateful stream turns adaptive execution off, and only that can split a large partition.
         with scoped_conf(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             ordered = dealt.sortWithinPartitions(column, *self.partitioning.order)
-            write_files(ordered, folder, column, file_format=self.table_format)
+            write_files(ordered, folder, column, file_format=self.table_format, append=append)
 
     def stream(self, at_first_start: Callable[[str, Callable[[], Any]], Any]) -> DataFrame:
         """The rows that the table held at the stream's first start, followed by those that are appended.
@@ -239,13 +239,24 @@ class Table(CatalogTable):
         live = set(map(_folder_key, self.folders().values()))
         return [folder for folder in folders if _folder_key(folder) not in live]
 
-    def write_version(self, rows: DataFrame, rebalance: bool = True) -> dict[Partition, str]:
+    def write_version(
+        self, rows: DataFrame, rebalance: bool = True, copied: Sequence[str] = (), split_bytes: int = 512 << 20
+    ) -> dict[Partition, str]:
         """Write rows into new partition folders, which stay unseen until they are published.
 
         ``rebalance`` spends a shuffle on evenly sized files. Rows that come straight from a scan do not need it.
+        The data files ``copied`` are written there too, one per task. Only those beyond ``split_bytes`` are cut up.
         """
         version = self._new_version()
         self._write(rows, version, rebalance)
+        if copied:
+            # Opening a file counts as a full task, so no two share one.
+            one_each = {
+                "spark.sql.files.maxPartitionBytes": str(split_bytes),
+                "spark.sql.files.openCostInBytes": str(split_bytes),
+            }
+            with scoped_conf(self.spark, one_each):
+                self._write(self.read_files(copied), version, rebalance=False, append=True)
         folders = {self.partitioning.parse(entry.path): entry.path for entry in self._files.find(version, "*=*")}
         self._own_unpublished.update(folders.values())
         if not folders:

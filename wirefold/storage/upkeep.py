@@ -5,6 +5,7 @@ Each job can be stopped at any point and run again, because a date only ever cha
 
 import logging
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,29 +34,31 @@ def compact(
 ) -> dict[Partition, FileCounts]:
     """Merge small files in the dates of the last ``period`` and after, and return the dates that changed.
 
-    Every date with several small files takes part. Only those are shuffled; its large files are copied along, so
-    that the date can change in one step. A date is left as it is if rows were appended to it in the meantime.
+    Every date with several small files takes part. A task merges at most ``file_bytes`` of them, however busy the
+    date, and no row is shuffled. Its large files are copied along, so that the date can change in one step. A date is
+    left as it is if rows were appended to it in the meantime.
     """
     first_date = (as_utc(now) - period).date()
     before = table.files(day for day in table.partitions() if day is not None and day >= first_date)
-    small, large = [], []
+    small_by_date, large = [], []
     for files in before.values():
-        if sum(entry.size < file_bytes / 4 for entry in files) > 1:
-            for entry in files:
-                (small if entry.size < file_bytes / 4 else large).append(entry.path)
-    if not small:
+        small = [entry.path for entry in files if entry.size < file_bytes / 4]
+        if len(small) > 1:
+            small_by_date.append(small)
+            large += [entry.path for entry in files if entry.size >= file_bytes / 4]
+    if not small_by_date:
         return {}
 
-    sizing = {
-        # Tasks are sized by their shuffled rows, which take about twice the room that they do in a file.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * file_bytes),
-        # No large file is cut in two.
-        "spark.sql.files.maxPartitionBytes": str(4 * file_bytes),
+    # Tasks are filled with files by size alone, however many files and idle cores there are.
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+        "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
     }
-    merged = table.read_files(small).hint("rebalance", table.partitioning.column)
-    with scoped_conf(table.spark, sizing):
-        rewritten = table.write_version(merged.union(table.read_files(large)) if large else merged, rebalance=False)
+    # Each date has a scan of its own, so a task meets one date and writes one file.
+    merged = reduce(DataFrame.union, map(table.read_files, small_by_date))
+    with scoped_conf(table.spark, packing):
+        rewritten = table.write_version(merged, rebalance=False, copied=large, split_bytes=4 * file_bytes)
 
     changed = {}
     for day, folder in rewritten.items():
