@@ -3,6 +3,9 @@
 Each stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``labels`` and
 ``benchmark``. A stage works on everything that the one before it kept, and all but the last return the columns that
 they were given. Null and empty texts pass every filter and have no tokens, and no documents give no rows.
+
+Texts pass to Python in batches of 2 MB, unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``. A
+stage that is called by itself leaves that limit in the session, for the action on its result; ``run`` takes it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +18,33 @@ from wirefold.llm.queries import labelled_texts, surrogate_secret
 from wirefold.llm.surrogates import replace_personal_data
 from wirefold.llm.tables import read_corpus_table, scratch_tables, stored, unused_name
 from wirefold.llm.toxicity import drop_toxic, learn_lexicon
+from wirefold.session import scoped_conf, unless_set
+
+# By default a batch holds up to 64 MB. Executors and their workers keep its buffers through the stages that follow.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    for key, value in unless_set(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learned from the folder's labelled documents, scores as toxic."""
+    _use_small_batches(spark)
     known, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, learn_lexicon(labelled_texts(known, labels, "toxic")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -45,6 +60,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
+    _use_small_batches(spark)
     return encode_texts(docs, load_tokenizer(), verify=True).select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
@@ -61,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with scratch_tables(spark) as scratch:
+    with scoped_conf(spark, unless_set(spark, _SMALL_BATCHES)), scratch_tables(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))

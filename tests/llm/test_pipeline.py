@@ -9,7 +9,9 @@ from tests.comparing import rows_of
 from tests.llm.corpus import by_id, frame, prose, with_clashes
 from wirefold.llm.pieces import decode_tokens, load_tokenizer
 from wirefold.llm.tables import read_corpus_table, stored
+from wirefold.session import scoped_conf
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 DRAW = random.Random(0)
 CLEAN, OTHER, ITEM, LONG = (prose(DRAW, count) for count in (200, 200, 20, 100_000))
 TEXTS = [
@@ -42,6 +44,14 @@ def data_dir(spark, tmp_path_factory):
     return data_folder_of(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[1], (None, "no id", "en", "web", 5)])
 
 
+@pytest.fixture(autouse=True)
+def no_batch_limit(spark):
+    """Each test starts with Spark's own batch size, and leaves the session as it found it."""
+    with scoped_conf(spark, {BATCH_LIMIT: spark.conf.get(BATCH_LIMIT)}):
+        spark.conf.unset(BATCH_LIMIT)
+        yield
+
+
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     docs = original = read_corpus_table(spark, data_dir, "documents")
     left = []
@@ -62,3 +72,25 @@ def test_the_tokens_decode_to_the_cleaned_texts(spark, data_dir):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder_of(spark, tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize("stage", ["toxicity", "near_duplicates", "decontamination", "sentencepiece"])
+def test_a_partition_of_long_texts_reaches_python_in_small_batches(spark, data_dir, stage):
+    def only_small(batches):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    docs = spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "repeat(concat(md5(string(id)), ' '), 4000) AS text")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs.mapInArrow(only_small, docs.schema), data_dir)
+    assert sorted(doc_id for (doc_id,) in rows_of(result, "doc_id")) == list(range(40))
+
+
+@pytest.mark.parametrize("limit", [None, "8m"])
+def test_a_run_leaves_the_batch_limit_of_the_session_as_it_was(spark, data_dir, monkeypatch, limit):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    if limit:
+        spark.conf.set(BATCH_LIMIT, limit)
+    corpus_pipeline.run(spark, data_dir)
+    assert spark.conf.get(BATCH_LIMIT, None) == limit

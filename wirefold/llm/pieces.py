@@ -1,7 +1,7 @@
 """Encoding texts with a SentencePiece vocabulary and decoding them again, with the same ids as SentencePiece."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,30 @@ from wirefold.llm.texts import lists_of, offsets_of, slices, with_analysis
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
-# Each distinct word of this much text is encoded once, in lattices over this many bytes of words.
-_TEXT_BYTES = 6 << 20
+# A task remembers the ids of this many bytes of words, and encodes the others in lattices over this many bytes.
+_RECENT_BYTES = 1 << 20
 _LATTICE_BYTES = 1 << 18
 _DECODED_ROWS = 512
 
 
+class RecentWords:
+    """The ids of the words met last, up to ``limit`` bytes of words, so that small slices of text share their work."""
+
+    def __init__(self, limit: int = _RECENT_BYTES):
+        self._limit = limit
+        self._table = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``words``, of which ``encode`` gets only those that are not remembered."""
+        recurs = pc.is_in(self._table["word"], words)
+        known, older = self._table.filter(recurs), self._table.filter(pc.invert(recurs))
+        new = slices(words.filter(pc.invert(pc.is_in(words, known["word"]))), _LATTICE_BYTES, row_bytes=1)
+        current = pa.concat_tables([known, *(pa.table({"word": some, "ids": encode(some)}) for some in new)])
+        recent = pa.concat_tables([current, older])
+        self._table = recent.filter(np.cumsum(pc.binary_length(recent["word"])) <= self._limit).combine_chunks()
+        return current["ids"].take(pc.index_in(words, current["word"])).combine_chunks()
+
+
 class Tokenizer:
     """Cuts words by a ``lattice``, spells unknown characters with ``byte_ids``, and decodes ids by ``surfaces``."""
 
@@ -39,7 +57,7 @@ class Tokenizer:
         ids[ids == self._unknown_id] = self._byte_ids[np.frombuffer(b"".join(spellings), np.uint8)]
         return lists_of(ids, np.diff(offsets_of(widths)[offsets_of(counts)]))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, recent: RecentWords | None = None) -> pa.ListArray:
         """The ids of each text. No piece reaches from a word into the spaces after it, so words are encoded apart."""
         spelled = [f" {text}".replace(_SPACE_MARK, " ").encode() if text else b"" for text in texts.to_pylist()]
         data, text_starts = b"".join(spelled), offsets_of([len(text) for text in spelled])
@@ -50,8 +68,7 @@ class Tokenizer:
         starts = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        known = [self._encode_words(some) for some in slices(words.dictionary, _LATTICE_BYTES, row_bytes=1)]
-        by_word = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        by_word = (recent or RecentWords()).ids_of(words.dictionary, self._encode_words).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(starts, text_starts)), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -97,15 +114,17 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) ->
     Null and empty texts have no tokens. Strings such as ``</s>`` are ordinary text. SentencePiece cannot tell its own
     space mark, U+2581, from a space, so only texts that hold it fail the round trip. There is no shuffle.
     """
+    # Every task gets an empty copy of its own.
+    recent = RecentWords()
 
     def encode(texts: pa.Array) -> Iterator[pa.Array]:
-        ids = tokenizer.encode(texts)
+        ids = tokenizer.encode(texts, recent)
         yield from (ids, ids.value_lengths().cast(pa.int64()))
         if verify:
             yield pc.equal(tokenizer.decode(ids), texts)
 
     columns = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-    return with_analysis(docs, encode, columns, _TEXT_BYTES)
+    return with_analysis(docs, encode, columns)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
