@@ -7,12 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, data_folder, rows_of
-from tests.rows import at, flow_minute, packet, table
+from tests.comparing import assert_matches_sql, assert_rows, data_folder, rows_of
+from tests.rows import at, flow_minute, packet, table, write_table
 from wirefold.functions.times import DAY, HOUR, MINUTE, WEEK, as_utc
 from wirefold.operators.packets import label_packets
 from wirefold.plans import SNAPSHOT_TIME as NOW
-from wirefold.plans.index import named_queries
+from wirefold.plans.index import named_queries, sql_of
 from wirefold.schemas import FLOW_MINUTE, PACKETS, TRAFFIC_STATS
 from wirefold.session import scoped_conf
 from wirefold.sources.datasets import read_table
@@ -255,6 +255,68 @@ def test_a_consumer_that_stops_midway_repeats_nothing_and_its_copy_catches_up(sp
     assert_rows(feed.read().select("run_no", "change_type", "window_start"), expected)
 
 
+def spy_on(owner, method):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def dates_read(reads, name):
+    """The dates that each recorded read of a table was limited to."""
+    calls = (call.args for call in reads.mock_calls if len(call.args) > 1)
+    return [sorted(dates) for source, dates in calls if source.name.endswith(f".`{name}`")]
+
+
+def test_the_change_feed_reads_a_rewritten_date_once_and_shuffles_no_compacted_one(spark, database, runner):
+    stats, old = database.traffic_stats(), NOW - 9 * DAY
+    frame = type(stats.read())
+
+    def reads_comparisons_and_joins():
+        with spy_on(Table, "read") as reads, spy_on(frame, "checkpoint") as comparisons, spy_on(frame, "join") as joins:
+            deliver_changes(stats, database, "changes", runner.checkpoints, FLOW_MINUTE)
+        return dates_read(reads, "traffic_stats"), comparisons.call_count, joins.call_count
+
+    for _ in range(2):
+        stats.append(table(spark, TRAFFIC_STATS, [flow_minute(old), flow_minute(NOW)]))
+        feed = deliver_changes(stats, database, "changes", runner.checkpoints, FLOW_MINUTE)
+    for compacted in (feed, stats):
+        assert upkeep.compact(compacted, NOW)
+        assert reads_comparisons_and_joins() == ([[NOW.date()]], 0, 0)
+    upkeep.backfill(stats, label_packets(table(spark, PACKETS, [packet(NOW)])))
+    assert reads_comparisons_and_joins() == ([[NOW.date()]], 1, 1)
+    upkeep.expire(stats, "window_start", NOW)
+    assert reads_comparisons_and_joins() == ([[old.date()]], 1, 0)
+
+
+def test_the_change_feed_pairs_null_keys_and_delivers_nothing_for_an_equal_rewrite(spark, database, runner, stored):
+    def replicate(run_no):
+        feed = deliver_changes(stored, database, "changes", runner.checkpoints, ["packet_timestamp", "src_ip"], run_no)
+        assert_rows(apply_changes(feed, database, "copy", runner.checkpoints).read(), rows_of(stored.read()))
+
+    stored.append(table(spark, PACKETS, [packet(None, src_ip=None, length=None), packet(None, length=1)] * 2))
+    with spy_on(type(stored.read()), "distinct") as searches:
+        replicate(1)
+    search_for_removals = searches.call_args.args[0]._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "change_type" in search_for_removals.metadata().apply("PushedFilters")
+    for run_no in (2, 3):
+        stored.replace(table(spark, PACKETS, [packet(None, src_ip=None, length=2), packet(None, src_ip="", length=3)]))
+        replicate(run_no)
+    expected = [(1, "insert", None), (1, "insert", 1), (2, "update_preimage", None), (2, "delete", 1)] * 2
+    expected += [(2, "update_postimage", 2), (2, "insert", 3)]
+    assert_rows(database.read("changes").select("run_no", "change_type", "length"), expected)
+
+
+def test_replication_counts_only_the_dates_that_it_reports(spark, tmp_path):
+    starts, name = (NOW - WEEK - MINUTE, NOW - WEEK, NOW), "replicate_traffic_stats"
+    write_table(tmp_path / "flow_minutes.parquet", TRAFFIC_STATS, [flow_minute(start) for start in starts])
+    write_table(tmp_path / "packets.parquet", PACKETS, [packet(NOW)])
+    with spy_on(Table, "read") as reads:
+        result = named_queries()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert_matches_sql(result, str(tmp_path), sql_of(name))
+    first, last = starts[0].date(), NOW.date()
+    assert dates_read(reads, "traffic_stats_copy") == [[first, last], [last], [], [first]]
+    resumed = named_queries()[name](spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert rows_of(resumed.where("run_no = 4"), "event_date", "row_count", "copy_rows") == [(first, 1, 1)]
+
+
 def test_a_table_that_something_else_made_is_refused(database, stored):
     with pytest.raises(ValueError, match="other columns"):
         database.table("packets", TRAFFIC_STATS, by_date("window_start"))

@@ -16,7 +16,7 @@ from wirefold.schemas import FLOW_MINUTE, TRAFFIC_STATS
 from wirefold.sources.datasets import TABLES, read_table, stream_table
 from wirefold.storage import upkeep
 from wirefold.storage.changes import apply_changes, deliver_changes
-from wirefold.storage.files import written
+from wirefold.storage.files import Files, written
 from wirefold.storage.tables import by_date
 from wirefold.storage.views import STATS_VIEWS, VIEWS, publish_views
 from wirefold.storage.warehouse import Warehouse, first_too_long
@@ -231,12 +231,16 @@ def replicate_traffic_stats(
         lambda: upkeep.compact(stats, now),
         lambda: upkeep.expire(stats, "window_start", now),
     )
-    sizes = []
+    is_resumed = bool(Files(spark, stats.location).find(stats.location, "*"))
+    sizes, files = [], {}
     for run_no, job in enumerate(schedule, 1):
         job()
         feed = deliver_changes(stats, database, "traffic_stats_changes", checkpoints, FLOW_MINUTE, run_no)
         copy = apply_changes(feed, database, "traffic_stats_copy", checkpoints)
-        counted = copy.read().groupBy(F.lit(run_no).alias("run_no"), "event_date").agg(F.count("*").alias("copy_rows"))
+        # Only dates with deliveries are reported. An earlier attempt may have made some for this run in any date.
+        files_before, files = files, feed.files()
+        reported = copy.read([day for day in files if is_resumed or files[day] != files_before.get(day)])
+        counted = reported.groupBy(F.lit(run_no).alias("run_no"), "event_date").agg(F.count("*").alias("copy_rows"))
         sizes.append(written(counted, work.new_path("copy_sizes")))
     figures = named(
         row_count=F.count("*"), total_packets=sum_or_zero("packet_count"), total_bytes=sum_or_zero("total_bytes")

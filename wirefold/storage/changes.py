@@ -6,6 +6,7 @@ which finds the rows that a backfill or expiry changed, and nothing after a comp
 leaves files that its position does not know, so the next run compares those dates too and repeats nothing.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from wirefold.operators.columns import named, repeated
 from wirefold.operators.joins import join_summary
-from wirefold.session import checkpoint
+from wirefold.session import checkpoint_measured
 from wirefold.storage.files import Files, parent_of
 from wirefold.storage.tables import CatalogTable, Database, Partition, Table
 
@@ -26,10 +27,14 @@ _FEED_COLUMNS = [T.StructField("change_type", T.StringType()), T.StructField("ru
 
 
 class _News(NamedTuple):
-    """The files that were merely added to a source, and the dates in which anything else may have happened."""
+    """The files that were merely added to a source, and the dates in which anything else may have happened.
+
+    ``edited_dates`` are those among them that were dropped, or rewritten in a way that compaction does not explain.
+    """
 
     added_files: list[str]
     changed_dates: list[Partition]
+    edited_dates: list[Partition]
 
 
 def _paths(table: CatalogTable) -> set[str]:
@@ -52,7 +57,11 @@ def _news(source: CatalogTable, target: Table, folder: str) -> Iterator[_News]:
         table.spark.catalog.refreshTable(table.name)
     if not isinstance(source, Table):
         changed |= {*target.partitions(), *(day for (day,) in source.read().select("event_date").distinct().collect())}
-    news = _News(sorted(path for path in offered - seen if date_of(path) not in changed), list(changed))
+    retired = Counter(date_of(path) for path in seen - offered if path.startswith(f"{source.location}/"))
+    live = Counter(map(date_of, offered))
+    # Compaction leaves a date with fewer files, but never with none.
+    edited = [day for day in changed if retired[day] and not 0 < live[day] < retired[day]]
+    news = _News(sorted(path for path in offered - seen if date_of(path) not in changed), list(changed), edited)
     yield news
     if any(news):
         store.write_text(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}.txt", "\n".join(offered | _paths(target)))
@@ -63,24 +72,28 @@ def _effect() -> Column:
     return F.when(F.col("change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
 
 
-def _differences(source: CatalogTable, feed: Table, dates: list[Partition], keys: Sequence[str]) -> list[DataFrame]:
-    """The changes, if any, that turn what was delivered for some dates into what the source holds for them."""
+def _differences(source: CatalogTable, feed: Table, news: _News, keys: Sequence[str]) -> list[DataFrame]:
+    """The changes, if any, that turn what was delivered for the changed dates into what the source holds for them."""
     columns, gain = source.schema.fieldNames(), F.col("gain")
 
     def against_delivered(some: list[Partition]) -> DataFrame:
         delivered = feed.read(some).select(*columns, "event_date", (-_effect()).alias("gain"))
         return source.read(some).withColumn("gain", F.lit(1)).unionByName(delivered)
 
-    # Checksums need no shuffle of rows, and spare it to the dates that were only compacted.
+    # Checksums spare the shuffle of rows to dates that were only compacted. For edited ones they would just add a scan.
+    dates = [day for day in news.changed_dates if day not in news.edited_dates]
     digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
     checksums = against_delivered(dates).groupBy("event_date").agg(F.sum(digest * gain)).collect() if dates else []
-    unequal = [day for day, checksum in checksums if checksum]
+    unequal = news.edited_dates + [day for day, checksum in checksums if checksum]
     if not unequal:
         return []
-    net = checkpoint(against_delivered(unequal).groupBy(*columns).agg(F.sum(gain).alias("gain")).where(gain != 0))
-    if keys:
-        net = join_summary(net, net.groupBy(*keys).agg(((F.min(gain) < 0) & (F.max(gain) > 0)).alias("both")), keys)
-    is_update = F.col("both") if keys else F.lit(False)
+    net = against_delivered(unequal).groupBy(*columns).agg(F.sum(gain).alias("gain")).where(gain != 0)
+    left_and_came = (F.min(gain) < 0) & (F.max(gain) > 0)
+    net, may_have_updates = checkpoint_measured(net, left_and_came)
+    is_update = F.lit(False)
+    if keys and may_have_updates:
+        net = join_summary(net, net.groupBy(*keys).agg(left_and_came.alias("both")).where("both"), keys, "left")
+        is_update = F.col("both").isNotNull()
     gained, lost = F.when(is_update, "update_postimage"), F.when(is_update, "update_preimage")
     change_type = F.when(gain > 0, gained.otherwise("insert")).otherwise(lost.otherwise("delete"))
     return [repeated(net, F.abs(gain)).select(*columns, change_type.alias("change_type"))]
@@ -101,7 +114,7 @@ def deliver_changes(
     """
     feed = database.table(name, T.StructType([*source.schema, *_FEED_COLUMNS]), source.partitioning)
     with _news(source, feed, f"{checkpoints}/{name}") as news:
-        changes = _differences(source, feed, news.changed_dates, keys)
+        changes = _differences(source, feed, news, keys)
         if news.added_files:
             inserted = source.read_files(news.added_files)
             changes.append(inserted.select(*source.schema.fieldNames(), *named(change_type=F.lit("insert"))))
@@ -120,7 +133,8 @@ def apply_changes(feed: Table, database: Database, name: str, checkpoints: str)
     with _news(feed, copy, f"{checkpoints}/{name}") as news:
         stale = set(news.changed_dates)
         if news.added_files:
-            removals = feed.read_files(news.added_files).where(_effect() < 0)
+            # In this form the filter reaches the scan, which then skips files that hold only inserts.
+            removals = feed.read_files(news.added_files).where(F.col("change_type").isin("delete", "update_preimage"))
             stale |= {day for (day,) in removals.select("event_date").distinct().collect()}
         if inserts := [path for path in news.added_files if feed.partitioning.parse(parent_of(path)) not in stale]:
             copy.append(feed.read_files(inserts))
