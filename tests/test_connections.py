@@ -139,6 +139,33 @@ def test_retransmissions_against_sets_of_sequence_numbers(spark, recorded):
     assert_rows(captures.tcp_retransmissions(spark, data_folder("sf0.01")), plain_retransmissions(recorded))
 
 
+def test_long_segments_are_judged_whole_where_they_cross_regions(spark):
+    draw, packets = random.Random(1), []
+    for sensor in map(str, range(8)):
+        for n in range(12):
+            start, size = draw.randrange(12) * 2**14 + draw.choice([0, 0, 1]), draw.choice([1, 2**14, 2**15, 60_000])
+            packets.append((sensor, NOON + 4 * n * SECOND, segment(start, bytes(size))[:60]))
+    assert_rows(tcp.retransmissions(headers_of(spark, packets)), plain_retransmissions(frame_rows(packets)))
+
+
+@pytest.mark.parametrize(
+    ("ids", "of_one", "of_other"),
+    [
+        ([None, 1, 2, 3], (3, 25, 1, 0, 15, 0), (1, 7, 0, 0, 7, 0)),
+        ([0, 0, 2, 3], (3, 25, 0, 1, 25, -10), (1, 7, 0, 0, 7, 0)),
+        ([0, 1, None, None], (3, 25, 2, 0, 22, -7), (1, 7, 1, 0, 12, -5)),
+    ],
+)
+def test_new_bytes_go_by_frame_id_and_need_a_sensor_and_a_time(spark, ids, of_one, of_other):
+    first, second, apart = segment(0, bytes(10)), segment(10, bytes(5)), segment(0, bytes(7))
+    packets = [("one", NOON, first), ("one", NOON, first), ("one", NOON + TICK, second), ("other", NOON, apart)]
+    rows = frame_rows([*packets, (None, NOON, first), ("one", None, first)])
+    for row, frame_id in zip(rows, ids):
+        row["frame_id"] = frame_id
+    found = tcp.retransmissions(frames.extract_headers(table(spark, FRAMES, rows)))
+    assert_rows(found.drop(*ENDPOINTS), [("one", NOON, *of_one), ("other", NOON, *of_other)])
+
+
 def test_a_connection_takes_the_name_that_its_own_client_looked_up(spark):
     def answer(time, client, *records):
         return "tap", time, wire.ipv4(wire.udp(wire.dns_answers(*records)), 17, "10.0.0.53", client)

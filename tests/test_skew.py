@@ -1,16 +1,18 @@
 """A hot key must be folded before the shuffle or spread after it, and never reach one task whole."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, flow_minute, packet
-from wirefold.operators import anomalies, connections, detection, reports, sketches, usage
+from tests import wire_bytes as wire
+from tests.rows import at, flow_minute, packet, table
+from wirefold.operators import anomalies, connections, detection, frames, reports, sketches, tcp, usage
 from wirefold.operators.ordering import first_replies, with_gaps
 from wirefold.operators.packets import label_packets, remove_copies
 from wirefold.operators.rollup import flow_hours, flow_minutes
-from wirefold.schemas import PACKETS, TRAFFIC_STATS
+from wirefold.schemas import FRAMES, PACKETS, TRAFFIC_STATS
 from wirefold.session import scoped_conf
 
 COPIES = 100_000
@@ -73,6 +75,24 @@ def test_copies_of_one_flow_minute_are_folded_before_the_shuffle(spark, operator
     assert 0 < shuffled_rows(operator(storm(spark, TRAFFIC_STATS, flow_minute(at("12:00"))))) < 20
 
 
+@pytest.mark.parametrize("step", [10, 0], ids=["in order", "resent"])
+def test_placing_and_judging_a_busy_stream_shuffles_each_segment_three_times(spark, step):
+    # The traffic is made up for the test.
+    sent = [wire.ethernet(wire.ipv4(wire.tcp(bytes(10), sequence=n * step))) for n in range(1000)]
+    rows = [
+        {"frame_id": n, "sensor": "tap", "frame_time": at(f"12:00:{n // 20:02}"), "link_type": 1, "frame_bytes": data}
+        for n, data in enumerate(sent)
+    ]
+    headers = frames.extract_headers(table(spark, FRAMES, rows))
+    with (
+        scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(type(headers), "checkpoint", autospec=True, side_effect=type(headers).checkpoint) as checkpoints,
+    ):
+        result = tcp.retransmissions(headers)
+        parts = [*(call.args[0] for call in checkpoints.mock_calls), result]
+        assert len(rows) < sum(shuffled_rows(part.select("*")) for part in parts) < 3.2 * len(rows)
+
+
 @pytest.mark.parametrize(
     ("operator", "column"),
     [

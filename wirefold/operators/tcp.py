Shuffle fewer and narrower segments in tcp_retransmissions

Symptom: Measuring resent TCP data shuffled 97 MB for 0.02 GB of frames.
Evidence: Segments were placed in their runs twice (38 MB). Every one was then grouped, sorted and joined back by frame id (35 MB), although only those that start below the point already reached can repeat bytes. Address texts travelled with them.
Fix: Place segments once, with each slot summed up by its last row, and look up only those that start behind. Turn addresses into text after the last aggregate. If frame ids repeat, all segments are looked up as before.
Effect: at 1 GB of input CPU 391 -> 304 s, shuffle 1.06 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 901 -> 659 s, shuffle 6.48 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 419 -> 252 MB; with hot keys, at 1 GB of input CPU 384 -> 302 s, shuffle 1.06 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -10,14 +10,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wirefold.functions.addresses import ipv4_text
 from wirefold.functions.binary import bytes_at, uint_at
 from wirefold.functions.times import MINUTE, SECOND, floor_div, micros
 from wirefold.operators.columns import evaluate_once, named, sum_or_zero
 from wirefold.operators.frames import IPV6_HEADER_BYTES, tcp_header_bytes
 from wirefold.operators.intervals import flatten_intervals, per_block
 from wirefold.operators.joins import join_summary
-from wirefold.schemas import ENDPOINTS
-from wirefold.session import checkpoint
+from wirefold.session import checkpoint, scoped_conf
 
 RUN_PAUSE = 5 * MINUTE
 STREAM = ("sensor", "stream")
@@ -64,28 +64,29 @@ def in_runs(segments: DataFrame, pause: timedelta = RUN_PAUSE) -> DataFrame:
 
     in_slot = Window.partitionBy(*STREAM, "slot").orderBy(at, "frame_id")
     previous = F.lag(sequence).over(in_slot)
+    # The last segment of a slot stands for all of it, and it alone gets the slot's first time.
+    first_at = F.when(F.lead(at).over(in_slot).isNull(), F.min(at).over(in_slot.rowsBetween(*so_far)))
     slotted = checkpoint(
         segments.withColumn("slot", floor_div(at, micros(min(pause, 10 * SECOND))))
-        .withColumns({"start": _step(sequence, previous), "is_last": F.lead(at).over(in_slot).isNull()})
+        .withColumns({"start": _step(sequence, previous), "first_at": first_at})
         .withColumn("start", F.sum(start).over(in_slot.rowsBetween(*so_far)))
         .withColumn("reached", F.max(end).over(in_slot.rowsBetween(*before)))
     )
 
     in_stream, in_run = (Window.partitionBy(*keys).orderBy("slot") for keys in (STREAM, RUN))
     figures = named(
-        first_at=F.min(at),
-        last_at=F.max(at),
-        origin=F.min(F.pmod(sequence - start, F.lit(_SEQUENCE_SPACE))),
-        last_start=F.max(F.when(F.col("is_last"), start)),
-        greatest_end=F.max(end),
+        last_at=at,
+        origin=F.pmod(sequence - start, F.lit(_SEQUENCE_SPACE)),
+        last_start=start,
+        greatest_end=F.greatest("reached", end),
     )
     carries_on = F.col("first_at") - F.lag("last_at").over(in_stream) <= micros(pause)
     last_start = F.lag("last_start", 1, 0).over(in_run)
     advance = last_start + _step(F.col("origin"), F.lag("origin").over(in_run) + last_start)
     base = F.col("base")
     slots = (
-        slotted.groupBy(*STREAM, "slot")
-        .agg(*figures)
+        slotted.where("first_at IS NOT NULL")
+        .select(*STREAM, "slot", "first_at", *figures)
         .withColumn("run", F.when(carries_on, None).otherwise(F.col("first_at")))
         .withColumn("run", F.max("run").over(in_stream.rowsBetween(*so_far)))
         .withColumn("base", advance)
@@ -93,25 +94,61 @@ def in_runs(segments: DataFrame, pause: timedelta = RUN_PAUSE) -> DataFrame:
         .select(*RUN, "slot", base, F.max(base + F.col("greatest_end")).over(in_run.rowsBetween(*before)).alias("top"))
     )
     placed = {"start": base + start, "reached": F.greatest(base + F.col("reached"), "top")}
-    return slotted.join(slots, [*STREAM, "slot"]).withColumns(placed).drop("slot", "is_last", "base", "top")
+    return slotted.join(slots, [*STREAM, "slot"]).withColumns(placed).drop("slot", "first_at", "base", "top")
 
 
 def _first_covered(segments: DataFrame) -> DataFrame:
-    """For each ``frame_id``, how many of its sequence numbers no earlier segment of its run covered, if any."""
+    """For each ``frame_id`` that is ``in_doubt``, how many of its bytes no earlier segment of its run had, if any."""
     start, end = F.col("start"), F.col("end")
     area = (*RUN, "region")
-    in_order = Window.partitionBy(*area).orderBy(start, end)
+    clipped = per_block(segments.withColumn("end", start + F.col("size")), _REGION_BITS, "region")
+    doubtful = (
+        clipped.where("in_doubt")
+        .groupBy(*area, start, end)
+        .agg(F.min(F.struct("at", "frame_id")).alias("choice"))
+        .select(*area, start, end, "choice.*")
+    )
+    # The others are disjoint and came first wherever they lie. They go with a null time, which sorts before any other.
+    certain = clipped.where("NOT in_doubt").select(*area, start, end)
+
+    in_order = Window.partitionBy(*area).orderBy(start, end, "at")
+    is_repeat = start.eqNullSafe(F.lag(start).over(in_order)) & end.eqNullSafe(F.lag(end).over(in_order))
     furthest = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = F.coalesce((start < furthest) | (end > F.lead(start).over(in_order)), F.lit(False))
     spans = checkpoint(
-        per_block(segments.withColumn("end", start + F.col("size")), _REGION_BITS, "region")
-        .groupBy(*area, start, end)
-        .agg(F.min(F.struct("at", "frame_id")).alias("choice"))
-        .withColumn("overlaps", overlaps)
+        doubtful.unionByName(certain, allowMissingColumns=True)
+        .withColumn("is_repeat", is_repeat)
+        .where("NOT is_repeat")
+        .select(*area, start, end, *named(choice=F.struct("at", "frame_id"), overlaps=overlaps))
+        .where("overlaps OR choice.at IS NOT NULL")
     )
     # Plain resends are folded by now, so only the few segments that partly overlap others have to be cut up.
     pieces = spans.where("NOT overlaps").drop("overlaps").unionByName(flatten_intervals(spans.where("overlaps"), area))
-    return pieces.groupBy("choice.frame_id").agg(F.sum(end - start).alias("new_bytes"))
+    return pieces.where("choice.at IS NOT NULL").groupBy("choice.frame_id").agg(F.sum(end - start).alias("new_bytes"))
+
+
+def _with_new_bytes(segments: DataFrame) -> DataFrame:
+    """Add ``new_bytes``, how many of a segment's bytes no earlier one of its run had, or null if none.
+
+    A segment is new as a whole unless it ``is_behind``, so only those are looked up. Bytes are credited by
+    ``frame_id``, so all segments are looked up if any share an id.
+    """
+    # Ids compress so well that tasks which are merged by their shuffled bytes would each hold too many.
+    with scoped_conf(segments.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ids_repeat = segments.groupBy("frame_id").count().where("count > 1").count() > 0
+    marked = segments.withColumn("in_doubt", F.col("is_behind") | F.lit(ids_repeat))
+    looked_up = join_summary(marked.where("in_doubt"), _first_covered(marked), ["frame_id"], "left")
+    return looked_up.unionByName(marked.where("NOT in_doubt").withColumn("new_bytes", F.col("size"))).drop("in_doubt")
+
+
+def _ipv4_endpoints(stream: Column) -> list[Column]:
+    """The addresses and ports of a stream over IPv4."""
+    return named(
+        src_ip=ipv4_text(uint_at(stream, 0, 4)),
+        src_port=uint_at(stream, 8, 2),
+        dst_ip=ipv4_text(uint_at(stream, 4, 4)),
+        dst_port=uint_at(stream, 10, 2),
+    )
 
 
 def retransmissions(headers: DataFrame, pause: timedelta = RUN_PAUSE) -> DataFrame:
@@ -119,17 +156,20 @@ def retransmissions(headers: DataFrame, pause: timedelta = RUN_PAUSE) -> DataFra
 
     A segment is resent if it repeats any byte, and else reordered if it starts below what had been reached.
     """
-    with_data = tcp_segments(headers.where(F.col("ip_version") == 4)).where(F.col("size") > 0)
-    segments = in_runs(with_data.select(*STREAM, *ENDPOINTS, "frame_id", "at", "sequence", "size"), pause)
     start, size = F.col("start"), F.col("size")
+    with_data = tcp_segments(headers.where(F.col("ip_version") == 4)).where(F.col("size") > 0)
+    placed = in_runs(with_data.select(*STREAM, "frame_id", "at", "sequence", "size"), pause)
+    is_behind = F.coalesce(start < F.col("reached"), F.lit(False))
+    segments = checkpoint(placed.select(*RUN, "frame_id", "at", start, size, is_behind.alias("is_behind")))
     is_new = size.eqNullSafe(F.col("new_bytes"))
-    figures = named(
-        segment_count=F.count("*"),
-        payload_bytes=F.sum(size),
-        resent_segments=F.count_if(~is_new),
-        reordered_segments=F.count_if(is_new & (start < F.col("reached"))),
-        unique_bytes=sum_or_zero("new_bytes"),
-        missing_bytes=F.max(start + size) - F.min(start) - sum_or_zero("new_bytes"),
-    )
-    judged = join_summary(segments, _first_covered(segments), ["frame_id"], "left")
-    return judged.groupBy("sensor", *ENDPOINTS, F.timestamp_micros("run").alias("started_at")).agg(*figures)
+    figures = {
+        "segment_count": F.count("*"),
+        "payload_bytes": F.sum(size),
+        "resent_segments": F.count_if(~is_new),
+        "reordered_segments": F.count_if(is_new & F.col("is_behind")),
+        "unique_bytes": sum_or_zero("new_bytes"),
+        "missing_bytes": F.max(start + size) - F.min(start) - sum_or_zero("new_bytes"),
+    }
+    runs = _with_new_bytes(segments).groupBy(*RUN).agg(*named(**figures))
+    started_at = F.timestamp_micros("run").alias("started_at")
+    return runs.select("sensor", *_ipv4_endpoints(F.col("stream")), started_at, *figures)
