@@ -14,6 +14,8 @@ from wirefold.operators.packets import label_packets, remove_copies
 from wirefold.operators.rollup import flow_hours, flow_minutes
 from wirefold.schemas import FRAMES, PACKETS, TRAFFIC_STATS
 from wirefold.session import scoped_conf
+from wirefold.storage.tables import Table
+from wirefold.storage.upkeep import downsample
 
 COPIES = 100_000
 
@@ -75,6 +77,14 @@ def test_copies_of_one_flow_minute_are_folded_before_the_shuffle(spark, operator
     assert 0 < shuffled_rows(operator(storm(spark, TRAFFIC_STATS, flow_minute(at("12:00"))))) < 20
 
 
+def test_downsampling_folds_the_minutes_of_an_hour_before_the_shuffle(spark, database):
+    minutes = table(spark, TRAFFIC_STATS, [flow_minute(at(f"12:{n:02}")) for n in range(60)]).coalesce(1)
+    with patch.object(Table, "write_version", autospec=True, side_effect=Table.write_version) as writes:
+        downsample(minutes.union(storm(spark, TRAFFIC_STATS, flow_minute(at("12:00")))), database)
+    hours, _ = (call.args[1] for call in writes.mock_calls)
+    assert 0 < shuffled_rows(hours) < 20
+
+
 @pytest.mark.parametrize("step", [10, 0], ids=["in order", "resent"])
 def test_placing_and_judging_a_busy_stream_shuffles_each_segment_three_times(spark, step):
     # The traffic is made up for the test.

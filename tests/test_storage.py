@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows, data_folder, rows_of
 from tests.rows import at, flow_minute, packet, table, write_table
-from wirefold.functions.times import DAY, HOUR, MINUTE, WEEK, as_utc
+from wirefold.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK, as_utc
 from wirefold.operators.packets import label_packets
 from wirefold.plans import SNAPSHOT_TIME as NOW
 from wirefold.plans.index import named_queries, sql_of
@@ -218,6 +218,29 @@ def test_downsampling_again_replaces_its_dates(spark, database):
     assert_rows(daily.read().select("total_bytes", "active_minutes"), [(1, 1), (320, 2)])
 
 
+@pytest.mark.parametrize("seconds", [(), (0.000001, 30)], ids=["whole minutes", "starts within a minute"])
+def test_downsampling_counts_each_distinct_start_once(spark, database, seconds):
+    noon, long_ago = at("12:00"), at("23:00", "1969-12-31")
+    starts = [noon + n * MINUTE for n in range(61)] + [noon + n * SECOND for n in seconds]
+    rows = [flow_minute(start, 1, src_ip=None) for start in starts]
+    rows += [flow_minute(long_ago + n * MINUTE, None) for n in (0, 27, 59)] + [flow_minute(noon, 5, window_start=None)]
+    hourly, daily = upkeep.downsample(table(spark, TRAFFIC_STATS, rows * 2), database)
+    figures, count = ("period_start", "active_minutes", "total_bytes"), len(starts)
+    hours = [(noon, count - 1, 2 * count - 2), (noon + HOUR, 1, 2), (long_ago, 3, None), (None, 0, 10)]
+    days = [(at("00:00"), count, 2 * count), (long_ago - 23 * HOUR, 3, None), (None, 0, 10)]
+    assert_rows(hourly.read().select(*figures), hours)
+    assert_rows(daily.read().select(*figures), days)
+    assert hourly.retired_folders() == []
+
+
+def test_downsampling_no_rows_keeps_the_history(spark, database):
+    stats = database.traffic_stats()
+    stats.append(table(spark, TRAFFIC_STATS, [flow_minute(NOW, 2)]))
+    for rows in (stats.read(), stats.read([]), stats.read([date(2000, 1, 1)]), stats.read().where("total_bytes > 2")):
+        for history in upkeep.downsample(rows, database):
+            assert rows_of(history.read(), "total_bytes") == [(2,)]
+
+
 def test_the_change_feed_delivers_each_row_once_whatever_upkeep_does(database, runner, stored, load):
     def consume(run_no):
         deliver_changes(stored, database, "downstream", runner.checkpoints, run_no=run_no)

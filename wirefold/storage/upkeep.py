@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirefold.functions.times import WEEK, as_utc
+from wirefold.functions.times import MINUTE, WEEK, as_utc, floor_time
 from wirefold.operators.rollup import flow_days, flow_hours, flow_minutes
 from wirefold.schemas import FLOW_MINUTE
-from wirefold.session import scoped_conf
+from wirefold.session import measured, scoped_conf
 from wirefold.storage.tables import Database, Partition, Table, by_date
 
 logger = logging.getLogger(__name__)
@@ -107,11 +107,21 @@ def backfill(stats: Table, packets: DataFrame, now: datetime | None = None) -> N
 
 
 def downsample(stats: DataFrame, database: Database) -> tuple[Table, Table]:
-    """Condense whole dates of flow-minutes into the hourly and daily tables, replacing those dates in both."""
-    hours = flow_hours(stats)
+    """Condense whole dates of flow-minutes into the hourly and daily tables, replacing those dates in both.
+
+    Flow-minutes start on the minute, which is verified as they are read. If any does not, the hours are worked out
+    again without that assumption before anything is published.
+    """
+    is_off_minute = F.col("window_start") != floor_time("window_start", MINUTE)
+    watched, counts = measured(stats, off_minute=F.count_if(is_off_minute))
+    hours = flow_hours(watched, whole_minutes=True)
     hourly = database.table("traffic_hours", hours.schema, by_date("period_start"))
     daily = database.table("traffic_days", hours.schema, by_date("period_start"))
     folders = hourly.write_version(hours)
+    if folders and counts.get["off_minute"]:
+        logger.info("%(off_minute)d rows do not start on the minute, so the hours are condensed again", counts.get)
+        hourly.discard_unpublished()
+        folders = hourly.write_version(flow_hours(stats))
     hourly.publish(folders)
     daily.replace(flow_days(hourly.read(list(folders))))
     return hourly, daily
